@@ -1,0 +1,187 @@
+"""Exact ridge regression with one more category that may have millions of levels.
+
+A row sets at most one indicator of that category, the *entity*, so the entities' block of the
+normal equations is diagonal. Spark eliminates it entity by entity (a Schur complement), which
+leaves a system only as wide as the ordinary features. Each entity's coefficient then follows from
+its rows' residuals. This takes three passes and no iteration, and the entities' coefficients stay
+in a table: they are never collected or broadcast.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.functions.nested import record
+from shelfcast.functions.statistics import named
+from shelfcast.operators.linear import LinearModel
+from shelfcast.operators.moments import Moments, summarize_split
+from shelfcast.operators.penalized import minimise
+from shelfcast.operators.vocabulary import index_column
+from shelfcast.presets import Linear
+from shelfcast.runtime import checkpointed
+from shelfcast.spec import LABEL, PREDICTION, FeatureSpec
+
+# How many values of entity profiles a task holds in dense form at a time.
+_DENSE_VALUES = 2_000_000
+
+
+@dataclass(frozen=True)
+class WideRidgeModel:
+    """A ridge model whose entity coefficients lie in a table.
+
+    Attributes:
+        shared: The intercept and the coefficients of the ordinary features.
+        entity: The name of the wide category's column.
+        effects: That column and ``coefficient``, for every entity in the fitted rows.
+    """
+
+    shared: LinearModel
+    entity: str
+    effects: DataFrame
+
+    def coefficient_table(self) -> DataFrame:
+        """``feature`` and ``coefficient`` of the whole model; entities are named ``column=value``."""
+        name = F.concat(F.lit(f"{self.entity}="), F.col(self.entity).cast("string"))
+        shared = self.shared.coefficient_table(self.effects.sparkSession).select("feature", "coefficient")
+        return shared.unionByName(self.effects.select(name.alias("feature"), "coefficient"))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``; a null or new entity adds nothing to the shared part."""
+        effects = self.effects.withColumnRenamed("coefficient", "_effect")
+        joined = self.shared.score(rows).join(effects, self.entity, "left")
+        return joined.select(*rows.columns, (F.col(PREDICTION) + F.zeroifnull("_effect")).alias(PREDICTION))
+
+
+@dataclass(frozen=True)
+class WideRidgeFit:
+    """A fitted model with its size, its penalised training MSE and its hold-out R-squared."""
+
+    model: WideRidgeModel
+    n_features: int
+    n_train: int
+    n_holdout: int
+    objective: float | None
+    r2: float | None
+
+
+def fit_wide_ridge(rows: DataFrame, spec: FeatureSpec, entity: str, held_out: Column, reg_param: float) -> WideRidgeFit:
+    """Fit ridge on the features of ``spec`` and an indicator for every value of ``entity``."""
+    if reg_param <= 0:
+        raise ValueError("the entity indicators add up to the intercept, so reg_param must be positive")
+    train, holdout = summarize_split(rows, spec, held_out)
+    shared = LinearModel.from_moments(train, Linear(reg_param))
+    penalty = reg_param / float(train.sd[-1]) if train.sst else 0.0
+    # An entity's diagonal entry: its rows plus its penalty. Null for a constant indicator.
+    rows_of_entity = F.col("n_train")
+    diagonal = F.when(
+        rows_of_entity.between(1, train.n - 1),
+        rows_of_entity * (1 + penalty * (1 - rows_of_entity / max(train.n, 1))),
+    )
+    if train.sst:
+        profiles = _entity_profiles(rows.where(~held_out), train, entity)
+        explained = _sum_outer_products(profiles.withColumn("diagonal", diagonal).dropna(), len(train.mean) + 1)
+        shared = _solve_reduced(shared, train, explained, penalty)
+
+    residuals = _residual_sums(shared.score(rows), entity, held_out)
+    effect = F.when(F.isnotnull(entity), F.col("train_sum") / diagonal)
+    effects = checkpointed(residuals.withColumn("coefficient", F.coalesce(effect, F.lit(0.0))))
+    n_entities, gain, sse = effects.agg(
+        F.count(entity),
+        F.expr("sum(coefficient * train_sum)"),
+        F.expr("sum(holdout_squares - 2 * coefficient * holdout_sum + n_holdout * power(coefficient, 2))"),
+    ).first()
+    return WideRidgeFit(
+        WideRidgeModel(shared, entity, effects.where(F.isnotnull(entity)).select(entity, "coefficient")),
+        n_features=train.layout.width + n_entities,
+        n_train=train.n,
+        n_holdout=holdout.n,
+        objective=2 * shared.objective(train, Linear(reg_param)) - gain / train.n if train.n else None,
+        r2=1 - sse / holdout.sst if train.n and holdout.sst else None,
+    )
+
+
+def _entity_profiles(rows: DataFrame, train: Moments, entity: str) -> DataFrame:
+    """Per entity, ``n_train`` and the sparse sums of its features, its label and a constant 1.
+
+    Numbers and label are centred, indicators are not. Sums are formed before the shuffle, and a
+    profile has at most one entry per feature, so a popular entity is no larger than any other.
+    """
+    layout = train.layout
+    values = {layout.positions(column)[0]: column for column in layout.spec.numbers} | {layout.width: LABEL}
+    entries = [(F.lit(position), F.col(column) - train.mean[position]) for position, column in values.items()]
+    entries.append((F.lit(layout.width + 1), F.lit(1.0)))
+    for column in layout.spec.categories:
+        if positions := layout.positions(column):
+            index = F.col(index_column(column)).cast("int")
+            entries.append((F.when(index < len(positions), index + positions[0]), F.lit(1.0)))
+    pairs = F.array(*(record(position=position, value=value) for position, value in entries))
+    long = layout.index(rows.where(F.isnotnull(entity))).select(entity, F.inline(pairs)).where("position IS NOT NULL")
+    sums = long.groupBy(entity, "position").agg(F.sum("value").alias("value"))
+    return sums.groupBy(entity).agg(
+        *named(profile="collect_list(struct(position, value))", n_train="max_by(value, position)")
+    )
+
+
+def _sum_outer_products(profiles: DataFrame, size: int) -> np.ndarray:
+    """The sum over entities of ``profile * profile' / diagonal``, as a ``size`` by ``size`` matrix."""
+    chunk_size = _DENSE_VALUES // size
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            for start in range(0, len(batch), chunk_size):
+                chunk = batch.slice(start, chunk_size)
+                positions, values = chunk["profile"].flatten().flatten()
+                dense = np.zeros((len(chunk), size))
+                dense[np.repeat(np.arange(len(chunk)), chunk["profile"].value_lengths()), positions] = values
+                total += dense.T / chunk["diagonal"].to_numpy() @ dense
+        entries = np.flatnonzero(total)
+        yield pa.record_batch({"entry": entries, "value": total.ravel()[entries]})
+
+    partials = profiles.select("profile", "diagonal").mapInArrow(partial_sums, "entry bigint, value double")
+    found = partials.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(size * size)
+    total[found["entry"].to_numpy()] = found["value"].to_numpy()
+    return total.reshape(size, size)
+
+
+def _solve_reduced(start: LinearModel, train: Moments, explained: np.ndarray, penalty: float) -> LinearModel:
+    """Solve the normal equations that remain once the entities have been eliminated."""
+    label, constant = train.layout.width, train.layout.width + 1
+    centring = np.eye(constant + 1)
+    for column in train.layout.spec.categories:
+        positions = train.layout.positions(column)
+        centring[positions, constant] = -train.mean[positions]
+    reduced = -centring @ explained @ centring.T
+    reduced[:constant, :constant] += train.scatter
+    reduced[constant, constant] += train.n
+
+    # The intercept is not penalised, so it is eliminated too.
+    offsets = reduced[constant, :constant] / reduced[constant, constant]
+    covariance = (reduced[:constant, :constant] - np.outer(offsets, reduced[constant, :constant])) / train.n
+    kept = np.flatnonzero(train.sd[:label])
+    sd = train.sd[kept]
+    weights = minimise(covariance[np.ix_(kept, kept)] / np.outer(sd, sd), covariance[kept, label] / sd, 0, penalty)
+    coefficients = np.zeros(label)
+    coefficients[kept] = weights / sd
+    intercept = (train.mean + offsets) @ np.append(-coefficients, 1.0)
+    return replace(start, intercept=float(intercept), coefficients=tuple(coefficients.tolist()))
+
+
+def _residual_sums(scored: DataFrame, entity: str, held_out: Column) -> DataFrame:
+    residuals = scored.select(entity, held_out.alias("held_out"), (F.col(LABEL) - F.col(PREDICTION)).alias("residual"))
+    return residuals.groupBy(entity).agg(
+        *named(
+            n_train="count_if(NOT held_out)",
+            train_sum="sum(IF(held_out, 0, residual))",
+            n_holdout="count_if(held_out)",
+            holdout_sum="sum(IF(held_out, residual, 0))",
+            holdout_squares="sum(IF(held_out, residual * residual, 0))",
+        )
+    )
