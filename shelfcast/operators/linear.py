@@ -64,9 +64,9 @@ class LinearModel:
         """The prediction for the average training row, which is the mean label."""
         return self.intercept + float(np.dot(self.coefficients, self.feature_means))
 
-    def terms(self) -> list[tuple[str, float]]:
-        """Every feature's name and coefficient, followed by the intercept."""
-        return [*zip(self.layout.names, self.coefficients), ("intercept", self.intercept)]
+    def terms(self) -> list[tuple[str, float | None]]:
+        """Every feature's name and coefficient, followed by the intercept, which is unknown without rows."""
+        return [*zip(self.layout.names, self.coefficients), ("intercept", self.intercept if self.n_train else None)]
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """``feature``, ``coefficient`` and ``n_train`` for each of the ``terms``."""

@@ -107,7 +107,8 @@ def describe_features(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
         n_nonzero = table.moments(table[nonzero[column]]).n if level is None else round(mean[position] * whole.n)
         scale = whole.n * sd[position] * sd[-1]
         correlation = float(whole.scatter[position, -1]) / scale if scale else None
-        summary.append((position, name, n_nonzero, mean[position], sd[position], correlation))
+        figures = (mean[position], sd[position], correlation) if whole.n else (None, None, None)
+        summary.append((position, name, n_nonzero, *figures))
     schema = "position int, feature string, n_nonzero bigint, mean double, sd double, label_correlation double"
     return local_table(rows.sparkSession, summary, schema)
 
