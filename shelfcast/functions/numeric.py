@@ -7,6 +7,8 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.functions.statistics import quoted
+
 # Spark's casts also accept padding, "NaN", "Infinity" and suffixes such as "1d"; exports may not.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -22,8 +24,10 @@ def is_finite(value: Column | str) -> Column:
     Written as a range test so that it is pushed down to Parquet scans; Spark sorts NaN above
     every other value.
     """
-    number = F.col(value) if isinstance(value, str) else value
-    return number.between(-sys.float_info.max, sys.float_info.max)
+    largest = sys.float_info.max
+    if isinstance(value, str):
+        return F.expr(f"{quoted(value)} >= {-largest}D AND {quoted(value)} <= {largest}D")
+    return value.between(-largest, largest)
 
 
 def parse_text(text: Column, data_type: str) -> Column:

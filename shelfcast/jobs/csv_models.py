@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.comparison import Score, compare_models
-from shelfcast.operators.projection import select_prediction, usable_rows
+from shelfcast.operators.projection import select_prediction
 from shelfcast.operators.splitting import is_held_out
 from shelfcast.operators.training import Model, fit_model
 from shelfcast.presets import SCORING_FOREST, Settings, describe
@@ -61,7 +61,7 @@ def compare_on_csv(
     be given a side and are left out. Without a ``layout``, fields are found by the header.
     """
     table = load_labeled(spark, location, spec, new_work_folder(spark, "comparison"), layout)
-    rows = usable_rows(table.records(), spec)
+    rows = table.training_rows()
     keyed = rows.where(F.isnotnull(spec.key)) if spec.key else rows
     scores = compare_models(keyed, spec, is_held_out(spec), candidates)
 
@@ -96,7 +96,7 @@ def train_and_export(
     scoring_layout = layout.without(spec.target) if layout else layout_from_header(scoring, spec)
     logger.info("schema of %s: %s", scoring_location, scoring_layout.schema)
 
-    model = fit_model(usable_rows(table.records(), spec), spec, settings)
+    model = fit_model(table.training_rows(), spec, settings)
     score_lines(scoring.lines(scoring_layout), scoring_layout, model).write.parquet(f"{work_folder}/scored")
     scored = spark.read.schema(SCORED_RECORDS_SCHEMA).parquet(f"{work_folder}/scored")
     write_csv(select_prediction(scored), output)

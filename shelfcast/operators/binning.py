@@ -30,23 +30,21 @@ def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int = TREE_BIN
 
     All finite values go into a mergeable sketch, in one pass and without shuffling rows.
     """
-    quantiles = F.expr(f"array({', '.join(f'{edge / bins!r}D' for edge in range(1, bins))})")
-    sketches = []
-    for column in columns:
-        value = F.when(is_finite(column), F.col(column).cast("double"))
-        thresholds = F.percentile_approx(value, quantiles, _SKETCH_ACCURACY)
-        sketches.append(record(column_name=F.lit(column), n_values=F.count(value), thresholds=thresholds))
+    sketches = [
+        record(column_name=F.lit(column), n_values=F.count_if(is_finite(column)), thresholds=_thresholds(column, bins))
+        for column in columns
+    ]
     edges = aggregate_records(rows, sketches).select("*", F.posexplode("thresholds").alias("place", "threshold"))
     return edges.selectExpr("column_name", "place + 1 AS edge", "n_values", "threshold")
 
 
-def fit_edges(rows: DataFrame, columns: Sequence[str], bins: int = TREE_BINS) -> Edges:
-    """The distinct thresholds of ``quantile_edges``. A column without values gets the single edge 0."""
-    found = quantile_edges(rows, columns, bins).collect() if columns else []
-    return {
-        column: tuple(sorted({edge.threshold for edge in found if edge.column_name == column} or {0.0}))
-        for column in columns
-    }
+def fit_edges(rows: DataFrame, columns: Sequence[str], bins: int = TREE_BINS) -> tuple[Edges, int]:
+    """The distinct thresholds of ``quantile_edges``, and the number of rows, from one pass.
+
+    A column without values gets the single edge 0.
+    """
+    n_rows, *found = rows.agg(F.count("*"), *(_thresholds(column, bins) for column in columns)).first()
+    return {column: tuple(sorted(set(edges or [0.0]))) for column, edges in zip(columns, found)}, n_rows
 
 
 def with_bins(rows: DataFrame, edges: Edges) -> DataFrame:
@@ -66,3 +64,8 @@ def with_bins(rows: DataFrame, edges: Edges) -> DataFrame:
         )
         rows = bucketizer.transform(rows)
     return rows
+
+
+def _thresholds(column: str, bins: int) -> Column:
+    quantiles = F.expr(f"array({', '.join(f'{edge / bins!r}D' for edge in range(1, bins))})")
+    return F.percentile_approx(F.when(is_finite(column), F.col(column).cast("double")), quantiles, _SKETCH_ACCURACY)

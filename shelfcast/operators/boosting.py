@@ -30,18 +30,17 @@ def early_stopping_curve(
     Boosting stops after the first tree that fails to bring the hold-out error down to
     ``required_ratio`` times what it was. Later trees are not grown, and their errors are null.
     """
-    curve: list[tuple[Accuracy, Accuracy]] = []
+    curve, previous = [], None
     with split_cells(rows, spec, held_out) as (train, holdout):
         for on_train, on_holdout in _errors_by_tree(train, holdout, settings, required_ratio):
-            stalled = curve and on_holdout.n and on_holdout.mse > required_ratio * curve[-1][1].mse
-            curve.append((on_train, on_holdout))
-            if stalled:
+            curve.append((on_train.mse, on_holdout.mse))
+            if previous is not None and on_holdout.mse > required_ratio * previous:
                 break
-    errors = [(on_train.mse, on_holdout.mse) for on_train, on_holdout in curve]
-    errors += [(None, None)] * (settings.num_trees - len(curve))
+            previous = on_holdout.mse
+    curve += [(None, None)] * (settings.num_trees - len(curve))
     return local_table(
         rows.sparkSession,
-        [(trees, *(side.n for side in curve[0]), *pair) for trees, pair in enumerate(errors, start=1)],
+        [(trees, on_train.n, on_holdout.n, *errors) for trees, errors in enumerate(curve, start=1)],
         "num_trees int, n_train bigint, n_holdout bigint, train_mse double, holdout_mse double",
     )
 

@@ -1,21 +1,21 @@
 """Training data for trees, condensed into weighted cells.
 
 A tree cannot tell apart rows that share their levels and bins, and its squared-error splits
-depend only on their count and mean label. So the rows are aggregated into such cells once, and
-MLlib trains on the cells with their counts as weights. It grows the same trees as on the rows,
-but its many passes run over a table whose size is limited by bins and levels, not by the input.
-Each cell keeps the scatter of its labels, so errors measured on cells are exact as well.
-
-A forest also needs something to resample. For it, each cell is divided by row key into
-``BOOTSTRAP_SHARDS`` random groups, and the bootstrap draws those. While cells hold few rows a
-group is a single row; and a cell with many rows is never left out of a tree as a whole.
+depend only on their count and mean label. So a large table is aggregated into such cells once,
+and MLlib trains on the cells with their counts as weights. It grows the same trees as on the
+rows, but its many passes run over a table whose size is limited by bins and levels, not by the
+input. Each cell keeps the scatter of its labels, so errors measured on cells are exact as well.
+
+A forest's bootstrap draws cells. In a table of up to ``MAX_UNMERGED_ROWS`` every row is a cell of
+its own, which makes that the usual bootstrap. In a larger one, heavy cells are cut into pieces
+so that no single draw carries a noticeable share of the rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -25,16 +25,19 @@ from shelfcast.functions.statistics import between_scatter, explained_share, nam
 from shelfcast.operators.binning import Edges, bin_column, fit_edges, with_bins
 from shelfcast.operators.features import FeatureLayout
 from shelfcast.operators.mllib_model import MLlibModel
-from shelfcast.operators.splitting import row_identity
 from shelfcast.presets import TreeSettings
-from shelfcast.runtime import cached
+from shelfcast.runtime import cached, checkpointed
 from shelfcast.spec import LABEL, FeatureSpec
 
-BOOTSTRAP_SHARDS = 32
+MAX_UNMERGED_ROWS = 500_000
+"""Up to this many rows, so few of them share a cell that merging is not worth a shuffle."""
 
-# MLlib draws its samples per partition. Deriving the partitions from the cells alone makes a
-# forest independent of the cluster and of how the input is stored.
-_CELLS_PER_PARTITION = 100_000
+MAX_CELL_SHARE = 1e-5
+"""The largest share of the rows that one merged cell may stand for."""
+
+# MLlib draws its samples per partition. Deriving the partitions from the cells alone keeps a
+# forest's draws the same on any cluster.
+_CELLS_PER_PARTITION = 50_000
 _MIN_PARTITIONS = 8
 
 # The numbers are binned already. MLlib samples the square of this many cells to find their
@@ -86,12 +89,28 @@ class Cells:
         return MLlibModel(self.layout, estimator.fit(table))
 
 
+@dataclass(frozen=True)
+class Condensed:
+    """Cells with raw predictors, the edges of their bins, and how many partitions they should fill."""
+
+    table: DataFrame
+    edges: Edges
+    partitions: int
+
+
 def condense(
-    rows: DataFrame, spec: FeatureSpec, edges: Edges, slices: Mapping[str, Column], for_forests: bool
-) -> DataFrame:
-    """Aggregate usable rows by slice, levels and bins. A cell's least number stands for its bin."""
-    shard = F.pmod(F.xxhash64(row_identity(spec), *spec.numbers), BOOTSTRAP_SHARDS) if for_forests else F.lit(0)
-    keys = [column.alias(name) for name, column in {**slices, "shard": shard}.items()]
+    rows: DataFrame, spec: FeatureSpec, slices: Mapping[str, Column], bins_from: Column | None = None
+) -> Condensed:
+    """Usable rows as cells that keep the ``slices`` apart.
+
+    The bins are those of all rows, or of the rows that satisfy ``bins_from``.
+    """
+    edges, n_rows = fit_edges(rows if bins_from is None else rows.where(bins_from), spec.numbers)
+    sliced = rows.select(*(column.alias(name) for name, column in slices.items()), *spec.predictors, LABEL)
+    if n_rows <= MAX_UNMERGED_ROWS:
+        singles = named(weight="1L", label_scatter="0D", label_low=LABEL, label_high=LABEL, piece="0L")
+        return Condensed(sliced.select("*", *singles), edges, _partitions_for(n_rows))
+
     bins = [bin_column(column) for column in spec.numbers]
     labels = named(
         weight="count(*)",
@@ -100,67 +119,69 @@ def condense(
         label_low=f"min({LABEL})",
         label_high=f"max({LABEL})",
     )
+    # A cell's least number stands for its bin.
     numbers = [F.min(column).alias(column) for column in spec.numbers]
-    return with_bins(rows, edges).groupBy(*keys, *spec.categories, *bins).agg(*numbers, *labels).drop(*bins)
+    merged = with_bins(sliced, edges).groupBy(*slices, *spec.categories, *bins).agg(*numbers, *labels).drop(*bins)
+    # With a checkpoint, losing an executor during a long fit does not mean reading the rows again.
+    pieces = checkpointed(_in_pieces(merged, math.ceil(n_rows * MAX_CELL_SHARE)))
+    return Condensed(pieces, edges, _partitions_for(pieces.count()))
 
 
 @contextmanager
-def encoded_cells(condensed: DataFrame, layout: FeatureLayout, slices: Sequence[str]) -> Iterator[Cells]:
-    """The result of ``condense`` in a repeatable order, encoded, and cached inside the block."""
-    spec = layout.spec
-    partitions = max(_MIN_PARTITIONS, math.ceil(condensed.count() / _CELLS_PER_PARTITION))
-    # Neighbouring cells mostly take the same path down a tree, which MLlib handles much faster.
-    coarse_first = sorted(spec.predictors, key=lambda column: len({**layout.levels, **layout.edges}[column]))
-    order = [*slices, *coarse_first, "shard"]
-    arranged = condensed.repartition(partitions, *order).sortWithinPartitions(*order)
-    with cached(layout.featurize(arranged).drop("shard", *spec.predictors)) as table:
-        table.count()
+def encoded_cells(condensed: Condensed, spec: FeatureSpec) -> Iterator[Cells]:
+    """Learn the levels from the cells, and keep them cached in encoded form for a ``with`` block."""
+    with ExitStack() as keep:
+        with cached(condensed.table.repartition(condensed.partitions, *spec.predictors, "piece")) as spread:
+            layout = replace(FeatureLayout.fit(spread, spec, weight="weight"), edges=condensed.edges)
+            # A full order makes a recomputed partition equal the lost one. With coarse predictors
+            # first, neighbours mostly take the same path down a tree, which MLlib handles faster.
+            coarse_first = sorted(spec.predictors, key=lambda column: len({**layout.levels, **layout.edges}[column]))
+            others = [column for column in spread.columns if column not in spec.predictors]
+            encoded = layout.featurize(spread.sortWithinPartitions(*coarse_first, *others))
+            table = keep.enter_context(cached(encoded.drop("piece", *spec.predictors)))
+            table.count()
         yield Cells(layout, table)
 
 
-@contextmanager
 def training_cells(
-    rows: DataFrame,
-    spec: FeatureSpec,
-    slices: Mapping[str, Column] | None = None,
-    *,
-    for_forests: bool = False,
-    edges: Edges | None = None,
-) -> Iterator[Cells]:
-    """Bin, condense and encode usable rows, cached for all fits inside the ``with`` block.
-
-    The rows are read once for the ``edges``, unless those are given, and once for the cells.
-    """
-    slices = slices or {}
-    edges = fit_edges(rows, spec.numbers) if edges is None else edges
-    with cached(condense(rows, spec, edges, slices, for_forests)) as condensed:
-        layout = replace(FeatureLayout.fit(condensed, spec, weight="weight"), edges=edges)
-        with encoded_cells(condensed, layout, list(slices)) as cells:
-            yield cells
+    rows: DataFrame, spec: FeatureSpec, slices: Mapping[str, Column] | None = None, bins_from: Column | None = None
+) -> AbstractContextManager[Cells]:
+    """Usable rows as encoded cells. All fits inside the ``with`` block cost two passes over the rows."""
+    return encoded_cells(condense(rows, spec, slices or {}, bins_from), spec)
 
 
 @contextmanager
-def split_cells(
-    rows: DataFrame, spec: FeatureSpec, held_out: Column, *, for_forests: bool = False
-) -> Iterator[tuple[Cells, Cells]]:
+def split_cells(rows: DataFrame, spec: FeatureSpec, held_out: Column) -> Iterator[tuple[Cells, Cells]]:
     """Training and hold-out cells in one encoding, whose bins come from the training side."""
-    edges = fit_edges(rows.where(~held_out), spec.numbers)
-    with training_cells(rows, spec, {"held_out": held_out}, for_forests=for_forests, edges=edges) as cells:
+    with training_cells(rows, spec, {"held_out": held_out}, bins_from=~held_out) as cells:
         yield cells.split(F.col("held_out"))
 
 
 def cell_accuracy(cells: DataFrame, predictions: Sequence[Column]) -> list[Accuracy]:
     """The accuracy of each prediction over the rows that the cells stand for, in one aggregation."""
-    errors = [F.col("label_scatter") + F.col("weight") * (F.col(LABEL) - value) ** 2 for value in predictions]
-    totals = cells.agg(
-        F.array(*map(F.sum, errors)).alias("sse"),
+    predicted = cells.withColumns({f"prediction_{i}": value for i, value in enumerate(predictions)})
+    errors = [f"sum(label_scatter + weight * power({LABEL} - prediction_{i}, 2))" for i in range(len(predictions))]
+    totals = predicted.agg(
         *named(
-            n="coalesce(sum(weight), 0)",
+            sse=f"array({', '.join(errors)})",
+            n="zeroifnull(sum(weight))",
             sst=f"sum(label_scatter) + {between_scatter('weight', LABEL)}",
             low="min(label_low)",
             high="max(label_high)",
-        ),
+        )
     )
     r2 = explained_share("error", "sst", "low", "high")
     measures = totals.selectExpr(f"transform(sse, error -> struct(n, try_divide(error, n), {r2}))")
     return [Accuracy(*measure) for measure in measures.first()[0]]
+
+
+def _partitions_for(n_cells: int) -> int:
+    return max(_MIN_PARTITIONS, math.ceil(n_cells / _CELLS_PER_PARTITION))
+
+
+def _in_pieces(cells: DataFrame, max_weight: int) -> DataFrame:
+    """Cut every cell into as few equal pieces as keeps each within ``max_weight``."""
+    counted = cells.withColumn("pieces", F.ceil(F.col("weight") / max_weight))
+    pieces = counted.withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
+    shares = {"weight": F.expr("(weight + piece) DIV pieces"), "label_scatter": F.expr("label_scatter / pieces")}
+    return pieces.withColumns(shares).drop("pieces")

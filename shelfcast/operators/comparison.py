@@ -44,8 +44,7 @@ def compare_models(
         for settings in linear:
             scores[settings] = Score(train.n, holdout.n, LinearModel.from_moments(train, settings).r2(holdout))
     if trees:
-        for_forests = any(isinstance(settings, Forest) for settings in trees)
-        with split_cells(rows, spec, held_out, for_forests=for_forests) as sides:
+        with split_cells(rows, spec, held_out) as sides:
             n_train = sides[0].count_rows()
             for settings, accuracy in evaluate_trees(*sides, trees).items():
                 scores[settings] = Score(n_train, accuracy.n, accuracy.r2)

@@ -6,8 +6,8 @@ no vocabulary is needed beforehand:
 
 1. ``cell_statistics`` aggregates the rows by their combination of levels. Each task does so
    before the shuffle, so a level that holds much of the data makes the shuffle smaller.
-2. ``pair_statistics`` merges those cells for every pair of categories. That leaves at most one
-   row per entry of the covariance matrix, whatever the number of input rows.
+2. Where those cells are many, ``pair_statistics`` merges them for every pair of categories. That
+   leaves at most one row per entry of the covariance matrix, whatever the number of input rows.
 
 Both steps can keep slices of the data apart, such as folds or quarters. Any union of slices can
 then be fitted or evaluated without reading the rows again.
@@ -32,7 +32,8 @@ from shelfcast.spec import LABEL, FeatureSpec
 MAX_DENSE_WIDTH = 4096
 """The most features whose covariance matrix (128 MB) is held in one process, as in MLlib."""
 
-MAX_STATISTICS_ROWS = 2_000_000
+MAX_COLLECTED_CELLS = 300_000
+MAX_COLLECTED_PAIRS = 2_000_000
 
 
 def cell_statistics(rows: DataFrame, spec: FeatureSpec, slices: Mapping[str, Column] | None = None) -> DataFrame:
@@ -80,35 +81,38 @@ class Moments:
     scatter: np.ndarray
 
     @classmethod
-    def from_statistics(cls, pairs: pd.DataFrame, layout: FeatureLayout) -> Moments:
-        """Arrange rows of ``pair_statistics``, of one slice or of several, as a matrix."""
+    def from_statistics(cls, groups: pd.DataFrame, layout: FeatureLayout) -> Moments:
+        """Arrange rows of ``cell_statistics`` or ``pair_statistics``, of any slices, as a matrix."""
         spec, size = layout.spec, layout.width + 1
         mean, matrix = np.zeros(size), np.zeros((size, size))
-        blocks = {pair: pairs.dropna(subset=list(pair)) for pair in _category_pairs(spec)}
-        # Every block covers all rows once, so any of them gives the totals.
-        whole = next(iter(blocks.values()))
+        counts = groups.n.to_numpy(float)
+        index = {column: pd.Index(known).get_indexer(groups[column]) for column, known in layout.levels.items()}
+        # The groups that name both levels of a pair of categories cover every row exactly once.
+        covers = {
+            pair: np.all([counts > 0, *(index[column] >= 0 for column in pair)], axis=0)
+            for pair in _category_pairs(spec)
+        }
+        whole = groups[next(iter(covers.values()))]
         n = int(whole.n.sum())
         if n == 0:
             return cls(layout, 0, mean, matrix)
 
         values = [layout.positions(column)[0] for column in spec.numbers] + [layout.width]
         mean[values], matrix[np.ix_(values, values)] = _value_moments(whole, spec)
-        varies = np.diag(matrix)[values] > 0
+        weighted = counts[:, None] * np.c_[np.ones(len(groups)), _stacked(groups, "mean", spec) - mean[values]]
         for column in spec.categories:
-            block = next(block for pair, block in blocks.items() if column in pair)
-            positions, index = layout.positions(column), _level_indices(block, column, layout)
-            deviations = (_stacked(block, "mean", spec) - mean[values]) * varies
+            cover = next(cover for pair, cover in covers.items() if column in pair)
+            positions = layout.positions(column)
             sums = np.zeros((len(positions) + 1, len(values) + 1))
-            np.add.at(sums, index, block.n.to_numpy()[:, None] * np.c_[np.ones(len(block)), deviations])
-            counts, cross = sums[:-1, 0], sums[:-1, 1:]
-            mean[positions] = counts / n
-            _set_symmetric(matrix, positions, positions, np.diag(counts) - np.outer(counts, counts / n))
+            np.add.at(sums, index[column][cover], weighted[cover])
+            level_rows, cross = sums[:-1, 0], sums[:-1, 1:]
+            mean[positions] = level_rows / n
+            _set_symmetric(matrix, positions, positions, np.diag(level_rows) - np.outer(level_rows, level_rows / n))
             _set_symmetric(matrix, positions, values, cross)
         for pair in combinations(spec.categories, 2):
             first, second = (layout.positions(column) for column in pair)
             together = np.zeros((len(first) + 1, len(second) + 1))
-            index = tuple(_level_indices(blocks[pair], column, layout) for column in pair)
-            np.add.at(together, index, blocks[pair].n.to_numpy())
+            np.add.at(together, tuple(index[column][covers[pair]] for column in pair), counts[covers[pair]])
             _set_symmetric(matrix, first, second, together[:-1, :-1] - n * np.outer(mean[first], mean[second]))
         return cls(layout, n, mean, _without_constants(matrix, np.diag(matrix) <= 0))
 
@@ -136,25 +140,31 @@ class Moments:
 
 
 class MomentTable:
-    """Collected ``pair_statistics``, with the feature layout that follows from their counts."""
+    """Collected statistics, with the feature layout that follows from their counts."""
 
     def __init__(self, cells: DataFrame, spec: FeatureSpec, slices: Sequence[str] = ()) -> None:
-        """Merge and collect ``cell_statistics``; raises ``TooLargeError`` for too many levels."""
-        pairs = collect_at_most(pair_statistics(cells, spec, slices), MAX_STATISTICS_ROWS, "pairs of levels")
-        # A level is counted once per pair of categories, which does not change the ranking.
-        levels = {column: rank_levels(pairs.groupby(column).n.sum()) for column in spec.categories}
+        """Collect ``cell_statistics``; raises ``TooLargeError`` if there are too many levels.
+
+        If the cells turn out to be many, they are computed once more and merged by pairs.
+        """
+        try:
+            groups = collect_at_most(cells, MAX_COLLECTED_CELLS, "combinations of levels")
+        except TooLargeError:
+            groups = collect_at_most(pair_statistics(cells, spec, slices), MAX_COLLECTED_PAIRS, "pairs of levels")
+        # Pairs count every row several times over, which does not change the ranking.
+        levels = {column: rank_levels(groups.groupby(column).n.sum()) for column in spec.categories}
         self.layout = FeatureLayout(spec, levels)
         if self.layout.width > MAX_DENSE_WIDTH:
             raise TooLargeError(f"more than {MAX_DENSE_WIDTH:,} features")
-        self._pairs = pairs
+        self._groups = groups
 
     def __getitem__(self, slice_name: str) -> pd.Series:
         """The values of a slice column, from which to build a mask for ``moments``."""
-        return self._pairs[slice_name]
+        return self._groups[slice_name]
 
     def moments(self, mask: pd.Series | None = None) -> Moments:
         """The moments of all rows, or of the slices that ``mask`` selects."""
-        return Moments.from_statistics(self._pairs if mask is None else self._pairs[mask], self.layout)
+        return Moments.from_statistics(self._groups if mask is None else self._groups[mask], self.layout)
 
 
 def summarize(rows: DataFrame, spec: FeatureSpec, **slices: Column) -> MomentTable:
@@ -180,10 +190,6 @@ def _stacked(block: pd.DataFrame, statistic: str, spec: FeatureSpec) -> np.ndarr
     return block[[f"{statistic}_{i}" for i in range(len(spec.numbers) + 1)]].to_numpy()
 
 
-def _level_indices(block: pd.DataFrame, column: str, layout: FeatureLayout) -> np.ndarray:
-    return pd.Index(layout.levels[column]).get_indexer(block[column])
-
-
 def _value_moments(block: pd.DataFrame, spec: FeatureSpec) -> tuple[np.ndarray, np.ndarray]:
     """Means and scatter matrix of the numbers and the label over all groups of a block."""
     counts, means = block.n.to_numpy(float), _stacked(block, "mean", spec)

@@ -25,7 +25,8 @@ def minimise(correlation: np.ndarray, target: np.ndarray, l1: float, l2: float)
     if not target.any():
         return np.zeros(len(target))
     if l1 == 0:
-        return _shortest_solution(curvature, target)
+        regular = l2 > _RANK_TOLERANCE**0.5
+        return np.linalg.solve(curvature, target) if regular else _shortest_solution(curvature, target)
 
     # Accelerated proximal gradient steps find out which coefficients are non-zero. Given their
     # signs the problem is linear, so the exact solution is tried every few steps.

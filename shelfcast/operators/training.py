@@ -9,7 +9,7 @@ from shelfcast.operators.cells import training_cells
 from shelfcast.operators.features import FeatureLayout
 from shelfcast.operators.linear import LinearModel, fit_linear
 from shelfcast.operators.mllib_model import MLlibModel
-from shelfcast.presets import Forest, Linear, Settings, TreeSettings
+from shelfcast.presets import Linear, Settings, TreeSettings
 from shelfcast.spec import FeatureSpec
 
 Model = LinearModel | MLlibModel
@@ -25,7 +25,7 @@ def fit_model(rows: DataFrame, spec: FeatureSpec, settings: Settings | Estimator
     if isinstance(settings, Linear):
         return fit_linear(rows, spec, settings)
     if isinstance(settings, TreeSettings):
-        with training_cells(rows, spec, for_forests=isinstance(settings, Forest)) as cells:
+        with training_cells(rows, spec) as cells:
             return cells.fit(settings)
     layout = FeatureLayout.fit(rows, spec)
     return MLlibModel(layout, settings.fit(layout.featurize(rows)))

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import replace
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.binning import fit_edges
-from shelfcast.operators.cells import condense, encoded_cells, training_cells
+from shelfcast.operators.cells import Condensed, condense, encoded_cells, training_cells
 from shelfcast.operators.comparison import evaluate_trees
-from shelfcast.operators.features import FeatureLayout
 from shelfcast.operators.linear import LinearModel
 from shelfcast.operators.moments import summarize
 from shelfcast.operators.splitting import fold_number, is_held_out
 from shelfcast.presets import Forest, Linear, TreeSettings
 from shelfcast.runtime import concurrently, local_table
-from shelfcast.sources.models import load_layout, save_layout
+from shelfcast.sources import files
 from shelfcast.sources.parts import PartFolder
 from shelfcast.spec import FeatureSpec
 
@@ -31,7 +29,7 @@ def cross_validate_forests(rows: DataFrame, spec: FeatureSpec, forests: Sequence
     ``chosen`` marks the forest with the highest mean; ties go to fewer trees, then less depth.
     """
     spark = rows.sparkSession
-    with training_cells(rows, spec, {"fold": fold_number(spec, folds)}, for_forests=True) as cells:
+    with training_cells(rows, spec, {"fold": fold_number(spec, folds)}) as cells:
         by_fold = concurrently(
             spark, lambda fold: evaluate_trees(*cells.split(F.col("fold") == fold), forests), range(folds)
         )
@@ -62,7 +60,7 @@ def compare_over_seeds(
     spark = rows.sparkSession
     sides = {f"held_out_{place}": is_held_out(spec, seed=seed) for place, seed in enumerate(seeds)}
     table = summarize(rows, spec, **sides)
-    with training_cells(rows, spec, sides, for_forests=isinstance(tree, Forest)) as cells:
+    with training_cells(rows, spec, sides) as cells:
         trees = concurrently(spark, lambda side: evaluate_trees(*cells.split(F.col(side)), [tree])[tree], sides)
     results = []
     for seed, side, accuracy in zip(seeds, sides, trees):
@@ -76,7 +74,7 @@ def resumable_forest_sweep(
 ) -> DataFrame:
     """Hold-out R-squared of each forest, stored in ``folder`` as soon as it is known.
 
-    The first run also stores the cells and their encoding. A later run on the same folder does
+    The first run also stores the cells and their bins. A later run on the same folder does
     not read ``rows`` and fits only the forests that are missing, on those very cells, so it
     returns what an unbroken run would have. Use a new folder for new data.
     """
@@ -84,16 +82,18 @@ def resumable_forest_sweep(
     parts = PartFolder(spark, folder)
 
     def store_cells(path: str) -> None:
-        edges = fit_edges(rows.where(~held_out), spec.numbers)
-        condense(rows, spec, edges, {"held_out": held_out}, for_forests=True).write.parquet(f"{path}/cells")
-        layout = FeatureLayout.fit(spark.read.parquet(f"{path}/cells"), spec, weight="weight")
-        save_layout(spark, replace(layout, edges=edges), path)
+        condensed = condense(rows, spec, {"held_out": held_out}, bins_from=~held_out)
+        condensed.table.write.parquet(f"{path}/cells")
+        files.write_text(spark, f"{path}/cells.json", json.dumps([condensed.edges, condensed.partitions]))
+
+    def stored_cells() -> Condensed:
+        path = parts.write_once("training-data", store_cells)
+        return Condensed(spark.read.parquet(f"{path}/cells"), *json.loads(files.read_text(spark, f"{path}/cells.json")))
 
     names = {forest: f"trees-{forest.num_trees}-depth-{forest.max_depth}-seed-{forest.seed}" for forest in forests}
     finished = parts.finished()
     if missing := [forest for forest in forests if names[forest] not in finished]:
-        stored = parts.write_once("training-data", store_cells)
-        with encoded_cells(spark.read.parquet(f"{stored}/cells"), load_layout(spark, stored), ["held_out"]) as cells:
+        with encoded_cells(stored_cells(), spec) as cells:
             train, holdout = cells.split(F.col("held_out"))
             n_train = train.count_rows()
 

@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.csv_models import load_labeled
-from shelfcast.operators.projection import usable_rows
 from shelfcast.operators.training import Model, fit_model
 from shelfcast.presets import RIDGE, SCORING_FOREST
 from shelfcast.runtime import new_work_folder
@@ -40,7 +39,7 @@ def stream_csv_scoring(spark: SparkSession, data_dir: str, folder: str | None =
     def train() -> Model:
         location = table_path(data_dir, TRAINING_LINES)
         table = load_labeled(spark, location, CSV_SALES, f"{job.folder}/training", TRAINING_CSV)
-        return fit_model(usable_rows(table.records(), CSV_SALES), CSV_SALES, SCORING_FOREST)
+        return fit_model(table.training_rows(), CSV_SALES, SCORING_FOREST)
 
     job.start(open_csv(spark, table_path(data_dir, SCORING_LINES)), SCORING_CSV, train).awaitTermination()
     return job.predictions()

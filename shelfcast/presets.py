@@ -14,6 +14,9 @@ from pyspark.ml.regression import (
 SEED = 12345
 TREE_BINS = 32
 
+# From this size on, remembering each row's nodes is faster than walking every tree in every pass.
+_MANY_TREES = 100
+
 
 @dataclass(frozen=True)
 class Linear:
@@ -62,6 +65,7 @@ class Forest:
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="onethird",
+            cacheNodeIds=self.num_trees >= _MANY_TREES,
             seed=self.seed,
         )
 

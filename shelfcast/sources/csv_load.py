@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import is_finite
 from shelfcast.functions.statistics import named
+from shelfcast.operators.projection import usable_rows
 from shelfcast.runtime import local_table
 from shelfcast.sources.csv_input import CsvLayout, CsvSource, split_records
 from shelfcast.sources.parts import PartFolder
@@ -23,7 +24,7 @@ _COUNTS = ("n_records", *(f"n_{reason}" for reason in REASONS), "n_loaded")
 _LEDGER_SCHEMA = "file_name string, " + ", ".join(f"{count} bigint" for count in _COUNTS)
 
 # Up to this many new files are named in a filter, which keeps Spark from opening the others.
-_MAX_NAMED_FILES = 10_000
+MAX_NAMED_FILES = 10_000
 
 
 def rejection_reason(layout: CsvLayout, numbers: Sequence[str], texts: Sequence[str]) -> Column:
@@ -62,10 +63,10 @@ class LabeledCsvTable:
         new_files = source.file_names(lines)
         if loads:
             new_files = new_files.join(self.ledger(), "file_name", "left_anti")
-            names = [found.file_name for found in new_files.take(_MAX_NAMED_FILES + 1)]
+            names = [found.file_name for found in new_files.take(MAX_NAMED_FILES + 1)]
             if not names:
                 return
-            if len(names) <= _MAX_NAMED_FILES:
+            if len(names) <= MAX_NAMED_FILES:
                 lines = lines.where(F.col("file_name").isin(names))
             else:
                 lines = lines.join(new_files, "file_name", "left_semi")
@@ -75,6 +76,10 @@ class LabeledCsvTable:
         """The good records: ``file_name`` and the typed columns."""
         return self._stored().where("NOT rejected").select("file_name", *self.layout.columns)
 
+    def training_rows(self) -> DataFrame:
+        """The good records in the form that fitting expects."""
+        return usable_rows(self.records(), self.spec)
+
     def quarantine(self) -> DataFrame:
         """The other records: ``file_name``, the ``line`` as it was written, and the ``reason``."""
         return self._stored().where("rejected").select("file_name", "line", "reason")

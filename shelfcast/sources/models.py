@@ -22,32 +22,22 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     ``model.json`` is written last, so a folder that was left half written cannot be loaded.
     """
     files.require_absent(spark, path)
-    save_layout(spark, model.layout, path)
     if isinstance(model, LinearModel):
-        description = {"linear": {name: value for name, value in vars(model).items() if name != "layout"}}
+        description = asdict(model)
     else:
         model.regressor.save(f"{path}/regressor")
-        description = {"regressor": type(model.regressor).__name__}
+        description = {"layout": asdict(model.layout), "regressor": type(model.regressor).__name__}
     files.write_text(spark, f"{path}/model.json", json.dumps(description))
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Read a model that scores exactly as the saved one did, without any training rows."""
-    description = json.loads(files.read_text(spark, f"{path}/model.json"))
-    layout = load_layout(spark, path)
-    if "linear" in description:
-        return LinearModel(layout, **_with_tuples(description["linear"]))
-    return MLlibModel(layout, getattr(regression, description["regressor"]).load(f"{path}/regressor"))
-
-
-def save_layout(spark: SparkSession, layout: FeatureLayout, folder: str) -> None:
-    files.write_text(spark, f"{folder}/layout.json", json.dumps(asdict(layout)))
-
-
-def load_layout(spark: SparkSession, folder: str) -> FeatureLayout:
-    stored = json.loads(files.read_text(spark, f"{folder}/layout.json"))
-    spec = FeatureSpec(**_with_tuples(stored["spec"]))
-    return FeatureLayout(spec, _with_tuples(stored["levels"]), _with_tuples(stored["edges"]))
+    description = json.loads(files.read_text(spark, f"{path}/model.json"), object_hook=_with_tuples)
+    stored = description.pop("layout")
+    layout = FeatureLayout(FeatureSpec(**stored["spec"]), stored["levels"], stored["edges"])
+    if "regressor" in description:
+        return MLlibModel(layout, getattr(regression, description["regressor"]).load(f"{path}/regressor"))
+    return LinearModel(layout, **description)
 
 
 def _with_tuples(values: dict) -> dict:

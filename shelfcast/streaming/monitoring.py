@@ -74,7 +74,7 @@ class WeeklyAccuracy(StreamJob):
             .groupBy("request_id")
             .agg(*(F.max(column).alias(column) for column in ("week_start", PREDICTION, "report")))
             .where("week_start IS NOT NULL AND report IS NOT NULL")
-            .withColumn(LABEL, F.when(is_finite("report.sales"), F.col("report.sales")))
+            .withColumn(LABEL, F.when(is_finite(F.col("report.sales")), F.col("report.sales")))
             .drop("report")
         )
         return self._start(matches.writeStream.outputMode("update").foreachBatch(self._rescore))

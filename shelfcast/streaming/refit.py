@@ -9,6 +9,7 @@ from shelfcast.operators.linear import LinearModel
 from shelfcast.operators.moments import MomentTable, cell_statistics
 from shelfcast.operators.projection import usable_rows
 from shelfcast.presets import Linear
+from shelfcast.runtime import cached
 from shelfcast.sources.models import load_model, save_model
 from shelfcast.sources.parts import PartFolder
 from shelfcast.spec import FeatureSpec
@@ -25,7 +26,8 @@ class LinearRefit(StreamJob):
 
     def start(self, labeled: DataFrame, spec: FeatureSpec, settings: Linear) -> StreamingQuery:
         def publish(cells: DataFrame, batch_id: int) -> None:
-            model = LinearModel.from_moments(MomentTable(cells, spec).moments(), settings)
+            with cached(cells):
+                model = LinearModel.from_moments(MomentTable(cells, spec).moments(), settings)
             self._models().write_once(f"batch-{batch_id:012d}", lambda path: save_model(self.spark, model, path))
 
         cells = cell_statistics(usable_rows(labeled, spec), spec)

@@ -1,4 +1,4 @@
-"""Comparing a query's rows with expected ones."""
+"""Comparing a query's rows with expected ones, and staging a crash."""
 
 import math
 from pathlib import Path
@@ -32,6 +32,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tolerance: fl
         assert_rows(result, cursor.fetchall(), tolerance)
 
 
+def forget_last_commit(folder: Path) -> None:
+    """Leave the checkpoint as a crash would after a batch was written but before it was committed."""
+    commits = folder / "checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def _close_to(value, tolerance: float):
     return pytest.approx(value, rel=tolerance, abs=tolerance, nan_ok=True) if isinstance(value, float) else value
 

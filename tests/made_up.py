@@ -9,6 +9,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.operators.projection import usable_rows
+from shelfcast.runtime import local_table
+from shelfcast.spec import FeatureSpec
 
 _SHELF = {
     "item_id": pa.int64(),
@@ -179,3 +184,22 @@ def write_csv_files(folder: Path, lines: list[dict]) -> str:
         own = sorted((line["line_no"], line["line"]) for line in lines if line["file_name"] == name)
         (folder / name).write_text("".join(f"{text}\n" for _, text in own), encoding="utf-8")
     return str(folder)
+
+
+SIX_SHELVES = FeatureSpec(
+    "sales", ("visibility", "kind", "price", "outlet", "place", "format"), ("kind", "outlet", "place", "format")
+)
+
+
+def six_shelves(spark: SparkSession) -> DataFrame:
+    """Six usable rows with ``sales = 2 * price + 5``, small enough to check by hand."""
+    rows = [
+        (0.01, "tea", 10.0, "O1", "north", "kiosk", 25.0),
+        (0.02, "tea", 20.0, "O1", "north", "kiosk", 45.0),
+        (0.00, "tea", 30.0, "O2", "north", "market", 65.0),
+        (0.04, "rice", 40.0, "O2", "north", "market", 85.0),
+        (0.03, "rice", 50.0, "O3", "south", "market", 105.0),
+        (0.05, "soap", 60.0, "O3", "south", "market", 125.0),
+    ]
+    schema = "visibility double, kind string, price double, outlet string, place string, format string, sales double"
+    return usable_rows(local_table(spark, rows, schema), SIX_SHELVES)
