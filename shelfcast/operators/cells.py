@@ -40,6 +40,10 @@ MAX_CELL_SHARE = 1e-5
 _CELLS_PER_PARTITION = 50_000
 _MIN_PARTITIONS = 8
 
+# Fewer cells are repeated, which changes no mean: MLlib rejects a single instance, and lets a tree
+# whose bootstrap sample happens to be empty predict 0.
+_MIN_CELLS = 20
+
 # The numbers are binned already. MLlib samples the square of this many cells to find their
 # distinct values, so a generous setting only makes sure that it overlooks no bin.
 _MLLIB_MAX_BINS = 1024
@@ -79,13 +83,15 @@ class Cells:
     def fit(self, settings: TreeSettings, **mllib_params) -> MLlibModel:
         """Train on these cells; ``mllib_params`` are further parameters of the MLlib estimator."""
         table = self.table
-        found = len(table.select("weight").take(2))
-        if found == 0:
+        n_cells, varies = table.agg(*named(n="count(*)", varies="min(label_low) < max(label_high)")).first()
+        if n_cells == 0:
             raise NoTrainingRowsError("there are no usable rows to train on")
-        if found == 1:
-            # MLlib wants as many instances as an indicator has values; a copy changes no mean.
-            table = table.union(table)
+        if n_cells < _MIN_CELLS:
+            table = table.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(_MIN_CELLS / n_cells)))))
         estimator = settings.estimator().setParams(weightCol="weight", maxBins=_MLLIB_MAX_BINS, **mllib_params)
+        if not varies:
+            # MLlib would split equal labels by their rounding errors.
+            estimator.setMaxDepth(0)
         return MLlibModel(self.layout, estimator.fit(table))
 
 

@@ -23,7 +23,12 @@ from shelfcast.runtime import local_table, on_all_cores
 from shelfcast.sources.tables import stream_table
 
 # A quote inside quotes is doubled, and a backslash is ordinary text.
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 
 @dataclass(frozen=True)

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import is_finite
 from shelfcast.functions.statistics import named
 from shelfcast.operators.projection import usable_rows
-from shelfcast.runtime import local_table
 from shelfcast.sources.csv_input import CsvLayout, CsvSource, split_records
-from shelfcast.sources.parts import PartFolder
+from shelfcast.sources.parts import PartFolder, read_parts
 from shelfcast.spec import FeatureSpec
 
 REASONS = ("malformed", "missing", "not_numeric")
@@ -101,7 +100,7 @@ class LabeledCsvTable:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         paths = [f"{path}/{name}" for path in PartFolder(self.spark, self.path).finished().values()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema)
+        return read_parts(self.spark, paths, schema)
 
     def _write(self, lines: DataFrame, files: DataFrame, path: str) -> None:
         reason = rejection_reason(self.layout, (self.spec.target, *self.spec.numbers), self.spec.categories)

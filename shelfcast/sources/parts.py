@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.runtime import local_table
 from shelfcast.sources import files
 
 
@@ -36,3 +37,8 @@ class PartFolder:
         write(f"{self.path}/{attempt}")
         files.write_text(self.spark, f"{self.path}/_finished/{attempt}", "")
         return f"{self.path}/{attempt}"
+
+
+def read_parts(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """The rows of any number of Parquet folders, also of none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.runtime import local_table
-from shelfcast.sources.parts import PartFolder
+from shelfcast.sources.parts import PartFolder, read_parts
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -32,8 +31,8 @@ class UpsertTable:
     upserting the same rows twice or in another order changes nothing.
 
     An upsert writes only its own rows, which reads merge with the last snapshot. After
-    ``max_changes`` of them the next upsert writes a new snapshot, so reads stay cheap without
-    rewriting the table for every batch.
+    ``max_changes`` upserts a new snapshot is written, so reads stay cheap without rewriting the
+    table for every batch.
     """
 
     spark: SparkSession
@@ -43,37 +42,39 @@ class UpsertTable:
     version: tuple[str, ...]
     max_changes: int = 16
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table, all at once or not at all."""
-        parts = PartFolder(self.spark, self.path)
-        finished = parts.finished()
-        live = _since_last_snapshot(finished)
-        rows = rows.to(StructType.fromDDL(self.schema))
-        kind = "changes" if 0 < len(live) <= self.max_changes else "snapshot"
-        if kind == "snapshot":
-            rows = rows.unionByName(self._scan(live))
-        number = int(max(finished, default="0").partition("-")[0]) + 1
-        merged = latest_per_key(rows, self.key, self.version)
-        parts.write_once(f"{number:012d}-{kind}", merged.write.parquet)
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Merge ``rows`` into the table, all at once or not at all; returns their stored copy."""
+        live = self._live_paths()
+        written = self._append(rows.to(StructType.fromDDL(self.schema)), "changes" if live else "snapshot")
+        if len(live) >= self.max_changes:
+            self._append(self._scan([*live, written]), "snapshot")
+        return self._scan([written])
 
     def read(self) -> DataFrame:
-        """The current row of every key. Filters on key columns reach the Parquet scans."""
-        live = _since_last_snapshot(PartFolder(self.spark, self.path).finished())
+        """The current row of every key. Files are sorted by key, so filters on it skip most data."""
+        live = self._live_paths()
         rows = self._scan(live)
         return latest_per_key(rows, self.key, self.version) if len(live) > 1 else rows
 
     def superseded_paths(self) -> list[str]:
         """The folders that new reads no longer need, for a retention job to remove."""
-        finished = PartFolder(self.spark, self.path).finished()
-        live = _since_last_snapshot(finished)
-        return [path for path in finished.values() if path not in live]
+        finished, live = self._parts.finished().values(), self._live_paths()
+        return [path for path in finished if path not in live]
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    @property
+    def _parts(self) -> PartFolder:
+        return PartFolder(self.spark, self.path)
+
+    def _live_paths(self) -> list[str]:
+        """The last snapshot and the changes since."""
+        finished = self._parts.finished()
+        snapshot = max((name for name in finished if name.endswith("snapshot")), default="")
+        return [path for name, path in finished.items() if name >= snapshot]
 
+    def _append(self, rows: DataFrame, kind: str) -> str:
+        number = int(max(self._parts.finished(), default="0").partition("-")[0]) + 1
+        merged = latest_per_key(rows, self.key, self.version).sortWithinPartitions(*self.key)
+        return self._parts.write_once(f"{number:012d}-{kind}", merged.write.parquet)
 
-def _since_last_snapshot(finished: dict[str, str]) -> list[str]:
-    snapshot = max((name for name in finished if name.endswith("snapshot")), default="")
-    return [path for name, path in finished.items() if name >= snapshot]
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return read_parts(self.spark, paths, self.schema)

@@ -13,7 +13,6 @@ from shelfcast.functions.statistics import mean_squared_error, named, r_squared
 from shelfcast.operators.projection import select_prediction
 from shelfcast.operators.training import Model
 from shelfcast.operators.vocabulary import level_counts, stack_levels
-from shelfcast.runtime import cached
 from shelfcast.sources.upserts import UpsertTable
 from shelfcast.spec import LABEL, PREDICTION
 from shelfcast.streaming.job import DISK_BACKED_STATE, StreamJob
@@ -86,9 +85,8 @@ class WeeklyAccuracy(StreamJob):
     def _rescore(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch's new and restated matches, and score the weeks they belong to afresh."""
         version = F.lit(batch_id).cast("bigint")
-        with cached(changed):
-            self._matches().upsert(changed.withColumn("batch_id", version))
-            weeks = [row.week_start for row in changed.select("week_start").distinct().collect()]
+        stored = self._matches().upsert(changed.withColumn("batch_id", version))
+        weeks = [row.week_start for row in stored.select("week_start").distinct().collect()]
         # A week whose figures were all withdrawn gets a row with a count of 0, replacing its score.
         scores = (
             self._matches()
