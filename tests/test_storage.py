@@ -50,8 +50,11 @@ def test_the_greatest_version_wins_across_snapshots(spark, tmp_path):
     ]
     for batch in batches:
         table.upsert(local_table(spark, batch, schema))
+        assert_rows(table.read().where("key = 'a'"), [("a", 2, "new")])
+        assert not any(path in file for path in table.superseded_paths() for file in table.read().inputFiles())
     assert_rows(table.read(), [("a", 2, "new"), (None, 1, "no key"), ("b", 2, None), ("c", 1, "last")])
-    assert len(table.superseded_paths()) == 3
+    # All five upserts and the snapshot after the third are now covered by the one after the fifth.
+    assert len(table.superseded_paths()) == 6
 
 
 def test_reports_can_be_merged_twice_and_in_any_order(spark, odd_dir, tmp_path):
