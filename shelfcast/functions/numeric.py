@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.statistics import quoted
 
-# Spark's casts also accept padding, "NaN", "Infinity" and suffixes such as "1d"; exports may not.
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_PATTERNS = {"int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN, "double": NUMBER_PATTERN}
+# Spark's casts also accept padding, "NaN", "Infinity" and suffixes such as "1d". Limited to these
+# characters, they accept exactly decimal digits with an optional sign, point and exponent.
+_PATTERNS = {"int": r"\A[0-9+-]+\z", "bigint": r"\A[0-9+-]+\z", "double": r"\A[0-9.eE+-]+\z"}
 
 TEXT_TYPES = (*_PATTERNS, "string")
 """The types that text can be read as, narrowest first."""
@@ -35,3 +34,14 @@ def parse_text(text: Column, data_type: str) -> Column:
     if data_type == "string":
         return text
     return F.when(text.rlike(_PATTERNS[data_type]), text.try_cast(data_type))
+
+
+def narrowest_type(text: Column) -> Column:
+    """The place in ``TEXT_TYPES`` of the first type that can hold ``text``; null for null."""
+    # A failed cast is slow, so an integer's size is judged by its value.
+    too_large_for_int = ~parse_text(text, "bigint").between(-(2**31), 2**31 - 1)
+    return F.coalesce(
+        too_large_for_int.cast("int"),
+        F.when(parse_text(text, "double").isNotNull(), TEXT_TYPES.index("double")),
+        F.when(text.isNotNull(), TEXT_TYPES.index("string")),
+    )

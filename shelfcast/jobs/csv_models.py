@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -60,7 +61,8 @@ def compare_on_csv(
     The text is parsed once, into a typed table that all fits read. Records without a key cannot
     be given a side and are left out. Without a ``layout``, fields are found by the header.
     """
-    table = load_labeled(spark, location, spec, new_work_folder(spark, "comparison"), layout)
+    work_folder = new_work_folder(spark, "comparison")
+    table = load_labeled(spark, location, spec, f"{work_folder}/training", layout)
     rows = table.training_rows()
     keyed = rows.where(F.isnotnull(spec.key)) if spec.key else rows
     scores = compare_models(keyed, spec, is_held_out(spec), candidates)
@@ -68,9 +70,9 @@ def compare_on_csv(
     counts = table.totals()
     counts["n_used"] = max(score.n_train + score.n_holdout for score in scores.values())
     counts["n_without_key"] = counts["n_loaded"] - counts["n_used"]
-    logger.info("%d records of %s were unusable: %s", counts["n_records"] - counts["n_used"], location, counts)
-    for settings, score in scores.items():
-        logger.info("%s (%s): hold-out R-squared %s", type(settings).__name__, describe(settings), score.r2)
+    counts["n_unusable"] = counts["n_records"] - counts["n_used"]
+    models = {f"{type(settings).__name__}({describe(settings)})": score.r2 for settings, score in scores.items()}
+    _report(spark, work_folder, schema=table.layout.schema, records=counts, holdout_r2=models)
     return CsvComparison(scores, counts, table.quarantine())
 
 
@@ -94,7 +96,6 @@ def train_and_export(
     table = load_labeled(spark, training_location, spec, f"{work_folder}/training", layout)
     scoring = open_csv(spark, scoring_location)
     scoring_layout = layout.without(spec.target) if layout else layout_from_header(scoring, spec)
-    logger.info("schema of %s: %s", scoring_location, scoring_layout.schema)
 
     model = fit_model(table.training_rows(), spec, settings)
     score_lines(scoring.lines(scoring_layout), scoring_layout, model).write.parquet(f"{work_folder}/scored")
@@ -111,8 +112,12 @@ def train_and_export(
         training_quarantine=table.quarantine(),
         scoring_quarantine=set_aside(scored),
     )
-    logger.info("training records: %s; scoring records: %s", export.training_counts, export.scoring_counts)
-    logger.info("the records that were set aside are in %s", work_folder)
+    _report(
+        spark,
+        work_folder,
+        training={"schema": export.training_schema, "records": export.training_counts},
+        scoring={"schema": export.scoring_schema, "records": export.scoring_counts},
+    )
     return export
 
 
@@ -156,6 +161,12 @@ def load_labeled(
     """Load the labeled CSV files at ``location`` into the table at ``path``, unless they are in it."""
     source = open_csv(spark, location)
     table = LabeledCsvTable(spark, path, layout or layout_from_header(source, spec), spec)
-    logger.info("schema of %s: %s", location, table.layout.schema)
     table.load(source)
     return table
+
+
+def _report(spark: SparkSession, work_folder: str, **facts) -> None:
+    """Log what a run found, and keep it beside the records that the run set aside."""
+    text = json.dumps(facts, indent=2)
+    files.write_text(spark, f"{work_folder}/report.json", text)
+    logger.info("this report and the unusable records are in %s\n%s", work_folder, text)

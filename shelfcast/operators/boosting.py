@@ -73,4 +73,4 @@ def _errors_by_tree(
 def _validation_points(holdout: Cells) -> DataFrame:
     """Each cell as two points, one deviation either side of its mean, which have its rows' MSE."""
     points = holdout.table.selectExpr("*", "true AS validates", "explode(array(-1, 1)) AS sign")
-    return points.withColumn(LABEL, F.expr(f"{LABEL} + sign * sqrt(label_scatter / weight)")).drop("sign")
+    return points.withColumn(LABEL, F.expr(f"{LABEL} + sign * sqrt(label_scatter / cell_rows)")).drop("sign")

@@ -64,7 +64,7 @@ class Accuracy:
 
 @dataclass(frozen=True)
 class Cells:
-    """Encoded cells: ``features``, ``weight``, the mean ``label``, its spread, and slice columns."""
+    """Encoded cells: ``features``, ``cell_rows``, the mean ``label``, its spread, and slice columns."""
 
     layout: FeatureLayout
     table: DataFrame
@@ -78,7 +78,7 @@ class Cells:
 
     def count_rows(self) -> int:
         """How many input rows these cells stand for."""
-        return self.table.agg(F.sum("weight")).first()[0] or 0
+        return self.table.agg(F.sum("cell_rows")).first()[0] or 0
 
     def fit(self, settings: TreeSettings, **mllib_params) -> MLlibModel:
         """Train on these cells; ``mllib_params`` are further parameters of the MLlib estimator."""
@@ -88,7 +88,7 @@ class Cells:
             raise NoTrainingRowsError("there are no usable rows to train on")
         if n_cells < _MIN_CELLS:
             table = table.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(_MIN_CELLS / n_cells)))))
-        estimator = settings.estimator().setParams(weightCol="weight", maxBins=_MLLIB_MAX_BINS, **mllib_params)
+        estimator = settings.estimator().setParams(weightCol="cell_rows", maxBins=_MLLIB_MAX_BINS, **mllib_params)
         if not varies:
             # MLlib would split equal labels by their rounding errors.
             estimator.setMaxDepth(0)
@@ -114,12 +114,12 @@ def condense(
     edges, n_rows = fit_edges(rows if bins_from is None else rows.where(bins_from), spec.numbers)
     sliced = rows.select(*(column.alias(name) for name, column in slices.items()), *spec.predictors, LABEL)
     if n_rows <= MAX_UNMERGED_ROWS:
-        singles = named(weight="1L", label_scatter="0D", label_low=LABEL, label_high=LABEL, piece="0L")
+        singles = named(cell_rows="1L", label_scatter="0D", label_low=LABEL, label_high=LABEL, piece="0L")
         return Condensed(sliced.select("*", *singles), edges, _partitions_for(n_rows))
 
     bins = [bin_column(column) for column in spec.numbers]
     labels = named(
-        weight="count(*)",
+        cell_rows="count(*)",
         label=f"avg({LABEL})",
         label_scatter=scatter(LABEL),
         label_low=f"min({LABEL})",
@@ -138,7 +138,7 @@ def encoded_cells(condensed: Condensed, spec: FeatureSpec) -> Iterator[Cells]:
     """Learn the levels from the cells, and keep them cached in encoded form for a ``with`` block."""
     with ExitStack() as keep:
         with cached(condensed.table.repartition(condensed.partitions, *spec.predictors, "piece")) as spread:
-            layout = replace(FeatureLayout.fit(spread, spec, weight="weight"), edges=condensed.edges)
+            layout = replace(FeatureLayout.fit(spread, spec, weight="cell_rows"), edges=condensed.edges)
             # A full order makes a recomputed partition equal the lost one. With coarse predictors
             # first, neighbours mostly take the same path down a tree, which MLlib handles faster.
             coarse_first = sorted(spec.predictors, key=lambda column: len({**layout.levels, **layout.edges}[column]))
@@ -166,12 +166,12 @@ def split_cells(rows: DataFrame, spec: FeatureSpec, held_out: Column) -> Iterato
 def cell_accuracy(cells: DataFrame, predictions: Sequence[Column]) -> list[Accuracy]:
     """The accuracy of each prediction over the rows that the cells stand for, in one aggregation."""
     predicted = cells.withColumns({f"prediction_{i}": value for i, value in enumerate(predictions)})
-    errors = [f"sum(label_scatter + weight * power({LABEL} - prediction_{i}, 2))" for i in range(len(predictions))]
+    errors = [f"sum(label_scatter + cell_rows * power({LABEL} - prediction_{i}, 2))" for i in range(len(predictions))]
     totals = predicted.agg(
         *named(
             sse=f"array({', '.join(errors)})",
-            n="zeroifnull(sum(weight))",
-            sst=f"sum(label_scatter) + {between_scatter('weight', LABEL)}",
+            n="zeroifnull(sum(cell_rows))",
+            sst=f"sum(label_scatter) + {between_scatter('cell_rows', LABEL)}",
             low="min(label_low)",
             high="max(label_high)",
         )
@@ -185,9 +185,9 @@ def _partitions_for(n_cells: int) -> int:
     return max(_MIN_PARTITIONS, math.ceil(n_cells / _CELLS_PER_PARTITION))
 
 
-def _in_pieces(cells: DataFrame, max_weight: int) -> DataFrame:
-    """Cut every cell into as few equal pieces as keeps each within ``max_weight``."""
-    counted = cells.withColumn("pieces", F.ceil(F.col("weight") / max_weight))
+def _in_pieces(cells: DataFrame, max_rows: int) -> DataFrame:
+    """Cut every cell into as few equal pieces as keeps each within ``max_rows``."""
+    counted = cells.withColumn("pieces", F.ceil(F.col("cell_rows") / max_rows))
     pieces = counted.withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
-    shares = {"weight": F.expr("(weight + piece) DIV pieces"), "label_scatter": F.expr("label_scatter / pieces")}
+    shares = {"cell_rows": F.expr("(cell_rows + piece) DIV pieces"), "label_scatter": F.expr("label_scatter / pieces")}
     return pieces.withColumns(shares).drop("pieces")

@@ -33,8 +33,8 @@ def fit_planes(rows: DataFrame, group: str, target: str, first: str, second: str
     are null for a group with under three rows, or with constant or collinear predictors.
     """
     usable = rows.where(F.isnotnull(group) & is_finite(target) & is_finite(first) & is_finite(second))
-    points = usable.select(group, *named(a=quoted(first), b=quoted(second), y=quoted(target)))
-    sums = points.groupBy(group).agg(
+    points = usable.select(group, first, second, target).toDF("segment", "a", "b", "y")
+    sums = points.groupBy("segment").agg(
         *named(
             n_rows="count(*)",
             **{f"mean_{name}": f"avg({name})" for name in "aby"},
@@ -49,7 +49,7 @@ def fit_planes(rows: DataFrame, group: str, target: str, first: str, second: str
         second_slope=f"try_divide(yb * aa - ya * ab, {determinant})",
     )
     return sums.select("*", *slopes).selectExpr(
-        quoted(group),
+        f"segment AS {quoted(group)}",
         "n_rows",
         "mean_y - first_slope * mean_a - second_slope * mean_b AS intercept",
         "first_slope",

@@ -22,6 +22,7 @@ from itertools import combinations, combinations_with_replacement
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.statistics import between_scatter, named, pooled_mean, quoted, scatter
 from shelfcast.operators.features import FeatureLayout
@@ -48,7 +49,8 @@ def cell_statistics(rows: DataFrame, spec: FeatureSpec, slices: Mapping[str, Col
     for i, j in _value_pairs(spec):
         statistics[f"scatter_{i}_{j}"] = scatter(values[i], values[j])
     keys = [column.alias(name) for name, column in (slices or {}).items()]
-    return rows.groupBy(*keys, *spec.categories).agg(*named(**statistics))
+    levels = [F.col(column).alias(_level(column)) for column in spec.categories]
+    return rows.groupBy(*keys, *levels).agg(*named(**statistics))
 
 
 def pair_statistics(cells: DataFrame, spec: FeatureSpec, slices: Sequence[str] = ()) -> DataFrame:
@@ -60,11 +62,9 @@ def pair_statistics(cells: DataFrame, spec: FeatureSpec, slices: Sequence[str] =
     for i, j in _value_pairs(spec):
         between = between_scatter("n", f"mean_{i}", f"mean_{j}")
         statistics[f"scatter_{i}_{j}"] = f"sum(scatter_{i}_{j}) + {between}"
-    pairs = _category_pairs(spec)
-    if len(pairs) == 1:
-        grouped = cells.groupBy(*slices, *spec.categories)
-    else:
-        grouped = cells.groupingSets([[*slices, *pair] for pair in pairs], *slices, *spec.categories)
+    keys = [*slices, *map(_level, spec.categories)]
+    pairs = [[*slices, *map(_level, pair)] for pair in _category_pairs(spec)]
+    grouped = cells.groupingSets(pairs, *keys) if len(pairs) > 1 else cells.groupBy(*keys)
     return grouped.agg(*named(**statistics)).where("n > 0")
 
 
@@ -86,7 +86,7 @@ class Moments:
         spec, size = layout.spec, layout.width + 1
         mean, matrix = np.zeros(size), np.zeros((size, size))
         counts = groups.n.to_numpy(float)
-        index = {column: pd.Index(known).get_indexer(groups[column]) for column, known in layout.levels.items()}
+        index = {name: pd.Index(known).get_indexer(groups[_level(name)]) for name, known in layout.levels.items()}
         # The groups that name both levels of a pair of categories cover every row exactly once.
         covers = {
             pair: np.all([counts > 0, *(index[column] >= 0 for column in pair)], axis=0)
@@ -152,7 +152,7 @@ class MomentTable:
         except TooLargeError:
             groups = collect_at_most(pair_statistics(cells, spec, slices), MAX_COLLECTED_PAIRS, "pairs of levels")
         # Pairs count every row several times over, which does not change the ranking.
-        levels = {column: rank_levels(groups.groupby(column).n.sum()) for column in spec.categories}
+        levels = {column: rank_levels(groups.groupby(_level(column)).n.sum()) for column in spec.categories}
         self.layout = FeatureLayout(spec, levels)
         if self.layout.width > MAX_DENSE_WIDTH:
             raise TooLargeError(f"more than {MAX_DENSE_WIDTH:,} features")
@@ -178,6 +178,11 @@ def summarize_split(rows: DataFrame, spec: FeatureSpec, held_out: Column) -> tup
     return table.moments(~table["held_out"]), table.moments(table["held_out"])
 
 
+def _level(category: str) -> str:
+    """The name of a category among the statistics, where it must not clash with a slice's."""
+    return f"level_of_{category}"
+
+
 def _category_pairs(spec: FeatureSpec) -> list[tuple[str, ...]]:
     return list(combinations(spec.categories, min(2, len(spec.categories))))
 

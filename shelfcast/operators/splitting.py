@@ -13,8 +13,9 @@ TRAIN_PERCENT = 80
 
 
 def row_identity(spec: FeatureSpec) -> Column:
-    """What tells a labeled row from others: its key, or else its target and predictors."""
-    return F.col(spec.key) if spec.key else F.to_json(F.struct(spec.target, *spec.predictors))
+    """What tells a labeled row from others: its key, or if it has none, its target and predictors."""
+    content = F.to_json(F.struct(spec.target, *spec.predictors))
+    return F.coalesce(F.col(spec.key).cast("string"), content) if spec.key else content
 
 
 def fold_number(spec: FeatureSpec, folds: int, seed: int = SEED) -> Column:
@@ -23,7 +24,7 @@ def fold_number(spec: FeatureSpec, folds: int, seed: int = SEED) -> Column:
 
 
 def is_held_out(spec: FeatureSpec, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> Column:
-    """Whether a row is on the hold-out side; null for a null key.
+    """Whether a row is on the hold-out side.
 
     Unlike ``DataFrame.randomSplit``, this needs no sort, and a row keeps its side when the table
     is repartitioned, grows, or is partly recomputed after the loss of an executor.
@@ -34,9 +35,6 @@ def is_held_out(spec: FeatureSpec, train_percent: int = TRAIN_PERCENT, seed: int
 def split_rows(
     rows: DataFrame, spec: FeatureSpec, train_percent: int = TRAIN_PERCENT, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """The training and the hold-out side, which are disjoint and together hold every row.
-
-    A row with a null key trains.
-    """
-    held_out = is_held_out(spec, train_percent, seed).eqNullSafe(True)
+    """The training and the hold-out side, which are disjoint and together hold every row."""
+    held_out = is_held_out(spec, train_percent, seed)
     return rows.where(~held_out), rows.where(held_out)

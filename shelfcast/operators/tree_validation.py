@@ -1,27 +1,22 @@
-"""Choosing and checking tree models over folds, seeds and sizes, all from one set of cells."""
+"""Choosing and checking tree models over folds and seeds, all from one set of cells."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cells import Condensed, condense, encoded_cells, training_cells
+from shelfcast.operators.cells import training_cells
 from shelfcast.operators.comparison import evaluate_trees
 from shelfcast.operators.linear import LinearModel
 from shelfcast.operators.moments import summarize
 from shelfcast.operators.splitting import fold_number, is_held_out
 from shelfcast.presets import Forest, Linear, TreeSettings
 from shelfcast.runtime import concurrently, local_table
-from shelfcast.sources import files
-from shelfcast.sources.parts import PartFolder
 from shelfcast.spec import FeatureSpec
 
-_SWEEP_SCHEMA = "num_trees int, n_train bigint, n_holdout bigint, r2 double"
-
 
 def cross_validate_forests(rows: DataFrame, spec: FeatureSpec, forests: Sequence[Forest], folds: int) -> DataFrame:
     """Each forest's R-squared on each fold, when trained on the others.
@@ -67,41 +62,3 @@ def compare_over_seeds(
         model = LinearModel.from_moments(table.moments(~table[side]), linear)
         results.append((seed, accuracy.n, model.r2(table.moments(table[side])), accuracy.r2))
     return local_table(spark, results, "seed int, n_holdout bigint, linear_r2 double, tree_r2 double")
-
-
-def resumable_forest_sweep(
-    rows: DataFrame, spec: FeatureSpec, held_out: Column, forests: Sequence[Forest], folder: str
-) -> DataFrame:
-    """Hold-out R-squared of each forest, stored in ``folder`` as soon as it is known.
-
-    The first run also stores the cells and their bins. A later run on the same folder does
-    not read ``rows`` and fits only the forests that are missing, on those very cells, so it
-    returns what an unbroken run would have. Use a new folder for new data.
-    """
-    spark = rows.sparkSession
-    parts = PartFolder(spark, folder)
-
-    def store_cells(path: str) -> None:
-        condensed = condense(rows, spec, {"held_out": held_out}, bins_from=~held_out)
-        condensed.table.write.parquet(f"{path}/cells")
-        files.write_text(spark, f"{path}/cells.json", json.dumps([condensed.edges, condensed.partitions]))
-
-    def stored_cells() -> Condensed:
-        path = parts.write_once("training-data", store_cells)
-        return Condensed(spark.read.parquet(f"{path}/cells"), *json.loads(files.read_text(spark, f"{path}/cells.json")))
-
-    names = {forest: f"trees-{forest.num_trees}-depth-{forest.max_depth}-seed-{forest.seed}" for forest in forests}
-    finished = parts.finished()
-    if missing := [forest for forest in forests if names[forest] not in finished]:
-        with encoded_cells(stored_cells(), spec) as cells:
-            train, holdout = cells.split(F.col("held_out"))
-            n_train = train.count_rows()
-
-            def fit_and_store(forest: Forest) -> None:
-                accuracy = evaluate_trees(train, holdout, [forest])[forest]
-                result = local_table(spark, [(forest.num_trees, n_train, accuracy.n, accuracy.r2)], _SWEEP_SCHEMA)
-                parts.write_once(names[forest], result.write.parquet)
-
-            concurrently(spark, fit_and_store, missing)
-        finished = parts.finished()
-    return spark.read.schema(_SWEEP_SCHEMA).parquet(*(finished[name] for name in names.values()))

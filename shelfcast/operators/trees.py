@@ -96,7 +96,7 @@ def _node_statistics(tree: MLlibModel, cells: Cells) -> tuple[dict[int, int], di
     by_leaf = with_leaves(tree, cells.table).groupBy(F.col(LEAVES)[0])
     leaves = tree_leaves(tree)[0]
     counts, totals = Counter(), Counter()
-    for leaf, count, total in by_leaf.agg(F.sum("weight"), F.sum(F.col("weight") * F.col(LABEL))).collect():
+    for leaf, count, total in by_leaf.agg(F.sum("cell_rows"), F.sum(F.col("cell_rows") * F.col(LABEL))).collect():
         for node in leaves[leaf].path:
             counts[node] += count
             totals[node] += total

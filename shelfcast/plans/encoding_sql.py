@@ -92,12 +92,13 @@ WITH {_LAYOUT}, scorable AS (SELECT * FROM score_requests ANTI JOIN problems USI
 
 FEATURE_STATISTICS = f"""
 WITH {_LAYOUT}, entries AS ({_nonzero_features("usable", "label")}),
+size AS (SELECT nullif(count(*), 0) FROM usable),
 sums AS (
     SELECT position, feature, count(value) AS n_nonzero,
-           coalesce(sum(value), 0) / (SELECT count(*) FROM usable) AS mean,
+           coalesce(sum(value), 0) / (FROM size) AS mean,
            coalesce(var_pop(value), 0) AS nonzero_variance, coalesce(avg(value), 0) AS nonzero_mean,
-           count(value) / (SELECT count(*) FROM usable) AS share,
-           sum(value * (label - (SELECT avg(label) FROM usable))) / (SELECT count(*) FROM usable) AS covariance
+           count(value) / (FROM size) AS share,
+           sum(value * (label - (SELECT avg(label) FROM usable))) / (FROM size) AS covariance
     FROM layout LEFT JOIN entries USING (position) GROUP BY position, feature
 )
 SELECT position, feature, n_nonzero, mean,

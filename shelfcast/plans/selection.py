@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.csv_models import compare_on_csv
+from shelfcast.jobs.forest_sweep import resumable_forest_sweep
 from shelfcast.operators import linear_validation, tree_validation
 from shelfcast.operators.comparison import Score, compare_models, leaderboard
 from shelfcast.operators.grouped_linear import leave_one_group_out
@@ -62,7 +63,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_size_sweep(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The hold-out R-squared of forests of eight sizes. Given its earlier folder, the sweep resumes."""
-    return tree_validation.resumable_forest_sweep(
+    return resumable_forest_sweep(
         training_history(spark, data_dir),
         SALES,
         is_held_out(SALES),

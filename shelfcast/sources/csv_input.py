@@ -17,10 +17,10 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.nested import aggregate_records, record
-from shelfcast.functions.numeric import TEXT_TYPES, parse_text
+from shelfcast.functions.nested import constant_array
+from shelfcast.functions.numeric import TEXT_TYPES, narrowest_type, parse_text
 from shelfcast.runtime import local_table, on_all_cores
-from shelfcast.sources.tables import stream_table
+from shelfcast.sources.tables import file_stream, stream_parquet
 
 # A quote inside quotes is doubled, and a backslash is ordinary text.
 _DIALECT = {
@@ -95,14 +95,11 @@ class CsvFiles:
 
     def lines(self, layout: CsvLayout, streaming: bool = False) -> DataFrame:
         """Every line with its ``file_name`` and whether it ``is_header``."""
-        text = (self.spark.readStream if streaming else self.spark.read).text(self.path)
+        text = (file_stream(self.spark) if streaming else self.spark.read).text(self.path)
         # Spark reports file names as they stand in a URI, where a plus sign means itself.
         file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-        return text.select(
-            file_name.alias("file_name"),
-            layout.is_header(F.col("value")).alias("is_header"),
-            F.col("value").alias("line"),
-        )
+        lines = on_all_cores(text.select(file_name.alias("file_name"), F.col("value").alias("line")))
+        return lines.withColumn("is_header", layout.is_header(F.col("line")))
 
     def file_names(self, lines: DataFrame) -> DataFrame:
         """The ``file_name`` of every file behind ``lines``, from Spark's listing and without reading them."""
@@ -122,12 +119,8 @@ class CsvLineTable:
 
     def lines(self, layout: CsvLayout, streaming: bool = False) -> DataFrame:
         """Every line with its ``file_name`` and whether it ``is_header``."""
-        if streaming:
-            folder, _, name = self.path.removesuffix(".parquet").rpartition("/")
-            table = stream_table(self.spark, folder, name)
-        else:
-            table = self.spark.read.parquet(self.path)
-        return table.selectExpr("file_name", "line_no <= 1 AS is_header", "line")
+        table = stream_parquet(self.spark, self.path) if streaming else self.spark.read.parquet(self.path)
+        return on_all_cores(table.selectExpr("file_name", "line", "line_no <= 1 AS is_header"))
 
     def file_names(self, lines: DataFrame) -> DataFrame:
         """The ``file_name`` of every file in ``lines``."""
@@ -151,7 +144,7 @@ def split_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """
     fields = [_field(position) for position in range(len(layout.header))]
     schema = ", ".join(f"{name} string" for name in (*fields, "unparsed"))
-    records = on_all_cores(lines.where("NOT is_header AND trim(line) != ''"))
+    records = lines.where("NOT is_header AND trim(line) != ''")
     # A generator keeps Catalyst from repeating the parse in every filter on a field.
     parsed = records.select("file_name", "line", F.inline(F.array(F.from_csv("line", schema, _DIALECT))))
     return parsed.selectExpr("file_name", "line", "unparsed IS NOT NULL AS malformed", *fields)
@@ -174,20 +167,18 @@ def infer_types(source: CsvSource) -> DataFrame:
     layout = CsvLayout(source.header())
     if not layout.header:
         return local_table(source.spark, [], "position int, column_name string, data_type string, n_values bigint")
-    type_names = F.lit(list(TEXT_TYPES))
-    profiles = []
-    for position, name in enumerate(layout.header):
-        text = F.col(_field(position))
-        widest = F.coalesce(F.max(_narrowest_type(text)), F.lit(TEXT_TYPES.index("string")))
-        profiles.append(
-            record(
-                position=F.lit(position),
-                column_name=F.lit(name),
-                data_type=type_names[widest],
-                n_values=F.count(text),
-            )
-        )
-    return aggregate_records(split_records(source.lines(layout), layout).where("NOT malformed"), profiles)
+    records = split_records(source.lines(layout), layout).where("NOT malformed")
+    fields = F.array(*map(_field, range(len(layout.header))))
+    values = records.select(F.posexplode(fields).alias("position", "text"))
+    every_position = local_table(source.spark, zip(range(len(layout.header))), "position int")
+    widest = F.coalesce(F.max(narrowest_type(F.col("text"))), F.lit(TEXT_TYPES.index("string")))
+    types = (
+        values.unionByName(every_position, allowMissingColumns=True)
+        .groupBy("position")
+        .agg(constant_array(TEXT_TYPES, "string")[widest].alias("data_type"), F.count("text").alias("n_values"))
+    )
+    name = constant_array(layout.header, "string")[F.col("position")]
+    return types.select("position", name.alias("column_name"), "data_type", "n_values")
 
 
 def infer_layout(source: CsvSource) -> CsvLayout:
@@ -199,12 +190,6 @@ def infer_layout(source: CsvSource) -> CsvLayout:
     )
 
 
-def _narrowest_type(text: Column) -> Column:
-    """The place in ``TEXT_TYPES`` of the first type that can hold ``text``."""
-    fits = [F.when(parse_text(text, name).isNotNull(), place) for place, name in enumerate(TEXT_TYPES)]
-    return F.coalesce(*fits)
-
-
 def _field(position: int) -> str:
     return f"field_{position}"
 

@@ -22,8 +22,8 @@ REASONS = ("malformed", "missing", "not_numeric")
 _COUNTS = ("n_records", *(f"n_{reason}" for reason in REASONS), "n_loaded")
 _LEDGER_SCHEMA = "file_name string, " + ", ".join(f"{count} bigint" for count in _COUNTS)
 
-# Up to this many new files are named in a filter, which keeps Spark from opening the others.
-MAX_NAMED_FILES = 10_000
+FILES_PER_LOAD = 10_000
+"""How many new files are added to an existing table at a time."""
 
 
 def rejection_reason(layout: CsvLayout, numbers: Sequence[str], texts: Sequence[str]) -> Column:
@@ -56,20 +56,15 @@ class LabeledCsvTable:
 
     def load(self, source: CsvSource) -> None:
         """Load the files of ``source`` that are not in the ledger yet."""
-        parts = PartFolder(self.spark, self.path)
-        loads = len(parts.finished())
         lines = source.lines(self.layout)
-        new_files = source.file_names(lines)
-        if loads:
-            new_files = new_files.join(self.ledger(), "file_name", "left_anti")
-            names = [found.file_name for found in new_files.take(MAX_NAMED_FILES + 1)]
-            if not names:
-                return
-            if len(names) <= MAX_NAMED_FILES:
-                lines = lines.where(F.col("file_name").isin(names))
-            else:
-                lines = lines.join(new_files, "file_name", "left_semi")
-        parts.write_once(f"load-{loads + 1:08d}", lambda path: self._write(lines, new_files, path))
+        offered = source.file_names(lines)
+        if not self._parts.finished():
+            self._add_load(lines, offered)
+            return
+        # Naming the new files in a filter keeps Spark from opening the others, and needs no shuffle.
+        while new := offered.join(self.ledger(), "file_name", "left_anti").take(FILES_PER_LOAD):
+            is_new = F.col("file_name").isin([file.file_name for file in new])
+            self._add_load(lines.where(is_new), offered.where(is_new))
 
     def records(self) -> DataFrame:
         """The good records: ``file_name`` and the typed columns."""
@@ -91,6 +86,10 @@ class LabeledCsvTable:
         """The counts of the ledger, summed over all files."""
         return self.ledger().agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in _COUNTS)).first().asDict()
 
+    @property
+    def _parts(self) -> PartFolder:
+        return PartFolder(self.spark, self.path)
+
     @property
     def _stored_schema(self) -> str:
         return f"file_name string, {self.layout.schema}, line string, reason string, rejected boolean"
@@ -99,9 +98,13 @@ class LabeledCsvTable:
         return self._read("records", self._stored_schema)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        paths = [f"{path}/{name}" for path in PartFolder(self.spark, self.path).finished().values()]
+        paths = [f"{path}/{name}" for path in self._parts.finished().values()]
         return read_parts(self.spark, paths, schema)
 
+    def _add_load(self, lines: DataFrame, files: DataFrame) -> None:
+        number = len(self._parts.finished()) + 1
+        self._parts.write_once(f"load-{number:08d}", lambda path: self._write(lines, files, path))
+
     def _write(self, lines: DataFrame, files: DataFrame, path: str) -> None:
         reason = rejection_reason(self.layout, (self.spec.target, *self.spec.numbers), self.spec.categories)
         checked = split_records(lines, self.layout).withColumn("reason", reason)

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.runtime import local_table
 from shelfcast.sources import files
 
+_MARKER = "_FINISHED"
+
 
 @dataclass(frozen=True)
 class PartFolder:
     """A folder of named parts, which is what lets a stopped job carry on where it left off.
 
-    Every attempt at a part writes to a folder of its own and then leaves an empty marker file.
+    Every attempt at a part writes to a folder of its own and then puts an empty marker in it.
     An attempt that dies leaves no marker and is never read. Nothing is renamed, overwritten or
     deleted, so this is also safe on object stores. One job writes to a folder at a time.
     """
@@ -26,17 +28,20 @@ class PartFolder:
 
     def finished(self) -> dict[str, str]:
         """The path of every complete part, in the order of their names."""
-        attempts = files.list_names(self.spark, f"{self.path}/_finished")
-        return {attempt.rpartition(".")[0]: f"{self.path}/{attempt}" for attempt in attempts}
+        return {
+            attempt.rpartition(".")[0]: f"{self.path}/{attempt}"
+            for attempt in files.list_names(self.spark, self.path)
+            if files.exists(self.spark, f"{self.path}/{attempt}/{_MARKER}")
+        }
 
     def write_once(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new path unless the part is already complete; return the part's path."""
         if path := self.finished().get(name):
             return path
-        attempt = f"{name}.{uuid.uuid4().hex}"
-        write(f"{self.path}/{attempt}")
-        files.write_text(self.spark, f"{self.path}/_finished/{attempt}", "")
-        return f"{self.path}/{attempt}"
+        path = f"{self.path}/{name}.{uuid.uuid4().hex}"
+        write(path)
+        files.write_text(self.spark, f"{path}/{_MARKER}", "")
+        return path
 
 
 def read_parts(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:

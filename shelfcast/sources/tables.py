@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.sources import files
 
+FILES_PER_BATCH = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: ``<name>.parquet``, which is one file or a folder of them."""
@@ -16,18 +19,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """A table as a stream that delivers each of its files once, oldest first.
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, name), files_per_batch)
 
-    A backlog is worked off in batches of ``files_per_batch``, so a stop loses little work.
-    """
-    path = table_path(data_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+def stream_parquet(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A Parquet file, or a folder in which more of them may land, as a stream."""
+    reader = file_stream(spark, files_per_batch).schema(spark.read.parquet(path).schema)
     if files.is_file(spark, path):
         # The file source takes folders and patterns but no single file, so name it by a pattern.
         folder, _, file_name = path.rpartition("/")
-        path = f"{folder}/{{{file_name}}}"
+        path = f"{folder or '.'}/{{{file_name}}}"
     return reader.parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that delivers every file once, working off a backlog in batches so that a stop loses little.
+
+    By default Spark silently skips a file whose timestamp is a week older than the newest one.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -15,6 +15,7 @@ from shelfcast.operators.training import Model
 from shelfcast.operators.vocabulary import level_counts, stack_levels
 from shelfcast.sources.upserts import UpsertTable
 from shelfcast.spec import LABEL, PREDICTION
+from shelfcast.streaming.copies import without_copies
 from shelfcast.streaming.job import DISK_BACKED_STATE, StreamJob
 
 
@@ -28,13 +29,10 @@ class UnseenLevelCounts(StreamJob):
         known = self.spark.read.parquet(self._prepared("levels", level_counts(history, columns).write.parquet))
         table = self._table()
         dated = requests.withColumn("request_day", F.col("requested_at").cast("date"))
-        counts = (
-            stack_levels(dated, columns, ["request_id", "request_day"])
-            .join(known, ["column_name", "level"], "left_anti")
-            .dropDuplicates(["request_id", "column_name"])
-            .groupBy(*table.key)
-            .agg(F.count("*").alias("n_requests"))
-        )
+        levels = stack_levels(dated, columns, ["request_id", "request_day"])
+        unseen = levels.join(known, ["column_name", "level"], "left_anti")
+        firsts = without_copies(unseen, ["request_id", "column_name"])
+        counts = firsts.groupBy(*table.key).agg(F.count("*").alias("n_requests"))
         return self._start(counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch)))
 
     def counts(self) -> DataFrame:

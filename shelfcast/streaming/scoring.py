@@ -13,6 +13,7 @@ from shelfcast.operators.training import Model
 from shelfcast.sources.csv_input import CsvLayout, CsvSource
 from shelfcast.sources.upserts import UpsertTable
 from shelfcast.spec import PREDICTION
+from shelfcast.streaming.copies import without_copies
 from shelfcast.streaming.job import DISK_BACKED_STATE, StreamJob
 
 
@@ -46,7 +47,7 @@ class RequestScoring(StreamJob):
     def start(self, requests: DataFrame, train: Callable[[], Model]) -> StreamingQuery:
         # Scoring comes first so that only ids and predictions are shuffled.
         scored = self._deployed_model(train).score(requests).select("request_id", PREDICTION)
-        answers = scored.dropDuplicates(["request_id"])
+        answers = without_copies(scored, ["request_id"])
         return self._start(answers.writeStream.format("parquet").option("path", f"{self.folder}/answers"))
 
     def answers(self) -> DataFrame:

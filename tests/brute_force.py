@@ -179,3 +179,25 @@ def boosted(x: np.ndarray, y: np.ndarray, train: np.ndarray, num_trees: int = 10
     while len(stages) < num_trees:
         stages.append(stages[-1] + 0.1 * tree(x, 2 * (y - stages[-1]), train))
     return stages
+
+
+def forest_importance(x: np.ndarray, y: np.ndarray, num_trees: int = 100, depth: int = 5) -> np.ndarray:
+    """Each feature's mean share of the squared error removed, in a forest with its own random draws."""
+    rng = np.random.default_rng(0)
+    candidates = split_candidates(x)
+    features = np.array([feature for feature, _ in candidates])
+    goes_left = np.column_stack([x[:, feature] <= edge for feature, edge in candidates])
+
+    def removed(rows: np.ndarray, levels_left: int) -> np.ndarray:
+        by_feature = np.zeros(x.shape[1])
+        allowed = np.flatnonzero(np.isin(features, rng.permutation(x.shape[1])[: -(-x.shape[1] // 3)]))
+        gains = split_gains(goes_left[rows][:, allowed], y[rows]) if levels_left else [0]
+        if max(gains) > 1e-9:
+            best = allowed[np.argmax(gains)]
+            by_feature[features[best]] = max(gains)
+            left = goes_left[rows, best]
+            by_feature += removed(rows[left], levels_left - 1) + removed(rows[~left], levels_left - 1)
+        return by_feature
+
+    trees = [removed(rng.integers(len(y), size=len(y)), depth) for _ in range(num_trees)]
+    return np.mean([tree / tree.sum() for tree in trees], axis=0)

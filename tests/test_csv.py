@@ -1,6 +1,7 @@
 """Reading, loading, scoring and writing CSV files. All records, corrupted ones too, are made up."""
 
 import math
+import os
 from pathlib import Path
 
 import pytest
@@ -83,9 +84,9 @@ def test_a_file_with_its_fields_in_another_order_is_refused(spark, tmp_path):
         scan_csv(source, CsvLayout(("Price", "Sales"))).collect()
 
 
-@pytest.mark.parametrize("max_named_files", [csv_load.MAX_NAMED_FILES, 1], ids=["by filter", "by join"])
-def test_no_file_is_loaded_twice(spark, odd_dir, tmp_path, monkeypatch, max_named_files):
-    monkeypatch.setattr(csv_load, "MAX_NAMED_FILES", max_named_files)
+@pytest.mark.parametrize("files_per_load", [csv_load.FILES_PER_LOAD, 2], ids=["at once", "in steps"])
+def test_no_file_is_loaded_twice(spark, odd_dir, tmp_path, monkeypatch, files_per_load):
+    monkeypatch.setattr(csv_load, "FILES_PER_LOAD", files_per_load)
     source = open_csv(spark, made_up.write_csv_files(tmp_path / "in", lines_of("train_csv_lines", "train_a.csv")))
     table = LabeledCsvTable(spark, f"{tmp_path}/table", TYPED_TRAINING_CSV, CSV_SALES)
     table.load(source)
@@ -116,6 +117,8 @@ def test_landing_files_are_scored_once_by_the_same_model(spark, tmp_path):
     job, landing = CsvFileScoring(spark, f"{tmp_path}/job"), open_csv(spark, tmp_path / "landing")
     for arrivals in (["score_a.csv", "score_header_only.csv"], ["score_b +1%.csv"], [], ["score_c.csv"]):
         made_up.write_csv_files(tmp_path / "landing", lines_of("score_csv_lines", *arrivals))
+        if "score_c.csv" in arrivals:
+            os.utime(tmp_path / "landing" / "score_c.csv", (0, 0))
         if not arrivals:
             forget_last_commit(tmp_path / "job")
         job.start(landing, SCORING_CSV, train_only_once).awaitTermination()
@@ -133,9 +136,10 @@ def test_fields_are_found_by_name_and_every_record_is_accounted_for(spark, tmp_p
     scoring = csv_folder(spark, tmp_path / "score", data="Price,Shop\n100,a\n100,z\n,a\n")
 
     comparison = compare_on_csv(spark, training.path, spec, [OLS])
-    rejected = {"n_malformed": 1, "n_missing": 1, "n_not_numeric": 1}
+    rejected = {"n_malformed": 1, "n_missing": 1, "n_not_numeric": 1, "n_without_key": 0}
     assert comparison.scores[OLS].r2 == pytest.approx(1)
-    assert comparison.record_counts == {"n_records": 43, **rejected, "n_loaded": 40, "n_used": 40, "n_without_key": 0}
+    totals = {"n_records": 43, "n_loaded": 40, "n_used": 40, "n_unusable": 3}
+    assert comparison.record_counts == totals | rejected
 
     export = train_and_export(spark, training.path, scoring.path, f"{tmp_path}/out", spec, OLS)
     assert_rows(export.predictions, [(None, 205.0)])

@@ -55,8 +55,8 @@ def test_one_scan_and_no_join(spark, odd_dir, plan, query):
 
 def test_cells_are_cached_only_while_in_use(spark, odd_dir, plan):
     with training_cells(training_history(spark, odd_dir), SALES) as cells:
-        assert "InMemoryTableScan" in plan(cells.table.select("weight"))
-    assert "InMemoryTableScan" not in plan(cells.table.select("weight"))
+        assert "InMemoryTableScan" in plan(cells.table.select("cell_rows"))
+    assert "InMemoryTableScan" not in plan(cells.table.select("cell_rows"))
 
 
 def test_an_input_with_enough_splits_is_not_shuffled(spark):

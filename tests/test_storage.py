@@ -7,11 +7,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.deployment import score_with_stored_model
+from shelfcast.jobs.forest_sweep import resumable_forest_sweep
 from shelfcast.jobs.retraining import LabeledRequests
 from shelfcast.operators.cells import Cells
 from shelfcast.operators.splitting import is_held_out
 from shelfcast.operators.training import fit_model
-from shelfcast.operators.tree_validation import resumable_forest_sweep
 from shelfcast.presets import LASSO, RIDGE, SCORING_FOREST, Boosted, Forest, Tree
 from shelfcast.runtime import local_table, new_work_folder, shared_folder
 from shelfcast.sources.models import save_model
