@@ -18,7 +18,7 @@ from shelfcast.operators.training import Model, fit_model
 from shelfcast.plans import diagnostics, encoding, ingest, linear_models, scoring, selection, streams, tree_models
 from shelfcast.presets import ALL_PRESETS, LINEAR_PRESETS, TREE_PRESETS
 from shelfcast.sources import files
-from shelfcast.sources.csv_input import open_csv
+from shelfcast.sources.csv_input import column_name, open_csv
 from shelfcast.sources.models import save_model
 from shelfcast.sources.retail import CSV_SALES
 from shelfcast.spec import FeatureSpec
@@ -116,16 +116,16 @@ def _spec(options: argparse.Namespace) -> FeatureSpec:
 
 def _csv_spec(spark: SparkSession, options: argparse.Namespace) -> FeatureSpec:
     """Files without the key field are split by the content of their records."""
-    fields = [name.lower() for name in open_csv(spark, options.training).header()]
+    fields = map(column_name, open_csv(spark, options.training).header())
     return replace(_spec(options), key=options.key if options.key in fields else None)
 
 
 def _parser() -> argparse.ArgumentParser:
     roles = argparse.ArgumentParser(add_help=False)
-    roles.add_argument("--target", default=CSV_SALES.target, type=str.lower, help="the column to predict")
-    roles.add_argument("--predictors", default=CSV_SALES.predictors, nargs="+", type=str.lower)
-    roles.add_argument("--categories", default=CSV_SALES.categories, nargs="*", type=str.lower)
-    roles.add_argument("--key", default=CSV_SALES.key, type=str.lower, help="the column that decides a row's side")
+    roles.add_argument("--target", default=CSV_SALES.target, type=column_name, help="the column to predict")
+    roles.add_argument("--predictors", default=CSV_SALES.predictors, nargs="+", type=column_name)
+    roles.add_argument("--categories", default=CSV_SALES.categories, nargs="*", type=column_name)
+    roles.add_argument("--key", default=CSV_SALES.key, type=column_name, help="the column that decides a row's side")
     preset = argparse.ArgumentParser(add_help=False)
     preset.add_argument("--model", default="forest_5", choices=ALL_PRESETS)
 

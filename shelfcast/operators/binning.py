@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.nested import aggregate_records, record
 from shelfcast.functions.numeric import is_finite
-from shelfcast.presets import TREE_BINS
 
 Edges = Mapping[str, tuple[float, ...]]
 """For each numeric column, the rising upper ends of all its bins but the last."""
@@ -25,7 +24,7 @@ def bin_column(column: str) -> str:
     return f"{column}_bin"
 
 
-def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int = TREE_BINS) -> DataFrame:
+def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """``column_name``, ``edge``, ``n_values`` and the ``threshold`` near quantile ``edge / bins``.
 
     All finite values go into a mergeable sketch, in one pass and without shuffling rows.
@@ -38,7 +37,7 @@ def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int = TREE_BIN
     return edges.selectExpr("column_name", "place + 1 AS edge", "n_values", "threshold")
 
 
-def fit_edges(rows: DataFrame, columns: Sequence[str], bins: int = TREE_BINS) -> tuple[Edges, int]:
+def fit_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> tuple[Edges, int]:
     """The distinct thresholds of ``quantile_edges``, and the number of rows, from one pass.
 
     A column without values gets the single edge 0.

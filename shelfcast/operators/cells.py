@@ -27,7 +27,7 @@ from shelfcast.operators.features import FeatureLayout
 from shelfcast.operators.mllib_model import MLlibModel
 from shelfcast.presets import TreeSettings
 from shelfcast.runtime import cached, checkpointed
-from shelfcast.spec import LABEL, FeatureSpec
+from shelfcast.spec import LABEL, MAX_BINS, FeatureSpec
 
 MAX_UNMERGED_ROWS = 500_000
 """Up to this many rows, so few of them share a cell that merging is not worth a shuffle."""
@@ -37,8 +37,9 @@ MAX_CELL_SHARE = 1e-5
 
 # MLlib draws its samples per partition. Deriving the partitions from the cells alone keeps a
 # forest's draws the same on any cluster.
-_CELLS_PER_PARTITION = 50_000
-_MIN_PARTITIONS = 8
+_USUAL_PARTITIONS = 8
+_MIN_CELLS_PER_PARTITION = 2_000
+_MAX_CELLS_PER_PARTITION = 50_000
 
 # Fewer cells are repeated, which changes no mean: MLlib rejects a single instance, and lets a tree
 # whose bootstrap sample happens to be empty predict 0.
@@ -46,7 +47,7 @@ _MIN_CELLS = 20
 
 # The numbers are binned already. MLlib samples the square of this many cells to find their
 # distinct values, so a generous setting only makes sure that it overlooks no bin.
-_MLLIB_MAX_BINS = 1024
+_MLLIB_MAX_BINS = MAX_BINS + 1
 
 
 class NoTrainingRowsError(ValueError):
@@ -111,7 +112,7 @@ def condense(
 
     The bins are those of all rows, or of the rows that satisfy ``bins_from``.
     """
-    edges, n_rows = fit_edges(rows if bins_from is None else rows.where(bins_from), spec.numbers)
+    edges, n_rows = fit_edges(rows if bins_from is None else rows.where(bins_from), spec.numbers, spec.bins)
     sliced = rows.select(*(column.alias(name) for name, column in slices.items()), *spec.predictors, LABEL)
     if n_rows <= MAX_UNMERGED_ROWS:
         singles = named(cell_rows="1L", label_scatter="0D", label_low=LABEL, label_high=LABEL, piece="0L")
@@ -182,7 +183,8 @@ def cell_accuracy(cells: DataFrame, predictions: Sequence[Column]) -> list[Accur
 
 
 def _partitions_for(n_cells: int) -> int:
-    return max(_MIN_PARTITIONS, math.ceil(n_cells / _CELLS_PER_PARTITION))
+    fewest, most = (1 + n_cells // size for size in (_MAX_CELLS_PER_PARTITION, _MIN_CELLS_PER_PARTITION))
+    return min(max(_USUAL_PARTITIONS, fewest), most)
 
 
 def _in_pieces(cells: DataFrame, max_rows: int) -> DataFrame:

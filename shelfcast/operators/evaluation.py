@@ -114,12 +114,14 @@ def group_mean_baselines(rows: DataFrame, columns: Sequence[str], held_out: Colu
         )
         .withColumn("n_new", F.expr("IF(value IS NULL OR n_train = 0, n, 0)"))
     )
+    # The error is the spread within values, plus the miss of each known value's mean, plus that of the new ones.
     overall_miss = f"{pooled_mean('n_new', 'mean')} - {pooled_mean('n_train', 'train_mean')}"
     sse_parts = [
         "sum(spread)",
         "sum((n - n_new) * power(mean - train_mean, 2))",
         f"{between_scatter('n_new', 'mean')} + sum(n_new) * power({overall_miss}, 2)",
     ]
+    sse = " + ".join(f"zeroifnull({part})" for part in sse_parts)
     every_baseline = local_table(rows.sparkSession, zip(columns), "baseline string")
     totals = (
         per_value.unionByName(every_baseline, allowMissingColumns=True)
@@ -127,7 +129,7 @@ def group_mean_baselines(rows: DataFrame, columns: Sequence[str], held_out: Colu
         .agg(
             *named(
                 n_holdout="zeroifnull(sum(n))",
-                sse=" + ".join(f"zeroifnull({part})" for part in sse_parts),
+                sse=f"IF(sum(n) > 0 AND sum(n_train) = 0, NULL, {sse})",
                 sst=f"IF(min(low) < max(high), sum(spread) + {between_scatter('n', 'mean')}, 0)",
             )
         )

@@ -115,6 +115,7 @@ class LinearModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to raw rows of a batch or a stream; null where they are not scorable."""
+        rows = rows.drop(PREDICTION)
         return self.layout.index(rows).select(*rows.columns, self.prediction().alias(PREDICTION))
 
     def explain(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

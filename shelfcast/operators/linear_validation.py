@@ -95,18 +95,19 @@ def backtest(
     """R-squared in each calendar period of a model trained at its start.
 
     That model sees only the rows that had both ``happened`` and ``arrived`` before the period
-    began, so late rows do not flatter it. Rows that lack either date are on neither side, and
-    periods without earlier rows are left out.
+    began, so late rows do not flatter it. Rows that lack either date count only for the
+    vocabularies, and periods without earlier rows are left out.
     """
     happened_on, arrived_on = F.col(happened).cast("date"), F.col(arrived).cast("date")
+    dated = F.isnotnull(happened) & F.isnotnull(arrived)
     table = summarize(
-        rows.dropna(subset=[happened, arrived]),
+        rows,
         spec,
-        period=F.trunc(happened_on, period),
-        known_in=F.trunc(F.greatest(happened_on, arrived_on), period),
+        period=F.when(dated, F.trunc(happened_on, period)),
+        known_in=F.when(dated, F.trunc(F.greatest(happened_on, arrived_on), period)),
     )
     results = []
-    for start in sorted(table["period"].unique()):
+    for start in sorted(table["period"].dropna().unique()):
         train, holdout = table.moments(table["known_in"] < start), table.moments(table["period"] == start)
         if train.n:
             results.append((start, train.n, holdout.n, LinearModel.from_moments(train, settings).r2(holdout)))

@@ -21,5 +21,6 @@ class MLlibModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to raw rows of a batch or a stream; null where they are not scorable."""
+        rows = rows.drop(PREDICTION)
         scored = self.regressor.transform(self.layout.encode(rows))
         return scored.select(*rows.columns, F.when(F.col(SCORABLE), F.col(PREDICTION)).alias(PREDICTION))

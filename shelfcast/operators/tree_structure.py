@@ -19,7 +19,9 @@ LEAVES = "leaves"
 TREE_PREDICTIONS = "tree_predictions"
 
 # PySpark shows a model's nodes only as text, one line each, every node before its subtrees.
-_NODE_LINE = re.compile(r"If \(feature (?P<position>\d+) (?:<= (?P<bin>\S+)|in \{(?P<side>\S+)\})\)|Predict: (?P<value>\S+)")
+_NODE_LINE = re.compile(
+    r"If \(feature (?P<position>\d+) (?:<= (?P<bin>\S+)|in \{(?P<side>\S+)\})\)|Predict: (?P<value>\S+)"
+)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ scored AS (
     SELECT baseline, label, coalesce(mean, (SELECT avg(label) FROM usable WHERE NOT held_out)) AS prediction
     FROM long LEFT JOIN means USING (baseline, value) WHERE held_out
 )
-SELECT baseline, count(label) AS n_holdout, coalesce(sum(pow(label - prediction, 2)), 0) AS sse,
+SELECT baseline, count(label) AS n_holdout, IF(n_holdout = 0, 0, sum(pow(label - prediction, 2))) AS sse,
        coalesce(var_pop(label) * count(label), 0) AS sst, 1 - sse / nullif(sst, 0) AS r2
 FROM (SELECT unnest(string_split('item_id, {CATEGORIES}', ', ')) AS baseline) LEFT JOIN scored USING (baseline)
 GROUP BY baseline

@@ -90,7 +90,7 @@ def unscorable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of 32 equally filled bins of each numeric predictor, where trees may split."""
-    return quantile_edges(read_table(spark, data_dir, HISTORY), SALES.numbers)
+    return quantile_edges(read_table(spark, data_dir, HISTORY), SALES.numbers, SALES.bins)
 
 
 def _design_matrix(rows: DataFrame) -> tuple[FeatureLayout, DataFrame]:

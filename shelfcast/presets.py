@@ -12,7 +12,6 @@ from pyspark.ml.regression import (
 )
 
 SEED = 12345
-TREE_BINS = 32
 
 # From this size on, remembering each row's nodes is faster than walking every tree in every pass.
 _MANY_TREES = 100
@@ -90,10 +89,7 @@ Settings = Linear | TreeSettings
 
 def describe(settings: Settings) -> str:
     """The settings as ``name=value`` text for reports."""
-    values = asdict(settings)
-    if not isinstance(settings, Linear):
-        values["bins"] = TREE_BINS
-    return ", ".join(f"{name}={value}" for name, value in values.items())
+    return ", ".join(f"{name}={value}" for name, value in asdict(settings).items())
 
 
 # The standard penalties and forest sizes.

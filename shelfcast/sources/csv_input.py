@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import operator
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -31,19 +32,21 @@ _DIALECT = {
 }
 
 
+def column_name(header_field: str) -> str:
+    """The column that a header field becomes: lower case, with underscores for punctuation and spaces."""
+    return re.sub(r"\W", "_", header_field.lower()) or "unnamed"
+
+
 @dataclass(frozen=True)
 class CsvLayout:
-    """The fields of a CSV export, and the type of each column that is not text.
-
-    Columns are named by their header fields in lower case.
-    """
+    """The fields of a CSV export, and the type of each column that is not text, by ``column_name``."""
 
     header: tuple[str, ...]
     types: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
-        return [name.lower() for name in self.header]
+        return [column_name(name) for name in self.header]
 
     @property
     def schema(self) -> str:
@@ -54,7 +57,7 @@ class CsvLayout:
         return replace(self, types={**self.types, **types})
 
     def without(self, column: str) -> CsvLayout:
-        return replace(self, header=tuple(name for name in self.header if name.lower() != column))
+        return replace(self, header=tuple(name for name in self.header if column_name(name) != column))
 
     def is_header(self, line: Column) -> Column:
         """Whether a line is this header. One with the same fields in another order fails the job."""
@@ -186,7 +189,7 @@ def infer_layout(source: CsvSource) -> CsvLayout:
     fields = sorted(infer_types(source).collect())
     return CsvLayout(
         tuple(found.column_name for found in fields),
-        {found.column_name.lower(): found.data_type for found in fields},
+        {column_name(found.column_name): found.data_type for found in fields},
     )
 
 

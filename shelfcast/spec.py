@@ -11,6 +11,8 @@ LABEL = "label"
 FEATURES = "features"
 PREDICTION = "prediction"
 
+MAX_BINS = 1000
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -20,19 +22,23 @@ class FeatureSpec:
         target: The column to predict.
         predictors: The input columns, in the order in which they enter the feature vector.
         categories: The predictors that hold text; all others hold numbers.
-        key: A column that identifies a labeled row, used to split and resample repeatably.
+        key: A column that identifies a labeled row, by which rows are split repeatably.
+        bins: Into how many equally filled bins tree models divide each number.
     """
 
     target: str
     predictors: tuple[str, ...]
     categories: tuple[str, ...] = ()
     key: str | None = None
+    bins: int = 32
 
     def __post_init__(self) -> None:
         if not self.predictors or len(set(self.predictors)) < len(self.predictors):
             raise ValueError("predictors must name at least one column, each of them once")
         if self.target in self.predictors:
             raise ValueError(f"the target {self.target} cannot also be a predictor")
+        if not 2 <= self.bins <= MAX_BINS:
+            raise ValueError(f"bins must lie between 2 and {MAX_BINS}")
         if strays := set(self.categories) - set(self.predictors):
             raise ValueError(f"categories that are not predictors: {sorted(strays)}")
 

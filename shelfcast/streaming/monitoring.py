@@ -62,8 +62,8 @@ class WeeklyAccuracy(StreamJob):
 
     def start(self, requests: DataFrame, reports: DataFrame, train: Callable[[], Model]) -> StreamingQuery:
         model = self._deployed_model(train)
-        week_start = F.trunc(F.col("requested_at").cast("date"), "week")
-        asked = select_prediction(model.score(requests).withColumn("week_start", week_start), ["request_id", "week_start"])
+        dated = requests.withColumn("week_start", F.trunc(F.col("requested_at").cast("date"), "week"))
+        asked = select_prediction(model.score(dated), ["request_id", "week_start"])
         report = F.struct("reported_at", "report_id", F.col(model.layout.spec.target).alias("sales"))
         reported = reports.where("request_id IS NOT NULL").select("request_id", report.alias("report"))
         matches = (

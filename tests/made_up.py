@@ -49,7 +49,7 @@ SCORING_HEADER = (
 TRAINING_HEADER = SCORING_HEADER + ",Item_Outlet_Sales"
 
 # The last two levels sort one way by code point and the other way by UTF-16 unit.
-_ITEM_TYPES = ["tea", "Tea", "tea ", "", 'rice, 12"', "crème", "crème", "a\\b", "～", "\U0001f375"]
+_ITEM_TYPES = ["tea", "Tea", "tea ", "", 'rice, 12"', "crème", "cre\u0300me", "a\\b", "\uff5e", "\U0001f375"]
 _OUTLETS = [
     ("hub", "city", "market"),
     ("north", "city", "kiosk"),

@@ -60,7 +60,8 @@ def test_only_plain_decimals_are_numbers(spark):
 
 
 def test_quoting_rules_and_malformed_lines(spark, tmp_path):
-    text = '﻿A,B\r\n" x, ""y"" ",back\\\r\n\r\n   \r\n#kept,""\r\n1,"open, to the end\r\n"open,2\r\n1,2,\r\n\t\r\n,'
+    text = '\ufeffA,B\r\n" x, ""y"" ",back\\\r\n\r\n   \r\n#kept,""\r\n'
+    text += '1,"open, to the end\r\n"open,2\r\n1,2,\r\n\t\r\n,'
     scanned = scan_csv(csv_folder(spark, tmp_path, data=text), CsvLayout(("A", "B")))
     good = [(' x, "y" ', "back\\"), ("#kept", None), ("1", "open, to the end"), (None, None)]
     assert_rows(scanned.drop("file_name"), [(*fields, False) for fields in good] + [(None, None, True)] * 3)
@@ -130,10 +131,11 @@ def test_landing_files_are_scored_once_by_the_same_model(spark, tmp_path):
 
 
 def test_fields_are_found_by_name_and_every_record_is_accounted_for(spark, tmp_path):
-    spec = FeatureSpec("sales", ("price", "shop"), ("shop",))
+    spec = FeatureSpec("sales", ("price", "shop_id"), ("shop_id",))
     good = "".join(f"{2 * price + 5},ignored,{'ab'[price % 2]},{price}\n" for price in range(40))
-    training = csv_folder(spark, tmp_path / "train", data="Sales,Other,Shop,Price\n" + good + "1,2\n,x,a,1\n1,x,a,n/a\n")
-    scoring = csv_folder(spark, tmp_path / "score", data="Price,Shop\n100,a\n100,z\n,a\n")
+    bad = "1,2\n,x,a,1\n1,x,a,n/a\n"
+    training = csv_folder(spark, tmp_path / "train", data="Sales,,Shop.Id,Price\n" + good + bad)
+    scoring = csv_folder(spark, tmp_path / "score", data="PRICE,Shop id\n100,a\n100,z\n,a\n")
 
     comparison = compare_on_csv(spark, training.path, spec, [OLS])
     rejected = {"n_malformed": 1, "n_missing": 1, "n_not_numeric": 1, "n_without_key": 0}
@@ -143,12 +145,12 @@ def test_fields_are_found_by_name_and_every_record_is_accounted_for(spark, tmp_p
 
     export = train_and_export(spark, training.path, scoring.path, f"{tmp_path}/out", spec, OLS)
     assert_rows(export.predictions, [(None, 205.0)])
-    assert export.scoring_schema == "`price` double, `shop` string"
+    assert export.scoring_schema == "`price` double, `shop_id` string"
     assert export.scoring_counts == {"n_scored": 1, "n_unseen": 1, "n_missing": 1}
     assert export.training_quarantine.count() == 3 and export.scoring_quarantine.count() == 2
 
 
-AWKWARD_TEXT = st.text(st.sampled_from(' \t\r\n,"\\#\0﻿ aé棚\U0001f375'), max_size=5) | st.text()
+AWKWARD_TEXT = st.text(st.sampled_from(' \t\r\n,"\\#\0\ufeff aé棚\U0001f375'), max_size=5) | st.text()
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))

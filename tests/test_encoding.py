@@ -23,9 +23,7 @@ from tests import made_up
 from tests.checks import assert_rows, frame
 
 
-@pytest.mark.parametrize(
-    "roles", [("y", ()), ("y", ("a", "a")), ("y", ("y",)), ("y", ("a",), ("b",))], ids=str
-)
+@pytest.mark.parametrize("roles", [("y", ()), ("y", ("a", "a")), ("y", ("y",)), ("y", ("a",), ("b",))], ids=str)
 def test_contradictory_roles_are_rejected(roles):
     with pytest.raises(ValueError):
         FeatureSpec(*roles)
@@ -108,7 +106,9 @@ def test_places_follow_the_order_when_a_third_of_the_values_tie(spark):
     assert max(row[1] for row in placed.groupBy(F.spark_partition_id()).count().collect()) < total / 4
 
 
-@pytest.mark.parametrize(("query", "train_only"), [(encoding.assemble_features, False), (encoding.select_model_input, True)])
+@pytest.mark.parametrize(
+    ("query", "train_only"), [(encoding.assemble_features, False), (encoding.select_model_input, True)]
+)
 def test_vectors_as_text(spark, data_dir, query, train_only):
     design = slow.Design(slow.history(data_dir))
     if train_only:

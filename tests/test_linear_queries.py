@@ -8,6 +8,7 @@ import pytest
 
 from shelfcast.plans import diagnostics, linear_models, scoring, selection
 from tests import brute_force as slow
+from tests import made_up
 from tests.checks import assert_rows, frame
 
 PRESETS = {"ols": (0.0, 0.0), "ridge": (10.0, 0.0), "lasso": (13.0, 1.0)}
@@ -265,7 +266,7 @@ def test_each_outlet_is_predicted_from_the_others(spark, data_dir, design):
     assert_rows(selection.unseen_outlet_validation(spark, data_dir), expected)
 
 
-def test_backtest_trains_only_on_what_had_arrived(spark, data_dir, design):
+def quarterly_scores(design):
     week = pd.to_datetime(design.rows.sales_week)
     quarter = week.dt.to_period("Q").dt.start_time
     expected = []
@@ -273,4 +274,18 @@ def test_backtest_trains_only_on_what_had_arrived(spark, data_dir, design):
         train, test = ((week < start) & (design.rows.loaded_at < start)).to_numpy(), (quarter == start).to_numpy()
         if train.any():
             expected.append((start.date(), train.sum(), test.sum(), score(design, train, test)))
-    assert_rows(selection.quarterly_backtest(spark, data_dir), expected)
+    return expected
+
+
+def test_backtest_trains_only_on_what_had_arrived(spark, data_dir, design):
+    assert_rows(selection.quarterly_backtest(spark, data_dir), quarterly_scores(design))
+
+
+def test_undated_rows_count_for_the_backtests_vocabulary(spark, tmp_path):
+    history = made_up.odd_tables()["sales_history"]
+    undated = [
+        {**row, "row_id": -100 - place, "outlet_type": "rarest", "sales_week": None}
+        for place, row in enumerate(history[:5])
+    ]
+    data_dir = made_up.write_tables(tmp_path, {"sales_history": history + undated})
+    assert_rows(selection.quarterly_backtest(spark, data_dir), quarterly_scores(slow.Design(slow.history(data_dir))))

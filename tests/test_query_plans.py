@@ -22,13 +22,15 @@ def plan(capsys):
 
 def test_training_reads_only_its_columns_and_filters_in_the_scan(spark, odd_dir, plan):
     text = plan(cell_statistics(training_history(spark, odd_dir), SALES), "formatted")
-    assert set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", text)[1])) == {SALES.target, *SALES.predictors}
+    read_schema = re.search(r"ReadSchema: struct<(.*)>", text)[1]
+    assert set(re.findall(r"(\w+):", read_schema)) == {SALES.target, *SALES.predictors}
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(item_mrp", text)
     assert "partial_count" in text
 
 
 @pytest.mark.parametrize(
-    "query", [encoding.train_test_split, encoding.string_index_apply, encoding.one_hot_encode, scoring.select_prediction]
+    "query",
+    [encoding.train_test_split, encoding.string_index_apply, encoding.one_hot_encode, scoring.select_prediction],
 )
 def test_splitting_encoding_and_scoring_need_no_shuffle_join_or_python(spark, odd_dir, plan, query):
     assert not re.search("Exchange|Join|Python", plan(query(spark, odd_dir)))
