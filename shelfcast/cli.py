@@ -32,7 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except (FileExistsError, ValueError) as problem:
+        raise SystemExit(f"shelfcast: {problem}") from problem
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:

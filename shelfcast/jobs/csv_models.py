@@ -24,7 +24,7 @@ from shelfcast.spec import PREDICTION, FeatureSpec
 
 logger = logging.getLogger(__name__)
 
-SCORED_RECORDS_SCHEMA = "file_name string, record_key string, prediction double, reason string, line string"
+SCORED_RECORDS_SCHEMA = "file_name string, record_key string, prediction double, line string, outcome string"
 
 
 @dataclass(frozen=True)
@@ -98,17 +98,18 @@ def train_and_export(
     scoring_layout = layout.without(spec.target) if layout else layout_from_header(scoring, spec)
 
     model = fit_model(table.training_rows(), spec, settings)
-    score_lines(scoring.lines(scoring_layout), scoring_layout, model).write.parquet(f"{work_folder}/scored")
+    outcomes = score_lines(scoring.lines(scoring_layout), scoring_layout, model)
+    outcomes.write.partitionBy("outcome").parquet(f"{work_folder}/scored")
     scored = spark.read.schema(SCORED_RECORDS_SCHEMA).parquet(f"{work_folder}/scored")
     write_csv(select_prediction(scored), output)
 
-    outcomes = scored.groupBy(F.coalesce("reason", F.lit("scored"))).count().collect()
+    counts = sorted(scored.groupBy("outcome").count().collect())
     export = CsvExport(
         predictions=select_prediction(scored, ["record_key"]),
         training_schema=table.layout.schema,
         scoring_schema=scoring_layout.schema,
         training_counts=table.totals(),
-        scoring_counts={f"n_{outcome}": count for outcome, count in sorted(outcomes)},
+        scoring_counts={f"n_{outcome}": count for outcome, count in counts},
         training_quarantine=table.quarantine(),
         scoring_quarantine=set_aside(scored),
     )
@@ -124,7 +125,7 @@ def train_and_export(
 def score_lines(lines: DataFrame, layout: CsvLayout, model: Model) -> DataFrame:
     """One row of ``SCORED_RECORDS_SCHEMA`` per record in a batch or stream of CSV lines.
 
-    A record has either a prediction, or the reason why not together with its text.
+    ``outcome`` is ``scored``, or the reason why a record has its ``line`` instead of a prediction.
     """
     spec = model.layout.spec
     key = layout.text(spec.key) if spec.key in layout.columns else F.lit(None).cast("string")
@@ -140,14 +141,14 @@ def score_lines(lines: DataFrame, layout: CsvLayout, model: Model) -> DataFrame:
         "file_name",
         "record_key",
         PREDICTION,
-        F.when(unscored, F.coalesce("reason", F.lit("unseen"))).alias("reason"),
         F.when(unscored, F.col("line")).alias("line"),
+        F.when(unscored, F.coalesce("reason", F.lit("unseen"))).otherwise("scored").alias("outcome"),
     )
 
 
 def set_aside(scored: DataFrame) -> DataFrame:
     """The ``file_name``, ``line`` and ``reason`` of the records that ``score_lines`` could not score."""
-    return scored.where(F.isnull(PREDICTION)).select("file_name", "line", "reason")
+    return scored.where("outcome != 'scored'").selectExpr("file_name", "line", "outcome AS reason")
 
 
 def layout_from_header(source: CsvSource, spec: FeatureSpec) -> CsvLayout:

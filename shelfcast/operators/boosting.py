@@ -53,10 +53,9 @@ def _errors_by_tree(
     MLlib stops by the same rule, but discards the tree that made it stop. So when the caller
     asks for more than MLlib returned, which is usually for that one tree, it is grown here.
     """
-    validated = train.table.withColumn("validates", F.lit(False)).unionByName(_validation_points(holdout))
-    model = replace(train, table=validated).fit(
-        settings, validationIndicatorCol="validates", validationTol=1 / required_ratio - 1
-    )
+    both = train.table.withColumn("validates", F.lit(False)).unionByName(_validation_points(holdout))
+    stopping = {"validationIndicatorCol": "validates", "validationTol": 1 / required_ratio - 1}
+    model = replace(train, table=both).fit(settings, **stopping) if holdout.count_rows() else train.fit(settings)
     sides = [with_tree_predictions(model, side.table) for side in (train, holdout)]
     stages = [sum_of_first_trees(count + 1) for count in range(model.regressor.getNumTrees)]
     yield from zip(*(cell_accuracy(side, stages) for side in sides))

@@ -132,9 +132,16 @@ def fit_linear(rows: DataFrame, spec: FeatureSpec, settings: Linear) -> LinearMo
     With too many features for a dense covariance matrix, MLlib's iterative solver takes over.
     """
     try:
-        return LinearModel.from_moments(summarize(rows, spec).moments(), settings)
+        train = summarize(rows, spec).moments()
     except TooLargeError as reason:
         logger.info("fitting iteratively, as there are %s", reason)
+        return _fit_iteratively(rows, spec, settings)
+    if not train.n:
+        logger.warning("there are no usable rows to train on, so the model will score nothing")
+    return LinearModel.from_moments(train, settings)
+
+
+def _fit_iteratively(rows: DataFrame, spec: FeatureSpec, settings: Linear) -> LinearModel:
     layout = FeatureLayout.fit(rows, spec)
     design = select_model_input(layout.featurize(rows))
     fitted = settings.estimator().fit(design)

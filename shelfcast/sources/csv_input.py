@@ -8,8 +8,10 @@ record is at hand for the quarantine.
 from __future__ import annotations
 
 import csv
+import io
 import operator
 import re
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -31,6 +33,8 @@ _DIALECT = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+_BOOKKEEPING_COLUMNS = ("file_name", "line", "malformed", "reason", "outcome")
+
 
 def column_name(header_field: str) -> str:
     """The column that a header field becomes: lower case, with underscores for punctuation and spaces."""
@@ -61,7 +65,8 @@ class CsvLayout:
 
     def is_header(self, line: Column) -> Column:
         """Whether a line is this header. One with the same fields in another order fails the job."""
-        spellings = [",".join(self.header), ",".join(f'"{name}"' for name in self.header)]
+        spellings = [_as_line(self.header, quoting) for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)]
+        # This first test spares ordinary records the splitting and sorting.
         names_all_fields = reduce(operator.and_, (line.contains(name) for name in self.header))
         same_fields = F.sort_array(F.split(F.replace(line, F.lit('"')), ",")) == F.lit(sorted(self.header))
         failure = F.raise_error(F.concat(F.lit(f"expected the CSV header {spellings[0]} but found "), line))
@@ -79,6 +84,10 @@ class CsvLayout:
         return F.when(~F.col("malformed"), typed).alias(column)
 
     def values(self) -> list[Column]:
+        """The ``value`` of every column."""
+        names = Counter([*self.columns, *_BOOKKEEPING_COLUMNS])
+        if clashes := [name for name, count in names.items() if count > 1]:
+            raise ValueError(f"CSV fields whose names are repeated or reserved: {', '.join(clashes)}")
         return [self.value(column) for column in self.columns]
 
 
@@ -197,6 +206,12 @@ def _field(position: int) -> str:
     return f"field_{position}"
 
 
+def _as_line(fields: tuple[str, ...], quoting: int) -> str:
+    line = io.StringIO()
+    csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
+    return line.getvalue()
+
+
 def _first_line_fields(lines: DataFrame) -> tuple[str, ...]:
     first = lines.first()
     return tuple(next(csv.reader([first[0]]))) if first else ()

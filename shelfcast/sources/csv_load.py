@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import is_finite
 from shelfcast.functions.statistics import named
 from shelfcast.operators.projection import usable_rows
+from shelfcast.sources import files
 from shelfcast.sources.csv_input import CsvLayout, CsvSource, split_records
 from shelfcast.sources.parts import PartFolder, read_parts
 from shelfcast.spec import FeatureSpec
@@ -62,13 +63,13 @@ class LabeledCsvTable:
             self._add_load(lines, offered)
             return
         # Naming the new files in a filter keeps Spark from opening the others, and needs no shuffle.
-        while new := offered.join(self.ledger(), "file_name", "left_anti").take(FILES_PER_LOAD):
+        while new := offered.dropna().join(self.ledger(), "file_name", "left_anti").take(FILES_PER_LOAD):
             is_new = F.col("file_name").isin([file.file_name for file in new])
             self._add_load(lines.where(is_new), offered.where(is_new))
 
     def records(self) -> DataFrame:
         """The good records: ``file_name`` and the typed columns."""
-        return self._stored().where("NOT rejected").select("file_name", *self.layout.columns)
+        return self._read("records/outcome=loaded", f"file_name string, {self.layout.schema}")
 
     def training_rows(self) -> DataFrame:
         """The good records in the form that fitting expects."""
@@ -76,7 +77,7 @@ class LabeledCsvTable:
 
     def quarantine(self) -> DataFrame:
         """The other records: ``file_name``, the ``line`` as it was written, and the ``reason``."""
-        return self._stored().where("rejected").select("file_name", "line", "reason")
+        return self._read("records/outcome=quarantined", "file_name string, line string, reason string")
 
     def ledger(self) -> DataFrame:
         """For every loaded file: its records, those quarantined for each reason, and those loaded."""
@@ -90,35 +91,37 @@ class LabeledCsvTable:
     def _parts(self) -> PartFolder:
         return PartFolder(self.spark, self.path)
 
-    @property
-    def _stored_schema(self) -> str:
-        return f"file_name string, {self.layout.schema}, line string, reason string, rejected boolean"
-
-    def _stored(self) -> DataFrame:
-        return self._read("records", self._stored_schema)
+    def _read(self, subfolder: str, schema: str) -> DataFrame:
+        paths = [f"{load}/{subfolder}" for load in self._parts.finished().values()]
+        return read_parts(self.spark, [path for path in paths if files.exists(self.spark, path)], schema)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        paths = [f"{path}/{name}" for path in self._parts.finished().values()]
-        return read_parts(self.spark, paths, schema)
+    def _add_load(self, lines: DataFrame, file_names: DataFrame) -> None:
+        def write(path: str) -> None:
+            self._checked(lines).write.partitionBy("outcome").parquet(f"{path}/records")
+            written = read_parts(self.spark, [f"{path}/records"], "file_name string, reason string, outcome string")
+            _count_by_file(written, file_names).write.parquet(f"{path}/ledger")
 
-    def _add_load(self, lines: DataFrame, files: DataFrame) -> None:
-        number = len(self._parts.finished()) + 1
-        self._parts.write_once(f"load-{number:08d}", lambda path: self._write(lines, files, path))
+        self._parts.append("load", write)
 
-    def _write(self, lines: DataFrame, files: DataFrame, path: str) -> None:
+    def _checked(self, lines: DataFrame) -> DataFrame:
+        """Good and bad records together, so that one pass over the text writes both."""
         reason = rejection_reason(self.layout, (self.spec.target, *self.spec.numbers), self.spec.categories)
-        checked = split_records(lines, self.layout).withColumn("reason", reason)
+        records = split_records(lines, self.layout).withColumn("reason", reason)
         rejected = F.isnotnull("reason")
-        line = F.when(rejected, F.col("line")).alias("line")
-        stored = checked.select("file_name", *self.layout.values(), line, "reason", rejected.alias("rejected"))
-        stored.write.parquet(f"{path}/records")
-
-        # The ledger counts what was written, and also lists the files that held no record.
-        written = self.spark.read.schema(self._stored_schema).parquet(f"{path}/records")
-        counts = named(
-            n_records="count(rejected)",
-            **{f"n_{reason}": f"count_if(reason = '{reason}')" for reason in REASONS},
-            n_loaded="count_if(NOT rejected)",
+        return records.select(
+            "file_name",
+            *self.layout.values(),
+            F.when(rejected, F.col("line")).alias("line"),
+            "reason",
+            F.when(rejected, "quarantined").otherwise("loaded").alias("outcome"),
         )
-        entries = written.unionByName(files, allowMissingColumns=True).groupBy("file_name").agg(*counts)
-        entries.write.parquet(f"{path}/ledger")
+
+
+def _count_by_file(written: DataFrame, file_names: DataFrame) -> DataFrame:
+    """Ledger entries from the records as they were written, with zeros for files that held none."""
+    counts = named(
+        n_records="count(outcome)",
+        **{f"n_{reason}": f"count_if(reason = '{reason}')" for reason in REASONS},
+        n_loaded="count_if(outcome = 'loaded')",
+    )
+    return written.unionByName(file_names, allowMissingColumns=True).groupBy("file_name").agg(*counts)

@@ -43,6 +43,11 @@ class PartFolder:
         files.write_text(self.spark, f"{path}/{_MARKER}", "")
         return path
 
+    def append(self, kind: str, write: Callable[[str], None]) -> str:
+        """Write one more part, named by the next number and ``kind``, so that names sort by age."""
+        number = int(max(self.finished(), default="0").partition("-")[0]) + 1
+        return self.write_once(f"{number:012d}-{kind}", write)
+
 
 def read_parts(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     """The rows of any number of Parquet folders, also of none."""

@@ -72,9 +72,8 @@ class UpsertTable:
         return [path for name, path in finished.items() if name >= snapshot]
 
     def _append(self, rows: DataFrame, kind: str) -> str:
-        number = int(max(self._parts.finished(), default="0").partition("-")[0]) + 1
         merged = latest_per_key(rows, self.key, self.version).sortWithinPartitions(*self.key)
-        return self._parts.write_once(f"{number:012d}-{kind}", merged.write.parquet)
+        return self._parts.append(kind, merged.write.parquet)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return read_parts(self.spark, paths, self.schema)

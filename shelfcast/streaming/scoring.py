@@ -20,12 +20,13 @@ from shelfcast.streaming.job import DISK_BACKED_STATE, StreamJob
 class CsvFileScoring(StreamJob):
     """Scores each unlabeled CSV file that lands in a folder exactly once.
 
-    Predictions and set-aside records go to one file sink, so a batch commits both or neither.
+    Predictions and set-aside records go to subfolders of one sink, so a batch commits both or neither.
     """
 
     def start(self, source: CsvSource, layout: CsvLayout, train: Callable[[], Model]) -> StreamingQuery:
         scored = score_lines(source.lines(layout, streaming=True), layout, self._deployed_model(train))
-        return self._start(scored.writeStream.format("parquet").option("path", f"{self.folder}/scored"))
+        writer = scored.writeStream.format("parquet").partitionBy("outcome")
+        return self._start(writer.option("path", f"{self.folder}/scored"))
 
     def predictions(self) -> DataFrame:
         """``file_name``, ``record_key`` and ``prediction`` of every record scored so far."""

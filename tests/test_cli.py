@@ -49,3 +49,5 @@ def test_train_then_score(spark, odd_dir, tmp_path):
     scored = spark.read.parquet(f"{tmp_path}/out")
     assert scored.columns == ["request_id", "scorable", "prediction"]
     assert scored.count() == len(TABLES["score_requests"])
+    with pytest.raises(SystemExit, match="will not be overwritten"):
+        main(["train", f"{odd_dir}/sales_history.parquet", f"{tmp_path}/model"])

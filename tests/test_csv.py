@@ -79,6 +79,17 @@ def test_files_on_disk_read_like_their_table_of_lines(spark, odd_dir, tmp_path):
     assert_rows(scan_csv(source, TYPED_TRAINING_CSV), ingest.csv_scan(spark, odd_dir).collect())
 
 
+@pytest.mark.parametrize("header", ['Id,"Price, net"', '"Id","Price, net"'])
+def test_a_quoted_header_is_no_record(spark, tmp_path, header):
+    scanned = scan_csv(csv_folder(spark, tmp_path, data=f"{header}\n1,2.5\n"))
+    assert_rows(scanned.select("id", "price__net"), [(1, 2.5)])
+
+
+def test_fields_whose_names_would_clash_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="repeated or reserved: a_b, line"):
+        scan_csv(csv_folder(spark, tmp_path, data="A b,a.b,Line\n1,2,3\n"))
+
+
 def test_a_file_with_its_fields_in_another_order_is_refused(spark, tmp_path):
     source = csv_folder(spark, tmp_path, good="Price,Sales\n1,2\n", swapped="Sales,Price\n2,1\n")
     with pytest.raises(Exception, match="expected the CSV header Price,Sales"):
@@ -125,9 +136,9 @@ def test_landing_files_are_scored_once_by_the_same_model(spark, tmp_path):
         job.start(landing, SCORING_CSV, train_only_once).awaitTermination()
 
     in_batch = score_lines(landing.lines(SCORING_CSV), SCORING_CSV, model).collect()
-    assert_rows(job.predictions(), [row[:3] for row in in_batch if row.reason is None], tolerance=0)
-    assert_rows(job.quarantine(), [(row.file_name, row.line, row.reason) for row in in_batch if row.reason])
-    assert {row.reason for row in in_batch} == {None, "malformed", "missing", "not_numeric", "unseen"}
+    assert_rows(job.predictions(), [row[:3] for row in in_batch if row.outcome == "scored"], tolerance=0)
+    assert_rows(job.quarantine(), [(row.file_name, row.line, row.outcome) for row in in_batch if row.line])
+    assert {row.outcome for row in in_batch} == {"scored", "malformed", "missing", "not_numeric", "unseen"}
 
 
 def test_fields_are_found_by_name_and_every_record_is_accounted_for(spark, tmp_path):

@@ -1,9 +1,13 @@
 """Tables with no rows, one row or a constant label give nulls or clear errors, never noise."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.operators.boosting import early_stopping_curve
 from shelfcast.operators.cells import NoTrainingRowsError
 from shelfcast.plans import diagnostics, encoding, linear_models, scoring, selection, streams, tree_models
+from shelfcast.presets import Boosted
+from shelfcast.sources.retail import SALES, training_history
 from tests import brute_force as slow
 from tests import made_up
 from tests.checks import assert_rows, frame
@@ -103,3 +107,9 @@ def test_one_training_row_predicts_its_own_label(spark, odd_dir, tmp_path):
         found = frame(query(spark, data_dir)).drop(columns=["row_id", "label"])
         assert len(found) == held.sum()
         assert found.to_numpy() == pytest.approx(design.y[~held][0])
+
+
+def test_without_a_holdout_boosting_never_stops_early(spark, odd_dir):
+    curve = frame(early_stopping_curve(training_history(spark, odd_dir), SALES, F.lit(False), Boosted(num_trees=3)))
+    assert set(curve.n_holdout) == {0} and curve.holdout_mse.isna().all()
+    assert curve.train_mse.notna().all() and curve.train_mse.is_monotonic_decreasing
