@@ -58,8 +58,8 @@ def compare_on_csv(
 ) -> CsvComparison:
     """Load the labeled CSV files at ``location`` and compare models on one hold-out of them.
 
-    The text is parsed once, into a typed table that all fits read. Records without a key cannot
-    be given a side and are left out. Without a ``layout``, fields are found by the header.
+    The text is parsed once, into a typed table that all fits read. Records whose key is empty
+    are left out. Without a ``layout``, fields are found by the header.
     """
     work_folder = new_work_folder(spark, "comparison")
     table = load_labeled(spark, location, spec, f"{work_folder}/training", layout)
@@ -92,11 +92,11 @@ def train_and_export(
     files lacking only the target; without one, each input's fields are found by its header.
     """
     files.require_absent(spark, output)
-    work_folder = new_work_folder(spark, "export")
-    table = load_labeled(spark, training_location, spec, f"{work_folder}/training", layout)
     scoring = open_csv(spark, scoring_location)
     scoring_layout = layout.without(spec.target) if layout else layout_from_header(scoring, spec)
 
+    work_folder = new_work_folder(spark, "export")
+    table = load_labeled(spark, training_location, spec, f"{work_folder}/training", layout)
     model = fit_model(table.training_rows(), spec, settings)
     outcomes = score_lines(scoring.lines(scoring_layout), scoring_layout, model)
     outcomes.write.partitionBy("outcome").parquet(f"{work_folder}/scored")
@@ -153,7 +153,10 @@ def set_aside(scored: DataFrame) -> DataFrame:
 
 def layout_from_header(source: CsvSource, spec: FeatureSpec) -> CsvLayout:
     """The files' own fields, typed by their roles. Unlike inference, this reads a single line."""
-    return CsvLayout(source.header(), dict.fromkeys((spec.target, *spec.numbers), "double"))
+    layout = CsvLayout(source.header(), dict.fromkeys((spec.target, *spec.numbers), "double"))
+    if missing := [column for column in spec.predictors if column not in layout.columns]:
+        raise ValueError(f"the header of {source.path} lacks {', '.join(missing)}")
+    return layout
 
 
 def load_labeled(

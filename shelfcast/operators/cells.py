@@ -37,7 +37,7 @@ MAX_CELL_SHARE = 1e-5
 
 # MLlib draws its samples per partition. Deriving the partitions from the cells alone keeps a
 # forest's draws the same on any cluster.
-_USUAL_PARTITIONS = 8
+_PARTITION_STEP = 8
 _MIN_CELLS_PER_PARTITION = 2_000
 _MAX_CELLS_PER_PARTITION = 50_000
 
@@ -183,8 +183,9 @@ def cell_accuracy(cells: DataFrame, predictions: Sequence[Column]) -> list[Accur
 
 
 def _partitions_for(n_cells: int) -> int:
-    fewest, most = (1 + n_cells // size for size in (_MAX_CELLS_PER_PARTITION, _MIN_CELLS_PER_PARTITION))
-    return min(max(_USUAL_PARTITIONS, fewest), most)
+    """A multiple of the step, so that the last wave of tasks tends to be full; fewer for a tiny table."""
+    steps = 1 + n_cells // (_PARTITION_STEP * _MAX_CELLS_PER_PARTITION)
+    return min(steps * _PARTITION_STEP, 1 + n_cells // _MIN_CELLS_PER_PARTITION)
 
 
 def _in_pieces(cells: DataFrame, max_rows: int) -> DataFrame:

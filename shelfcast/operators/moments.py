@@ -97,8 +97,11 @@ class Moments:
         if n == 0:
             return cls(layout, 0, mean, matrix)
 
+        # The numbers and the label with one another.
         values = [layout.positions(column)[0] for column in spec.numbers] + [layout.width]
         mean[values], matrix[np.ix_(values, values)] = _value_moments(whole, spec)
+
+        # Each category's indicators with one another, and with the numbers and the label.
         weighted = counts[:, None] * np.c_[np.ones(len(groups)), _stacked(groups, "mean", spec) - mean[values]]
         for column in spec.categories:
             cover = next(cover for pair, cover in covers.items() if column in pair)
@@ -109,6 +112,8 @@ class Moments:
             mean[positions] = level_rows / n
             _set_symmetric(matrix, positions, positions, np.diag(level_rows) - np.outer(level_rows, level_rows / n))
             _set_symmetric(matrix, positions, values, cross)
+
+        # The indicators of two categories, from how often their levels occur together.
         for pair in combinations(spec.categories, 2):
             first, second = (layout.positions(column) for column in pair)
             together = np.zeros((len(first) + 1, len(second) + 1))
@@ -191,18 +196,18 @@ def _value_pairs(spec: FeatureSpec) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(len(spec.numbers) + 1), 2))
 
 
-def _stacked(block: pd.DataFrame, statistic: str, spec: FeatureSpec) -> np.ndarray:
-    return block[[f"{statistic}_{i}" for i in range(len(spec.numbers) + 1)]].to_numpy()
+def _stacked(groups: pd.DataFrame, statistic: str, spec: FeatureSpec) -> np.ndarray:
+    return groups[[f"{statistic}_{i}" for i in range(len(spec.numbers) + 1)]].to_numpy()
 
 
-def _value_moments(block: pd.DataFrame, spec: FeatureSpec) -> tuple[np.ndarray, np.ndarray]:
-    """Means and scatter matrix of the numbers and the label over all groups of a block."""
-    counts, means = block.n.to_numpy(float), _stacked(block, "mean", spec)
-    low, high = _stacked(block, "low", spec).min(axis=0), _stacked(block, "high", spec).max(axis=0)
+def _value_moments(groups: pd.DataFrame, spec: FeatureSpec) -> tuple[np.ndarray, np.ndarray]:
+    """Means and scatter matrix of the numbers and the label over disjoint groups."""
+    counts, means = groups.n.to_numpy(float), _stacked(groups, "mean", spec)
+    low, high = _stacked(groups, "low", spec).min(axis=0), _stacked(groups, "high", spec).max(axis=0)
     mean = np.clip(counts @ means / counts.sum(), low, high)
     matrix = (means - mean).T * counts @ (means - mean)
     for i, j in _value_pairs(spec):
-        matrix[i, j] = matrix[j, i] = matrix[i, j] + block[f"scatter_{i}_{j}"].sum()
+        matrix[i, j] = matrix[j, i] = matrix[i, j] + groups[f"scatter_{i}_{j}"].sum()
     return mean, _without_constants(matrix, low == high)
 
 

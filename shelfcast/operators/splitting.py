@@ -12,15 +12,13 @@ from shelfcast.spec import FeatureSpec
 TRAIN_PERCENT = 80
 
 
-def row_identity(spec: FeatureSpec) -> Column:
-    """What tells a labeled row from others: its key, or if it has none, its target and predictors."""
-    content = F.to_json(F.struct(spec.target, *spec.predictors))
-    return F.coalesce(F.col(spec.key).cast("string"), content) if spec.key else content
-
-
 def fold_number(spec: FeatureSpec, folds: int, seed: int = SEED) -> Column:
-    """A row's fold, from 0 to ``folds - 1``."""
-    return hash_bucket(row_identity(spec), folds, seed)
+    """A row's fold, from 0 to ``folds - 1``, by its key or, if the spec has none, by its content.
+
+    Rows with a null key are in fold 0, which in a split is on the training side.
+    """
+    identity = F.col(spec.key) if spec.key else F.to_json(F.struct(spec.target, *spec.predictors))
+    return F.coalesce(hash_bucket(identity, folds, seed), F.lit(0))
 
 
 def is_held_out(spec: FeatureSpec, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> Column:

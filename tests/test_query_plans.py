@@ -20,10 +20,28 @@ def plan(capsys):
     return explained
 
 
+def columns_read(formatted_plan):
+    return set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", formatted_plan)[1]))
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (encoding.train_test_split, ["row_id"]),
+        (encoding.string_index_apply, ["request_id", *SALES.categories]),
+        (encoding.approx_bin_edges, SALES.numbers),
+        (encoding.featurize_requests, ["request_id", *SALES.predictors]),
+        (scoring.select_prediction, ["request_id", *SALES.predictors]),
+        (diagnostics.holdout_error_by_segment, ["row_id", SALES.target, *SALES.predictors]),
+    ],
+)
+def test_only_the_needed_columns_are_read(spark, odd_dir, plan, query, columns):
+    assert columns_read(plan(query(spark, odd_dir), "formatted")) == set(columns)
+
+
 def test_training_reads_only_its_columns_and_filters_in_the_scan(spark, odd_dir, plan):
     text = plan(cell_statistics(training_history(spark, odd_dir), SALES), "formatted")
-    read_schema = re.search(r"ReadSchema: struct<(.*)>", text)[1]
-    assert set(re.findall(r"(\w+):", read_schema)) == {SALES.target, *SALES.predictors}
+    assert columns_read(text) == {SALES.target, *SALES.predictors}
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(item_mrp", text)
     assert "partial_count" in text
 
