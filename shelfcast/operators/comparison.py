@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cells import Accuracy, Cells, NoTrainingRowsError, cell_accuracy, split_cells
+from shelfcast.operators.cells import Accuracy, Cells, NoTrainingRowsError, cell_accuracy, training_cells
 from shelfcast.operators.linear import LinearModel
-from shelfcast.operators.moments import summarize_split
+from shelfcast.operators.moments import MomentTable, summarize
+from shelfcast.operators.training import Model
 from shelfcast.operators.tree_structure import sum_of_first_trees, with_tree_predictions
 from shelfcast.presets import Forest, Linear, Settings, TreeSettings, describe
 from shelfcast.runtime import concurrently, local_table
@@ -27,6 +29,21 @@ class Score(NamedTuple):
     r2: float | None
 
 
+@dataclass(frozen=True)
+class Comparison:
+    """The candidates' scores, with the summaries of the rows that they were fitted from."""
+
+    scores: dict[Settings, Score]
+    statistics: MomentTable | None
+    cells: Cells | None
+
+    def refit(self, candidate: Settings) -> Model:
+        """A candidate fitted on both sides of the split together, without reading the rows again."""
+        if isinstance(candidate, Linear):
+            return LinearModel.from_moments(self.statistics.moments(), candidate)
+        return self.cells.fit(candidate)
+
+
 def compare_models(
     rows: DataFrame, spec: FeatureSpec, held_out: Column, candidates: Iterable[Settings]
 ) -> dict[Settings, Score]:
@@ -35,20 +52,32 @@ def compare_models(
     All candidates share one vocabulary and one split. The rows are read once for all linear
     models together and twice for all tree models together.
     """
-    candidates = list(candidates)
-    linear = [settings for settings in candidates if isinstance(settings, Linear)]
-    trees = [settings for settings in candidates if settings not in linear]
-    scores = {}
-    if linear:
-        train, holdout = summarize_split(rows, spec, held_out)
-        for settings in linear:
-            scores[settings] = Score(train.n, holdout.n, LinearModel.from_moments(train, settings).r2(holdout))
-    if trees:
-        with split_cells(rows, spec, held_out) as sides:
-            n_train = sides[0].count_rows()
-            for settings, accuracy in evaluate_trees(*sides, trees).items():
+    with open_comparison(rows, spec, held_out, candidates) as comparison:
+        return comparison.scores
+
+
+@contextmanager
+def open_comparison(
+    rows: DataFrame, spec: FeatureSpec, held_out: Column, candidates: Iterable[Settings]
+) -> Iterator[Comparison]:
+    """Like ``compare_models``, but inside the ``with`` block the winner can still be refitted."""
+    scores = dict.fromkeys(candidates)
+    linear = [settings for settings in scores if isinstance(settings, Linear)]
+    trees = [settings for settings in scores if settings not in linear]
+    table = cells = None
+    with ExitStack() as keep:
+        if linear:
+            table = summarize(rows, spec, held_out=held_out)
+            train, holdout = table.split(table["held_out"])
+            for settings in linear:
+                scores[settings] = Score(train.n, holdout.n, LinearModel.from_moments(train, settings).r2(holdout))
+        if trees:
+            cells = keep.enter_context(training_cells(rows, spec, {"held_out": held_out}, bins_from=~held_out))
+            train_cells, holdout_cells = cells.split(F.col("held_out"))
+            n_train = train_cells.count_rows()
+            for settings, accuracy in evaluate_trees(train_cells, holdout_cells, trees).items():
                 scores[settings] = Score(n_train, accuracy.n, accuracy.r2)
-    return {settings: scores[settings] for settings in candidates}
+        yield Comparison(scores, table, cells)
 
 
 def evaluate_trees(

@@ -42,7 +42,7 @@ def cross_validate_linear(rows: DataFrame, spec: FeatureSpec, candidates: Sequen
     table = summarize(rows, spec, fold=fold_number(spec, folds))
     scores = {settings: [] for settings in candidates}
     for fold in range(folds):
-        train, holdout = table.moments(table["fold"] != fold), table.moments(table["fold"] == fold)
+        train, holdout = table.split(table["fold"] == fold)
         for settings, found in scores.items():
             if (r2 := LinearModel.from_moments(train, settings).r2(holdout)) is not None:
                 found.append(r2)

@@ -171,6 +171,10 @@ class MomentTable:
         """The moments of all rows, or of the slices that ``mask`` selects."""
         return Moments.from_statistics(self._groups if mask is None else self._groups[mask], self.layout)
 
+    def split(self, held_out: pd.Series) -> tuple[Moments, Moments]:
+        """The moments of the training side and of the slices that ``held_out`` selects."""
+        return self.moments(~held_out), self.moments(held_out)
+
 
 def summarize(rows: DataFrame, spec: FeatureSpec, **slices: Column) -> MomentTable:
     """The statistics of usable rows, kept apart by the given slice columns, from one pass."""
@@ -180,7 +184,7 @@ def summarize(rows: DataFrame, spec: FeatureSpec, **slices: Column) -> MomentTab
 def summarize_split(rows: DataFrame, spec: FeatureSpec, held_out: Column) -> tuple[Moments, Moments]:
     """The moments of the training side and of the hold-out, in one layout and from one pass."""
     table = summarize(rows, spec, held_out=held_out)
-    return table.moments(~table["held_out"]), table.moments(table["held_out"])
+    return table.split(table["held_out"])
 
 
 def _level(category: str) -> str:

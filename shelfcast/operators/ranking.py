@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.nested import constant_array
-from shelfcast.runtime import checkpointed
+from shelfcast.runtime import cached, checkpointed
 
 
 def with_place(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
@@ -18,11 +18,12 @@ def with_place(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFram
     collected, to shift those numbers. End ``order`` with a key, so that rows with equal values
     can be divided among ranges.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Range bounds are sampled anew by every action, so the numbering is fixed by a checkpoint.
-    numbered = checkpointed(
-        ranges.withColumns({"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()})
-    )
+    # Spark reads its input twice, first to sample the range bounds. Every action would sample them
+    # anew, so the numbering is fixed by a checkpoint.
+    with cached(rows):
+        ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        numbers = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+        numbered = checkpointed(ranges.withColumns(numbers))
     sizes = sorted(numbered.groupBy("_range").agg(F.min("_number"), F.count("*")).collect())
     shifts = [0] * (sizes[-1][0] + 1 if sizes else 0)
     total = 0

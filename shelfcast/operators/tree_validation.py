@@ -59,6 +59,6 @@ def compare_over_seeds(
         trees = concurrently(spark, lambda side: evaluate_trees(*cells.split(F.col(side)), [tree])[tree], sides)
     results = []
     for seed, side, accuracy in zip(seeds, sides, trees):
-        model = LinearModel.from_moments(table.moments(~table[side]), linear)
-        results.append((seed, accuracy.n, model.r2(table.moments(table[side])), accuracy.r2))
+        train, holdout = table.split(table[side])
+        results.append((seed, holdout.n, LinearModel.from_moments(train, linear).r2(holdout), accuracy.r2))
     return local_table(spark, results, "seed int, n_holdout bigint, linear_r2 double, tree_r2 double")

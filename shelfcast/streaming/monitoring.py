@@ -12,7 +12,7 @@ from shelfcast.functions.numeric import is_finite
 from shelfcast.functions.statistics import mean_squared_error, named, r_squared
 from shelfcast.operators.projection import select_prediction
 from shelfcast.operators.training import Model
-from shelfcast.operators.vocabulary import level_counts, stack_levels
+from shelfcast.operators.vocabulary import MAX_LOCAL_LEVELS, level_counts, stack_levels
 from shelfcast.sources.upserts import UpsertTable
 from shelfcast.spec import LABEL, PREDICTION
 from shelfcast.streaming.copies import without_copies
@@ -27,6 +27,8 @@ class UnseenLevelCounts(StreamJob):
     def start(self, requests: DataFrame, history: DataFrame, columns: Sequence[str]) -> StreamingQuery:
         # The levels are stored at the first start, so that no batch has to read the history.
         known = self.spark.read.parquet(self._prepared("levels", level_counts(history, columns).write.parquet))
+        if known.count() <= MAX_LOCAL_LEVELS:
+            known = F.broadcast(known)
         table = self._table()
         dated = requests.withColumn("request_day", F.col("requested_at").cast("date"))
         levels = stack_levels(dated, columns, ["request_id", "request_day"])
