@@ -158,7 +158,8 @@ def split_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in (*fields, "unparsed"))
     records = lines.where("NOT is_header AND trim(line) != ''")
     # A generator keeps Catalyst from repeating the parse in every filter on a field.
-    parsed = records.select("file_name", "line", F.inline(F.array(F.from_csv("line", schema, _DIALECT))))
+    parse = F.inline(F.array(F.from_csv(_closed_if_just_opened(F.col("line")), schema, _DIALECT)))
+    parsed = records.select("file_name", "line", parse)
     return parsed.selectExpr("file_name", "line", "unparsed IS NOT NULL AS malformed", *fields)
 
 
@@ -202,6 +203,12 @@ def infer_layout(source: CsvSource) -> CsvLayout:
     )
 
 
+def _closed_if_just_opened(line: Column) -> Column:
+    """Close a quote that opens at the very end of a line, which Spark's parser would keep as text."""
+    just_opened = line.endswith(',"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    return F.when(just_opened, F.concat(line, F.lit('"'))).otherwise(line)
+
+
 def _field(position: int) -> str:
     return f"field_{position}"
 

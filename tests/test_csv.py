@@ -1,7 +1,10 @@
 """Reading, loading, scoring and writing CSV files. All records, corrupted ones too, are made up."""
 
+import csv
+import itertools
 import math
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -59,6 +62,30 @@ def test_only_plain_decimals_are_numbers(spark):
     assert_rows(texts.select("text", *parsed), expected, tolerance=0)
 
 
+def test_no_arrangement_of_number_characters_slips_through(spark):
+    texts = ["".join(letters) for size in range(1, 6) for letters in itertools.product("07+-.e", repeat=size)]
+    parsed = [parse_text(F.col("text"), name).alias(name) for name in ("int", "double")]
+    expected = [
+        (
+            text,
+            int(text) if re.fullmatch(r"[+-]?\d+", text) else None,
+            float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", text) else None,
+        )
+        for text in texts
+    ]
+    assert_rows(local_table(spark, zip(texts), "text string").select("text", *parsed), expected, tolerance=0)
+
+
+def test_a_line_cut_anywhere_is_read_as_pythons_parser_reads_it(spark, tmp_path):
+    fields = ["", " ", "a\\", '","', '""""', '"a""b"', '" "","" "']
+    whole = [",".join(record) for record in itertools.product(fields, repeat=3)]
+    lines = sorted({line[:end] for line in whole for end in range(len(line) + 1) if line[:end].strip()})
+    scanned = scan_csv(csv_folder(spark, tmp_path, data="\n".join(["A,B,C", *lines])), CsvLayout(("A", "B", "C")))
+    records = [next(csv.reader([line])) for line in lines]
+    good = [(*(field or None for field in record), False) for record in records if len(record) == 3]
+    assert_rows(scanned.drop("file_name"), good + [(None, None, None, True)] * (len(records) - len(good)))
+
+
 def test_quoting_rules_and_malformed_lines(spark, tmp_path):
     text = '\ufeffA,B\r\n" x, ""y"" ",back\\\r\n\r\n   \r\n#kept,""\r\n'
     text += '1,"open, to the end\r\n"open,2\r\n1,2,\r\n\t\r\n,'
