@@ -65,7 +65,7 @@ def compare_on_csv(
     table = load_labeled(spark, location, spec, f"{work_folder}/training", layout)
     rows = table.training_rows()
     keyed = rows.where(F.isnotnull(spec.key)) if spec.key else rows
-    scores = compare_models(keyed, spec, is_held_out(spec), candidates)
+    scores = compare_models(keyed, spec, is_held_out(spec), candidates).scores
 
     counts = table.totals()
     counts["n_used"] = max(score.n_train + score.n_holdout for score in scores.values())

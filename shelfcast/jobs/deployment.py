@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.comparison import leaderboard, open_comparison, ranks
+from shelfcast.operators.comparison import compare_models, leaderboard
 from shelfcast.operators.features import SCORABLE
 from shelfcast.operators.projection import select_scoring
 from shelfcast.operators.splitting import is_held_out
@@ -49,13 +49,12 @@ def export_best_model(
     spark = labeled.sparkSession
     files.require_absent(spark, output)
     requests = select_scoring(unlabeled, spec, keep)
-    with open_comparison(labeled, spec, is_held_out(spec), presets.values()) as comparison:
-        scores, rank = comparison.scores, ranks(comparison.scores)
-        best = min(presets, key=lambda name: rank[presets[name]])
-        model = comparison.refit(presets[best])
-    logger.info("chose %s, with hold-out R-squared %s", best, scores[presets[best]].r2)
+    comparison = compare_models(labeled, spec, is_held_out(spec), presets.values())
+    best = next(name for name, settings in presets.items() if settings == comparison.best)
+    logger.info("chose %s, with hold-out R-squared %s", best, comparison.scores[comparison.best].r2)
 
-    write_csv(leaderboard(spark, presets, scores).coalesce(1), f"{output}/leaderboard", header=True)
+    model = comparison.refit(comparison.best)
+    write_csv(leaderboard(spark, presets, comparison.scores).coalesce(1), f"{output}/leaderboard", header=True)
     save_model(spark, model, f"{output}/model")
     predictions = model.score(requests).select(*keep, F.lit(best).alias("model"), PREDICTION)
     write_csv(predictions, f"{output}/predictions", header=True)

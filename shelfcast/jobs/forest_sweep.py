@@ -32,16 +32,16 @@ def resumable_forest_sweep(
     parts = PartFolder(spark, folder)
     finished = parts.finished()
     if missing := [forest for forest in forests if _part_name(forest) not in finished]:
-        with encoded_cells(_stored_cells(parts, rows, spec, held_out), spec) as cells:
-            train, holdout = cells.split(F.col("held_out"))
-            n_train = train.count_rows()
+        cells = encoded_cells(_stored_cells(parts, rows, spec, held_out), spec)
+        train, holdout = cells.split(F.col("held_out"))
+        n_train = train.count_rows()
 
-            def fit_and_store(forest: Forest) -> None:
-                accuracy = evaluate_trees(train, holdout, [forest])[forest]
-                result = local_table(spark, [(forest.num_trees, n_train, accuracy.n, accuracy.r2)], _RESULT_SCHEMA)
-                parts.write_once(_part_name(forest), result.write.parquet)
+        def fit_and_store(forest: Forest) -> None:
+            accuracy = evaluate_trees(train, holdout, [forest])[forest]
+            result = local_table(spark, [(forest.num_trees, n_train, accuracy.n, accuracy.r2)], _RESULT_SCHEMA)
+            parts.write_once(_part_name(forest), result.write.parquet)
 
-            concurrently(spark, fit_and_store, missing)
+        concurrently(spark, fit_and_store, missing)
         finished = parts.finished()
     return read_parts(spark, [finished[_part_name(forest)] for forest in forests], _RESULT_SCHEMA)
 

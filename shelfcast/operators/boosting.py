@@ -31,12 +31,12 @@ def early_stopping_curve(
     ``required_ratio`` times what it was. Later trees are not grown, and their errors are null.
     """
     curve, previous = [], None
-    with split_cells(rows, spec, held_out) as (train, holdout):
-        for on_train, on_holdout in _errors_by_tree(train, holdout, settings, required_ratio):
-            curve.append((on_train.mse, on_holdout.mse))
-            if previous is not None and on_holdout.mse > required_ratio * previous:
-                break
-            previous = on_holdout.mse
+    train, holdout = split_cells(rows, spec, held_out)
+    for on_train, on_holdout in _errors_by_tree(train, holdout, settings, required_ratio):
+        curve.append((on_train.mse, on_holdout.mse))
+        if previous is not None and on_holdout.mse > required_ratio * previous:
+            break
+        previous = on_holdout.mse
     curve += [(None, None)] * (settings.num_trees - len(curve))
     return local_table(
         rows.sparkSession,

@@ -14,8 +14,7 @@ so that no single draw carries a noticeable share of the rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -129,39 +128,33 @@ def condense(
     # A cell's least number stands for its bin.
     numbers = [F.min(column).alias(column) for column in spec.numbers]
     merged = with_bins(sliced, edges).groupBy(*slices, *spec.categories, *bins).agg(*numbers, *labels).drop(*bins)
-    # With a checkpoint, losing an executor during a long fit does not mean reading the rows again.
     pieces = checkpointed(_in_pieces(merged, math.ceil(n_rows * MAX_CELL_SHARE)))
     return Condensed(pieces, edges, _partitions_for(pieces.count()))
 
 
-@contextmanager
-def encoded_cells(condensed: Condensed, spec: FeatureSpec) -> Iterator[Cells]:
-    """Learn the levels from the cells, and keep them cached in encoded form for a ``with`` block."""
-    with ExitStack() as keep:
-        with cached(condensed.table.repartition(condensed.partitions, *spec.predictors, "piece")) as spread:
-            layout = replace(FeatureLayout.fit(spread, spec, weight="cell_rows"), edges=condensed.edges)
-            # A full order makes a recomputed partition equal the lost one. With coarse predictors
-            # first, neighbours mostly take the same path down a tree, which MLlib handles faster.
-            coarse_first = sorted(spec.predictors, key=lambda column: len({**layout.levels, **layout.edges}[column]))
-            others = [column for column in spread.columns if column not in spec.predictors]
-            encoded = layout.featurize(spread.sortWithinPartitions(*coarse_first, *others))
-            table = keep.enter_context(cached(encoded.drop("piece", *spec.predictors)))
-            table.count()
-        yield Cells(layout, table)
+def encoded_cells(condensed: Condensed, spec: FeatureSpec) -> Cells:
+    """Learn the levels from the cells and encode them, once for all the fits that follow."""
+    with cached(condensed.table.repartition(condensed.partitions, *spec.predictors, "piece")) as spread:
+        layout = replace(FeatureLayout.fit(spread, spec, weight="cell_rows"), edges=condensed.edges)
+        # A full order makes the bootstrap independent of the order of the input. With coarse
+        # predictors first, neighbours mostly take the same path down a tree, which is faster.
+        coarse_first = sorted(spec.predictors, key=lambda column: len({**layout.levels, **layout.edges}[column]))
+        others = [column for column in spread.columns if column not in spec.predictors]
+        encoded = layout.featurize(spread.sortWithinPartitions(*coarse_first, *others))
+        # With a checkpoint, losing an executor during a long fit does not mean reading the rows again.
+        return Cells(layout, checkpointed(encoded.drop("piece", *spec.predictors)))
 
 
 def training_cells(
     rows: DataFrame, spec: FeatureSpec, slices: Mapping[str, Column] | None = None, bins_from: Column | None = None
-) -> AbstractContextManager[Cells]:
-    """Usable rows as encoded cells. All fits inside the ``with`` block cost two passes over the rows."""
+) -> Cells:
+    """Usable rows as encoded cells, from two passes over the rows."""
     return encoded_cells(condense(rows, spec, slices or {}, bins_from), spec)
 
 
-@contextmanager
-def split_cells(rows: DataFrame, spec: FeatureSpec, held_out: Column) -> Iterator[tuple[Cells, Cells]]:
+def split_cells(rows: DataFrame, spec: FeatureSpec, held_out: Column) -> tuple[Cells, Cells]:
     """Training and hold-out cells in one encoding, whose bins come from the training side."""
-    with training_cells(rows, spec, {"held_out": held_out}, bins_from=~held_out) as cells:
-        yield cells.split(F.col("held_out"))
+    return training_cells(rows, spec, {"held_out": held_out}, bins_from=~held_out).split(F.col("held_out"))
 
 
 def cell_accuracy(cells: DataFrame, predictions: Sequence[Column]) -> list[Accuracy]:

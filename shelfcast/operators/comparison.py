@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -37,6 +36,11 @@ class Comparison:
     statistics: MomentTable | None
     cells: Cells | None
 
+    @property
+    def best(self) -> Settings:
+        """The candidate with the highest R-squared; of equals, the one listed first."""
+        return min(self.scores, key=ranks(self.scores).get)
+
     def refit(self, candidate: Settings) -> Model:
         """A candidate fitted on both sides of the split together, without reading the rows again."""
         if isinstance(candidate, Linear):
@@ -44,40 +48,26 @@ class Comparison:
         return self.cells.fit(candidate)
 
 
-def compare_models(
-    rows: DataFrame, spec: FeatureSpec, held_out: Column, candidates: Iterable[Settings]
-) -> dict[Settings, Score]:
+def compare_models(rows: DataFrame, spec: FeatureSpec, held_out: Column, candidates: Iterable[Settings]) -> Comparison:
     """Fit every candidate on the training side of usable rows and score it on the hold-out.
 
     All candidates share one vocabulary and one split. The rows are read once for all linear
     models together and twice for all tree models together.
     """
-    with open_comparison(rows, spec, held_out, candidates) as comparison:
-        return comparison.scores
-
-
-@contextmanager
-def open_comparison(
-    rows: DataFrame, spec: FeatureSpec, held_out: Column, candidates: Iterable[Settings]
-) -> Iterator[Comparison]:
-    """Like ``compare_models``, but inside the ``with`` block the winner can still be refitted."""
     scores = dict.fromkeys(candidates)
-    linear = [settings for settings in scores if isinstance(settings, Linear)]
-    trees = [settings for settings in scores if settings not in linear]
-    table = cells = None
-    with ExitStack() as keep:
-        if linear:
-            table = summarize(rows, spec, held_out=held_out)
-            train, holdout = table.split(table["held_out"])
-            for settings in linear:
-                scores[settings] = Score(train.n, holdout.n, LinearModel.from_moments(train, settings).r2(holdout))
-        if trees:
-            cells = keep.enter_context(training_cells(rows, spec, {"held_out": held_out}, bins_from=~held_out))
-            train_cells, holdout_cells = cells.split(F.col("held_out"))
-            n_train = train_cells.count_rows()
-            for settings, accuracy in evaluate_trees(train_cells, holdout_cells, trees).items():
-                scores[settings] = Score(n_train, accuracy.n, accuracy.r2)
-        yield Comparison(scores, table, cells)
+    statistics = cells = None
+    if linear := [settings for settings in scores if isinstance(settings, Linear)]:
+        statistics = summarize(rows, spec, held_out=held_out)
+        train, holdout = statistics.split(statistics["held_out"])
+        for settings in linear:
+            scores[settings] = Score(train.n, holdout.n, LinearModel.from_moments(train, settings).r2(holdout))
+    if trees := [settings for settings in scores if settings not in linear]:
+        cells = training_cells(rows, spec, {"held_out": held_out}, bins_from=~held_out)
+        train_cells, holdout_cells = cells.split(F.col("held_out"))
+        n_train = train_cells.count_rows()
+        for settings, accuracy in evaluate_trees(train_cells, holdout_cells, trees).items():
+            scores[settings] = Score(n_train, accuracy.n, accuracy.r2)
+    return Comparison(scores, statistics, cells)
 
 
 def evaluate_trees(

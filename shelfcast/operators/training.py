@@ -25,7 +25,6 @@ def fit_model(rows: DataFrame, spec: FeatureSpec, settings: Settings | Estimator
     if isinstance(settings, Linear):
         return fit_linear(rows, spec, settings)
     if isinstance(settings, TreeSettings):
-        with training_cells(rows, spec) as cells:
-            return cells.fit(settings)
+        return training_cells(rows, spec).fit(settings)
     layout = FeatureLayout.fit(rows, spec)
     return MLlibModel(layout, settings.fit(layout.featurize(rows)))

@@ -24,10 +24,10 @@ def cross_validate_forests(rows: DataFrame, spec: FeatureSpec, forests: Sequence
     ``chosen`` marks the forest with the highest mean; ties go to fewer trees, then less depth.
     """
     spark = rows.sparkSession
-    with training_cells(rows, spec, {"fold": fold_number(spec, folds)}) as cells:
-        by_fold = concurrently(
-            spark, lambda fold: evaluate_trees(*cells.split(F.col("fold") == fold), forests), range(folds)
-        )
+    cells = training_cells(rows, spec, {"fold": fold_number(spec, folds)})
+    by_fold = concurrently(
+        spark, lambda fold: evaluate_trees(*cells.split(F.col("fold") == fold), forests), range(folds)
+    )
     known = {forest: [found[forest].r2 for found in by_fold if found[forest].r2 is not None] for forest in forests}
     chosen = min(
         (forest for forest in forests if known[forest]),
@@ -55,8 +55,8 @@ def compare_over_seeds(
     spark = rows.sparkSession
     sides = {f"held_out_{place}": is_held_out(spec, seed=seed) for place, seed in enumerate(seeds)}
     table = summarize(rows, spec, **sides)
-    with training_cells(rows, spec, sides) as cells:
-        trees = concurrently(spark, lambda side: evaluate_trees(*cells.split(F.col(side)), [tree])[tree], sides)
+    cells = training_cells(rows, spec, sides)
+    trees = concurrently(spark, lambda side: evaluate_trees(*cells.split(F.col(side)), [tree])[tree], sides)
     results = []
     for seed, side, accuracy in zip(seeds, sides, trees):
         train, holdout = table.split(table[side])

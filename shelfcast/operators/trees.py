@@ -26,9 +26,9 @@ from shelfcast.spec import LABEL, PREDICTION, FeatureSpec
 
 def fit_tree_table(rows: DataFrame, spec: FeatureSpec, settings: Tree) -> DataFrame:
     """Fit one tree and list its nodes, each with the count and mean label of the rows that reach it."""
-    with training_cells(rows, spec) as cells:
-        model = cells.fit(settings)
-        counts, means = _node_statistics(model, cells)
+    cells = training_cells(rows, spec)
+    model = cells.fit(settings)
+    counts, means = _node_statistics(model, cells)
     nodes = [
         (node.number, node.feature, node.threshold, counts[node.number], means[node.number])
         for node in tree_nodes(model)[0]
@@ -43,14 +43,14 @@ def depth_sweep(rows: DataFrame, spec: FeatureSpec, held_out: Column, depths: Se
     A greedy tree cut off at some depth is the tree that would have been grown to that depth, so
     only the deepest one is fitted.
     """
-    with split_cells(rows, spec, held_out) as (train, holdout):
-        model = train.fit(Tree(max_depth=max(depths)))
-        _, means = _node_statistics(model, train)
-        paths = [leaf.path for leaf in tree_leaves(model)[0]]
-        cuts = [[path[: depth + 1][-1] for path in paths] for depth in depths]
-        leaf = F.col(LEAVES)[0]
-        predictions = [constant_array([means[node] for node in cut], "double")[leaf] for cut in cuts]
-        fitted, tested = (cell_accuracy(with_leaves(model, side.table), predictions) for side in (train, holdout))
+    train, holdout = split_cells(rows, spec, held_out)
+    model = train.fit(Tree(max_depth=max(depths)))
+    _, means = _node_statistics(model, train)
+    paths = [leaf.path for leaf in tree_leaves(model)[0]]
+    cuts = [[path[: depth + 1][-1] for path in paths] for depth in depths]
+    leaf = F.col(LEAVES)[0]
+    predictions = [constant_array([means[node] for node in cut], "double")[leaf] for cut in cuts]
+    fitted, tested = (cell_accuracy(with_leaves(model, side.table), predictions) for side in (train, holdout))
     return local_table(
         rows.sparkSession,
         [

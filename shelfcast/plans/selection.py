@@ -115,7 +115,7 @@ def quarterly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores_on_history(spark: SparkSession, data_dir: str, candidates: Iterable[Settings]) -> dict[Settings, Score]:
-    return compare_models(training_history(spark, data_dir), SALES, is_held_out(SALES), candidates)
+    return compare_models(training_history(spark, data_dir), SALES, is_held_out(SALES), candidates).scores
 
 
 def _scores_on_csv(spark: SparkSession, data_dir: str, candidates: Iterable[Settings]) -> dict[Settings, Score]:

@@ -22,8 +22,8 @@ def decision_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-tree forest's prediction for each hold-out row, and how far its trees disagree."""
     rows, held_out = training_history(spark, data_dir), is_held_out(SALES)
-    with split_cells(rows, SALES, held_out) as (train, _):
-        forest = train.fit(Forest())
+    train, _ = split_cells(rows, SALES, held_out)
+    forest = train.fit(Forest())
     return trees.forest_spread(forest, on_all_cores(rows.where(held_out)), ["row_id", LABEL])
 
 

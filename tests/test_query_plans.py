@@ -73,10 +73,9 @@ def test_one_scan_and_no_join(spark, odd_dir, plan, query):
     assert text.count("FileScan") == 1 and not re.search("Join|Cartesian", text)
 
 
-def test_cells_are_cached_only_while_in_use(spark, odd_dir, plan):
-    with training_cells(training_history(spark, odd_dir), SALES) as cells:
-        assert "InMemoryTableScan" in plan(cells.table.select("cell_rows"))
-    assert "InMemoryTableScan" not in plan(cells.table.select("cell_rows"))
+def test_fits_read_the_cells_from_a_checkpoint_and_not_from_the_input(spark, odd_dir, plan):
+    text = plan(training_cells(training_history(spark, odd_dir), SALES).table)
+    assert "ExistingRDD" in text and not re.search("FileScan|InMemory", text)
 
 
 def test_an_input_with_enough_splits_is_not_shuffled(spark):
