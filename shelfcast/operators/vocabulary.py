@@ -85,6 +85,7 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], max_local: int = MAX_LOCAL_LEVELS) -> Vocabulary:
+        """Count the levels of all columns at once; more than ``max_local`` are ranked by Spark."""
         counts = level_counts(rows, columns)
         try:
             local = collect_counts(counts, columns, max_local)

@@ -58,9 +58,11 @@ class CsvLayout:
         return ", ".join(f"`{column}` {self.types.get(column, 'string')}" for column in self.columns)
 
     def with_types(self, **types: str) -> CsvLayout:
+        """The same layout with the given columns in other types."""
         return replace(self, types={**self.types, **types})
 
     def without(self, column: str) -> CsvLayout:
+        """The layout of files that lack one column, such as the target."""
         return replace(self, header=tuple(name for name in self.header if column_name(name) != column))
 
     def is_header(self, line: Column) -> Column:

@@ -25,7 +25,7 @@ class UnseenLevelCounts(StreamJob):
     default_settings = DISK_BACKED_STATE
 
     def start(self, requests: DataFrame, history: DataFrame, columns: Sequence[str]) -> StreamingQuery:
-        # The levels are stored at the first start, so that no batch has to read the history.
+        """Start or resume watching the given columns. ``history`` is read only the first time."""
         known = self.spark.read.parquet(self._prepared("levels", level_counts(history, columns).write.parquet))
         if known.count() <= MAX_LOCAL_LEVELS:
             known = F.broadcast(known)
@@ -63,6 +63,7 @@ class WeeklyAccuracy(StreamJob):
     default_settings = DISK_BACKED_STATE
 
     def start(self, requests: DataFrame, reports: DataFrame, train: Callable[[], Model]) -> StreamingQuery:
+        """Start or resume on both streams. ``train`` is called only the first time."""
         model = self._deployed_model(train)
         dated = requests.withColumn("week_start", F.trunc(F.col("requested_at").cast("date"), "week"))
         asked = select_prediction(model.score(dated), ["request_id", "week_start"])

@@ -25,6 +25,7 @@ class LinearRefit(StreamJob):
     """
 
     def start(self, labeled: DataFrame, spec: FeatureSpec, settings: Linear) -> StreamingQuery:
+        """Start or resume on a stream of raw labeled rows, of which the usable ones train."""
         def publish(cells: DataFrame, batch_id: int) -> None:
             with cached(cells):
                 model = LinearModel.from_moments(MomentTable(cells, spec).moments(), settings)
@@ -38,6 +39,7 @@ class LinearRefit(StreamJob):
         return list(self._models().finished().values())
 
     def latest_model(self) -> LinearModel:
+        """The model of the last batch; raises ``LookupError`` before the first."""
         if not (paths := self.model_paths()):
             raise LookupError(f"no model has been published in {self.folder} yet")
         return load_model(self.spark, paths[-1])

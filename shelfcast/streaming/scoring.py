@@ -24,6 +24,7 @@ class CsvFileScoring(StreamJob):
     """
 
     def start(self, source: CsvSource, layout: CsvLayout, train: Callable[[], Model]) -> StreamingQuery:
+        """Start or resume. ``train`` is called only the first time."""
         scored = score_lines(source.lines(layout, streaming=True), layout, self._deployed_model(train))
         writer = scored.writeStream.format("parquet").partitionBy("outcome")
         return self._start(writer.option("path", f"{self.folder}/scored"))
@@ -46,6 +47,7 @@ class RequestScoring(StreamJob):
     default_settings = DISK_BACKED_STATE
 
     def start(self, requests: DataFrame, train: Callable[[], Model]) -> StreamingQuery:
+        """Start or resume. ``train`` is called only the first time."""
         # Scoring comes first so that only ids and predictions are shuffled.
         scored = self._deployed_model(train).score(requests).select("request_id", PREDICTION)
         answers = without_copies(scored, ["request_id"])
@@ -60,6 +62,7 @@ class LatestPredictions(StreamJob):
     """Keeps the prediction for the latest scorable request of each item and outlet in a table."""
 
     def start(self, requests: DataFrame, train: Callable[[], Model]) -> StreamingQuery:
+        """Start or resume. ``train`` is called only the first time."""
         table = self._table()
         scored = self._deployed_model(train).score(requests.where("item_id IS NOT NULL"))
         updates = select_prediction(scored, [*table.key, *table.version])

@@ -11,6 +11,7 @@ from shelfcast.presets import RIDGE
 from shelfcast.sources.models import load_model
 from shelfcast.sources.retail import SALES
 from shelfcast.sources.tables import stream_table
+from shelfcast.streaming.copies import without_copies
 from shelfcast.streaming.job import DISK_BACKED_STATE
 from shelfcast.streaming.refit import LinearRefit
 from tests import brute_force as slow
@@ -103,6 +104,17 @@ def test_unseen_levels_are_not_counted_twice(spark, odd_dir, tmp_path):
     assert_matches_sql(counts, streams_sql.UNSEEN_LEVELS_PER_DAY, odd_dir)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    copy = "id % 3 = 0"
+    rows = spark.range(60_000, numPartitions=2).selectExpr(f"IF({copy}, 0, id) AS key", f"IF({copy}, NULL, 0.5D) AS x")
+    rows.write.parquet(f"{tmp_path}/queue.parquet")
+    writer = without_copies(stream_table(spark, tmp_path, "queue"), ["key"]).writeStream.trigger(availableNow=True)
+    query = writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), rows.distinct().collect())
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_model_is_published_after_every_batch(spark, tmp_path):
     # Sorted by outlet, so that every batch brings new levels.
     history = sorted(made_up.odd_tables()["sales_history"], key=lambda row: str(row["outlet_identifier"]))
