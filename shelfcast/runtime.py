@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pandas as pd
@@ -16,11 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_FITS = 4
 
+_LIBRARY_ARCHIVE = "shelfcast-library.zip"
+
 
 class TooLargeError(ValueError):
     """A summary that has to fit into one process does not."""
@@ -47,6 +54,23 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/shelfcast/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package even where it is not installed, once per application.
+
+    A package that runs from an archive was submitted with the job and is there already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{new_work_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)

@@ -37,15 +37,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new small file; fails if it exists."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small UTF-8 file; fails if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _open(spark, path)
-    with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not yet taken."""
+    require_absent(spark, new_path)
     file_system, location = _open(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    if not file_system.rename(location, _open(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
