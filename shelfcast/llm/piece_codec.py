@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import normalizers
 
 from shelfcast.llm.arrays import as_lists, as_strings, list_offsets, offsets_of, owners, string_bytes
-from shelfcast.llm.frames import Columns, with_computed
+from shelfcast.llm.frames import Columns, chunk_bounds, with_computed
 from shelfcast.llm.piece_model import MARKER, Kind, Piece, PieceModel
 from shelfcast.sources import files
 
@@ -32,8 +32,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _CHUNK_BYTES = 4 << 20
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_SEQUENCE = 512
-_WORDS_PER_BATCH = 32 * _WORDS_PER_SEQUENCE
+_WORDS_PER_SEQUENCE = 16
+_BATCH_BYTES = 256 << 10
 
 _PROBES = (
     "",
@@ -125,14 +125,15 @@ class PieceCodec:
         return all_ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for first in range(0, len(words), _WORDS_PER_BATCH):
-            batch = words[first : first + _WORDS_PER_BATCH].to_numpy(zero_copy_only=False).tolist()
-            sequences = [batch[at : at + _WORDS_PER_SEQUENCE] for at in range(0, len(batch), _WORDS_PER_SEQUENCE)]
-            encodings = self._segmenter.encode_batch(sequences, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32))
-            counts.extend(np.bincount(encoding.word_ids) for encoding in encodings)
-        return as_lists(np.concatenate(ids), offsets_of(np.concatenate(counts)))
+        """Encode many words per sequence, each followed by the plain space that ends its ids."""
+        marked = pc.binary_join_element_wise(pc.replace_substring(words, " ", MARKER), "", " ")
+        data, offsets = string_bytes(marked)
+        sequences = as_strings(data, np.append(offsets[:-1:_WORDS_PER_SEQUENCE], offsets[-1]))
+        batches = (sequences[bounds].to_pylist() for bounds in chunk_bounds(sequences, _BATCH_BYTES))
+        encodings = chain.from_iterable(map(self._segmenter.encode_batch_fast, batches))
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        ends = np.flatnonzero(ids == len(self._model.pieces))
+        return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def _surface(self, piece: Piece) -> bytes:
         match piece.kind:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
-from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, models
 
 MARKER = "▁"
 """What stands for a space in a piece."""
@@ -76,20 +76,22 @@ class PieceModel:
         return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
 
     def segmenter(self) -> Tokenizer:
-        """A tokenizer for normalised text that marks its spaces and gives the model's own ids."""
+        """A tokenizer that gives the model's own ids for normalised text whose spaces have become markers.
+
+        A plain space is free to part one input from the next, and has the first id after the vocabulary.
+        """
         unknown = [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
-        # No text may spell a reserved piece, and none does if its name has a space, as those become markers.
+        # No text may spell a reserved piece, and none has two plain spaces in a row.
         reserved = (Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED)
-        names = [f" {piece.text}" if piece.kind in reserved else piece.text for piece in self.pieces]
+        names = [f"  {piece.text}" if piece.kind in reserved else piece.text for piece in self.pieces] + [" "]
         if self.is_unigram:
-            model = models.Unigram(list(zip(names, self._unigram_scores())), unknown, self.byte_fallback)
+            model = models.Unigram(list(zip(names, [*self._unigram_scores(), 0.0])), unknown, self.byte_fallback)
         else:
             ids = {name: number for number, name in enumerate(names)}
             model = models.BPE(
                 ids, self._merges(), unk_token=names[unknown], fuse_unk=True, byte_fallback=self.byte_fallback
             )
         tokenizer = Tokenizer(model)
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
         user_defined = [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
         tokenizer.add_tokens([AddedToken(text, normalized=False) for text in user_defined])
         return tokenizer
