@@ -27,12 +27,16 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has the words ``offsets[t]:offsets[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``.
+
+    Text ``t`` begins at byte ``text_starts[t]`` and has the words ``offsets[t]:offsets[t + 1]``.
+    """
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
+    text_starts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
@@ -42,13 +46,20 @@ class Words:
         in_word = (data != 32) & (data - np.uint8(9) > 4)
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         starts, ends = edges[0::2].copy(), edges[1::2].copy()
-        return cls(data, starts, ends, np.searchsorted(starts, text_offsets))
+        return cls(data, starts, ends, np.searchsorted(starts, text_offsets), text_offsets)
 
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def code_point_starts(self, positions: np.ndarray) -> np.ndarray:
+        """How many code points stand before each of these words in its text."""
+        origins = self.text_starts[np.searchsorted(self.offsets, positions, "right") - 1]
+        continuing = np.flatnonzero(self.data >> 6 == 0b10)
+        starts = self.starts[positions]
+        return starts - origins - (np.searchsorted(continuing, starts) - np.searchsorted(continuing, origins))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, from all of its bytes."""
         blocks, lengths = eight_bytes_at(self.data), self.ends - self.starts
