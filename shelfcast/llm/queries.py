@@ -5,13 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.capture_index import capture_histories
 from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.jaccard_join import similarity_classes
+from shelfcast.llm.language_id import train_language_model
 from shelfcast.llm.piece_codec import encode_texts, load_piece_model
 from shelfcast.llm.quality import train_quality_model
 from shelfcast.llm.substring_dedup import remove_repeats
+from shelfcast.llm.url_filter import ALLOW, BLOCK, judge_urls
+from shelfcast.llm.warc import write_archives
+from shelfcast.runtime import local_table, new_work_folder
 from shelfcast.sources.tables import read_table
 
+URL_RULES = [
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+]
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier 20-word passage, and a digest of the other words."""
@@ -48,6 +61,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document and of its parts, by a model that has not seen a held-out quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    identified = train_language_model(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ``URL_RULES`` allow each page. A page that no rule fits is allowed."""
+    rules = local_table(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder, and return the index that is read back from the archives."""
+    folder = new_work_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    index = capture_histories(spark, folder)
+    described = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index.select(*described, "url_key", "timestamp", "position", "capture_number")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
