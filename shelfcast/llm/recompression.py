@@ -22,6 +22,7 @@ from shelfcast.llm.words import PhraseHasher
 
 # The context of a symbol that was decided by an end of the sequence fits in no window.
 _BEYOND = 1 << 40
+_LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 class Symbols(NamedTuple):
@@ -75,14 +76,14 @@ def rounds_for(window: int) -> int:
     return max(1, math.floor(math.log((window / 2 + 7.5) / 8.5, 4 / 3)))
 
 
-def anchors(word_hashes: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of the window at each start, named by its symbol and context; equal for equal windows.
+def anchors(word_hashes: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of the window at each start: a name for its symbol and context, and where that context begins.
 
-    It is the interior symbol of the highest level that has the greatest name. Neighbouring
-    windows mostly choose the same one.
+    It is the interior symbol of the highest level with the greatest name; of equals, the last. So
+    equal windows have the same anchor at the same distance, and neighbouring windows mostly share one.
     """
     phrase = PhraseHasher(word_hashes)
-    chosen = np.zeros(len(word_hashes), np.uint64)
+    chosen, places = np.zeros(len(word_hashes), np.uint64), np.zeros(len(word_hashes), np.int64)
     is_open = np.zeros(len(word_hashes), bool)
     is_open[starts] = True
     for level in reversed(recompress(word_hashes, rounds_for(window))):
@@ -93,11 +94,13 @@ def anchors(word_hashes: np.ndarray, starts: np.ndarray, window: int) -> np.ndar
         open_before = offsets_of(is_open)
         needed = open_before[last + 1] > open_before[first]
         names, context_starts, context_ends = (column[fitting[needed]] for column in level)
-        names = combine(names, phrase(context_starts, context_ends)) | np.uint64(1)
-        greatest = _greatest_covering(names, first[needed], last[needed], len(chosen), window)
-        chosen = np.where(is_open, greatest, chosen)
-        is_open &= greatest == 0
-    return chosen[starts]
+        names = combine(names, phrase(context_starts, context_ends))
+        ranks = names & ~_LOW_HALF | np.arange(1, len(names) + 1, dtype=np.uint64)
+        greatest = _greatest_covering(ranks, first[needed], last[needed], len(chosen), window)
+        found = np.flatnonzero(is_open & (greatest > 0))
+        winners = (greatest[found] & _LOW_HALF) - 1
+        chosen[found], places[found], is_open[found] = names[winners], context_starts[winners], False
+    return chosen[starts], places[starts]
 
 
 def _greatest_covering(values: np.ndarray, first: np.ndarray, last: np.ndarray, size: int, widest: int) -> np.ndarray:

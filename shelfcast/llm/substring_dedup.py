@@ -1,6 +1,6 @@
 """Removing passages that the corpus already holds, found through recompression.
 
-Consecutive windows with the same anchor (see ``recompression``) form a *span*, so about one row
+Consecutive windows that share one anchor (see ``recompression``) form a *span*, so about one row
 per seven words is shuffled. Spans meet by anchor:
 
 * alone under its anchor, a span repeats nothing;
@@ -84,8 +84,8 @@ def _compare(spans: DataFrame) -> DataFrame:
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
-    """One list of spans per document, never longer than its text."""
-    return spans.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "windows", "repeated")).alias("spans"))
+    """One list of spans per document, whose length its text bounds even if its row is repeated."""
+    return spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "windows", "repeated")).alias("spans"))
 
 
 def _anchored_spans(window: int, chunk: pa.RecordBatch) -> Columns:
@@ -93,10 +93,8 @@ def _anchored_spans(window: int, chunk: pa.RecordBatch) -> Columns:
     words = Words.of(chunk["text"])
     hashes = words.hashes()
     starts = ranges(words.offsets[:-1], np.maximum(words.counts - window + 1, 0))
-    anchor = anchors(hashes, starts, window)
-    edges = run_offsets(anchor, owners(words.offsets)[starts])
-    # Periodic text keeps one anchor throughout. Cut short, its spans are repeats of one another.
-    edges = run_offsets(owners(edges), ranges(np.zeros(len(edges) - 1, np.int64), np.diff(edges)) // window)
+    anchor, places = anchors(hashes, starts, window)
+    edges = run_offsets(anchor, places)
     first, windows = starts[edges[:-1]], np.diff(edges)
     content = PhraseHasher(hashes)(first, first + windows + window - 1)
     return _settle_locally(chunk, words, anchor[edges[:-1]], content, first, windows)
@@ -107,7 +105,7 @@ def _single_windows(window: int, text_col: str, chunk: pa.RecordBatch) -> Column
     chunk = _in_order_once(chunk)
     words = Words.of(chunk["row"].field(text_col))
     first, windows, repeated = _listed_spans(chunk, words)
-    starts = np.sort(ranges(first[~repeated], windows[~repeated]))
+    starts = np.unique(ranges(first[~repeated], windows[~repeated]))
     hashes = words.hashes()
     fingerprint = (PhraseHasher(hashes, base)(starts, starts + window) for base in PhraseHasher.BASES)
     contested = _settle_locally(chunk, words, *fingerprint, starts, np.ones_like(starts))
