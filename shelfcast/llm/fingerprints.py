@@ -1,6 +1,6 @@
 """Context-triggered piecewise hashes (Kornblum, 2006): short fingerprints that survive local edits.
 
-A rolling hash of the last seven bytes ends a piece about once per *block size*, wherever those
+A rolling hash of the last 16 bytes ends a piece about once per *block size*, wherever those
 bytes stand. Each piece becomes one character, so an edit changes only the characters of its own
 pieces. A fingerprint reads ``block size:signature:signature at twice the size:checksum``. The block
 size grows until the whole text fits in 64 characters. The format is this library's own.
@@ -25,7 +25,7 @@ SIGNATURE_LENGTH = 64
 COMMON_RUN = 4
 """Signatures count as alike only if they share this many characters in a row, which chance rarely gives."""
 
-_WINDOW = 7
+_WINDOW = 16
 _ALPHABET = np.frombuffer(f"{string.ascii_uppercase}{string.ascii_lowercase}{string.digits}+/".encode(), np.uint8)
 _SIGNATURE = f"[A-Za-z0-9+/]{{0,{SIGNATURE_LENGTH}}}"
 _FORMAT = f"^(?P<block>[0-9]{{1,18}}):(?P<fine>{_SIGNATURE}):(?P<coarse>{_SIGNATURE}):(?P<checksum>{_SIGNATURE})$"
@@ -47,10 +47,11 @@ def with_likeness(rows: DataFrame, first_col: str, second_col: str, output_col:
 
 def _fingerprints(texts: pa.Array) -> Columns:
     # Zeros before each text keep the previous one out of its first windows.
-    padded = pc.binary_join_element_wise(bytes(_WINDOW), texts.cast(pa.binary()).fill_null(b""), b"")
+    padded = pc.binary_join_element_wise(bytes(_WINDOW - 1), texts.cast(pa.binary()).fill_null(b""), b"")
     data, offsets = string_bytes(padded)
-    starts, ends = offsets[:-1], offsets[1:] - _WINDOW
-    rolling = (eight_bytes_at(data) >> 8) * GOLDEN
+    starts, ends = offsets[:-1], offsets[1:] - (_WINDOW - 1)
+    halves = mix(eight_bytes_at(data))
+    rolling = halves[:-8] * GOLDEN + halves[8:]
     totals = np.zeros(len(rolling) + 1, np.uint64)
     np.cumsum(rolling ^ (rolling >> 29), out=totals[1:])
 
