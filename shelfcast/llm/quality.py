@@ -29,7 +29,8 @@ class Training:
 
     ``max_rows`` and ``max_bytes`` bound the sample of labelled texts, which is drawn by a hash of the
     ids and is all that the training process holds. A small sample is passed over more than ``epochs``
-    times, until ``min_steps`` are taken.
+    times, until ``min_steps`` are taken. A word has many n-grams but only one pair, which therefore
+    counts ``pair_weight`` times in the mean.
     """
 
     max_rows: int = 4000
@@ -37,6 +38,7 @@ class Training:
     gram_lengths: tuple[int, ...] = (2, 3, 4)
     bucket_bits: int = 18
     pair_bits: int = 16
+    pair_weight: int = 5
     dimensions: int = 8
     epochs: int = 4
     min_steps: int = 4000
@@ -122,7 +124,7 @@ def _bag(text: pa.Array, training: Training) -> tuple[np.ndarray, np.ndarray]:
     vocabulary, places = words.distinct()
     features, counts = training.features(vocabulary).bag(np.bincount(places))
     buckets, slots = np.unique(np.append(features, training.pair_features(words)), return_inverse=True)
-    counts = np.append(counts, np.ones_like(places))
+    counts = np.append(counts, np.full(len(places), training.pair_weight))
     return buckets.astype(np.int32), (np.bincount(slots, counts) / counts.sum()).astype(np.float32)
 
 
@@ -152,8 +154,9 @@ def _score(training: Training, log_odds: Broadcast, texts: pa.Array) -> Columns:
     vocabulary, places = words.distinct()
     features = training.features(vocabulary)
     weights = log_odds.value
-    per_word = features.word_totals(weights[: features.size])[places] + weights[training.pair_features(words)]
+    per_word = features.word_totals(weights[: features.size])[places]
+    per_word += training.pair_weight * weights[training.pair_features(words)]
     totals = sums(per_word, words.offsets, np.float64)
-    sizes = sums(features.word_sizes()[places], words.offsets) + words.counts
+    sizes = sums(features.word_sizes()[places], words.offsets) + training.pair_weight * words.counts
     scores = np.where(sizes > 0, 0.5 + 0.5 * np.tanh(totals / np.maximum(sizes, 1) / 2), 0)
     return scores, scores >= 0.5
