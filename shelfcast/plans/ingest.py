@@ -43,7 +43,7 @@ def csv_validated_load(spark: SparkSession, data_dir: str, folder: str | None =
     """Load new labeled CSV files into a typed table and a quarantine; returns the counts per file."""
     table = LabeledCsvTable(spark, folder or new_work_folder(spark, "load"), TYPED_TRAINING_CSV, CSV_SALES)
     table.load(open_csv(spark, table_path(data_dir, TRAINING_LINES)))
-    return table.ledger()
+    return table.ledger().drop("file_path")
 
 
 def csv_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -8,21 +8,21 @@ record is at hand for the quarantine.
 from __future__ import annotations
 
 import csv
-import io
-import operator
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
-from urllib.parse import unquote
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.nested import constant_array
 from shelfcast.functions.numeric import TEXT_TYPES, narrowest_type, parse_text
-from shelfcast.runtime import local_table, on_all_cores
+from shelfcast.runtime import local_table, on_all_cores, ship_library
 from shelfcast.sources.tables import file_stream, stream_parquet
 
 # A quote inside quotes is doubled, and a backslash is ordinary text.
@@ -33,7 +33,12 @@ _DIALECT = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
-_BOOKKEEPING_COLUMNS = ("file_name", "line", "malformed", "reason", "outcome")
+FILE_COLUMNS = ("file_path", "file_name")
+"""What identifies a file, and what it is called."""
+
+_BOOKKEEPING_COLUMNS = (*FILE_COLUMNS, "line", "malformed", "reason", "outcome")
+# Spark reports file names as they stand in a URI, where a plus sign means itself.
+_FILE_NAME = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name"
 
 
 def column_name(header_field: str) -> str:
@@ -55,7 +60,11 @@ class CsvLayout:
     @property
     def schema(self) -> str:
         """The typed columns in DDL form."""
-        return ", ".join(f"`{column}` {self.types.get(column, 'string')}" for column in self.columns)
+        return self.schema_of(self.columns)
+
+    def schema_of(self, columns: Sequence[str]) -> str:
+        """Some of the typed columns in DDL form."""
+        return ", ".join(f"`{column}` {self.types.get(column, 'string')}" for column in columns)
 
     def with_types(self, **types: str) -> CsvLayout:
         """The same layout with the given columns in other types."""
@@ -65,14 +74,10 @@ class CsvLayout:
         """The layout of files that lack one column, such as the target."""
         return replace(self, header=tuple(name for name in self.header if column_name(name) != column))
 
-    def is_header(self, line: Column) -> Column:
-        """Whether a line is this header. One with the same fields in another order fails the job."""
-        spellings = [_as_line(self.header, quoting) for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)]
-        # This first test spares ordinary records the splitting and sorting.
-        names_all_fields = reduce(operator.and_, (line.contains(name) for name in self.header))
-        same_fields = F.sort_array(F.split(F.replace(line, F.lit('"')), ",")) == F.lit(sorted(self.header))
-        failure = F.raise_error(F.concat(F.lit(f"expected the CSV header {spellings[0]} but found "), line))
-        return F.when(line.isin(spellings), True).when(names_all_fields & same_fields, failure).otherwise(False)
+    def check_header(self, line: str, file_path: str) -> None:
+        """Raise ``ValueError`` unless a file's first line names these columns in this order, in any case or quoting."""
+        if list(map(column_name, _fields(line))) != self.columns:
+            raise ValueError(f"expected the CSV header {','.join(self.header)} but {file_path} has {line[:1000]}")
 
     def text(self, column: str) -> Column:
         """A column of ``split_records`` as it was written; null if empty."""
@@ -95,10 +100,7 @@ class CsvLayout:
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """CSV files on disk: a file, a folder or a pattern.
-
-    Split files have no line numbers, so a header is recognised by its text.
-    """
+    """CSV files on disk: a file, a folder or a pattern."""
 
     spark: SparkSession
     path: str
@@ -107,18 +109,21 @@ class CsvFiles:
         starts = self.spark.read.text(self.path).where("_metadata.file_block_start = 0")
         return _first_line_fields(starts)
 
-    def lines(self, layout: CsvLayout, streaming: bool = False) -> DataFrame:
-        """Every line with its ``file_name`` and whether it ``is_header``."""
+    def lines(self, layout: CsvLayout, streaming: bool = False, only: Sequence[str] | None = None) -> DataFrame:
+        """Every line with its file and whether it ``is_header``; ``only`` names the paths to read.
+
+        A file whose first line is not the layout's header fails the job, since its fields could be swapped.
+        """
+        ship_library(self.spark)
         text = (file_stream(self.spark) if streaming else self.spark.read).text(self.path)
-        # Spark reports file names as they stand in a URI, where a plus sign means itself.
-        file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-        lines = on_all_cores(text.select(file_name.alias("file_name"), F.col("value").alias("line")))
-        return lines.withColumn("is_header", layout.is_header(F.col("line")))
+        scan = _of_files(text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line"), only)
+        marked = scan.mapInArrow(partial(_mark_headers, layout), "file_path string, line string, is_header boolean")
+        return on_all_cores(marked).selectExpr("*", _FILE_NAME)
 
-    def file_names(self, lines: DataFrame) -> DataFrame:
-        """The ``file_name`` of every file behind ``lines``, from Spark's listing and without reading them."""
-        names = {unquote(uri.rpartition("/")[2]) for uri in lines.inputFiles()}
-        return local_table(self.spark, zip(names), "file_name string")
+    def files(self) -> DataFrame:
+        """The path and name of every file that is not empty, from Spark's listing and without reading them."""
+        listed = self.spark.read.format("binaryFile").load(self.path).select("_metadata.file_path")
+        return listed.selectExpr("*", _FILE_NAME)
 
 
 @dataclass(frozen=True)
@@ -131,14 +136,15 @@ class CsvLineTable:
     def header(self) -> tuple[str, ...]:
         return _first_line_fields(self.spark.read.parquet(self.path).where("line_no = 1").select("line"))
 
-    def lines(self, layout: CsvLayout, streaming: bool = False) -> DataFrame:
-        """Every line with its ``file_name`` and whether it ``is_header``."""
+    def lines(self, layout: CsvLayout, streaming: bool = False, only: Sequence[str] | None = None) -> DataFrame:
+        """Every line with its file and whether it ``is_header``; ``only`` names the files to read."""
         table = stream_parquet(self.spark, self.path) if streaming else self.spark.read.parquet(self.path)
-        return on_all_cores(table.selectExpr("file_name", "line", "line_no <= 1 AS is_header"))
+        lines = table.selectExpr("file_name AS file_path", "file_name", "line", "line_no <= 1 AS is_header")
+        return on_all_cores(_of_files(lines, only))
 
-    def file_names(self, lines: DataFrame) -> DataFrame:
-        """The ``file_name`` of every file in ``lines``."""
-        return lines.select("file_name").distinct()
+    def files(self) -> DataFrame:
+        """Every file, whose name also serves as its path."""
+        return self.spark.read.parquet(self.path).selectExpr("file_name AS file_path", "file_name").distinct()
 
 
 CsvSource = CsvFiles | CsvLineTable
@@ -153,7 +159,7 @@ def open_csv(spark: SparkSession, location: str) -> CsvSource:
 def split_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Split every line that is neither a header nor blank into its fields.
 
-    The result has ``file_name``, ``line`` and ``malformed``, which marks a wrong number of
+    The result has the ``FILE_COLUMNS``, ``line`` and ``malformed``, which marks a wrong number of
     fields. Read the fields with ``layout.text`` and ``layout.value``.
     """
     fields = [_field(position) for position in range(len(layout.header))]
@@ -161,8 +167,8 @@ def split_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     records = lines.where("NOT is_header AND trim(line) != ''")
     # A generator keeps Catalyst from repeating the parse in every filter on a field.
     parse = F.inline(F.array(F.from_csv(_closed_if_just_opened(F.col("line")), schema, _DIALECT)))
-    parsed = records.select("file_name", "line", parse)
-    return parsed.selectExpr("file_name", "line", "unparsed IS NOT NULL AS malformed", *fields)
+    parsed = records.select(*FILE_COLUMNS, "line", parse)
+    return parsed.selectExpr(*FILE_COLUMNS, "line", "unparsed IS NOT NULL AS malformed", *fields)
 
 
 def scan_csv(source: CsvSource, layout: CsvLayout | None = None) -> DataFrame:
@@ -215,12 +221,29 @@ def _field(position: int) -> str:
     return f"field_{position}"
 
 
-def _as_line(fields: tuple[str, ...], quoting: int) -> str:
-    line = io.StringIO()
-    csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
-    return line.getvalue()
+def _of_files(lines: DataFrame, paths: Sequence[str] | None) -> DataFrame:
+    """Naming files in a filter keeps Spark from opening the others, and needs no shuffle."""
+    return lines if paths is None else lines.where(F.col("file_path").isin(list(paths)))
+
+
+def _mark_headers(layout: CsvLayout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark and check each file's first line. Spark numbers no lines, but a task reads each split in order."""
+    last_split = None
+    for batch in batches:
+        paths, starts, lines = batch.columns
+        changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        begins_split = np.append((paths[0].as_py(), starts[0].as_py()) != last_split, changes)
+        is_header = begins_split & (starts.to_numpy() == 0)
+        for row in np.flatnonzero(is_header):
+            layout.check_header(lines[row].as_py(), paths[row].as_py())
+        last_split = paths[-1].as_py(), starts[-1].as_py()
+        yield pa.record_batch({"file_path": paths, "line": lines, "is_header": is_header})
+
+
+def _fields(line: str) -> tuple[str, ...]:
+    return tuple(next(csv.reader([line]), ()))
 
 
 def _first_line_fields(lines: DataFrame) -> tuple[str, ...]:
     first = lines.first()
-    return tuple(next(csv.reader([first[0]]))) if first else ()
+    return _fields(first[0]) if first else ()

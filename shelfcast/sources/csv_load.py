@@ -14,14 +14,15 @@ from shelfcast.functions.numeric import is_finite
 from shelfcast.functions.statistics import named
 from shelfcast.operators.projection import usable_rows
 from shelfcast.sources import files
-from shelfcast.sources.csv_input import CsvLayout, CsvSource, split_records
-from shelfcast.sources.parts import PartFolder, read_parts
+from shelfcast.sources.csv_input import FILE_COLUMNS, CsvLayout, CsvSource, split_records
+from shelfcast.sources.parts import PartSequence, read_parts
 from shelfcast.spec import FeatureSpec
 
 REASONS = ("malformed", "missing", "not_numeric")
 
 _COUNTS = ("n_records", *(f"n_{reason}" for reason in REASONS), "n_loaded")
-_LEDGER_SCHEMA = "file_name string, " + ", ".join(f"{count} bigint" for count in _COUNTS)
+_FILE_SCHEMA = "file_path string, file_name string"
+_LEDGER_SCHEMA = f"{_FILE_SCHEMA}, " + ", ".join(f"{count} bigint" for count in _COUNTS)
 
 FILES_PER_LOAD = 10_000
 """How many new files are added to an existing table at a time."""
@@ -42,42 +43,50 @@ def rejection_reason(layout: CsvLayout, numbers: Sequence[str], texts: Sequence[
     )
 
 
+def checked_records(lines: DataFrame, layout: CsvLayout, spec: FeatureSpec) -> DataFrame:
+    """Good and bad labeled records together: file, typed columns, and for a bad one its ``line`` and ``reason``."""
+    reason = rejection_reason(layout, (spec.target, *spec.numbers), spec.categories)
+    records = split_records(lines, layout).withColumn("reason", reason)
+    line = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
+    return records.select(*FILE_COLUMNS, *layout.values(), line, "reason")
+
+
 @dataclass(frozen=True)
 class LabeledCsvTable:
     """A typed table of labeled records, their quarantine, and a ledger of the files behind both.
 
     One load writes all three and commits them together, so they always agree. A file, known by
-    its name, is loaded once, however often a load is repeated or restarted.
+    its full path, is loaded once, however often a load is repeated or restarted. The table keeps
+    the given ``columns``, or all.
     """
 
     spark: SparkSession
     path: str
     layout: CsvLayout
     spec: FeatureSpec
+    columns: tuple[str, ...] = ()
 
     def load(self, source: CsvSource) -> None:
         """Load the files of ``source`` that are not in the ledger yet."""
-        lines = source.lines(self.layout)
-        offered = source.file_names(lines)
-        if not self._parts.finished():
-            self._add_load(lines, offered)
+        offered = source.files()
+        if not self._loads.latest():
+            self._add_load(source.lines(self.layout), offered)
             return
-        # Naming the new files in a filter keeps Spark from opening the others, and needs no shuffle.
-        while new := offered.dropna().join(self.ledger(), "file_name", "left_anti").take(FILES_PER_LOAD):
-            is_new = F.col("file_name").isin([file.file_name for file in new])
-            self._add_load(lines.where(is_new), offered.where(is_new))
+        while new := offered.dropna().join(self.ledger(), "file_path", "left_anti").take(FILES_PER_LOAD):
+            paths = [file.file_path for file in new]
+            self._add_load(source.lines(self.layout, only=paths), offered.where(F.col("file_path").isin(paths)))
 
     def records(self) -> DataFrame:
-        """The good records: ``file_name`` and the typed columns."""
-        return self._read("records/outcome=loaded", f"file_name string, {self.layout.schema}")
+        """The good records: their file and the typed columns."""
+        return self._read("records/outcome=loaded", f"{_FILE_SCHEMA}, {self.layout.schema_of(self._kept)}")
 
     def training_rows(self) -> DataFrame:
         """The good records in the form that fitting expects."""
         return usable_rows(self.records(), self.spec)
 
     def quarantine(self) -> DataFrame:
-        """The other records: ``file_name``, the ``line`` as it was written, and the ``reason``."""
-        return self._read("records/outcome=quarantined", "file_name string, line string, reason string")
+        """The other records: their file, the ``line`` as it was written, and the ``reason``."""
+        return self._read("records/outcome=quarantined", f"{_FILE_SCHEMA}, line string, reason string")
 
     def ledger(self) -> DataFrame:
         """For every loaded file: its records, those quarantined for each reason, and those loaded."""
@@ -88,40 +97,35 @@ class LabeledCsvTable:
         return self.ledger().agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in _COUNTS)).first().asDict()
 
     @property
-    def _parts(self) -> PartFolder:
-        return PartFolder(self.spark, self.path)
+    def _kept(self) -> Sequence[str]:
+        return self.columns or self.layout.columns
+
+    @property
+    def _loads(self) -> PartSequence:
+        return PartSequence(self.spark, self.path)
 
     def _read(self, subfolder: str, schema: str) -> DataFrame:
-        paths = [f"{load}/{subfolder}" for load in self._parts.finished().values()]
+        paths = [f"{load}/{subfolder}" for load in self._loads.paths()]
         return read_parts(self.spark, [path for path in paths if files.exists(self.spark, path)], schema)
 
-    def _add_load(self, lines: DataFrame, file_names: DataFrame) -> None:
+    def _add_load(self, lines: DataFrame, listed: DataFrame) -> None:
+        """One pass over the text writes both the good and the bad records."""
+        outcome = F.when(F.isnull("reason"), "loaded").otherwise("quarantined").alias("outcome")
+        records = checked_records(lines, self.layout, self.spec).select(*FILE_COLUMNS, *self._kept, "line", "reason", outcome)
+
         def write(path: str) -> None:
-            self._checked(lines).write.partitionBy("outcome").parquet(f"{path}/records")
-            written = read_parts(self.spark, [f"{path}/records"], "file_name string, reason string, outcome string")
-            _count_by_file(written, file_names).write.parquet(f"{path}/ledger")
-
-        self._parts.append("load", write)
-
-    def _checked(self, lines: DataFrame) -> DataFrame:
-        """Good and bad records together, so that one pass over the text writes both."""
-        reason = rejection_reason(self.layout, (self.spec.target, *self.spec.numbers), self.spec.categories)
-        records = split_records(lines, self.layout).withColumn("reason", reason)
-        rejected = F.isnotnull("reason")
-        return records.select(
-            "file_name",
-            *self.layout.values(),
-            F.when(rejected, F.col("line")).alias("line"),
-            "reason",
-            F.when(rejected, "quarantined").otherwise("loaded").alias("outcome"),
-        )
-
-
-def _count_by_file(written: DataFrame, file_names: DataFrame) -> DataFrame:
+            records.write.partitionBy("outcome").parquet(f"{path}/records")
+            written = read_parts(self.spark, [f"{path}/records"], f"{_FILE_SCHEMA}, reason string, outcome string")
+            _count_by_file(written, listed).write.parquet(f"{path}/ledger")
+
+        self._loads.append(write)
+
+
+def _count_by_file(written: DataFrame, listed: DataFrame) -> DataFrame:
     """Ledger entries from the records as they were written, with zeros for files that held none."""
     counts = named(
         n_records="count(outcome)",
         **{f"n_{reason}": f"count_if(reason = '{reason}')" for reason in REASONS},
         n_loaded="count_if(outcome = 'loaded')",
     )
-    return written.unionByName(file_names, allowMissingColumns=True).groupBy("file_name").agg(*counts)
+    return written.unionByName(listed, allowMissingColumns=True).groupBy(*FILE_COLUMNS).agg(*counts)

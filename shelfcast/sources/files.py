@@ -61,9 +61,16 @@ def read_text(spark: SparkSession, path: str) -> str:
     return read_bytes(spark, path).decode()
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, location = _open(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is not yet taken."""
+    """Give a file a path that is not yet taken."""
     require_absent(spark, new_path)
-    file_system, location = _open(spark, path)
-    if not file_system.rename(location, _open(spark, new_path)[1]):
+    file_system, new_location = _open(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if not file_system.rename(_open(spark, path)[1], new_location):
         raise OSError(f"could not rename {path} to {new_path}")

@@ -11,44 +11,74 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.runtime import local_table
 from shelfcast.sources import files
 
-_MARKER = "_FINISHED"
+_MARKERS = "_finished"
 
 
 @dataclass(frozen=True)
 class PartFolder:
     """A folder of named parts, which is what lets a stopped job carry on where it left off.
 
-    Every attempt at a part writes to a folder of its own and then puts an empty marker in it.
-    An attempt that dies leaves no marker and is never read. Nothing is renamed, overwritten or
-    deleted, so this is also safe on object stores. One job writes to a folder at a time.
+    Every attempt at a part writes to a folder of its own, and then a small marker that names this
+    folder is moved into place. An attempt that dies leaves no marker and is never read. No data is
+    renamed, overwritten or deleted, so this is also safe on object stores. One job writes to a
+    folder at a time.
     """
 
     spark: SparkSession
     path: str
 
+    def find(self, name: str) -> str | None:
+        """The path of a part if it is complete. This costs the same however many others there are."""
+        marker = f"{self.path}/{_MARKERS}/{name}"
+        return f"{self.path}/{files.read_text(self.spark, marker)}" if files.exists(self.spark, marker) else None
+
     def finished(self) -> dict[str, str]:
         """The path of every complete part, in the order of their names."""
-        return {
-            attempt.rpartition(".")[0]: f"{self.path}/{attempt}"
-            for attempt in files.list_names(self.spark, self.path)
-            if files.exists(self.spark, f"{self.path}/{attempt}/{_MARKER}")
-        }
+        return {name: self.find(name) for name in files.list_names(self.spark, f"{self.path}/{_MARKERS}")}
 
     def write_once(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new path unless the part is already complete; return the part's path."""
-        if path := self.finished().get(name):
+        if path := self.find(name):
             return path
-        path = f"{self.path}/{name}.{uuid.uuid4().hex}"
+        attempt = f"{name}.{uuid.uuid4().hex}"
+        path = f"{self.path}/{attempt}"
         write(path)
-        files.write_text(self.spark, f"{path}/{_MARKER}", "")
+        files.write_text(self.spark, f"{path}/_marker", attempt)
+        files.rename(self.spark, f"{path}/_marker", f"{self.path}/{_MARKERS}/{name}")
         return path
 
-    def append(self, kind: str, write: Callable[[str], None]) -> str:
-        """Write one more part, named by the next number and ``kind``, so that names sort by age."""
-        number = int(max(self.finished(), default="0").partition("-")[0]) + 1
-        return self.write_once(f"{number:012d}-{kind}", write)
+
+class PartSequence:
+    """Parts numbered from 1. The latest is found, and the next added, without listing the others."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._parts = PartFolder(spark, path)
+        self._count, self._latest = 0, None
+
+    def latest(self) -> str | None:
+        """The path of the last part, searched for in doubling strides from the last one seen."""
+        stride = 1
+        while stride:
+            if path := self._parts.find(_numbered(self._count + stride)):
+                self._count, self._latest, stride = self._count + stride, path, 2 * stride
+            else:
+                stride //= 2
+        return self._latest
+
+    def append(self, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill one more part; return its path."""
+        self.latest()
+        return self._parts.write_once(_numbered(self._count + 1), write)
+
+    def paths(self) -> list[str]:
+        """The path of every part, oldest first."""
+        return list(self._parts.finished().values())
 
 
 def read_parts(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     """The rows of any number of Parquet folders, also of none."""
     return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+
+
+def _numbered(number: int) -> str:
+    return f"{number:012d}"

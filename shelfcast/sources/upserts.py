@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.parts import PartFolder, read_parts
+from shelfcast.sources import files
+from shelfcast.sources.parts import PartSequence, read_parts
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -30,9 +33,10 @@ class UpsertTable:
     Versions come from the rows themselves, so an older row never replaces a newer one, and
     upserting the same rows twice or in another order changes nothing.
 
-    An upsert writes only its own rows, which reads merge with the last snapshot. After
-    ``max_changes`` upserts a new snapshot is written, so reads stay cheap without rewriting the
-    table for every batch.
+    An upsert writes only its own rows, as one more folder that reads merge with the others. More
+    than ``max_changes`` recent folders are merged into one, but an older one joins in only once the
+    newer ones add up to its size. So a batch's cost follows from the batch and not from the table:
+    a row is rewritten about once each time that the data after it doubles.
     """
 
     spark: SparkSession
@@ -40,40 +44,46 @@ class UpsertTable:
     schema: str
     key: tuple[str, ...]
     version: tuple[str, ...]
-    max_changes: int = 16
+    max_changes: int = 8
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` into the table, all at once or not at all; returns their stored copy."""
-        live = self._live_paths()
-        written = self._append(rows.to(StructType.fromDDL(self.schema)), "changes" if live else "snapshot")
-        if len(live) >= self.max_changes:
-            self._append(self._scan([*live, written]), "snapshot")
-        return self._scan([written])
+        live = self._live()
+
+        def write(part: str) -> None:
+            folders = live | self._store(rows.to(StructType.fromDDL(self.schema)), f"{part}/changes")
+            sizes = list(folders.values())
+            oldest = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes))
+            if len(recent := list(folders)[oldest:]) > self.max_changes:
+                folders = dict(list(folders.items())[:oldest]) | self._store(self._scan(recent), f"{part}/merged")
+            files.write_text(self.spark, f"{part}/live.json", json.dumps(folders))
+
+        return read_parts(self.spark, [f"{self._parts.append(write)}/changes"], self.schema)
 
     def read(self) -> DataFrame:
         """The current row of every key. Files are sorted by key, so filters on it skip most data."""
-        live = self._live_paths()
+        live = self._live()
         rows = self._scan(live)
         return latest_per_key(rows, self.key, self.version) if len(live) > 1 else rows
 
     def superseded_paths(self) -> list[str]:
         """The folders that new reads no longer need, for a retention job to remove."""
-        finished, live = self._parts.finished().values(), self._live_paths()
-        return [path for path in finished if path not in live]
+        written = [f"{part}/{kind}" for part in self._parts.paths() for kind in ("changes", "merged")]
+        live = {f"{self.path}/{folder}" for folder in self._live()}
+        return [path for path in written if path not in live and files.exists(self.spark, path)]
 
-    @property
-    def _parts(self) -> PartFolder:
-        return PartFolder(self.spark, self.path)
+    @cached_property
+    def _parts(self) -> PartSequence:
+        return PartSequence(self.spark, self.path)
 
-    def _live_paths(self) -> list[str]:
-        """The last snapshot and the changes since."""
-        finished = self._parts.finished()
-        snapshot = max((name for name in finished if name.endswith("snapshot")), default="")
-        return [path for name, path in finished.items() if name >= snapshot]
+    def _live(self) -> dict[str, int]:
+        """The folders that make up the table, oldest first, with their sizes."""
+        latest = self._parts.latest()
+        return json.loads(files.read_text(self.spark, f"{latest}/live.json")) if latest else {}
 
-    def _append(self, rows: DataFrame, kind: str) -> str:
-        merged = latest_per_key(rows, self.key, self.version).sortWithinPartitions(*self.key)
-        return self._parts.append(kind, merged.write.parquet)
+    def _store(self, rows: DataFrame, path: str) -> dict[str, int]:
+        latest_per_key(rows, self.key, self.version).sortWithinPartitions(*self.key).write.parquet(path)
+        return {path.removeprefix(f"{self.path}/"): files.size(self.spark, path)}
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return read_parts(self.spark, paths, self.schema)
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return read_parts(self.spark, [f"{self.path}/{folder}" for folder in folders], self.schema)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.numeric import is_finite
-from shelfcast.functions.statistics import mean_squared_error, named, r_squared
+from shelfcast.functions.statistics import between_scatter, explained_share, named, scatter
 from shelfcast.operators.projection import select_prediction
 from shelfcast.operators.training import Model
 from shelfcast.operators.vocabulary import MAX_LOCAL_LEVELS, level_counts, stack_levels
@@ -18,6 +19,8 @@ from shelfcast.spec import LABEL, PREDICTION
 from shelfcast.streaming.copies import without_copies
 from shelfcast.streaming.job import DISK_BACKED_STATE, StreamJob
 
+BUCKETS_PER_WEEK = 4096
+
 
 class UnseenLevelCounts(StreamJob):
     """Counts, per day, the distinct requests with a category value that the history lacks."""
@@ -58,6 +61,9 @@ class WeeklyAccuracy(StreamJob):
     Both streams feed one aggregation by ``request_id``, whose state is the prediction and the
     latest report. Unlike a stream-stream join it holds a single entry per request, accepts either
     side first, and lets a restated figure replace the earlier one.
+
+    A week's requests are divided into buckets, each with statistics that can be merged. A batch
+    recomputes only the buckets that it touches, so a late report costs a bucket and not a week.
     """
 
     default_settings = DISK_BACKED_STATE
@@ -81,43 +87,47 @@ class WeeklyAccuracy(StreamJob):
 
     def scores(self) -> DataFrame:
         """``week_start``, ``n_requests``, ``rmse`` and ``r2`` of every week with known sales."""
-        return self._weeks().read().where("n_requests > 0").drop("batch_id")
+        sst = f"sum(spread) + {between_scatter('n', 'mean')}"
+        measures = named(
+            n_requests="sum(n)", rmse="sqrt(sum(sse) / sum(n))", r2=explained_share("sum(sse)", sst, "min(low)", "max(high)")
+        )
+        return self._buckets.read().where("n > 0").groupBy("week_start").agg(*measures)
 
     def _rescore(self, changed: DataFrame, batch_id: int) -> None:
-        """Store a batch's new and restated matches, and score the weeks they belong to afresh."""
+        """Store a batch's new and restated matches, and summarise the buckets they belong to afresh."""
         version = F.lit(batch_id).cast("bigint")
-        stored = self._matches().upsert(changed.withColumn("batch_id", version))
-        weeks = [row.week_start for row in stored.select("week_start").distinct().collect()]
-        # A week whose figures were all withdrawn gets a row with a count of 0, replacing its score.
-        scores = (
-            self._matches()
-            .read()
-            .where(F.col("week_start").isin(weeks))
-            .groupBy("week_start")
-            .agg(
-                *named(
-                    n_requests=f"count({LABEL})",
-                    rmse=f"sqrt({mean_squared_error(LABEL, PREDICTION)})",
-                    r2=r_squared(LABEL, PREDICTION),
-                )
-            )
+        bucket = F.expr(f"unix_date(week_start) * {BUCKETS_PER_WEEK}L + pmod(hash(request_id), {BUCKETS_PER_WEEK})")
+        stored = self._matches.upsert(changed.withColumns({"bucket": bucket, "batch_id": version}))
+        touched = ", ".join(str(row.bucket) for row in stored.select("bucket").distinct().collect())
+        # A bucket whose figures were all withdrawn gets a row with a count of 0, replacing its statistics.
+        statistics = named(
+            n=f"count({LABEL})",
+            sse=f"sum(power({LABEL} - {PREDICTION}, 2))",
+            mean=f"avg({LABEL})",
+            spread=scatter(LABEL),
+            low=f"min({LABEL})",
+            high=f"max({LABEL})",
         )
-        self._weeks().upsert(scores.withColumn("batch_id", version))
+        matches = self._matches.read().where(f"bucket IN ({touched or 'NULL'})")
+        self._buckets.upsert(matches.groupBy("bucket", "week_start").agg(*statistics).withColumn("batch_id", version))
 
+    @cached_property
     def _matches(self) -> UpsertTable:
         return UpsertTable(
             self.spark,
             f"{self.folder}/matches",
-            "week_start date, request_id bigint, prediction double, label double, batch_id bigint",
-            key=("week_start", "request_id"),
+            "bucket bigint, request_id bigint, week_start date, prediction double, label double, batch_id bigint",
+            key=("bucket", "request_id"),
             version=("batch_id",),
         )
 
-    def _weeks(self) -> UpsertTable:
+    @cached_property
+    def _buckets(self) -> UpsertTable:
         return UpsertTable(
             self.spark,
-            f"{self.folder}/weeks",
-            "week_start date, n_requests bigint, rmse double, r2 double, batch_id bigint",
-            key=("week_start",),
+            f"{self.folder}/buckets",
+            "bucket bigint, week_start date, n bigint, sse double, mean double, spread double, "
+            "low double, high double, batch_id bigint",
+            key=("bucket",),
             version=("batch_id",),
         )

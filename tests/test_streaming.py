@@ -4,6 +4,7 @@ import random
 from datetime import datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.plans import streams, streams_sql
@@ -145,3 +146,18 @@ def test_a_week_disappears_when_its_only_figure_is_withdrawn(spark, tmp_path):
         made_up.write_table(tmp_path / "reported_sales.parquet" / f"{report_id}.parquet", "reported_sales", [report])
         weeks.append(streams.stream_live_r2(spark, data, f"{tmp_path}/job").count())
     assert weeks == [1, 0, 0, 1]
+
+
+def test_a_late_report_writes_only_its_own_match_and_bucket(spark, tmp_path):
+    tables = made_up.odd_tables()
+    reports = tables.pop("reported_sales")
+    data = made_up.write_tables(tmp_path, tables)
+    request_id = int(with_predictions(data, slow.requests(data)).request_id[0])
+    late = {"report_id": -1, "request_id": request_id, slow.TARGET: 5.0, "reported_at": datetime(2030, 1, 1)}
+    stored = []
+    for number, delivery in enumerate([reports, [late]]):
+        made_up.write_table(tmp_path / "reported_sales.parquet" / f"{number}.parquet", "reported_sales", delivery)
+        scores = streams.stream_live_r2(spark, data, f"{tmp_path}/job")
+        stored.append(set((tmp_path / "job").rglob("*.parquet")))
+    assert sum(pq.read_metadata(path).num_rows for path in stored[1] - stored[0]) == 2
+    assert_rows(scores, weekly_scores(data))
