@@ -3,6 +3,7 @@
 from shelfcast.operators.comparison import compare_models, leaderboard
 from shelfcast.operators.evaluation import regression_metrics
 from shelfcast.operators.features import FeatureLayout
+from shelfcast.operators.portable import to_pipeline
 from shelfcast.operators.projection import usable_rows
 from shelfcast.operators.splitting import is_held_out, split_rows
 from shelfcast.operators.training import fit_model
@@ -34,6 +35,7 @@ __all__ = [
     "save_model",
     "scan_csv",
     "split_rows",
+    "to_pipeline",
     "usable_rows",
     "write_csv",
 ]

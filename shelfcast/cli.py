@@ -11,7 +11,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.csv_models import compare_on_csv, layout_from_header, load_labeled, train_and_export
-from shelfcast.jobs.deployment import score_with_stored_model
+from shelfcast.jobs.deployment import export_pipeline, score_with_stored_model
+from shelfcast.jobs.promotion import ModelRegistry
 from shelfcast.operators.comparison import leaderboard
 from shelfcast.operators.projection import usable_rows
 from shelfcast.operators.training import Model, fit_model
@@ -70,7 +71,7 @@ def _compare(options: argparse.Namespace) -> None:
     """Rank model presets by hold-out R-squared on labeled CSV files."""
     spark, presets = _session(), _FAMILIES[options.models]
     comparison = compare_on_csv(spark, options.training, _csv_spec(spark, options), presets.values())
-    leaderboard(spark, presets, comparison.scores).show(truncate=False)
+    leaderboard(spark, presets, comparison).show(truncate=False)
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -85,13 +86,14 @@ def _train(options: argparse.Namespace) -> None:
     spark, spec = _session(), _spec(options)
     files.require_absent(spark, options.model_path)
     model = fit_model(usable_rows(spark.read.parquet(options.training), spec), spec, ALL_PRESETS[options.model])
-    save_model(spark, model, options.model_path)
+    (export_pipeline if options.portable else save_model)(spark, model, options.model_path)
 
 
 def _score(options: argparse.Namespace) -> None:
-    """Score a Parquet table with a stored model and write the predictions as Parquet."""
-    rows = _session().read.parquet(options.scoring)
-    score_with_stored_model(rows, options.model_path, options.keep).write.parquet(options.output)
+    """Score a Parquet table with a stored model, or a registry's active one, and write the predictions."""
+    spark = _session()
+    model_path = ModelRegistry(spark, options.model_path).active() or options.model_path
+    score_with_stored_model(spark.read.parquet(options.scoring), model_path, options.keep).write.parquet(options.output)
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -109,7 +111,9 @@ def _watch(options: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("shelfcast").getOrCreate()
+    """A session in which Spark removes each checkpoint once nothing refers to it any more."""
+    builder = SparkSession.builder.appName("shelfcast")
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
 
 
 def _spec(options: argparse.Namespace) -> FeatureSpec:
@@ -151,7 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--folder", help="where the query keeps what it stores; reuse it to resume")
     add(_compare, "training", parents=[roles]).add_argument("--models", default="all", choices=_FAMILIES)
     add(_export, "training", "scoring", "output", parents=[roles, preset])
-    add(_train, "training", "model_path", parents=[roles, preset])
+    train = add(_train, "training", "model_path", parents=[roles, preset])
+    train.add_argument("--portable", action="store_true", help="store a stock MLlib PipelineModel for other jobs")
     score = add(_score, "model_path", "scoring", "output")
     score.add_argument("--keep", default=[], nargs="*", help="columns to carry into the output")
     watch = add(_watch, "training", "scoring", "folder", parents=[roles, preset])

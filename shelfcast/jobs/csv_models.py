@@ -4,23 +4,24 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.comparison import Score, compare_models
+from shelfcast.operators.comparison import Candidate, Comparison, compare_models, try_linear
+from shelfcast.operators.moments import MomentTable, cell_statistics
 from shelfcast.operators.projection import select_prediction
 from shelfcast.operators.splitting import is_held_out
 from shelfcast.operators.training import Model, fit_model
-from shelfcast.presets import SCORING_FOREST, Settings, describe
-from shelfcast.runtime import new_work_folder
+from shelfcast.presets import SCORING_FOREST, Linear, Settings
+from shelfcast.runtime import cached, new_work_folder
 from shelfcast.sources import files
 from shelfcast.sources.csv_input import CsvLayout, CsvSource, open_csv, split_records
-from shelfcast.sources.csv_load import LabeledCsvTable, rejection_reason
+from shelfcast.sources.csv_load import REASONS, LabeledCsvTable, checked_records, rejection_reason
 from shelfcast.sources.csv_output import write_csv
-from shelfcast.spec import PREDICTION, FeatureSpec
+from shelfcast.spec import LABEL, PREDICTION, FeatureSpec
 
 logger = logging.getLogger(__name__)
 
@@ -28,10 +29,9 @@ SCORED_RECORDS_SCHEMA = "file_name string, record_key string, prediction double,
 
 
 @dataclass(frozen=True)
-class CsvComparison:
-    """The candidates' scores, how many records were used or why not, and the quarantined ones."""
+class CsvComparison(Comparison):
+    """A comparison, with how many records were used or why not, and the rejected ones."""
 
-    scores: dict[Settings, Score]
     record_counts: dict[str, int]
     quarantine: DataFrame
 
@@ -53,27 +53,36 @@ def compare_on_csv(
     spark: SparkSession,
     location: str,
     spec: FeatureSpec,
-    candidates: Iterable[Settings],
+    candidates: Iterable[Candidate],
     layout: CsvLayout | None = None,
 ) -> CsvComparison:
-    """Load the labeled CSV files at ``location`` and compare models on one hold-out of them.
+    """Compare models on one hold-out of the labeled CSV files at ``location``.
 
-    The text is parsed once, into a typed table that all fits read. Records whose key is empty
+    The text is parsed once. Linear models need only an aggregate of it, so nothing is stored for
+    them; others read a table of the key, the target and the predictors. Records whose key is empty
     are left out. Without a ``layout``, fields are found by the header.
     """
-    work_folder = new_work_folder(spark, "comparison")
-    table = load_labeled(spark, location, spec, f"{work_folder}/training", layout)
-    rows = table.training_rows()
-    keyed = rows.where(F.isnotnull(spec.key)) if spec.key else rows
-    scores = compare_models(keyed, spec, is_held_out(spec), candidates).scores
-
-    counts = table.totals()
-    counts["n_used"] = max(score.n_train + score.n_holdout for score in scores.values())
+    source, candidates, work_folder = open_csv(spark, location), list(candidates), new_work_folder(spark, "comparison")
+    layout = layout or layout_from_header(source, spec)
+    has_key = F.isnotnull(spec.key) if spec.key else F.lit(True)
+    if all(isinstance(candidate, Linear) for candidate in candidates):
+        records = checked_records(source.lines(layout), layout, spec)
+        comparison, counts = _compare_in_one_pass(records, spec, has_key, candidates)
+        quarantine = records.where("reason IS NOT NULL").drop(*layout.columns)
+    else:
+        table = load_labeled(spark, location, spec, f"{work_folder}/training", layout)
+        comparison = compare_models(table.training_rows().where(has_key), spec, is_held_out(spec), candidates)
+        counts, quarantine = table.totals(), table.quarantine()
+
+    counts["n_used"] = max(score.n_train + score.n_holdout for score in comparison.scores.values())
     counts["n_without_key"] = counts["n_loaded"] - counts["n_used"]
     counts["n_unusable"] = counts["n_records"] - counts["n_used"]
-    models = {f"{type(settings).__name__}({describe(settings)})": score.r2 for settings, score in scores.items()}
-    _report(spark, work_folder, schema=table.layout.schema, records=counts, holdout_r2=models)
-    return CsvComparison(scores, counts, table.quarantine())
+    models = [
+        {"model": type(candidate).__name__, "params": comparison.describe(candidate), "holdout_r2": score.r2}
+        for candidate, score in comparison.scores.items()
+    ]
+    _report(spark, work_folder, schema=layout.schema, records=counts, models=models)
+    return CsvComparison(comparison.trials, counts, quarantine)
 
 
 def train_and_export(
@@ -162,15 +171,32 @@ def layout_from_header(source: CsvSource, spec: FeatureSpec) -> CsvLayout:
 def load_labeled(
     spark: SparkSession, location: str, spec: FeatureSpec, path: str, layout: CsvLayout | None = None
 ) -> LabeledCsvTable:
-    """Load the labeled CSV files at ``location`` into the table at ``path``, unless they are in it."""
+    """Load key, target and predictors of the CSV files at ``location`` into a table, unless they are in it."""
     source = open_csv(spark, location)
-    table = LabeledCsvTable(spark, path, layout or layout_from_header(source, spec), spec)
+    columns = tuple(dict.fromkeys(filter(None, (spec.key, spec.target, *spec.predictors))))
+    table = LabeledCsvTable(spark, path, layout or layout_from_header(source, spec), spec, columns)
     table.load(source)
     return table
 
 
+def _compare_in_one_pass(
+    records: DataFrame, spec: FeatureSpec, has_key: Column, candidates: Sequence[Linear]
+) -> tuple[Comparison, dict[str, int]]:
+    """Scores and record counts from one aggregation, in which a record's fate is a slice."""
+    fate = F.coalesce("reason", F.when(~has_key, "without_key").when(is_held_out(spec), "holdout").otherwise("train"))
+    is_used = F.col("outcome").isin("train", "holdout")
+    values = {LABEL: spec.target, **{column: column for column in spec.predictors}}
+    rows = records.withColumn("outcome", fate).withColumns({name: F.when(is_used, F.col(values[name])) for name in values})
+    with cached(cell_statistics(rows, spec, {"outcome": F.col("outcome")})) as cells:
+        found = dict(cells.groupBy("outcome").sum("n").collect())
+        table = MomentTable(cells.where(is_used), spec, ["outcome"])
+    rejected = {f"n_{reason}": found.get(reason, 0) for reason in REASONS}
+    counts = {"n_records": sum(found.values()), **rejected, "n_loaded": sum(found.values()) - sum(rejected.values())}
+    return Comparison(try_linear(*table.split(table["outcome"] == "holdout"), candidates)), counts
+
+
 def _report(spark: SparkSession, work_folder: str, **facts) -> None:
-    """Log what a run found, and keep it beside the records that the run set aside."""
+    """Log what a run found, and keep it beside any records that the run set aside."""
     text = json.dumps(facts, indent=2)
     files.write_text(spark, f"{work_folder}/report.json", text)
-    logger.info("this report and the unusable records are in %s\n%s", work_folder, text)
+    logger.info("this report and any stored records are in %s\n%s", work_folder, text)

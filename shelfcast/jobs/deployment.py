@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.comparison import compare_models, leaderboard
+from shelfcast.operators.comparison import Candidate, compare_models, leaderboard
 from shelfcast.operators.features import SCORABLE
+from shelfcast.operators.portable import to_pipeline
 from shelfcast.operators.projection import select_scoring
 from shelfcast.operators.splitting import is_held_out
-from shelfcast.presets import Settings
+from shelfcast.operators.training import Model, fit_model
 from shelfcast.runtime import on_all_cores
 from shelfcast.sources import files
 from shelfcast.sources.csv_output import read_csv_export, write_csv
@@ -32,11 +34,18 @@ def score_with_stored_model(rows: DataFrame, model_path: str, keep: Sequence[str
     return scored.select(*keep, F.isnotnull(PREDICTION).alias(SCORABLE), PREDICTION)
 
 
+def export_pipeline(spark: SparkSession, model: Model, path: str) -> PipelineModel:
+    """Store a model in MLlib's own format, in a new folder; returns what ``PipelineModel.load`` reads from it."""
+    files.require_absent(spark, path)
+    to_pipeline(spark, model).save(path)
+    return PipelineModel.load(path)
+
+
 def export_best_model(
     labeled: DataFrame,
     unlabeled: DataFrame,
     spec: FeatureSpec,
-    presets: Mapping[str, Settings],
+    presets: Mapping[str, Candidate],
     keep: Sequence[str],
     output: str,
 ) -> DataFrame:
@@ -53,8 +62,8 @@ def export_best_model(
     best = next(name for name, settings in presets.items() if settings == comparison.best)
     logger.info("chose %s, with hold-out R-squared %s", best, comparison.scores[comparison.best].r2)
 
-    model = comparison.refit(comparison.best)
-    write_csv(leaderboard(spark, presets, comparison.scores).coalesce(1), f"{output}/leaderboard", header=True)
+    model = fit_model(labeled, spec, comparison.best)
+    write_csv(leaderboard(spark, presets, comparison).coalesce(1), f"{output}/leaderboard", header=True)
     save_model(spark, model, f"{output}/model")
     predictions = model.score(requests).select(*keep, F.lit(best).alias("model"), PREDICTION)
     write_csv(predictions, f"{output}/predictions", header=True)

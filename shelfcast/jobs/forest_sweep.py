@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cells import Condensed, condense, encoded_cells
-from shelfcast.operators.comparison import evaluate_trees
+from shelfcast.operators.cells import CellEncoder, Cells
+from shelfcast.operators.comparison import try_on_cells
 from shelfcast.presets import Forest
 from shelfcast.runtime import concurrently, local_table
 from shelfcast.sources import files
+from shelfcast.sources.models import read_description
 from shelfcast.sources.parts import PartFolder, read_parts
-from shelfcast.spec import FeatureSpec
+from shelfcast.spec import LABEL, FeatureSpec
 
 _RESULT_SCHEMA = "num_trees int, n_train bigint, n_holdout bigint, r2 double"
 
@@ -24,41 +26,37 @@ def resumable_forest_sweep(
 ) -> DataFrame:
     """Hold-out R-squared of each forest, stored in ``folder`` as soon as it is known.
 
-    The first run also stores the cells and their bins. A later run on the same folder does not
-    read ``rows`` and fits only the forests that are missing, on those very cells, so it returns
-    what an unbroken run would have. Use a new folder for new data.
+    The first run also stores the columns that it trains on, and their encoding. A later run on the
+    same folder does not read ``rows`` and fits only the forests that are missing, so it returns what
+    an unbroken run would have. Use a new folder for new data.
     """
     spark = rows.sparkSession
     parts = PartFolder(spark, folder)
-    finished = parts.finished()
-    if missing := [forest for forest in forests if _part_name(forest) not in finished]:
-        cells = encoded_cells(_stored_cells(parts, rows, spec, held_out), spec)
-        train, holdout = cells.split(F.col("held_out"))
-        n_train = train.count_rows()
+    if missing := [forest for forest in forests if not parts.find(_part_name(forest))]:
+        train, holdout = _stored_cells(parts, rows, spec, held_out).split(F.col("held_out"))
 
         def fit_and_store(forest: Forest) -> None:
-            accuracy = evaluate_trees(train, holdout, [forest])[forest]
-            result = local_table(spark, [(forest.num_trees, n_train, accuracy.n, accuracy.r2)], _RESULT_SCHEMA)
+            score = try_on_cells(train, holdout, [forest])[forest].score
+            result = local_table(spark, [(forest.num_trees, *score)], _RESULT_SCHEMA)
             parts.write_once(_part_name(forest), result.write.parquet)
 
-        concurrently(spark, fit_and_store, missing)
-        finished = parts.finished()
-    return read_parts(spark, [finished[_part_name(forest)] for forest in forests], _RESULT_SCHEMA)
+        concurrently(spark, fit_and_store, sorted(missing, key=lambda forest: -forest.num_trees))
+    return read_parts(spark, [parts.find(_part_name(forest)) for forest in forests], _RESULT_SCHEMA)
 
 
 def _part_name(forest: Forest) -> str:
-    return f"trees-{forest.num_trees}-depth-{forest.max_depth}-seed-{forest.seed}"
+    return "-".join(f"{name}-{value}" for name, value in asdict(forest).items())
 
 
-def _stored_cells(parts: PartFolder, rows: DataFrame, spec: FeatureSpec, held_out: Column) -> Condensed:
+def _stored_cells(parts: PartFolder, rows: DataFrame, spec: FeatureSpec, held_out: Column) -> Cells:
     spark = parts.spark
 
     def store(path: str) -> None:
-        condensed = condense(rows, spec, {"held_out": held_out}, bins_from=~held_out)
-        condensed.table.write.parquet(f"{path}/cells")
-        details = {"edges": condensed.edges, "partitions": condensed.partitions}
-        files.write_text(spark, f"{path}/cells.json", json.dumps(details))
+        key = [spec.key] if spec.key in rows.columns else []
+        rows.select(*key, *spec.predictors, LABEL, held_out.alias("held_out")).write.parquet(f"{path}/rows")
+        encoder = CellEncoder.fit(spark.read.parquet(f"{path}/rows"), spec, ~F.col("held_out"))
+        files.write_text(spark, f"{path}/encoding.json", json.dumps(asdict(encoder)))
 
     stored = parts.write_once("training-data", store)
-    details = json.loads(files.read_text(spark, f"{stored}/cells.json"))
-    return Condensed(spark.read.parquet(f"{stored}/cells"), **details)
+    encoder = CellEncoder(**read_description(spark, f"{stored}/encoding.json"))
+    return encoder.single_rows(spark.read.parquet(f"{stored}/rows"), {"held_out": F.col("held_out")})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.projection import usable_rows
@@ -11,6 +13,17 @@ from shelfcast.spec import FeatureSpec
 _REPORT_ORDER = ("reported_at", "report_id")
 
 
+def label_requests(requests: DataFrame, reports: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Each request that ``reports`` speak of, with the latest report's figure even if that is missing.
+
+    Both sides are reduced to one row per request first, so neither copies nor a much restated
+    request can skew or inflate the join.
+    """
+    figures = reports.where("request_id IS NOT NULL").select("request_id", *_REPORT_ORDER, spec.target)
+    predictors = requests.select("request_id", *keep, *spec.predictors).distinct()
+    return latest_per_key(figures, ["request_id"], _REPORT_ORDER).join(predictors, "request_id")
+
+
 class LabeledRequests:
     """A stored table of requests, each labeled by the latest report on it."""
 
@@ -25,12 +38,9 @@ class LabeledRequests:
         """Upsert the requests that ``reports`` speak of; reports that match no request are ignored.
 
         Reports may be merged in any order and any number of times. The latest wins even if its
-        figure is missing, which withdraws the label. Both sides are reduced to one row per request
-        first, so neither copies nor a much restated request can skew or inflate the join.
+        figure is missing, which withdraws the label.
         """
-        figures = reports.where("request_id IS NOT NULL").select("request_id", *_REPORT_ORDER, self.spec.target)
-        predictors = requests.select("request_id", *self.spec.predictors).distinct()
-        self.table.upsert(latest_per_key(figures, ["request_id"], _REPORT_ORDER).join(predictors, "request_id"))
+        self.table.upsert(label_requests(requests, reports, self.spec))
 
     def training_rows(self, history: DataFrame) -> DataFrame:
         """The usable rows of the history, which is not copied, and of this table."""

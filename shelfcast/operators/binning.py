@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,41 +31,43 @@ def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFr
     All finite values go into a mergeable sketch, in one pass and without shuffling rows.
     """
     sketches = [
-        record(column_name=F.lit(column), n_values=F.count_if(is_finite(column)), thresholds=_thresholds(column, bins))
+        record(
+            column_name=F.lit(column),
+            n_values=F.count_if(is_finite(column)),
+            thresholds=quantiles(F.when(is_finite(column), F.col(column)), bins),
+        )
         for column in columns
     ]
     edges = aggregate_records(rows, sketches).select("*", F.posexplode("thresholds").alias("place", "threshold"))
     return edges.selectExpr("column_name", "place + 1 AS edge", "n_values", "threshold")
 
 
-def fit_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> tuple[Edges, int]:
-    """The distinct thresholds of ``quantile_edges``, and the number of rows, from one pass.
+def quantiles(values: Column, bins: int) -> Column:
+    """Aggregate: the values near each multiple of ``1 / bins``, from a sketch; null without values."""
+    shares = F.expr(f"array({', '.join(f'{edge / bins!r}D' for edge in range(1, bins))})")
+    return F.percentile_approx(values.cast("double"), shares, _SKETCH_ACCURACY)
 
-    A column without values gets the single edge 0.
-    """
-    n_rows, *found = rows.agg(F.count("*"), *(_thresholds(column, bins) for column in columns)).first()
-    return {column: tuple(sorted(set(edges or [0.0]))) for column, edges in zip(columns, found)}, n_rows
 
+def distinct_edges(thresholds: Sequence[float] | None) -> tuple[float, ...]:
+    """The edges that the ``quantiles`` of a column give. A column without values gets the single edge 0."""
+    return tuple(sorted(set(thresholds or [0.0])))
 
-def with_bins(rows: DataFrame, edges: Edges) -> DataFrame:
-    """Add each column's bin number. Bin ``i``, counted from 1, ends at and includes the ``i``-th edge.
+
+def bucketizers(edges: Edges) -> list[Bucketizer]:
+    """The stages that add each column's bin number. Bin ``i``, counted from 1, ends at and includes the ``i``-th edge.
 
     No finite value is in bin 0, because MLlib only estimates how many zeros a feature has when it
     looks for split candidates, and may miss them.
     """
+    stages = []
     for column, upper_ends in edges.items():
         # Bucketizer's bins include their lower end, so each starts at the next double after an edge.
         starts = {math.nextafter(edge, math.inf) for edge in (-math.inf, *upper_ends)}
-        bucketizer = Bucketizer(
-            splits=sorted({-math.inf, *starts, math.inf}),
-            inputCol=column,
-            outputCol=bin_column(column),
-            handleInvalid="keep",
-        )
-        rows = bucketizer.transform(rows)
-    return rows
+        splits = sorted({-math.inf, *starts, math.inf})
+        stages.append(Bucketizer(splits=splits, inputCol=column, outputCol=bin_column(column), handleInvalid="keep"))
+    return stages
 
 
-def _thresholds(column: str, bins: int) -> Column:
-    quantiles = F.expr(f"array({', '.join(f'{edge / bins!r}D' for edge in range(1, bins))})")
-    return F.percentile_approx(F.when(is_finite(column), F.col(column).cast("double")), quantiles, _SKETCH_ACCURACY)
+def with_bins(rows: DataFrame, edges: Edges) -> DataFrame:
+    """Add each column's bin number."""
+    return PipelineModel(bucketizers(edges)).transform(rows)

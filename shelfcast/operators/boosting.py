@@ -31,7 +31,7 @@ def early_stopping_curve(
     ``required_ratio`` times what it was. Later trees are not grown, and their errors are null.
     """
     curve, previous = [], None
-    train, holdout = split_cells(rows, spec, held_out)
+    train, holdout = split_cells(rows, spec, [settings], held_out)
     for on_train, on_holdout in _errors_by_tree(train, holdout, settings, required_ratio):
         curve.append((on_train.mse, on_holdout.mse))
         if previous is not None and on_holdout.mse > required_ratio * previous:
@@ -40,7 +40,7 @@ def early_stopping_curve(
     curve += [(None, None)] * (settings.num_trees - len(curve))
     return local_table(
         rows.sparkSession,
-        [(trees, on_train.n, on_holdout.n, *errors) for trees, errors in enumerate(curve, start=1)],
+        [(trees, train.count_rows(), holdout.count_rows(), *errors) for trees, errors in enumerate(curve, start=1)],
         "num_trees int, n_train bigint, n_holdout bigint, train_mse double, holdout_mse double",
     )
 
@@ -53,6 +53,8 @@ def _errors_by_tree(
     MLlib stops by the same rule, but discards the tree that made it stop. So when the caller
     asks for more than MLlib returned, which is usually for that one tree, it is grown here.
     """
+    if not train.count_rows():
+        return
     both = train.table.withColumn("validates", F.lit(False)).unionByName(_validation_points(holdout))
     stopping = {"validationIndicatorCol": "validates", "validationTol": 1 / required_ratio - 1}
     model = replace(train, table=both).fit(settings, **stopping) if holdout.count_rows() else train.fit(settings)
@@ -63,7 +65,7 @@ def _errors_by_tree(
     for _ in range(len(stages), settings.num_trees):
         gradient = 2 * (F.col(LABEL) - F.col(PREDICTION))
         residuals = replace(train, table=sides[0].withColumn(LABEL, gradient))
-        tree = residuals.fit(Tree(settings.max_depth), predictionCol="step").regressor
+        tree = residuals.fit(Tree(settings.max_depth, settings.min_leaf_rows), predictionCol="step").regressor
         improved = F.col(PREDICTION) + settings.step_size * F.col("step")
         sides = [tree.transform(side).withColumn(PREDICTION, improved).drop("step") for side in sides]
         yield from zip(*(cell_accuracy(side, [F.col(PREDICTION)]) for side in sides))

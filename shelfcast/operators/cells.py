@@ -1,58 +1,53 @@
-"""Training data for trees, condensed into weighted cells.
+"""Encoded training data for tree models, as single rows or merged into weighted cells.
 
 A tree cannot tell apart rows that share their levels and bins, and its squared-error splits
-depend only on their count and mean label. So a large table is aggregated into such cells once,
-and MLlib trains on the cells with their counts as weights. It grows the same trees as on the
-rows, but its many passes run over a table whose size is limited by bins and levels, not by the
-input. Each cell keeps the scatter of its labels, so errors measured on cells are exact as well.
-
-A forest's bootstrap draws cells. In a table of up to ``MAX_UNMERGED_ROWS`` every row is a cell of
-its own, which makes that the usual bootstrap. In a larger one, heavy cells are cut into pieces
-so that no single draw carries a noticeable share of the rows.
+depend only on their count and mean label. So for a single tree and for boosting, the rows are
+aggregated into such cells, and MLlib trains on the cells with their counts as weights. It grows the
+same trees as on the rows, but its many passes run over a table whose size is limited by bins and
+levels. Each cell keeps the scatter of its labels, so errors measured on cells are exact as well.
+
+A model that draws or counts rows, such as a forest, gets every row as a cell of its own. Which
+form is used follows from the model alone, never from the size of the table.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.ml import Estimator
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfcast.functions.statistics import between_scatter, explained_share, named, scatter
-from shelfcast.operators.binning import Edges, bin_column, fit_edges, with_bins
+from shelfcast.functions.statistics import between_scatter, explained_share, named, quoted, scatter
+from shelfcast.operators.binning import bin_column, distinct_edges, quantiles, with_bins
 from shelfcast.operators.features import FeatureLayout
 from shelfcast.operators.mllib_model import MLlibModel
-from shelfcast.presets import TreeSettings
-from shelfcast.runtime import cached, checkpointed
+from shelfcast.operators.subsets import aggregate
+from shelfcast.operators.tree_samples import fit_forest
+from shelfcast.operators.vocabulary import rank_levels
+from shelfcast.presets import Forest, TreeSettings
+from shelfcast.runtime import checkpointed
 from shelfcast.spec import LABEL, MAX_BINS, FeatureSpec
 
-MAX_UNMERGED_ROWS = 500_000
-"""Up to this many rows, so few of them share a cell that merging is not worth a shuffle."""
-
-MAX_CELL_SHARE = 1e-5
-"""The largest share of the rows that one merged cell may stand for."""
-
-# MLlib draws its samples per partition. Deriving the partitions from the cells alone keeps a
+# MLlib draws its samples per partition. Deriving the partitions from the rows alone keeps a
 # forest's draws the same on any cluster.
 _PARTITION_STEP = 8
-_MIN_CELLS_PER_PARTITION = 2_000
-_MAX_CELLS_PER_PARTITION = 50_000
+_MIN_ROWS_PER_PARTITION = 2_000
+_MAX_ROWS_PER_PARTITION = 500_000
 
-# Fewer cells are repeated, which changes no mean: MLlib rejects a single instance, and lets a tree
-# whose bootstrap sample happens to be empty predict 0.
-_MIN_CELLS = 20
+_SKETCHED_LEVELS = 10_000
+_HASH_QUANTILES = 1_000
 
 # The numbers are binned already. MLlib samples the square of this many cells to find their
 # distinct values, so a generous setting only makes sure that it overlooks no bin.
 _MLLIB_MAX_BINS = MAX_BINS + 1
 
 
-class NoTrainingRowsError(ValueError):
-    """A tree model was asked to learn from nothing."""
-
-
 @dataclass(frozen=True)
 class Accuracy:
     """How well ``n`` rows were predicted; a measure is ``None`` where it is undefined."""
@@ -68,6 +63,7 @@ class Cells:
 
     layout: FeatureLayout
     table: DataFrame
+    merged: bool
 
     def where(self, condition: Column | str) -> Cells:
         return replace(self, table=self.table.where(condition))
@@ -78,83 +74,140 @@ class Cells:
 
     def count_rows(self) -> int:
         """How many input rows these cells stand for."""
-        return self.table.agg(F.sum("cell_rows")).first()[0] or 0
+        return self._totals.n_rows or 0
+
+    def fit(self, settings: TreeSettings | Estimator, **mllib_params) -> MLlibModel:
+        """Train on these cells; ``mllib_params`` are further parameters of the MLlib estimator.
+
+        Without rows the result is a model that scores nothing.
+        """
+        if self.merged and needs_rows(settings):
+            raise ValueError(f"{settings} cannot be trained on merged cells")
+        if not self.count_rows():
+            return MLlibModel(self.layout, None)
+        if isinstance(settings, Estimator):
+            return MLlibModel(self.layout, settings.fit(self.table))
 
-    def fit(self, settings: TreeSettings, **mllib_params) -> MLlibModel:
-        """Train on these cells; ``mllib_params`` are further parameters of the MLlib estimator."""
         table = self.table
-        n_cells, varies = table.agg(*named(n="count(*)", varies="min(label_low) < max(label_high)")).first()
-        if n_cells == 0:
-            raise NoTrainingRowsError("there are no usable rows to train on")
-        if n_cells < _MIN_CELLS:
-            table = table.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(_MIN_CELLS / n_cells)))))
+        if self._totals.n_cells == 1:
+            # MLlib rejects a single instance. A second one without weight changes nothing.
+            table = table.unionByName(table.withColumn("cell_rows", F.lit(0)))
         estimator = settings.estimator().setParams(weightCol="cell_rows", maxBins=_MLLIB_MAX_BINS, **mllib_params)
-        if not varies:
+        if not self._totals.varies:
             # MLlib would split equal labels by their rounding errors.
             estimator.setMaxDepth(0)
-        return MLlibModel(self.layout, estimator.fit(table))
-
+        regressor = fit_forest(estimator, table) if isinstance(settings, Forest) else estimator.fit(table)
+        return MLlibModel(self.layout, regressor)
 
-@dataclass(frozen=True)
-class Condensed:
-    """Cells with raw predictors, the edges of their bins, and how many partitions they should fill."""
+    @cached_property
+    def _totals(self) -> Row:
+        totals = named(n_cells="count(*)", n_rows="sum(cell_rows)", varies="min(label_low) < max(label_high)")
+        return self.table.agg(*totals).first()
 
-    table: DataFrame
-    edges: Edges
-    partitions: int
 
+@dataclass(frozen=True)
+class CellEncoder:
+    """What one pass over the rows tells about them, and the second pass that encodes them.
 
-def condense(
-    rows: DataFrame, spec: FeatureSpec, slices: Mapping[str, Column], bins_from: Column | None = None
-) -> Condensed:
-    """Usable rows as cells that keep the ``slices`` apart.
-
-    The bins are those of all rows, or of the rows that satisfy ``bins_from``.
+    Attributes:
+        layout: The levels and the bins.
+        partitions: How many tasks share the single rows.
+        frequent: The hashes of rows that have more exact copies than one task should get.
     """
-    edges, n_rows = fit_edges(rows if bins_from is None else rows.where(bins_from), spec.numbers, spec.bins)
-    sliced = rows.select(*(column.alias(name) for name, column in slices.items()), *spec.predictors, LABEL)
-    if n_rows <= MAX_UNMERGED_ROWS:
-        singles = named(cell_rows="1L", label_scatter="0D", label_low=LABEL, label_high=LABEL, piece="0L")
-        return Condensed(sliced.select("*", *singles), edges, _partitions_for(n_rows))
-
-    bins = [bin_column(column) for column in spec.numbers]
-    labels = named(
-        cell_rows="count(*)",
-        label=f"avg({LABEL})",
-        label_scatter=scatter(LABEL),
-        label_low=f"min({LABEL})",
-        label_high=f"max({LABEL})",
-    )
-    # A cell's least number stands for its bin.
-    numbers = [F.min(column).alias(column) for column in spec.numbers]
-    merged = with_bins(sliced, edges).groupBy(*slices, *spec.categories, *bins).agg(*numbers, *labels).drop(*bins)
-    pieces = checkpointed(_in_pieces(merged, math.ceil(n_rows * MAX_CELL_SHARE)))
-    return Condensed(pieces, edges, _partitions_for(pieces.count()))
-
-
-def encoded_cells(condensed: Condensed, spec: FeatureSpec) -> Cells:
-    """Learn the levels from the cells and encode them, once for all the fits that follow."""
-    with cached(condensed.table.repartition(condensed.partitions, *spec.predictors, "piece")) as spread:
-        layout = replace(FeatureLayout.fit(spread, spec, weight="cell_rows"), edges=condensed.edges)
-        # A full order makes the bootstrap independent of the order of the input. With coarse
-        # predictors first, neighbours mostly take the same path down a tree, which is faster.
-        coarse_first = sorted(spec.predictors, key=lambda column: len({**layout.levels, **layout.edges}[column]))
-        others = [column for column in spread.columns if column not in spec.predictors]
-        encoded = layout.featurize(spread.sortWithinPartitions(*coarse_first, *others))
-        # With a checkpoint, losing an executor during a long fit does not mean reading the rows again.
-        return Cells(layout, checkpointed(encoded.drop("piece", *spec.predictors)))
+
+    layout: FeatureLayout
+    partitions: int
+    frequent: tuple[int, ...]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, spec: FeatureSpec, trains: Column | None = None) -> CellEncoder:
+        """Learn the levels from all usable rows, and all else from those that satisfy ``trains``."""
+        trains = F.lit(True) if trains is None else trains
+        sketches = [f"approx_top_k({quoted(column)}, {_SKETCHED_LEVELS}, {_SKETCHED_LEVELS})" for column in spec.categories]
+        n_rows, n_train, hashes, thresholds, found = rows.agg(
+            F.count("*"),
+            F.count_if(trains),
+            quantiles(F.when(trains, _row_hash(rows, spec)), _HASH_QUANTILES),
+            F.array(*(quantiles(F.when(trains, F.col(column)), spec.bins) for column in spec.numbers)),
+            F.array(*map(F.expr, sketches)),
+        ).first()
+
+        counts = [pd.Series(dict(entries or ()), dtype="int64") for entries in found]
+        # The sketches are exact if they account for every row. More levels than they hold are counted in full.
+        if all(own.sum() == n_rows for own in counts) and sum(map(len, counts)) <= spec.max_levels:
+            levels = dict(zip(spec.categories, map(rank_levels, counts)))
+        else:
+            levels = FeatureLayout.fit(rows, spec).levels
+        partitions = _partitions_for(n_train)
+        least = max(2, _HASH_QUANTILES / partitions)
+        frequent = tuple(int(value) for value, count in Counter(hashes).items() if count > least)
+        edges = dict(zip(spec.numbers, map(distinct_edges, thresholds)))
+        return cls(FeatureLayout(spec, levels, edges), partitions, frequent)
+
+    def without_bins(self) -> CellEncoder:
+        """The same encoding with the numbers left as they are."""
+        return replace(self, layout=replace(self.layout, edges={}))
+
+    def single_rows(self, rows: DataFrame, slices: Mapping[str, Column]) -> Cells:
+        """Every row as a cell, with the given further columns, in an order that the input's order does not affect."""
+        spec, row_hash = self.layout.spec, _row_hash(rows, self.layout.spec)
+        place = F.when(row_hash.isin(*self.frequent), F.monotonically_increasing_id()).otherwise(row_hash)
+        narrow = rows.select(place.alias("_place"), *_aliased(slices), *spec.predictors, LABEL)
+        singles = named(cell_rows="1L", label_scatter="0D", label_low=LABEL, label_high=LABEL)
+        encoded = self._encoded(narrow.repartition(self.partitions, "_place").drop("_place"))
+        return Cells(self.layout, encoded.select("*", *singles), merged=False)
+
+    def merged_cells(self, rows: DataFrame, slices: Mapping[str, Column], subsets: Sequence[Column] = ()) -> Cells:
+        """Cells that keep the ``slices`` apart, or one for each of the ``subsets``, which may overlap."""
+        spec = self.layout.spec
+        bins = [bin_column(column) for column in spec.numbers]
+        statistics = {
+            # A cell's least number stands for its bin.
+            **{column: f"min({quoted(column)})" for column in spec.numbers},
+            "cell_rows": "count(*)",
+            LABEL: f"avg({LABEL})",
+            "label_scatter": scatter(LABEL),
+            "label_low": f"min({LABEL})",
+            "label_high": f"max({LABEL})",
+        }
+        keys = [*_aliased(slices), *map(F.col, (*spec.categories, *bins))]
+        cells = aggregate(with_bins(rows, self.layout.edges), keys, statistics, subsets)
+        # Left alone, adaptive execution would pack few cells into few tasks, although MLlib does much work on each.
+        spread = cells.repartition(min(self.partitions, _task_limit(rows)), *spec.categories, *bins)
+        return Cells(self.layout, self._encoded(spread.drop(*bins)), merged=True)
+
+    def _encoded(self, table: DataFrame) -> DataFrame:
+        """With coarse predictors first, neighbours mostly take the same path down a tree, which is faster.
+
+        With a checkpoint, losing an executor during a long fit does not mean reading the input again.
+        """
+        layout, spec = self.layout, self.layout.spec
+        coarse_first = sorted(spec.predictors, key=lambda column: len(layout.levels.get(column, range(spec.bins))))
+        return checkpointed(layout.featurize(table.sortWithinPartitions(*coarse_first, LABEL)).drop(*spec.predictors))
+
+
+def needs_rows(settings: TreeSettings | Estimator) -> bool:
+    """Whether merged cells would change a model, because it draws or counts rows or is not known to do without."""
+    return isinstance(settings, Estimator | Forest) or settings.min_leaf_rows > 1
 
 
 def training_cells(
-    rows: DataFrame, spec: FeatureSpec, slices: Mapping[str, Column] | None = None, bins_from: Column | None = None
+    rows: DataFrame,
+    spec: FeatureSpec,
+    models: Sequence[TreeSettings],
+    slices: Mapping[str, Column] | None = None,
+    bins_from: Column | None = None,
 ) -> Cells:
-    """Usable rows as encoded cells, from two passes over the rows."""
-    return encoded_cells(condense(rows, spec, slices or {}, bins_from), spec)
+    """Usable rows as cells on which all the ``models`` can be trained, from two passes over the rows."""
+    encoder = CellEncoder.fit(rows, spec, bins_from)
+    return (encoder.single_rows if any(map(needs_rows, models)) else encoder.merged_cells)(rows, slices or {})
 
 
-def split_cells(rows: DataFrame, spec: FeatureSpec, held_out: Column) -> tuple[Cells, Cells]:
+def split_cells(
+    rows: DataFrame, spec: FeatureSpec, models: Sequence[TreeSettings], held_out: Column
+) -> tuple[Cells, Cells]:
     """Training and hold-out cells in one encoding, whose bins come from the training side."""
-    return training_cells(rows, spec, {"held_out": held_out}, bins_from=~held_out).split(F.col("held_out"))
+    return training_cells(rows, spec, models, {"held_out": held_out}, bins_from=~held_out).split(F.col("held_out"))
 
 
 def cell_accuracy(cells: DataFrame, predictions: Sequence[Column]) -> list[Accuracy]:
@@ -175,15 +228,19 @@ def cell_accuracy(cells: DataFrame, predictions: Sequence[Column]) -> list[Accur
     return [Accuracy(*measure) for measure in measures.first()[0]]
 
 
-def _partitions_for(n_cells: int) -> int:
+def _aliased(slices: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in slices.items()]
+
+
+def _row_hash(rows: DataFrame, spec: FeatureSpec) -> Column:
+    return F.hash(*([spec.key] if spec.key in rows.columns else []), *spec.predictors, LABEL)
+
+
+def _partitions_for(n_rows: int) -> int:
     """A multiple of the step, so that the last wave of tasks tends to be full; fewer for a tiny table."""
-    steps = 1 + n_cells // (_PARTITION_STEP * _MAX_CELLS_PER_PARTITION)
-    return min(steps * _PARTITION_STEP, 1 + n_cells // _MIN_CELLS_PER_PARTITION)
+    steps = math.ceil((1 + n_rows) / (_PARTITION_STEP * _MAX_ROWS_PER_PARTITION))
+    return min(steps * _PARTITION_STEP, 1 + n_rows // _MIN_ROWS_PER_PARTITION)
 
 
-def _in_pieces(cells: DataFrame, max_rows: int) -> DataFrame:
-    """Cut every cell into as few equal pieces as keeps each within ``max_rows``."""
-    counted = cells.withColumn("pieces", F.ceil(F.col("cell_rows") / max_rows))
-    pieces = counted.withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
-    shares = {"cell_rows": F.expr("(cell_rows + piece) DIV pieces"), "label_scatter": F.expr("label_scatter / pieces")}
-    return pieces.withColumns(shares).drop("pieces")
+def _task_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

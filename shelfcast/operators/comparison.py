@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cells import Accuracy, Cells, NoTrainingRowsError, cell_accuracy, training_cells
+from shelfcast.operators.cells import CellEncoder, Cells, cell_accuracy, split_cells
 from shelfcast.operators.linear import LinearModel
-from shelfcast.operators.moments import MomentTable, summarize
+from shelfcast.operators.moments import Moments, summarize_split
 from shelfcast.operators.training import Model
-from shelfcast.operators.tree_structure import sum_of_first_trees, with_tree_predictions
-from shelfcast.presets import Forest, Linear, Settings, TreeSettings, describe
+from shelfcast.presets import Linear, Settings, TreeSettings
 from shelfcast.runtime import concurrently, local_table
 from shelfcast.spec import PREDICTION, FeatureSpec
 
+Candidate = Settings | Estimator
+"""Settings of a built-in family, or any MLlib regressor with its default column names."""
+
 
 class Score(NamedTuple):
     """A model's R-squared on the hold-out; ``None`` if a side is empty or its labels are constant."""
@@ -28,75 +31,86 @@ class Score(NamedTuple):
     r2: float | None
 
 
+class Trial(NamedTuple):
+    """A model fitted on the training side, and its score."""
+
+    model: Model
+    score: Score
+
+
 @dataclass(frozen=True)
 class Comparison:
-    """The candidates' scores, with the summaries of the rows that they were fitted from."""
+    """The outcome for each candidate, in the order in which they were listed."""
+
+    trials: dict[Candidate, Trial]
 
-    scores: dict[Settings, Score]
-    statistics: MomentTable | None
-    cells: Cells | None
+    @property
+    def scores(self) -> dict[Candidate, Score]:
+        return {candidate: trial.score for candidate, trial in self.trials.items()}
 
     @property
-    def best(self) -> Settings:
+    def best(self) -> Candidate:
         """The candidate with the highest R-squared; of equals, the one listed first."""
-        return min(self.scores, key=ranks(self.scores).get)
+        return min(self.trials, key=ranks(self.scores).get)
 
-    def refit(self, candidate: Settings) -> Model:
-        """A candidate fitted on both sides of the split together, without reading the rows again."""
+    def parameters(self, candidate: Candidate) -> dict[str, object]:
+        """Every setting that a candidate was fitted with, defaults included."""
         if isinstance(candidate, Linear):
-            return LinearModel.from_moments(self.statistics.moments(), candidate)
-        return self.cells.fit(candidate)
+            return asdict(candidate) | {"loss": "squaredError", "fit_intercept": True, "standardization": True}
+        model = self.trials[candidate].model
+        fitted = model.regressor or (candidate if isinstance(candidate, Estimator) else candidate.estimator())
+        found = {
+            re.sub("(?<=[a-z])(?=[A-Z])", "_", parameter.name).lower(): value
+            for parameter, value in fitted.extractParamMap().items()
+            if not parameter.name.endswith("Col")
+        }
+        if not isinstance(candidate, Estimator):
+            # MLlib was handed numbers that were already binned, and knows no loss for trees and forests.
+            found = {"loss_type": "squared"} | found | {"max_bins": model.layout.spec.bins}
+        return dict(sorted(found.items()))
+
+    def describe(self, candidate: Candidate) -> str:
+        """The ``parameters`` as ``name=value`` text for reports."""
+        return ", ".join(f"{name}={value}" for name, value in self.parameters(candidate).items())
+
+
+def compare_models(rows: DataFrame, spec: FeatureSpec, held_out: Column, candidates: Iterable[Candidate]) -> Comparison:
+    """Fit every candidate on its own on the training side of usable rows, and score it on the hold-out.
+
+    All candidates share one vocabulary and one split. The rows are read once for all linear models
+    together, twice for all tree models, and twice for all MLlib regressors, which get unbinned numbers.
+    """
+    trials = dict.fromkeys(candidates)
+    if linear := [candidate for candidate in trials if isinstance(candidate, Linear)]:
+        trials |= try_linear(*summarize_split(rows, spec, held_out), linear)
+    if trees := [candidate for candidate in trials if isinstance(candidate, TreeSettings)]:
+        trials |= try_on_cells(*split_cells(rows, spec, trees, held_out), trees)
+    if regressors := [candidate for candidate in trials if isinstance(candidate, Estimator)]:
+        cells = CellEncoder.fit(rows, spec, ~held_out).without_bins().single_rows(rows, {"held_out": held_out})
+        trials |= try_on_cells(*cells.split(F.col("held_out")), regressors)
+    return Comparison(trials)
 
 
-def compare_models(rows: DataFrame, spec: FeatureSpec, held_out: Column, candidates: Iterable[Settings]) -> Comparison:
-    """Fit every candidate on the training side of usable rows and score it on the hold-out.
+def try_linear(train: Moments, holdout: Moments, candidates: Iterable[Linear]) -> dict[Candidate, Trial]:
+    """Fit and score linear models without reading any rows."""
+    models = {settings: LinearModel.from_moments(train, settings) for settings in candidates}
+    return {settings: Trial(model, Score(train.n, holdout.n, model.r2(holdout))) for settings, model in models.items()}
 
-    All candidates share one vocabulary and one split. The rows are read once for all linear
-    models together and twice for all tree models together.
-    """
-    scores = dict.fromkeys(candidates)
-    statistics = cells = None
-    if linear := [settings for settings in scores if isinstance(settings, Linear)]:
-        statistics = summarize(rows, spec, held_out=held_out)
-        train, holdout = statistics.split(statistics["held_out"])
-        for settings in linear:
-            scores[settings] = Score(train.n, holdout.n, LinearModel.from_moments(train, settings).r2(holdout))
-    if trees := [settings for settings in scores if settings not in linear]:
-        cells = training_cells(rows, spec, {"held_out": held_out}, bins_from=~held_out)
-        train_cells, holdout_cells = cells.split(F.col("held_out"))
-        n_train = train_cells.count_rows()
-        for settings, accuracy in evaluate_trees(train_cells, holdout_cells, trees).items():
-            scores[settings] = Score(n_train, accuracy.n, accuracy.r2)
-    return Comparison(scores, statistics, cells)
-
-
-def evaluate_trees(
-    train: Cells, holdout: Cells, candidates: Sequence[TreeSettings]
-) -> dict[TreeSettings, Accuracy]:
-    """The hold-out accuracy of tree models, fitted side by side.
-
-    A forest's trees are independent draws, so its first ``n`` trees are a forest of ``n``.
-    Forests that differ only in size are therefore read off the largest of them.
-    """
-    groups = defaultdict(list)
-    for settings in candidates:
-        groups[replace(settings, num_trees=0) if isinstance(settings, Forest) else settings].append(settings)
 
-    def evaluate(group: list[TreeSettings]) -> list[Accuracy]:
-        try:
-            model = train.fit(max(group, key=lambda settings: settings.num_trees))
-        except NoTrainingRowsError:
-            return [Accuracy(holdout.count_rows(), None, None)] * len(group)
-        if len(group) == 1:
-            return cell_accuracy(model.regressor.transform(holdout.table), [F.col(PREDICTION)])
-        means = [sum_of_first_trees(forest.num_trees) / forest.num_trees for forest in group]
-        return cell_accuracy(with_tree_predictions(model, holdout.table), means)
+def try_on_cells(train: Cells, holdout: Cells, candidates: Sequence[TreeSettings | Estimator]) -> dict[Candidate, Trial]:
+    """Fit and score MLlib models side by side, those with the most trees first."""
+    n_train = train.count_rows()
+
+    def attempt(candidate: TreeSettings | Estimator) -> Trial:
+        model = train.fit(candidate)
+        (accuracy,) = cell_accuracy(model.predict(holdout.table), [F.col(PREDICTION)])
+        return Trial(model, Score(n_train, accuracy.n, accuracy.r2))
 
-    results = concurrently(train.table.sparkSession, evaluate, groups.values())
-    return dict(pair for group, found in zip(groups.values(), results) for pair in zip(group, found))
+    longest_first = sorted(candidates, key=lambda candidate: -getattr(candidate, "num_trees", 0))
+    return dict(zip(longest_first, concurrently(train.table.sparkSession, attempt, longest_first)))
 
 
-def ranks(scores: Mapping[Settings, Score]) -> dict[Settings, int]:
+def ranks(scores: Mapping[Candidate, Score]) -> dict[Candidate, int]:
     """1 plus the number of models with a higher R-squared; a missing one is lower than any other."""
     known = [score.r2 for score in scores.values() if score.r2 is not None]
     return {
@@ -105,12 +119,13 @@ def ranks(scores: Mapping[Settings, Score]) -> dict[Settings, int]:
     }
 
 
-def leaderboard(spark: SparkSession, presets: Mapping[str, Settings], scores: Mapping[Settings, Score]) -> DataFrame:
-    """The scores of named models with their settings, best first."""
+def leaderboard(spark: SparkSession, named: Mapping[str, Candidate], comparison: Comparison) -> DataFrame:
+    """The scores of named candidates with all their settings, best first."""
+    scores = comparison.scores
     rank = ranks(scores)
     entries = [
-        (name, describe(settings), *scores[settings], rank[settings])
-        for name, settings in sorted(presets.items(), key=lambda preset: rank[preset[1]])
+        (name, comparison.describe(candidate), *scores[candidate], rank[candidate])
+        for name, candidate in sorted(named.items(), key=lambda entry: rank[entry[1]])
     ]
     schema = "model string, params string, n_train bigint, n_holdout bigint, r2 double, rank int"
     return local_table(spark, entries, schema)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.nested import nonzero_entries
@@ -41,14 +41,14 @@ class FeatureLayout:
     edges: Edges = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, rows: DataFrame, spec: FeatureSpec, weight: str | None = None) -> FeatureLayout:
+    def fit(cls, rows: DataFrame, spec: FeatureSpec) -> FeatureLayout:
         """Learn the levels of all categories in one pass over usable rows."""
         if not spec.categories:
             return cls(spec, {})
-        counts = collect_counts(level_counts(rows, spec.categories, weight), spec.categories)
+        counts = collect_counts(level_counts(rows, spec.categories), spec.categories, spec.max_levels)
         return cls(spec, {column: rank_levels(counts[column]) for column in spec.categories})
 
-    @property
+    @cached_property
     def features(self) -> list[tuple[str, str | None]]:
         """For each position its predictor and, for an indicator, its level."""
         return [
@@ -66,9 +66,16 @@ class FeatureLayout:
     def width(self) -> int:
         return len(self.features)
 
-    def positions(self, predictor: str) -> list[int]:
+    def positions(self, predictor: str) -> range:
         """The positions that a predictor takes."""
-        return [position for position, (column, _) in enumerate(self.features) if column == predictor]
+        predictors = self.spec.predictors[: self.spec.predictors.index(predictor) + 1]
+        widths = [max(len(self.levels[column]) - 1, 0) if column in self.levels else 1 for column in predictors]
+        return range(sum(widths[:-1]), sum(widths))
+
+    def hot_position(self, category: str) -> Column:
+        """The position of the indicator that a row from ``index`` sets for a category; null if it sets none."""
+        index, positions = F.col(index_column(category)).cast("int"), self.positions(category)
+        return F.when(index < len(positions), index + positions.start)
 
     def index(self, rows: DataFrame) -> DataFrame:
         """Add the level indices, and ``scorable``: all numbers are finite and all levels known."""

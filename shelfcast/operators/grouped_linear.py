@@ -9,17 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import shelfcast
 from shelfcast.functions.numeric import is_finite
 from shelfcast.functions.statistics import named, quoted, scatter
 from shelfcast.operators.linear import LinearModel
-from shelfcast.operators.moments import Moments, MomentTable, cell_statistics, pair_statistics
+from shelfcast.operators.moments import Moments, MomentTable, cell_statistics, merged_statistics
 from shelfcast.presets import Linear
-from shelfcast.runtime import checkpointed
+from shelfcast.runtime import checkpointed, ship_library
 from shelfcast.spec import FeatureSpec
 
 # Two predictors whose squared correlation exceeds this cannot be told apart.
@@ -75,7 +73,7 @@ def shared_versus_own(
         return train.n, holdout.n, shared.r2(holdout), LinearModel.from_moments(train, settings).r2(holdout)
 
     schema = "n_train bigint, n_holdout bigint, shared_r2 double, own_r2 double"
-    compared = _solve_per_segment(pair_statistics(cells, spec, ["segment", "held_out"]), compare, schema)
+    compared = _solve_per_segment(merged_statistics(cells, spec, ["segment", "held_out"]), compare, schema)
     return compared.where("n_train > 0 AND n_holdout > 0").withColumnRenamed("segment", group)
 
 
@@ -87,7 +85,7 @@ def leave_one_group_out(rows: DataFrame, spec: FeatureSpec, group: str, settings
     """
     spec = spec.without(group)
     cells = checkpointed(cell_statistics(rows, spec, {"segment": F.col(group)}))
-    whole = MomentTable(cells, spec).moments()
+    whole = MomentTable(cells, spec).moments_for_tasks()
 
     def validate(pairs: pd.DataFrame) -> tuple:
         own = Moments.from_statistics(pairs, whole.layout)
@@ -95,14 +93,13 @@ def leave_one_group_out(rows: DataFrame, spec: FeatureSpec, group: str, settings
         return own.n, model.mse(own), model.r2(own)
 
     schema = "n_holdout bigint, mse double, r2 double"
-    validated = _solve_per_segment(pair_statistics(cells, spec, ["segment"]), validate, schema)
+    validated = _solve_per_segment(merged_statistics(cells, spec, ["segment"]), validate, schema)
     return validated.select(F.col("segment").alias(group), "n_holdout", F.sqrt("mse").alias("rmse"), "r2")
 
 
 def _solve_per_segment(pairs: DataFrame, solve: Callable[[pd.DataFrame], tuple], schema: str) -> DataFrame:
     """One row per ``segment`` from its pair statistics, which the width of the model limits in size."""
-    # The solver travels with the task, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(shelfcast)
+    ship_library(pairs.sparkSession)
 
     def one_row(key, statistics):
         return pd.DataFrame([(*key, *solve(statistics))])

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +14,11 @@ from shelfcast.functions.nested import constant_array
 from shelfcast.operators.features import SCORABLE, FeatureLayout
 from shelfcast.operators.moments import Moments, summarize
 from shelfcast.operators.penalized import minimise
-from shelfcast.operators.projection import select_model_input
+from shelfcast.operators.scatter import scaled
 from shelfcast.operators.vocabulary import index_column
 from shelfcast.presets import Linear
-from shelfcast.runtime import TooLargeError, local_table
-from shelfcast.spec import FEATURES, PREDICTION, FeatureSpec
+from shelfcast.runtime import local_table
+from shelfcast.spec import PREDICTION, FeatureSpec
 
 logger = logging.getLogger(__name__)
 
@@ -40,23 +39,17 @@ class LinearModel:
 
         Constant features, and those of the predictors to ``leave_out``, get coefficient 0.
         """
-        sd, label_sd = train.sd[:-1], train.sd[-1]
-        used = sd > 0
+        scale, n = standardising_scale(train), max(train.n, 1)
         for predictor in leave_out:
-            used[train.layout.positions(predictor)] = False
-        coefficients = np.zeros(len(sd))
-        if label_sd > 0:
-            kept = np.flatnonzero(used)
-            covariance = train.scatter / train.n
-            weights = minimise(
-                covariance[np.ix_(kept, kept)] / np.outer(sd[kept], sd[kept]),
-                covariance[kept, -1] / sd[kept],
-                l1=settings.reg_param * settings.l1_ratio,
-                l2=settings.reg_param * (1 - settings.l1_ratio) / label_sd,
-            )
-            coefficients[kept] += weights / sd[kept]
-        means = train.mean[:-1]
-        intercept = float(train.mean[-1] - coefficients @ means)
+            scale[train.layout.positions(predictor)] = 0
+        correlation, target = scaled(train.scatter, scale / n**0.5), scale * train.label_scatter / n
+        return cls.from_coefficients(train, 0 + scale * minimise(correlation, target, *settings.penalties(train.sd[-1])))
+
+    @classmethod
+    def from_coefficients(cls, train: Moments, coefficients: np.ndarray, offset: float = 0.0) -> LinearModel:
+        """The model that predicts ``offset`` more than the mean label for the average training row."""
+        means, coefficients = train.mean[:-1], coefficients[: train.layout.width]
+        intercept = float(train.mean[-1] + offset - coefficients @ means)
         return cls(train.layout, intercept, tuple(coefficients.tolist()), tuple(means.tolist()), train.n)
 
     @property
@@ -79,7 +72,7 @@ class LinearModel:
             return None
         residual = np.append(np.negative(self.coefficients), 1.0)
         bias = residual @ rows.mean - self.intercept
-        return float(max(residual @ rows.scatter @ residual, 0) / rows.n + bias**2)
+        return float(max(residual @ (rows.scatter @ residual), 0) / rows.n + bias**2)
 
     def r2(self, rows: Moments) -> float | None:
         """R-squared over summarised rows; also ``None`` if their labels do not vary."""
@@ -126,25 +119,15 @@ class LinearModel:
         )
 
 
+def standardising_scale(train: Moments) -> np.ndarray:
+    """What turns standardised coefficients into original units; 0 for constant features and for the label."""
+    sd = np.append(train.sd[:-1], 0)
+    return np.divide(1, sd, out=np.zeros_like(sd), where=sd > 0)
+
+
 def fit_linear(rows: DataFrame, spec: FeatureSpec, settings: Linear) -> LinearModel:
-    """Learn vocabularies and coefficients together, in one pass over usable rows.
-
-    With too many features for a dense covariance matrix, MLlib's iterative solver takes over.
-    """
-    try:
-        train = summarize(rows, spec).moments()
-    except TooLargeError as reason:
-        logger.info("fitting iteratively, as there are %s", reason)
-        return _fit_iteratively(rows, spec, settings)
+    """Learn vocabularies and coefficients together, in one pass over usable rows and at any width."""
+    train = summarize(rows, spec).moments()
     if not train.n:
         logger.warning("there are no usable rows to train on, so the model will score nothing")
     return LinearModel.from_moments(train, settings)
-
-
-def _fit_iteratively(rows: DataFrame, spec: FeatureSpec, settings: Linear) -> LinearModel:
-    layout = FeatureLayout.fit(rows, spec)
-    design = select_model_input(layout.featurize(rows))
-    fitted = settings.estimator().fit(design)
-    means, n_train = design.agg(Summarizer.mean(F.col(FEATURES)), F.count("*")).first()
-    coefficients = fitted.coefficients.toArray().tolist()
-    return LinearModel(layout, fitted.intercept, tuple(coefficients), tuple(means.toArray().tolist()), n_train)

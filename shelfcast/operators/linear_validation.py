@@ -23,7 +23,7 @@ def regularisation_path(rows: DataFrame, spec: FeatureSpec, steps: int) -> DataF
     """Lasso coefficients as the penalty is halved, from the least one that keeps no feature."""
     train = summarize(rows, spec).moments()
     varies = np.flatnonzero(train.sd[:-1])
-    strongest = float(np.abs(train.scatter[varies, -1] / train.sd[varies]).max(initial=0)) / max(train.n, 1)
+    strongest = float(np.abs(train.label_scatter[varies] / train.sd[varies]).max(initial=0)) / max(train.n, 1)
     path = []
     for step in range(1, steps + 1):
         settings = replace(LASSO, reg_param=strongest / 2**step)

@@ -14,13 +14,22 @@ from shelfcast.spec import PREDICTION
 
 @dataclass(frozen=True)
 class MLlibModel:
-    """Vocabularies, bins and regressor as one unit that scores raw rows."""
+    """Vocabularies, bins and regressor as one unit that scores raw rows.
+
+    A model that had no rows to train on has no regressor and scores nothing.
+    """
 
     layout: FeatureLayout
-    regressor: Model
+    regressor: Model | None
+
+    def predict(self, encoded: DataFrame) -> DataFrame:
+        """Add ``prediction`` to rows that have their ``features``."""
+        if self.regressor is None:
+            return encoded.withColumn(PREDICTION, F.lit(None).cast("double"))
+        return self.regressor.transform(encoded)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to raw rows of a batch or a stream; null where they are not scorable."""
         rows = rows.drop(PREDICTION)
-        scored = self.regressor.transform(self.layout.encode(rows))
+        scored = self.predict(self.layout.encode(rows))
         return scored.select(*rows.columns, F.when(F.col(SCORABLE), F.col(PREDICTION)).alias(PREDICTION))

@@ -6,11 +6,12 @@ no vocabulary is needed beforehand:
 
 1. ``cell_statistics`` aggregates the rows by their combination of levels. Each task does so
    before the shuffle, so a level that holds much of the data makes the shuffle smaller.
-2. Where those cells are many, ``pair_statistics`` merges them for every pair of categories. That
-   leaves at most one row per entry of the covariance matrix, whatever the number of input rows.
+2. Where those cells are many, ``merged_statistics`` merges them for every pair of categories. That
+   leaves one row per pair of levels that occur together, whatever the number of input rows.
+3. Where even those are many, they stay in Spark, which multiplies vectors by them.
 
-Both steps can keep slices of the data apart, such as folds or quarters. Any union of slices can
-then be fitted or evaluated without reading the rows again.
+All three ways give the same moments, at any width. They can keep slices of the data apart, such as
+folds or quarters, so any union of slices can be fitted or evaluated without reading the rows again.
 """
 
 from __future__ import annotations
@@ -21,24 +22,28 @@ from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.statistics import between_scatter, named, pooled_mean, quoted, scatter
 from shelfcast.operators.features import FeatureLayout
-from shelfcast.operators.vocabulary import rank_levels
-from shelfcast.runtime import TooLargeError, collect_at_most
+from shelfcast.operators.scatter import Combination, Outer, Sparse, Symmetric
+from shelfcast.operators.subsets import aggregate
+from shelfcast.operators.vocabulary import rank_levels, with_indices
+from shelfcast.runtime import TooLargeError, cached, checkpointed
 from shelfcast.spec import LABEL, FeatureSpec
 
-MAX_DENSE_WIDTH = 4096
-"""The most features whose covariance matrix (128 MB) is held in one process, as in MLlib."""
-
 MAX_COLLECTED_CELLS = 300_000
 MAX_COLLECTED_PAIRS = 2_000_000
 
+_SLICE_ID = "slice_id"
+
 
-def cell_statistics(rows: DataFrame, spec: FeatureSpec, slices: Mapping[str, Column] | None = None) -> DataFrame:
-    """Count, means, extremes and scatter of the numbers and the label, per slice and cell.
+def cell_statistics(
+    rows: DataFrame, spec: FeatureSpec, slices: Mapping[str, Column] | None = None, subsets: Sequence[Column] = ()
+) -> DataFrame:
+    """Count, means, extremes and scatter of the numbers and the label, per slice or ``subset`` and cell.
 
     This is a plain aggregation, so it also works on a stream.
     """
@@ -50,11 +55,11 @@ def cell_statistics(rows: DataFrame, spec: FeatureSpec, slices: Mapping[str, Col
         statistics[f"scatter_{i}_{j}"] = scatter(values[i], values[j])
     keys = [column.alias(name) for name, column in (slices or {}).items()]
     levels = [F.col(column).alias(_level(column)) for column in spec.categories]
-    return rows.groupBy(*keys, *levels).agg(*named(**statistics))
+    return aggregate(rows, [*keys, *levels], statistics, subsets)
 
 
-def pair_statistics(cells: DataFrame, spec: FeatureSpec, slices: Sequence[str] = ()) -> DataFrame:
-    """Cells merged per slice and pair of levels; the categories outside a pair are null."""
+def merged_statistics(cells: DataFrame, spec: FeatureSpec, slices: Sequence[str] = (), order: int = 2) -> DataFrame:
+    """Cells merged per slice and the levels of every ``order`` categories; the other categories are null."""
     statistics = {"n": "sum(n)"}
     for i in range(len(spec.numbers) + 1):
         statistics[f"mean_{i}"] = pooled_mean("n", f"mean_{i}")
@@ -63,8 +68,8 @@ def pair_statistics(cells: DataFrame, spec: FeatureSpec, slices: Sequence[str] =
         between = between_scatter("n", f"mean_{i}", f"mean_{j}")
         statistics[f"scatter_{i}_{j}"] = f"sum(scatter_{i}_{j}) + {between}"
     keys = [*slices, *map(_level, spec.categories)]
-    pairs = [[*slices, *map(_level, pair)] for pair in _category_pairs(spec)]
-    grouped = cells.groupingSets(pairs, *keys) if len(pairs) > 1 else cells.groupBy(*keys)
+    sets = [[*slices, *map(_level, chosen)] for chosen in _category_sets(spec, order)]
+    grouped = cells.groupingSets(sets, *keys) if len(sets) > 1 else cells.groupBy(*keys)
     return grouped.agg(*named(**statistics)).where("n > 0")
 
 
@@ -72,96 +77,112 @@ def pair_statistics(cells: DataFrame, spec: FeatureSpec, slices: Sequence[str] =
 class Moments:
     """Count, means and scatter matrix of the features followed by the label, over some rows.
 
-    The scatter of a constant is exactly zero.
+    ``spread`` is the matrix's diagonal. The scatter of a constant is exactly zero.
     """
 
     layout: FeatureLayout
     n: int
     mean: np.ndarray
-    scatter: np.ndarray
+    spread: np.ndarray
+    scatter: Symmetric
+
+    @classmethod
+    def of_nothing(cls, layout: FeatureLayout) -> Moments:
+        zeros = np.zeros(layout.width + 1)
+        return cls(layout, 0, zeros, zeros, Outer(zeros))
 
     @classmethod
-    def from_statistics(cls, groups: pd.DataFrame, layout: FeatureLayout) -> Moments:
-        """Arrange rows of ``cell_statistics`` or ``pair_statistics``, of any slices, as a matrix."""
+    def from_statistics(cls, groups: pd.DataFrame, layout: FeatureLayout, together: Sparse | None = None) -> Moments:
+        """The moments behind rows of ``cell_statistics`` or ``merged_statistics``, of any slices.
+
+        Statistics of single categories need ``together``: how often any two indicators are both set.
+        """
         spec, size = layout.spec, layout.width + 1
-        mean, matrix = np.zeros(size), np.zeros((size, size))
         counts = groups.n.to_numpy(float)
         index = {name: pd.Index(known).get_indexer(groups[_level(name)]) for name, known in layout.levels.items()}
-        # The groups that name both levels of a pair of categories cover every row exactly once.
+        # The groups that name a level for each of some categories cover every row exactly once.
         covers = {
-            pair: np.all([counts > 0, *(index[column] >= 0 for column in pair)], axis=0)
-            for pair in _category_pairs(spec)
+            chosen: np.all([counts > 0, *(index[column] >= 0 for column in chosen)], axis=0)
+            for chosen in _category_sets(spec, 1 if together else 2)
         }
         whole = groups[next(iter(covers.values()))]
-        n = int(whole.n.sum())
-        if n == 0:
-            return cls(layout, 0, mean, matrix)
+        if not (n := int(whole.n.sum())):
+            return cls.of_nothing(layout)
 
-        # The numbers and the label with one another.
-        values = [layout.positions(column)[0] for column in spec.numbers] + [layout.width]
-        mean[values], matrix[np.ix_(values, values)] = _value_moments(whole, spec)
+        # The numbers and the label with one another. Every entry is mirrored, so some are halved.
+        mean, spread, level_rows = np.zeros((3, size))
+        values = np.array([layout.positions(column)[0] for column in spec.numbers] + [layout.width])
+        mean[values], among_values = _value_moments(whole, spec)
+        spread[values] = np.diag(among_values)
+        entries = [(values[:, None], values, among_values / 2)]
 
-        # Each category's indicators with one another, and with the numbers and the label.
+        # Each indicator with itself, and with the numbers and the label.
         weighted = counts[:, None] * np.c_[np.ones(len(groups)), _stacked(groups, "mean", spec) - mean[values]]
         for column in spec.categories:
-            cover = next(cover for pair, cover in covers.items() if column in pair)
-            positions = layout.positions(column)
+            cover = next(cover for chosen, cover in covers.items() if column in chosen)
+            positions = np.array(layout.positions(column), int)
             sums = np.zeros((len(positions) + 1, len(values) + 1))
             np.add.at(sums, index[column][cover], weighted[cover])
-            level_rows, cross = sums[:-1, 0], sums[:-1, 1:]
-            mean[positions] = level_rows / n
-            _set_symmetric(matrix, positions, positions, np.diag(level_rows) - np.outer(level_rows, level_rows / n))
-            _set_symmetric(matrix, positions, values, cross)
+            level_rows[positions] = sums[:-1, 0]
+            entries += [(positions, positions, sums[:-1, 0] / 2), (positions[:, None], values, sums[:-1, 1:])]
 
         # The indicators of two categories, from how often their levels occur together.
-        for pair in combinations(spec.categories, 2):
-            first, second = (layout.positions(column) for column in pair)
-            together = np.zeros((len(first) + 1, len(second) + 1))
-            np.add.at(together, tuple(index[column][covers[pair]] for column in pair), counts[covers[pair]])
-            _set_symmetric(matrix, first, second, together[:-1, :-1] - n * np.outer(mean[first], mean[second]))
-        return cls(layout, n, mean, _without_constants(matrix, np.diag(matrix) <= 0))
+        for pair in () if together else combinations(spec.categories, 2):
+            both_set = covers[pair] & np.all([index[column] < len(layout.positions(column)) for column in pair], axis=0)
+            first, second = (index[column][both_set] + layout.positions(column).start for column in pair)
+            places, slots = np.unique(first * size + second, return_inverse=True)
+            entries.append((*np.divmod(places, size), np.bincount(slots, counts[both_set])))
+
+        # Centring the indicators is kept as a term of its own, since it would fill the whole matrix.
+        terms = [(1.0, _sparse(entries, size)), (-1 / n, Outer(level_rows)), *([(1.0, together)] if together else [])]
+        spread += level_rows * (1 - level_rows / n)
+        return cls(layout, n, mean + level_rows / n, spread, Combination(tuple(terms), spread > 0))
 
     @property
     def sd(self) -> np.ndarray:
         """Population standard deviations."""
-        return np.sqrt(np.diag(self.scatter) / max(self.n, 1))
+        return np.sqrt(self.spread / max(self.n, 1))
 
     @property
     def sst(self) -> float:
         """The sum of the labels' squared distances from their mean."""
-        return float(self.scatter[-1, -1])
+        return float(self.spread[-1])
+
+    @property
+    def label_scatter(self) -> np.ndarray:
+        """The scatter of everything with the label."""
+        return self.scatter @ np.append(np.zeros(self.layout.width), 1.0)
 
     def without(self, part: Moments) -> Moments:
         """The moments of the rows that remain when ``part`` of them is taken away."""
         n = self.n - part.n
         if n == 0:
-            return Moments(self.layout, 0, np.zeros_like(self.mean), np.zeros_like(self.scatter))
+            return Moments.of_nothing(self.layout)
         mean = self.mean + (self.mean - part.mean) * (part.n / n)
-        gap = mean - part.mean
-        matrix = self.scatter - part.scatter - np.outer(gap, gap) * (n * part.n / self.n)
+        gap, gap_weight = mean - part.mean, n * part.n / self.n
+        spread = self.spread - part.spread - gap_weight * gap**2
         # What has become constant is left with the rounding error of the subtraction.
-        noise = 1e-13 * (np.diag(self.scatter) + self.n * np.abs(self.mean * gap))
-        return Moments(self.layout, n, mean, _without_constants(matrix, np.diag(matrix) <= noise))
+        varies = spread > 1e-13 * (self.spread + self.n * np.abs(self.mean * gap))
+        terms = ((1.0, self.scatter), (-1.0, part.scatter), (-gap_weight, Outer(gap)))
+        return Moments(self.layout, n, mean, np.where(varies, spread, 0), Combination(terms, varies))
 
 
 class MomentTable:
-    """Collected statistics, with the feature layout that follows from their counts."""
+    """Statistics by slice, with the feature layout that follows from their counts."""
 
     def __init__(self, cells: DataFrame, spec: FeatureSpec, slices: Sequence[str] = ()) -> None:
-        """Collect ``cell_statistics``; raises ``TooLargeError`` if there are too many levels.
-
-        If the cells turn out to be many, they are computed once more and merged by pairs.
-        """
-        try:
-            groups = collect_at_most(cells, MAX_COLLECTED_CELLS, "combinations of levels")
-        except TooLargeError:
-            groups = collect_at_most(pair_statistics(cells, spec, slices), MAX_COLLECTED_PAIRS, "pairs of levels")
+        """Take in ``cell_statistics``, which are computed once, in the first form that is small enough."""
+        self._pairs = None
+        with cached(cells):
+            found = cells.limit(MAX_COLLECTED_CELLS + 1).toArrow()
+            if len(found) > MAX_COLLECTED_CELLS:
+                found = self._merge(cells, spec, slices)
+        self._groups = found.to_pandas()
         # Pairs count every row several times over, which does not change the ranking.
-        levels = {column: rank_levels(groups.groupby(_level(column)).n.sum()) for column in spec.categories}
+        levels = {column: rank_levels(self._groups.groupby(_level(column)).n.sum()) for column in spec.categories}
+        if sum(map(len, levels.values())) > spec.max_levels:
+            raise TooLargeError(f"more than {spec.max_levels:,} category levels")
         self.layout = FeatureLayout(spec, levels)
-        if self.layout.width > MAX_DENSE_WIDTH:
-            raise TooLargeError(f"more than {MAX_DENSE_WIDTH:,} features")
-        self._groups = groups
 
     def __getitem__(self, slice_name: str) -> pd.Series:
         """The values of a slice column, from which to build a mask for ``moments``."""
@@ -169,12 +190,41 @@ class MomentTable:
 
     def moments(self, mask: pd.Series | None = None) -> Moments:
         """The moments of all rows, or of the slices that ``mask`` selects."""
-        return Moments.from_statistics(self._groups if mask is None else self._groups[mask], self.layout)
+        groups = self._groups if mask is None else self._groups[mask]
+        return Moments.from_statistics(groups, self.layout, None if self._pairs is None else self._together(groups))
+
+    def moments_for_tasks(self) -> Moments:
+        """The moments of all rows, to be sent along with tasks; ``TooLargeError`` if the pairs had to stay in Spark."""
+        if self._pairs is not None:
+            raise TooLargeError(f"more than {MAX_COLLECTED_PAIRS:,} pairs of levels to send to every task")
+        return self.moments()
 
     def split(self, held_out: pd.Series) -> tuple[Moments, Moments]:
         """The moments of the training side and of the slices that ``held_out`` selects."""
         return self.moments(~held_out), self.moments(held_out)
 
+    def _merge(self, cells: DataFrame, spec: FeatureSpec, slices: Sequence[str]) -> pa.Table:
+        """The statistics of pairs of levels or, if those have to stay in Spark, of single levels."""
+        keys = [_SLICE_ID, *slices]
+        cells = cells.withColumn(_SLICE_ID, F.xxhash64(F.to_json(F.struct(F.lit(0), *slices))))
+        pairs = checkpointed(merged_statistics(cells, spec, keys))
+        if pairs.count() <= MAX_COLLECTED_PAIRS:
+            return pairs.toArrow()
+        plain_names = {_level(column): column for column in spec.categories}
+        self._pairs = pairs.select(_SLICE_ID, "n", *plain_names).withColumnsRenamed(plain_names)
+        # This checks the number of levels, which bounds the rows per slice.
+        FeatureLayout.fit(self._pairs, spec)
+        return merged_statistics(cells, spec, keys, order=1).toArrow()
+
+    def _together(self, groups: pd.DataFrame) -> Sparse:
+        """The stored counts of pairs of indicators, over the slices of ``groups``."""
+        layout = self.layout
+        chosen = self._pairs.where(F.col(_SLICE_ID).isin(groups[_SLICE_ID].unique().tolist()))
+        positions = F.array_compact(F.array(*map(layout.hot_position, layout.levels)).cast("array<bigint>"))
+        both_set = with_indices(chosen, layout.levels).select(positions.alias("at"), "n").where("size(at) = 2")
+        entries = both_set.groupBy(F.col("at")[0].alias("first"), F.col("at")[1].alias("second"))
+        return Sparse(checkpointed(entries.agg(F.sum("n").cast("double").alias("value"))), layout.width + 1)
+
 
 def summarize(rows: DataFrame, spec: FeatureSpec, **slices: Column) -> MomentTable:
     """The statistics of usable rows, kept apart by the given slice columns, from one pass."""
@@ -192,8 +242,8 @@ def _level(category: str) -> str:
     return f"level_of_{category}"
 
 
-def _category_pairs(spec: FeatureSpec) -> list[tuple[str, ...]]:
-    return list(combinations(spec.categories, min(2, len(spec.categories))))
+def _category_sets(spec: FeatureSpec, order: int) -> list[tuple[str, ...]]:
+    return list(combinations(spec.categories, min(order, len(spec.categories))))
 
 
 def _value_pairs(spec: FeatureSpec) -> list[tuple[int, int]]:
@@ -212,13 +262,12 @@ def _value_moments(groups: pd.DataFrame, spec: FeatureSpec) -> tuple[np.ndarray,
     matrix = (means - mean).T * counts @ (means - mean)
     for i, j in _value_pairs(spec):
         matrix[i, j] = matrix[j, i] = matrix[i, j] + groups[f"scatter_{i}_{j}"].sum()
-    return mean, _without_constants(matrix, low == high)
-
-
-def _set_symmetric(matrix: np.ndarray, rows: list[int], columns: list[int], block: np.ndarray) -> None:
-    matrix[np.ix_(rows, columns)] = block
-    matrix[np.ix_(columns, rows)] = block.T
+    varies = (low < high) & (np.diag(matrix) > 0)
+    return mean, matrix * np.outer(varies, varies)
 
 
-def _without_constants(matrix: np.ndarray, constant: np.ndarray) -> np.ndarray:
-    return matrix * np.outer(~constant, ~constant)
+def _sparse(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], size: int) -> Sparse:
+    """A matrix from blocks of first positions, second positions and values, which are broadcast together."""
+    columns = zip(*(np.broadcast_arrays(*block) for block in blocks))
+    flat = [np.concatenate([part.ravel() for part in column]) for column in columns]
+    return Sparse(pa.table(flat, ["first", "second", "value"]), size)

@@ -1,64 +1,120 @@
-"""The last step of a linear fit: from a small correlation matrix to coefficients."""
+"""The last step of every linear fit: from a correlation matrix of any width to coefficients."""
 
 from __future__ import annotations
 
-import logging
+from dataclasses import dataclass
 
 import numpy as np
 
-logger = logging.getLogger(__name__)
+from shelfcast.operators.scatter import Symmetric
+
+MAX_DIRECT_WIDTH = 1024
+"""Linear systems up to this width are factorised. Conjugate gradients find the same solution of wider ones."""
 
 # Directions in which standardised features vary less than this are taken as exactly collinear.
 _RANK_TOLERANCE = 1e-11
+# Relative to the target: what the iterations aim for, and what a result must reach in any case.
+_RESIDUAL_TOLERANCE = 1e-14
 _OPTIMALITY_TOLERANCE = 1e-10
+_ACCEPTED_VIOLATION = 1e-5
 _STEPS_PER_CHECK = 50
-_MAX_CHECKS = 2_000
+_MAX_STEPS = 100_000
+
+
+class ConvergenceError(ArithmeticError):
+    """A fit did not reach its minimum."""
 
 
-def minimise(correlation: np.ndarray, target: np.ndarray, l1: float, l2: float) -> np.ndarray:
+def minimise(correlation: np.ndarray | Symmetric, target: np.ndarray, l1: float, l2: float) -> np.ndarray:
     """The ``w`` that minimises ``w'Cw / 2 - target'w + l1 * sum|w| + l2 * sum(w^2) / 2``.
 
     Nested categories make ``C`` singular. Among equal minima the shortest ``w`` is taken, so the
-    result does not depend on the order of the features.
+    result does not depend on the order of the features. The optimality conditions are checked,
+    and ``ConvergenceError`` is raised if they do not hold.
     """
-    curvature = correlation + l2 * np.eye(len(target))
     if not target.any():
         return np.zeros(len(target))
-    if l1 == 0:
-        regular = l2 > _RANK_TOLERANCE**0.5
-        return np.linalg.solve(curvature, target) if regular else _shortest_solution(curvature, target)
-
-    # Accelerated proximal gradient steps find out which coefficients are non-zero. Given their
-    # signs the problem is linear, so the exact solution is tried every few steps.
-    tolerance = _OPTIMALITY_TOLERANCE * np.abs(target).max()
-    step = 1 / np.linalg.eigvalsh(curvature)[-1]
-    weights = ahead = np.zeros(len(target))
-    run = 0
-    for _ in range(_MAX_CHECKS):
-        for _ in range(_STEPS_PER_CHECK):
-            moved = ahead + step * (target - curvature @ ahead)
-            shrunk = np.sign(moved) * np.maximum(np.abs(moved) - step * l1, 0)
-            run = 0 if (ahead - shrunk) @ (shrunk - weights) > 0 else run + 1
-            weights, ahead = shrunk, shrunk + run / (run + 3) * (shrunk - weights)
-        for candidate in (_given_signs(curvature, target, l1, np.sign(weights)), weights):
-            if _violation(curvature, target, l1, candidate) <= tolerance:
-                return candidate
-    logger.warning("the L1 fit stopped %.3g short of optimal", _violation(curvature, target, l1, weights))
+    if len(target) <= MAX_DIRECT_WIDTH and not isinstance(correlation, np.ndarray):
+        correlation = correlation.dense()
+    problem = _Problem(correlation, target, l1, l2)
+    weights = problem.find_signs() if l1 else problem.given_signs(np.ones(len(target)))
+    if not (violation := problem.violation(weights)) <= _ACCEPTED_VIOLATION:
+        raise ConvergenceError(f"the linear fit stopped {violation:.3g} short of optimal")
     return weights
 
 
-def _shortest_solution(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
-    return np.linalg.pinv(matrix, rcond=_RANK_TOLERANCE, hermitian=True) @ target
+@dataclass(frozen=True, eq=False)
+class _Problem:
+    correlation: np.ndarray | Symmetric
+    target: np.ndarray
+    l1: float
+    l2: float
 
+    def curve(self, weights: np.ndarray) -> np.ndarray:
+        return self.correlation @ weights + self.l2 * weights
 
-def _given_signs(curvature: np.ndarray, target: np.ndarray, l1: float, signs: np.ndarray) -> np.ndarray:
-    kept = signs != 0
-    weights = np.zeros(len(target))
-    weights[kept] = _shortest_solution(curvature[np.ix_(kept, kept)], (target - l1 * signs)[kept])
-    return weights
+    def violation(self, weights: np.ndarray) -> float:
+        """How far ``weights`` are from the optimality conditions, relative to the target; zero at a minimum."""
+        pull = self.target - self.curve(weights)
+        misses = np.where(weights == 0, np.abs(pull) - self.l1, np.abs(pull - self.l1 * np.sign(weights)))
+        return misses.max() / np.abs(self.target).max()
 
+    def find_signs(self) -> np.ndarray:
+        """Accelerated proximal gradient steps find out which coefficients are non-zero.
 
-def _violation(curvature: np.ndarray, target: np.ndarray, l1: float, weights: np.ndarray) -> float:
-    """How far ``weights`` are from the optimality conditions; zero at a minimum."""
-    pull = target - curvature @ weights
-    return np.where(weights == 0, np.abs(pull) - l1, np.abs(pull - l1 * np.sign(weights))).max()
+        Given their signs the problem is linear, so the exact solution is tried whenever they have changed.
+        """
+        step = 1 / self._greatest_curvature()
+        weights = ahead = signs = np.zeros(len(self.target))
+        run = 0
+        for _ in range(_MAX_STEPS // _STEPS_PER_CHECK):
+            for _ in range(_STEPS_PER_CHECK):
+                moved = ahead + step * (self.target - self.curve(ahead))
+                shrunk = np.sign(moved) * np.maximum(np.abs(moved) - step * self.l1, 0)
+                run = 0 if (ahead - shrunk) @ (shrunk - weights) > 0 else run + 1
+                weights, ahead = shrunk, shrunk + run / (run + 3) * (shrunk - weights)
+            tried, signs = signs, np.sign(weights)
+            exact = [] if np.array_equal(tried, signs) else [self.given_signs(signs)]
+            for candidate in (*exact, weights):
+                if self.violation(candidate) <= _OPTIMALITY_TOLERANCE:
+                    return candidate
+        return weights
+
+    def given_signs(self, signs: np.ndarray) -> np.ndarray:
+        """The shortest minimum on the assumption that the coefficients have these signs."""
+        kept = signs != 0
+        wanted = kept * (self.target - self.l1 * signs)
+        if not isinstance(self.correlation, np.ndarray):
+            return self._conjugate_gradients(kept, wanted)
+        curvature = self.correlation[np.ix_(kept, kept)] + self.l2 * np.eye(np.count_nonzero(kept))
+        weights = np.zeros(len(wanted))
+        if self.l2 > _RANK_TOLERANCE**0.5:
+            weights[kept] = np.linalg.solve(curvature, wanted[kept])
+        else:
+            weights[kept] = np.linalg.lstsq(curvature, wanted[kept], rcond=_RANK_TOLERANCE)[0]
+        return weights
+
+    def _conjugate_gradients(self, kept: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Starting from zero, the steps never enter a flat direction, which gives the shortest solution."""
+        weights, residual, direction = np.zeros(len(wanted)), wanted, wanted
+        best, least = weights, wanted @ wanted
+        for _ in range(_MAX_STEPS):
+            bent = kept * self.curve(direction)
+            if direction @ bent <= _RANK_TOLERANCE * (direction @ direction):
+                break
+            before = residual @ residual
+            length = before / (direction @ bent)
+            weights, residual = weights + length * direction, residual - length * bent
+            direction = residual + (residual @ residual) / before * direction
+            if residual @ residual < least:
+                best, least = weights, residual @ residual
+            if least <= _RESIDUAL_TOLERANCE**2 * (wanted @ wanted):
+                break
+        return best
+
+    def _greatest_curvature(self) -> float:
+        """By power iteration, which approaches it from below, and therefore with a margin."""
+        vector = np.random.default_rng(0).normal(size=len(self.target))
+        for _ in range(_STEPS_PER_CHECK):
+            vector = self.curve(vector / np.linalg.norm(vector))
+        return 1.1 * float(np.linalg.norm(vector))

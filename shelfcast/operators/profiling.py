@@ -101,12 +101,12 @@ def describe_features(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     nonzero = {column: f"nonzero_{place}" for place, column in enumerate(spec.numbers)}
     table = summarize(rows, spec, **{name: F.col(column) != 0 for column, name in nonzero.items()})
     whole, layout = table.moments(), table.layout
-    mean, sd = whole.mean.tolist(), whole.sd.tolist()
+    mean, sd, with_label = whole.mean.tolist(), whole.sd.tolist(), whole.label_scatter.tolist()
     summary = []
     for position, (name, (column, level)) in enumerate(zip(layout.names, layout.features)):
         n_nonzero = table.moments(table[nonzero[column]]).n if level is None else round(mean[position] * whole.n)
         scale = whole.n * sd[position] * sd[-1]
-        correlation = float(whole.scatter[position, -1]) / scale if scale else None
+        correlation = with_label[position] / scale if scale else None
         figures = (mean[position], sd[position], correlation) if whole.n else (None, None, None)
         summary.append((position, name, n_nonzero, *figures))
     schema = "position int, feature string, n_nonzero bigint, mean double, sd double, label_correlation double"

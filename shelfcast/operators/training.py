@@ -3,28 +3,34 @@
 from __future__ import annotations
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from shelfcast.operators.cells import training_cells
-from shelfcast.operators.features import FeatureLayout
+from shelfcast.operators.cells import CellEncoder, needs_rows
 from shelfcast.operators.linear import LinearModel, fit_linear
 from shelfcast.operators.mllib_model import MLlibModel
-from shelfcast.presets import Linear, Settings, TreeSettings
+from shelfcast.operators.moments import summarize_split
+from shelfcast.presets import Linear, Settings
 from shelfcast.spec import FeatureSpec
 
 Model = LinearModel | MLlibModel
 """Anything with a ``layout`` and a ``score`` method that adds ``prediction`` to raw rows."""
 
 
-def fit_model(rows: DataFrame, spec: FeatureSpec, settings: Settings | Estimator) -> Model:
-    """Learn the vocabularies and fit a regressor on usable rows.
+def fit_model(
+    rows: DataFrame, spec: FeatureSpec, settings: Settings | Estimator, held_out: Column | None = None
+) -> Model:
+    """Learn the vocabularies and fit a regressor on usable rows; without any, the model scores nothing.
 
-    ``settings`` may also be any MLlib regressor with its default column names. It is then given
-    every encoded row, without the aggregation that the built-in families benefit from.
+    Rows that are ``held_out`` count only for the vocabularies. ``settings`` may also be any MLlib
+    regressor with its default column names, which is given every row with its numbers unbinned.
     """
     if isinstance(settings, Linear):
-        return fit_linear(rows, spec, settings)
-    if isinstance(settings, TreeSettings):
-        return training_cells(rows, spec).fit(settings)
-    layout = FeatureLayout.fit(rows, spec)
-    return MLlibModel(layout, settings.fit(layout.featurize(rows)))
+        if held_out is None:
+            return fit_linear(rows, spec, settings)
+        return LinearModel.from_moments(summarize_split(rows, spec, held_out)[0], settings)
+
+    encoder = CellEncoder.fit(rows, spec, None if held_out is None else ~held_out)
+    if isinstance(settings, Estimator):
+        encoder = encoder.without_bins()
+    encode = encoder.single_rows if needs_rows(settings) else encoder.merged_cells
+    return encode(rows if held_out is None else rows.where(~held_out), {}).fit(settings)

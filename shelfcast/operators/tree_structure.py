@@ -44,7 +44,9 @@ class Node:
 
 
 def tree_nodes(model: MLlibModel) -> list[list[Node]]:
-    """The nodes of each tree of a single tree, a forest or a boosted model."""
+    """The nodes of each tree of a single tree, a forest or a boosted model; no trees if it had no rows."""
+    if model.regressor is None:
+        return []
     features, names = model.layout.features, model.layout.names
     lines = _NODE_LINE.finditer(model.regressor.toDebugString)
 
@@ -83,6 +85,8 @@ def with_tree_predictions(model: MLlibModel, encoded: DataFrame) -> DataFrame:
     A forest predicts the mean of that array. For a boosted model it holds each tree's weighted
     step, and the prediction is their sum.
     """
+    if model.regressor is None:
+        return model.predict(encoded).withColumn(TREE_PREDICTIONS, F.lit(None).cast("array<double>"))
     values = [
         [weight * leaf.prediction for leaf in leaves]
         for weight, leaves in zip(model.regressor.treeWeights, tree_leaves(model))

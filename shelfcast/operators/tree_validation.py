@@ -8,12 +8,12 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cells import training_cells
-from shelfcast.operators.comparison import evaluate_trees
-from shelfcast.operators.linear import LinearModel
-from shelfcast.operators.moments import summarize
+from shelfcast.operators.cells import CellEncoder, training_cells
+from shelfcast.operators.comparison import Score, try_linear, try_on_cells
+from shelfcast.operators.moments import MomentTable, cell_statistics
 from shelfcast.operators.splitting import fold_number, is_held_out
-from shelfcast.presets import Forest, Linear, TreeSettings
+from shelfcast.operators.subsets import SUBSET
+from shelfcast.presets import Boosted, Forest, Linear, Tree
 from shelfcast.runtime import concurrently, local_table
 from shelfcast.spec import FeatureSpec
 
@@ -24,11 +24,10 @@ def cross_validate_forests(rows: DataFrame, spec: FeatureSpec, forests: Sequence
     ``chosen`` marks the forest with the highest mean; ties go to fewer trees, then less depth.
     """
     spark = rows.sparkSession
-    cells = training_cells(rows, spec, {"fold": fold_number(spec, folds)})
-    by_fold = concurrently(
-        spark, lambda fold: evaluate_trees(*cells.split(F.col("fold") == fold), forests), range(folds)
-    )
-    known = {forest: [found[forest].r2 for found in by_fold if found[forest].r2 is not None] for forest in forests}
+    cells = training_cells(rows, spec, forests, {"fold": fold_number(spec, folds)})
+    by_fold = concurrently(spark, lambda fold: try_on_cells(*cells.split(F.col("fold") == fold), forests), range(folds))
+    scores = {forest: [trials[forest].score for trials in by_fold] for forest in forests}
+    known = {forest: [score.r2 for score in scores[forest] if score.r2 is not None] for forest in forests}
     chosen = min(
         (forest for forest in forests if known[forest]),
         key=lambda forest: (-fmean(known[forest]), forest.num_trees, forest.max_depth),
@@ -37,28 +36,34 @@ def cross_validate_forests(rows: DataFrame, spec: FeatureSpec, forests: Sequence
     return local_table(
         spark,
         [
-            (forest.num_trees, forest.max_depth, fold, found[forest].n, found[forest].r2, forest == chosen)
+            (forest.num_trees, forest.max_depth, fold, score.n_holdout, score.r2, forest == chosen)
             for forest in forests
-            for fold, found in enumerate(by_fold)
+            for fold, score in enumerate(scores[forest])
         ],
         "num_trees int, max_depth int, fold int, n_holdout bigint, r2 double, chosen boolean",
     )
 
 
 def compare_over_seeds(
-    rows: DataFrame, spec: FeatureSpec, seeds: Sequence[int], linear: Linear, tree: TreeSettings
+    rows: DataFrame, spec: FeatureSpec, seeds: Sequence[int], linear: Linear, tree: Tree | Boosted
 ) -> DataFrame:
     """Hold-out R-squared of a linear and a tree model under the split of each seed.
 
-    Every row's side under all seeds is carried along, so more seeds need no more passes.
+    Rows are grouped by cell once, with conditional aggregates for both sides of every split. So
+    more seeds need neither more passes nor more keys in the shuffle.
     """
     spark = rows.sparkSession
-    sides = {f"held_out_{place}": is_held_out(spec, seed=seed) for place, seed in enumerate(seeds)}
-    table = summarize(rows, spec, **sides)
-    cells = training_cells(rows, spec, sides)
-    trees = concurrently(spark, lambda side: evaluate_trees(*cells.split(F.col(side)), [tree])[tree], sides)
-    results = []
-    for seed, side, accuracy in zip(seeds, sides, trees):
-        train, holdout = table.split(table[side])
-        results.append((seed, holdout.n, LinearModel.from_moments(train, linear).r2(holdout), accuracy.r2))
+    splits = [is_held_out(spec, seed=seed) for seed in seeds]
+    sides = [side for held_out in splits for side in (~held_out, held_out)]
+    table = MomentTable(cell_statistics(rows, spec, subsets=sides), spec, [SUBSET])
+    cells = CellEncoder.fit(rows, spec).merged_cells(rows, {}, sides)
+
+    def scores(split: int) -> tuple[Score, Score]:
+        both = (2 * split, 2 * split + 1)
+        trials = try_linear(*(table.moments(table[SUBSET] == side) for side in both), [linear])
+        trials |= try_on_cells(*(cells.where(F.col(SUBSET) == side) for side in both), [tree])
+        return trials[linear].score, trials[tree].score
+
+    found = concurrently(spark, scores, range(len(seeds)))
+    results = [(seed, by_line.n_holdout, by_line.r2, by_tree.r2) for seed, (by_line, by_tree) in zip(seeds, found)]
     return local_table(spark, results, "seed int, n_holdout bigint, linear_r2 double, tree_r2 double")

@@ -26,13 +26,14 @@ from shelfcast.spec import LABEL, PREDICTION, FeatureSpec
 
 def fit_tree_table(rows: DataFrame, spec: FeatureSpec, settings: Tree) -> DataFrame:
     """Fit one tree and list its nodes, each with the count and mean label of the rows that reach it."""
-    cells = training_cells(rows, spec)
-    model = cells.fit(settings)
-    counts, means = _node_statistics(model, cells)
-    nodes = [
-        (node.number, node.feature, node.threshold, counts[node.number], means[node.number])
-        for node in tree_nodes(model)[0]
-    ]
+    cells = training_cells(rows, spec, [settings])
+    model, nodes = cells.fit(settings), []
+    if model.regressor:
+        counts, means = _node_statistics(model, cells)
+        nodes = [
+            (node.number, node.feature, node.threshold, counts[node.number], means[node.number])
+            for node in tree_nodes(model)[0]
+        ]
     schema = "node int, feature string, threshold double, n_rows bigint, prediction double"
     return local_table(rows.sparkSession, sorted(nodes), schema)
 
@@ -43,8 +44,12 @@ def depth_sweep(rows: DataFrame, spec: FeatureSpec, held_out: Column, depths: Se
     A greedy tree cut off at some depth is the tree that would have been grown to that depth, so
     only the deepest one is fitted.
     """
-    train, holdout = split_cells(rows, spec, held_out)
-    model = train.fit(Tree(max_depth=max(depths)))
+    schema = "max_depth int, n_train bigint, n_holdout bigint, n_leaves int, train_r2 double, r2 double"
+    deepest = Tree(max_depth=max(depths))
+    train, holdout = split_cells(rows, spec, [deepest], held_out)
+    if not train.count_rows():
+        return local_table(rows.sparkSession, [(depth, 0, holdout.count_rows(), 0, None, None) for depth in depths], schema)
+    model = train.fit(deepest)
     _, means = _node_statistics(model, train)
     paths = [leaf.path for leaf in tree_leaves(model)[0]]
     cuts = [[path[: depth + 1][-1] for path in paths] for depth in depths]
@@ -57,7 +62,7 @@ def depth_sweep(rows: DataFrame, spec: FeatureSpec, held_out: Column, depths: Se
             (depth, on_train.n, on_holdout.n, len(set(cut)), on_train.r2, on_holdout.r2)
             for depth, cut, on_train, on_holdout in zip(depths, cuts, fitted, tested)
         ],
-        "max_depth int, n_train bigint, n_holdout bigint, n_leaves int, train_r2 double, r2 double",
+        schema,
     )
 
 
@@ -84,7 +89,7 @@ def forest_spread(forest: MLlibModel, rows: DataFrame, keep: Sequence[str]) -> D
 
 def feature_importance(spark: SparkSession, model: MLlibModel) -> DataFrame:
     """Each feature's share of the squared error that splits remove, averaged over the trees."""
-    shares = model.regressor.featureImportances.toArray().tolist()
+    shares = model.regressor.featureImportances.toArray().tolist() if model.regressor else [0.0] * model.layout.width
     columns = [column for column, _ in model.layout.features]
     return local_table(
         spark, zip(model.layout.names, columns, shares), "feature string, column_name string, importance double"

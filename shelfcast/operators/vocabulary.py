@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.nested import constant_map, record
+from shelfcast.operators.lookup import look_up
 from shelfcast.operators.ranking import with_place
 from shelfcast.runtime import TooLargeError, collect_at_most, local_table
 
@@ -36,14 +37,9 @@ def stack_levels(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return rows.unpivot(list(keep), list(columns), "column_name", "level").where("level IS NOT NULL")
 
 
-def level_counts(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
-    """``column_name``, ``level`` and ``n_rows`` for all columns in one pass.
-
-    A ``weight`` column says how many rows each input row stands for.
-    """
-    levels = stack_levels(rows, columns, [weight] if weight else [])
-    n_rows = F.sum(weight) if weight else F.count("*")
-    return levels.groupBy("column_name", "level").agg(n_rows.alias("n_rows"))
+def level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name``, ``level`` and ``n_rows`` for all columns in one pass."""
+    return stack_levels(rows, columns).groupBy("column_name", "level").agg(F.count("*").alias("n_rows"))
 
 
 def rank_levels(counts: pd.Series) -> tuple[str, ...]:
@@ -149,11 +145,9 @@ class Vocabulary:
         return coded.where("level_index <= width").select(*keep, "column_name", "width", hot_position)
 
     def _join_indices(self, rows: DataFrame) -> DataFrame:
-        """Look the indices up by shuffle joins, whose hot levels adaptive execution splits."""
+        """Look the indices up in the table, with the commonest levels and the nulls kept out of its way."""
         for column, size in self.sizes.items():
-            known = self.table.where(F.col("column_name") == column)
-            known = known.selectExpr("level AS _level", "double(level_index) AS _index")
-            joined = rows.join(known, F.col(column) == F.col("_level"), "left")
-            index = F.coalesce("_index", F.lit(float(size)))
-            rows = joined.withColumn(index_column(column), index).drop("_level", "_index")
+            known = self.table.where(F.col("column_name") == column).select(F.col("level").alias(column), "level_index")
+            index = F.coalesce("_known.level_index", F.lit(size)).cast("double")
+            rows = look_up(rows, known, column, "_known").withColumn(index_column(column), index).drop("_known")
         return rows

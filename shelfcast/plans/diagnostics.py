@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import evaluation
-from shelfcast.operators.linear import LinearModel, fit_linear
-from shelfcast.operators.moments import summarize_split
+from shelfcast.operators.linear import fit_linear
 from shelfcast.operators.splitting import is_held_out
+from shelfcast.operators.training import fit_model
 from shelfcast.presets import RIDGE
 from shelfcast.sources.retail import SALES, training_history
 
@@ -43,5 +43,4 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, held_out = training_history(spark, data_dir), is_held_out(SALES)
-    train, _ = summarize_split(rows, SALES, held_out)
-    return LinearModel.from_moments(train, RIDGE).score(rows.where(held_out))
+    return fit_model(rows, SALES, RIDGE, held_out).score(rows.where(held_out))

@@ -11,7 +11,7 @@ from shelfcast.operators.linear import LinearModel, fit_linear
 from shelfcast.operators.linear_validation import regularisation_path
 from shelfcast.operators.moments import summarize, summarize_split
 from shelfcast.operators.splitting import is_held_out
-from shelfcast.operators.wide_ridge import fit_wide_ridge
+from shelfcast.operators.wide_linear import fit_wide
 from shelfcast.presets import LASSO, LINEAR_PRESETS, OLS, RIDGE
 from shelfcast.runtime import local_table, new_work_folder
 from shelfcast.sources.retail import HISTORY, REPORTS, REQUESTS, SALES, training_history
@@ -69,15 +69,29 @@ def per_outlet_type_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_ridge_fit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ridge with an indicator for every item. Stores the coefficients and returns a summary of the fit."""
-    fit = fit_wide_ridge(training_history(spark, data_dir), SALES, "item_id", is_held_out(SALES), RIDGE.reg_param)
+    fit = fit_wide(training_history(spark, data_dir), SALES, "item_id", is_held_out(SALES), [RIDGE])[RIDGE]
     fit.model.coefficient_table().write.parquet(folder or new_work_folder(spark, "wide-ridge"))
+    penalised_mse = fit.objective and 2 * fit.objective
     return local_table(
         spark,
-        [(fit.n_features, fit.n_train, fit.n_holdout, fit.objective, fit.r2)],
+        [(fit.n_features, fit.n_train, fit.n_holdout, penalised_mse, fit.r2)],
         "n_features bigint, n_train bigint, n_holdout bigint, objective double, r2 double",
     )
 
 
+def wide_linear_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares, ridge and lasso with an indicator for every item: their minima and hold-out R-squared."""
+    fits = fit_wide(training_history(spark, data_dir), SALES, "item_id", is_held_out(SALES), LINEAR_PRESETS.values())
+    return local_table(
+        spark,
+        [
+            (name, fit.n_features, fit.n_train, fit.n_holdout, fit.objective, fit.r2)
+            for name, fit in zip(LINEAR_PRESETS, fits.values())
+        ],
+        "model string, n_features bigint, n_train bigint, n_holdout bigint, objective double, r2 double",
+    )
+
+
 def refit_with_reported_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge reported sales into the stored labeled requests, and refit ridge on those and the history."""
     labeled = LabeledRequests(spark, folder or new_work_folder(spark, "labeled-requests"), SALES)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.jobs.csv_models import compare_on_csv
 from shelfcast.jobs.forest_sweep import resumable_forest_sweep
 from shelfcast.operators import linear_validation, tree_validation
-from shelfcast.operators.comparison import Score, compare_models, leaderboard
+from shelfcast.operators.blending import stack_models
+from shelfcast.operators.comparison import Comparison, Score, compare_models, leaderboard
 from shelfcast.operators.grouped_linear import leave_one_group_out
 from shelfcast.operators.splitting import is_held_out
+from shelfcast.operators.tree_samples import first_tree_leaf_rows
 from shelfcast.presets import (
     ALL_PRESETS,
     FOREST_SIZES,
@@ -19,6 +22,7 @@ from shelfcast.presets import (
     RIDGE,
     SEED,
     TREE_PRESETS,
+    Boosted,
     Forest,
     Linear,
     Settings,
@@ -45,20 +49,47 @@ def compare_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def penalty_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out R-squared of least squares, ridge and lasso on the history."""
-    return _linear_preset_table(spark, _scores_on_history(spark, data_dir, LINEAR_PRESETS.values()))
+    return _linear_preset_table(spark, _compare_on_history(spark, data_dir, LINEAR_PRESETS.values()).scores)
 
 
 def penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out R-squared of four penalty strengths, each as ridge, lasso and an even mix."""
     grid = [Linear(reg_param, l1_ratio) for reg_param in (1.0, 10.0, 13.0, 100.0) for l1_ratio in (0.0, 0.5, 1.0)]
-    scores = _scores_on_history(spark, data_dir, grid)
+    scores = _compare_on_history(spark, data_dir, grid).scores
     rows = [(settings.reg_param, settings.l1_ratio, *score) for settings, score in scores.items()]
     return local_table(spark, rows, f"reg_param double, l1_ratio double, {_SCORE_COLUMNS}")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All thirteen presets with their settings, ranked by R-squared on one hold-out of the history."""
-    return leaderboard(spark, ALL_PRESETS, _scores_on_history(spark, data_dir, ALL_PRESETS.values()))
+    return leaderboard(spark, ALL_PRESETS, _compare_on_history(spark, data_dir, ALL_PRESETS.values()))
+
+
+def custom_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three presets beside a tree with large leaves and a forest on half samples, with all their settings.
+
+    ``sample_rows`` and ``smallest_leaf`` show on the first tree that the settings took effect.
+    """
+    models = {name: TREE_PRESETS[name] for name in ("tree", "forest_20", "boosted")}
+    models |= {"custom_tree": Tree(min_leaf_rows=200), "custom_forest": Forest(row_share=0.5)}
+    comparison = _compare_on_history(spark, data_dir, models.values())
+    rows = []
+    for name, settings in models.items():
+        model, score = comparison.trials[settings]
+        leaves = first_tree_leaf_rows(model.regressor)
+        chosen = (settings.min_leaf_rows, getattr(settings, "row_share", 1.0), comparison.describe(settings))
+        rows.append((name, *chosen, score.n_train, sum(leaves), min(leaves, default=0), score.r2))
+    schema = "model string, min_leaf_rows int, row_share double, params string, n_train bigint"
+    return local_table(spark, rows, f"{schema}, sample_rows bigint, smallest_leaf bigint, r2 double")
+
+
+def stacked_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out as predicted by ridge, a forest, a boosted model, and their blend with out-of-fold weights."""
+    members = {"ridge": RIDGE, "forest": Forest(), "boosted": Boosted()}
+    blend = stack_models(training_history(spark, data_dir), SALES, is_held_out(SALES), members, 4, ["row_id"])
+    *predictions, blended = blend.holdout.columns
+    weights = [F.lit(weight).alias(f"{name}_weight") for name, weight in blend.weights.items()]
+    return blend.holdout.select(*predictions, *weights, blended)
 
 
 def forest_size_sweep(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -114,8 +145,8 @@ def quarterly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_validation.backtest(rows, SALES, RIDGE, happened="sales_week", arrived="loaded_at")
 
 
-def _scores_on_history(spark: SparkSession, data_dir: str, candidates: Iterable[Settings]) -> dict[Settings, Score]:
-    return compare_models(training_history(spark, data_dir), SALES, is_held_out(SALES), candidates).scores
+def _compare_on_history(spark: SparkSession, data_dir: str, candidates: Iterable[Settings]) -> Comparison:
+    return compare_models(training_history(spark, data_dir), SALES, is_held_out(SALES), candidates)
 
 
 def _scores_on_csv(spark: SparkSession, data_dir: str, candidates: Iterable[Settings]) -> dict[Settings, Score]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import boosting, trees
-from shelfcast.operators.cells import split_cells
 from shelfcast.operators.splitting import is_held_out
 from shelfcast.operators.training import fit_model
 from shelfcast.presets import SCORING_FOREST, Boosted, Forest, Tree
@@ -22,8 +21,7 @@ def decision_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-tree forest's prediction for each hold-out row, and how far its trees disagree."""
     rows, held_out = training_history(spark, data_dir), is_held_out(SALES)
-    train, _ = split_cells(rows, SALES, held_out)
-    forest = train.fit(Forest())
+    forest = fit_model(rows, SALES, Forest(), held_out)
     return trees.forest_spread(forest, on_all_cores(rows.where(held_out)), ["row_id", LABEL])
 
 

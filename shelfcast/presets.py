@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
@@ -32,37 +32,50 @@ class Linear:
         if self.reg_param < 0 or not 0 <= self.l1_ratio <= 1:
             raise ValueError("reg_param must not be negative, and l1_ratio must lie in [0, 1]")
 
+    def penalties(self, label_sd: float) -> tuple[float, float]:
+        """The factors of ``sum|w|`` and of ``sum(w^2) / 2``; the latter is 0 for a constant label."""
+        squares = self.reg_param * (1 - self.l1_ratio)
+        return self.reg_param * self.l1_ratio, float(squares / label_sd) if label_sd else 0.0
+
     def estimator(self) -> LinearRegression:
         return LinearRegression(regParam=self.reg_param, elasticNetParam=self.l1_ratio)
 
 
 @dataclass(frozen=True)
 class Tree:
-    """One greedy squared-error tree whose leaves predict their mean."""
+    """One greedy squared-error tree whose leaves predict their mean and hold at least ``min_leaf_rows``."""
 
     max_depth: int = 5
+    min_leaf_rows: int = 1
 
     @property
     def num_trees(self) -> int:
         return 1
 
     def estimator(self) -> DecisionTreeRegressor:
-        return DecisionTreeRegressor(maxDepth=self.max_depth, seed=SEED)
+        return DecisionTreeRegressor(maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf_rows, seed=SEED)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The mean of trees grown on bootstrap samples, each node choosing among a third of the features."""
+    """The mean of trees grown on bootstrap samples, each node choosing among a third of the features.
+
+    A sample has about ``row_share`` times as many rows as the training set.
+    """
 
     num_trees: int = 20
     max_depth: int = 5
     seed: int = SEED
+    min_leaf_rows: int = 1
+    row_share: float = 1.0
 
     def estimator(self) -> RandomForestRegressor:
         # MLlib switches off feature sampling for a one-tree forest unless the strategy is named.
         return RandomForestRegressor(
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            subsamplingRate=self.row_share,
             featureSubsetStrategy="onethird",
             cacheNodeIds=self.num_trees >= _MANY_TREES,
             seed=self.seed,
@@ -76,22 +89,21 @@ class Boosted:
     num_trees: int = 10
     max_depth: int = 5
     step_size: float = 0.1
+    min_leaf_rows: int = 1
 
     def estimator(self) -> GBTRegressor:
         return GBTRegressor(
-            maxIter=self.num_trees, maxDepth=self.max_depth, stepSize=self.step_size, seed=SEED
+            maxIter=self.num_trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            stepSize=self.step_size,
+            seed=SEED,
         )
 
 
 TreeSettings = Tree | Forest | Boosted
 Settings = Linear | TreeSettings
 
-
-def describe(settings: Settings) -> str:
-    """The settings as ``name=value`` text for reports."""
-    return ", ".join(f"{name}={value}" for name, value in asdict(settings).items())
-
-
 # The standard penalties and forest sizes.
 OLS = Linear()
 RIDGE = Linear(reg_param=10.0, l1_ratio=0.0)

@@ -25,19 +25,26 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     if isinstance(model, LinearModel):
         description = asdict(model)
     else:
-        model.regressor.save(f"{path}/regressor")
-        description = {"layout": asdict(model.layout), "regressor": type(model.regressor).__name__}
+        description = {"layout": asdict(model.layout), "regressor": model.regressor and type(model.regressor).__name__}
+        if model.regressor:
+            model.regressor.save(f"{path}/regressor")
     files.write_text(spark, f"{path}/model.json", json.dumps(description))
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Read a model that scores exactly as the saved one did, without any training rows."""
-    description = json.loads(files.read_text(spark, f"{path}/model.json"), object_hook=_with_tuples)
-    stored = description.pop("layout")
-    layout = FeatureLayout(FeatureSpec(**stored["spec"]), stored["levels"], stored["edges"])
-    if "regressor" in description:
-        return MLlibModel(layout, getattr(regression, description["regressor"]).load(f"{path}/regressor"))
-    return LinearModel(layout, **description)
+    description = read_description(spark, f"{path}/model.json")
+    if "regressor" not in description:
+        return LinearModel(**description)
+    kind = description["regressor"]
+    return MLlibModel(description["layout"], kind and getattr(regression, kind).load(f"{path}/regressor"))
+
+
+def read_description(spark: SparkSession, path: str) -> dict:
+    """The fields of a dataclass with a ``layout`` that was stored as JSON."""
+    description = json.loads(files.read_text(spark, path), object_hook=_with_tuples)
+    stored = description["layout"]
+    return description | {"layout": FeatureLayout(FeatureSpec(**stored["spec"]), stored["levels"], stored["edges"])}
 
 
 def _with_tuples(values: dict) -> dict:

@@ -24,6 +24,8 @@ class FeatureSpec:
         categories: The predictors that hold text; all others hold numbers.
         key: A column that identifies a labeled row, by which rows are split repeatably.
         bins: Into how many equally filled bins tree models divide each number.
+        max_levels: How many levels, of all categories together, a model may have. A model is held in
+            one process and sent to every task, so more raise ``TooLargeError``.
     """
 
     target: str
@@ -31,6 +33,7 @@ class FeatureSpec:
     categories: tuple[str, ...] = ()
     key: str | None = None
     bins: int = 32
+    max_levels: int = 100_000
 
     def __post_init__(self) -> None:
         if not self.predictors or len(set(self.predictors)) < len(self.predictors):

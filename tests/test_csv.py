@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import parse_text
+from shelfcast.jobs import csv_models
 from shelfcast.jobs.csv_models import compare_on_csv, load_labeled, score_lines, train_and_export
 from shelfcast.operators.training import fit_model
 from shelfcast.plans import ingest
@@ -23,7 +24,7 @@ from shelfcast.sources import csv_load, files
 from shelfcast.sources.csv_input import CsvLayout, infer_layout, open_csv, scan_csv
 from shelfcast.sources.csv_load import LabeledCsvTable
 from shelfcast.sources.csv_output import read_csv_export, write_csv
-from shelfcast.sources.retail import CSV_SALES, SCORING_CSV, TYPED_TRAINING_CSV
+from shelfcast.sources.retail import CSV_SALES, SCORING_CSV, TRAINING_CSV, TYPED_TRAINING_CSV
 from shelfcast.spec import FeatureSpec
 from shelfcast.streaming.scoring import CsvFileScoring
 from tests import made_up
@@ -112,13 +113,27 @@ def test_a_quoted_header_is_no_record(spark, tmp_path, header):
     assert_rows(scanned.select("id", "price__net"), [(1, 2.5)])
 
 
+def test_headers_may_differ_in_case_and_quoting(spark, tmp_path):
+    source = csv_folder(spark, tmp_path, a='"Price",Sales\n1,2\n', b="PRICE,sales\n3,4\n", empty="")
+    assert_rows(scan_csv(source).select("price", "sales"), [(1, 2), (3, 4)])
+
+
+def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
+    small = spark.newSession()
+    small.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    small.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    source = csv_folder(small, tmp_path, a="A,B\n" * 1000, b="A,B\n" * 8, c="A,B\n")
+    assert_rows(scan_csv(source).groupBy("file_name").count(), [("a.csv", 999), ("b.csv", 7)])
+
+
 def test_fields_whose_names_would_clash_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="repeated or reserved: a_b, line"):
         scan_csv(csv_folder(spark, tmp_path, data="A b,a.b,Line\n1,2,3\n"))
 
 
-def test_a_file_with_its_fields_in_another_order_is_refused(spark, tmp_path):
-    source = csv_folder(spark, tmp_path, good="Price,Sales\n1,2\n", swapped="Sales,Price\n2,1\n")
+@pytest.mark.parametrize("header", ["Sales,Price", 'sales,"price"', "Sales,Cost", "Price", "3,4"])
+def test_a_file_with_another_header_is_refused(spark, tmp_path, header):
+    source = csv_folder(spark, tmp_path, good="Price,Sales\n1,2\n", swapped=f"{header}\n2,1\n")
     with pytest.raises(Exception, match="expected the CSV header Price,Sales"):
         scan_csv(source, CsvLayout(("Price", "Sales"))).collect()
 
@@ -140,7 +155,7 @@ def test_no_file_is_loaded_twice(spark, odd_dir, tmp_path, monkeypatch, files_pe
     table.load(source)
     table.load(source)
     ledger = ingest.csv_validated_load(spark, odd_dir).collect()
-    assert_rows(table.ledger(), ledger)
+    assert_rows(table.ledger().drop("file_path"), ledger)
     loaded = [(entry.file_name, entry.n_loaded) for entry in ledger if entry.n_records]
     assert_rows(table.records().groupBy("file_name").count(), loaded)
     rejected = [(entry.file_name, reason, entry[f"n_{reason}"]) for entry in ledger for reason in csv_load.REASONS]
@@ -148,6 +163,24 @@ def test_no_file_is_loaded_twice(spark, odd_dir, tmp_path, monkeypatch, files_pe
     assert {row.line for row in table.quarantine().collect()} <= {line["line"] for line in TABLES["train_csv_lines"]}
 
 
+def test_files_of_one_name_in_two_folders_are_both_loaded(spark, tmp_path):
+    spec = FeatureSpec("sales", ("price",))
+    for day, text in (("day 1", "Price,Note,Sales\n1,x,2\n"), ("day 2", "Price,Note,Sales\n3,x,4\n5,x,6\n")) * 2:
+        csv_folder(spark, tmp_path / day, export=text)
+        table = load_labeled(spark, f"{tmp_path}/day*", spec, f"{tmp_path}/table")
+    assert_rows(table.records().drop("file_path"), [("export.csv", price + 1.0, price) for price in (1, 3, 5)])
+    assert_rows(table.ledger().select("n_loaded"), [(1,), (2,)])
+
+
+def test_a_linear_comparison_stores_only_its_report(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_models, "new_work_folder", lambda *_: str(tmp_path))
+    comparison = compare_on_csv(spark, f"{odd_dir}/train_csv_lines.parquet", CSV_SALES, [OLS], TRAINING_CSV)
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["report.json"]
+    stored = load_labeled(spark, f"{odd_dir}/train_csv_lines.parquet", CSV_SALES, f"{tmp_path}/table", TRAINING_CSV)
+    assert comparison.record_counts.items() >= stored.totals().items() and comparison.record_counts["n_without_key"]
+    assert_rows(comparison.quarantine, stored.quarantine().collect())
+
+
 def test_landing_files_are_scored_once_by_the_same_model(spark, tmp_path):
     training = made_up.write_csv_files(tmp_path / "training", TABLES["train_csv_lines"])
     rows = load_labeled(spark, training, CSV_SALES, f"{tmp_path}/table").training_rows()

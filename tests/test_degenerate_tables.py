@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.boosting import early_stopping_curve
-from shelfcast.operators.cells import NoTrainingRowsError
 from shelfcast.plans import diagnostics, encoding, linear_models, scoring, selection, streams, tree_models
 from shelfcast.presets import Boosted
 from shelfcast.sources.retail import SALES, training_history
@@ -20,6 +19,7 @@ QUERIES_WITH_R2 = [
     linear_models.per_outlet_models,
     linear_models.per_outlet_type_ridge,
     linear_models.wide_ridge_fit,
+    linear_models.wide_linear_comparison,
     selection.penalty_grid,
     selection.cross_validated_ridge,
     selection.cross_validated_forest_grid,
@@ -29,6 +29,7 @@ QUERIES_WITH_R2 = [
     selection.quarterly_backtest,
     selection.split_seed_stability,
     selection.model_leaderboard,
+    selection.custom_model_comparison,
 ]
 LINEAR_FITS = [linear_models.ols_fit, linear_models.ridge_fit, linear_models.lasso_fit, linear_models.lasso_path]
 
@@ -87,8 +88,31 @@ def test_without_history_no_request_is_scored(spark, empty_dir):
     assert_rows(streams.stream_score_requests(spark, empty_dir).select("prediction"), [(None,)] * n_requests)
     for query in (scoring.prediction_breakdown, diagnostics.calibration_deciles, linear_models.model_score):
         assert query(spark, empty_dir).collect() == []
-    with pytest.raises(NoTrainingRowsError):
-        scoring.saved_model_scoring(spark, empty_dir)
+    every_row = slow.table(empty_dir, "score_requests").request_id
+    assert_rows(scoring.saved_model_scoring(spark, empty_dir), [(request_id, False, None) for request_id in every_row])
+    assert_rows(scoring.score_with_fallbacks(spark, empty_dir).select("prediction"), [(None,)] * n_requests)
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (tree_models.tree_depth_sweep, [(depth, 0, 0, 0, None, None) for depth in range(1, 11)]),
+        (tree_models.boosting_early_stop, [(trees, 0, 0, None, None) for trees in range(1, 31)]),
+        (tree_models.forest_feature_importance, [(column, column, 0.0) for column in slow.NUMBERS]),
+        (scoring.model_promotion, [("deployed", 0, 0, None, True)]),
+        (tree_models.decision_tree_fit, []),
+        (tree_models.random_forest_fit, []),
+        (tree_models.gbt_fit, []),
+        (tree_models.scoring_forest_fit, []),
+        (scoring.assortment_scoring, []),
+        (scoring.price_what_if, []),
+        (scoring.portable_model_export, []),
+        (selection.stacked_blend, []),
+    ],
+)
+def test_reports_without_history(spark, empty_dir, query, expected):
+    result = query(spark, empty_dir)
+    assert_rows(result.where("active") if "active" in result.columns else result, expected)
 
 
 def test_without_requests_there_is_still_a_total(spark, tmp_path):

@@ -7,15 +7,16 @@ from hypothesis import strategies as st
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from shelfcast.operators import moments
+from shelfcast.operators import moments, penalized
+from shelfcast.operators.blending import best_mixture
 from shelfcast.operators.evaluation import regression_metrics
 from shelfcast.operators.grouped_linear import fit_planes, leave_one_group_out
 from shelfcast.operators.linear import fit_linear
 from shelfcast.operators.moments import summarize
-from shelfcast.operators.penalized import minimise
+from shelfcast.operators.penalized import ConvergenceError, minimise
 from shelfcast.operators.projection import usable_rows
 from shelfcast.operators.splitting import is_held_out
-from shelfcast.operators.wide_ridge import fit_wide_ridge
+from shelfcast.operators.wide_linear import fit_wide
 from shelfcast.presets import LASSO, OLS, RIDGE, Linear
 from shelfcast.runtime import local_table
 from shelfcast.sources.retail import SALES, training_history
@@ -24,7 +25,11 @@ from tests import brute_force as slow
 from tests import made_up
 from tests.checks import assert_rows, frame
 
-both_ways = pytest.mark.parametrize("max_cells", [10_000, 0], ids=["from cells", "from pairs"])
+
+@pytest.fixture(params=[(10_000, 10_000), (0, 10_000), (0, 0)], ids=["from cells", "from pairs", "pairs in Spark"])
+def every_way(request, monkeypatch):
+    monkeypatch.setattr(moments, "MAX_COLLECTED_CELLS", request.param[0])
+    monkeypatch.setattr(moments, "MAX_COLLECTED_PAIRS", request.param[1])
 
 
 @pytest.mark.parametrize(
@@ -45,10 +50,8 @@ def test_predictions_equal_mllibs(spark, odd_dir, preset):
     np.testing.assert_allclose(both.ours, both.prediction, atol=0.02)
 
 
-@both_ways
 @pytest.mark.parametrize("predictors", [SALES.predictors, SALES.predictors[:2], SALES.categories[:2], SALES.numbers])
-def test_moments_equal_those_of_the_dense_matrix(spark, odd_dir, monkeypatch, max_cells, predictors):
-    monkeypatch.setattr(moments, "MAX_COLLECTED_CELLS", max_cells)
+def test_moments_equal_those_of_the_dense_matrix(spark, odd_dir, every_way, predictors):
     spec = FeatureSpec(SALES.target, predictors, tuple(name for name in predictors if name in SALES.categories))
     table = summarize(training_history(spark, odd_dir), spec, part=F.pmod("row_id", 3))
     found = table.moments(table["part"] != 0)
@@ -56,12 +59,13 @@ def test_moments_equal_those_of_the_dense_matrix(spark, odd_dir, monkeypatch, ma
     dense = np.column_stack([design.x[:, np.isin(design.columns, predictors)], design.y])[design.rows.row_id % 3 != 0]
     assert found.n == len(dense)
     np.testing.assert_allclose(found.mean, dense.mean(axis=0))
-    np.testing.assert_allclose(found.scatter / found.n, np.cov(dense.T, bias=True), atol=1e-10)
+    covariance, vector = np.cov(dense.T, bias=True), np.arange(dense.shape[1]) - 2.5
+    np.testing.assert_allclose(found.scatter.dense() / found.n, covariance, atol=1e-10)
+    np.testing.assert_allclose(found.scatter @ vector / found.n, covariance @ vector)
+    np.testing.assert_allclose(found.sd, dense.std(axis=0))
 
 
-@both_ways
-def test_large_offsets_and_constants_cost_no_precision(spark, monkeypatch, max_cells):
-    monkeypatch.setattr(moments, "MAX_COLLECTED_CELLS", max_cells)
+def test_large_offsets_and_constants_cost_no_precision(spark, every_way):
     spec = FeatureSpec("y", ("x", "constant", "a", "b", "c"), ("a", "b", "c"))
     rows = spark.range(3000, numPartitions=7).selectExpr(
         "1e9 + id % 101 AS x",
@@ -74,11 +78,12 @@ def test_large_offsets_and_constants_cost_no_precision(spark, monkeypatch, max_c
     assert coefficients["constant"] == 0
 
 
-def test_a_design_too_wide_for_a_dense_matrix_is_fitted_iteratively(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize("preset", [OLS, RIDGE, LASSO], ids=str)
+def test_a_design_too_wide_for_a_dense_matrix_is_fitted_iteratively(spark, odd_dir, monkeypatch, preset):
     rows = training_history(spark, odd_dir)
-    exact = fit_linear(rows, SALES, RIDGE)
-    monkeypatch.setattr(moments, "MAX_DENSE_WIDTH", 3)
-    iterative = fit_linear(rows, SALES, RIDGE)
+    exact = fit_linear(rows, SALES, preset)
+    monkeypatch.setattr(penalized, "MAX_DIRECT_WIDTH", 3)
+    iterative = fit_linear(rows, SALES, preset)
     assert (iterative.layout, iterative.n_train) == (exact.layout, exact.n_train)
     assert iterative.coefficients == pytest.approx(exact.coefficients)
     assert iterative.baseline == pytest.approx(exact.baseline)
@@ -101,6 +106,20 @@ def test_l1_fits_are_optimal_on_singular_designs(seed, n_rows, strength, l2):
     assert (weights[0], weights[1]) == pytest.approx((weights[6], -weights[7]), abs=1e-7)
 
 
+def test_a_problem_without_a_minimum_is_an_error():
+    with pytest.raises(ConvergenceError):
+        minimise(np.ones((2, 2)), np.array([1.0, -1.0]), 0, 0)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_no_mixture_beats_the_best_one(seed):
+    rng = np.random.default_rng(seed)
+    errors = rng.normal(size=(seed, 3)) @ rng.normal(size=(3, 3))
+    weights = best_mixture(errors.T @ errors)
+    assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
+    assert np.sum((errors @ weights) ** 2) <= np.sum((errors @ rng.dirichlet([0.3] * 3, 5000).T) ** 2, axis=0).min() + 1e-12
+
+
 def test_planes_need_three_rows_and_two_distinct_predictors(spark):
     groups = {
         "plane": [(0, 0, 1), (1, 0, 3), (0, 1, 4), (1, 1, 6), (float("nan"), 1, 9)],
@@ -126,7 +145,7 @@ def test_a_number_that_varies_only_in_the_left_out_group_is_ignored(spark):
 
 def test_wide_ridge_scores_the_holdout_as_it_reports(spark, odd_dir):
     rows, held_out = training_history(spark, odd_dir), is_held_out(SALES)
-    fit = fit_wide_ridge(rows, SALES, "item_id", held_out, 10.0)
+    fit = fit_wide(rows, SALES, "item_id", held_out, [RIDGE])[RIDGE]
     metrics = regression_metrics(fit.model.score(rows.where(held_out))).first()
     assert (metrics.n_rows, metrics.r2) == (fit.n_holdout, pytest.approx(fit.r2))
 

@@ -125,6 +125,49 @@ def test_wide_ridge_equals_a_dense_fit_with_item_indicators(spark, data_dir, des
     assert_rows(spark.read.parquet(f"{tmp_path}/model"), zip(names, [*line.coefficients, line.intercept]), 1e-7)
 
 
+def test_wide_models_equal_dense_fits_with_item_indicators(spark, data_dir, design):
+    x = np.column_stack([design.x, *(design.rows.item_id == item for item in design.rows.item_id.dropna().unique())])
+    held, expected = design.held_out(), []
+    x_train, y_train = x[~held], design.y[~held]
+    for name, (penalty, mix) in PRESETS.items():
+        line = slow.linear(x_train, y_train, penalty, mix)
+        squares = np.sum((line.coefficients * x_train.std(axis=0)) ** 2) / (2 * y_train.std())
+        objective = slow.lasso_objective(x_train, y_train, line, penalty * mix) + penalty * (1 - mix) * squares
+        expected.append((name, x.shape[1], (~held).sum(), held.sum(), objective, slow.r2(design.y[held], line(x[held]))))
+    assert_rows(linear_models.wide_linear_comparison(spark, data_dir), expected, 1e-7)
+
+
+def test_bad_predictors_are_filled_in_or_averaged(spark, data_dir, design, ridge):
+    levels = {column: set(design.rows[column]) for column in slow.CATEGORIES}
+
+    def is_good(rows, column):
+        return rows[column].isin(levels[column]) if column in levels else np.isfinite(rows[column].astype(float))
+
+    requests = slow.requests(data_dir)
+    mended, n_filled = requests.copy(), 0
+    for key, name in (("item_id", "item_catalog"), ("outlet_identifier", "outlets")):
+        listed = slow.table(data_dir, name).set_index(key).reindex(requests[key]).reset_index(drop=True)
+        for column in set(listed) & set(slow.PREDICTORS):
+            fills = ~is_good(requests, column) & is_good(listed, column)
+            mended[column], n_filled = requests[column].mask(fills, listed[column]), n_filled + fills
+    bad = pd.DataFrame({column: ~is_good(mended, column) for column in slow.PREDICTORS})
+    x = np.where(bad[design.columns], design.x.mean(axis=0), design.encode(mended))
+    assert n_filled.any() and bad.any(axis=None)
+    assert_rows(scoring.score_with_fallbacks(spark, data_dir), zip(requests.request_id, n_filled, bad.sum(axis=1), ridge(x)))
+
+
+def test_promotion_compares_both_models_on_the_last_four_weeks(spark, data_dir, design):
+    labeled = slow.usable(slow.labeled_requests(data_dir))
+    recent = labeled.requested_at >= labeled.requested_at.max() - pd.Timedelta(days=28)
+    tested, columns = design.scorable(labeled[recent]), [slow.TARGET, *slow.PREDICTORS]
+    results = []
+    for train in (design, slow.Design(pd.concat([design.rows[columns], labeled[~recent][columns]]))):
+        errors = slow.linear(train.x, train.y)(train.encode(tested)) - tested[slow.TARGET]
+        results.append((len(train.y), len(tested), np.sqrt(np.mean(errors**2))))
+    wins = results[1][2] < 0.999999 * results[0][2]
+    assert_rows(scoring.model_promotion(spark, data_dir), [("deployed", *results[0], not wins), ("candidate", *results[1], wins)])
+
+
 def test_refit_learns_from_the_latest_reports(spark, data_dir, design):
     columns = [slow.TARGET, *slow.PREDICTORS]
     merged = slow.Design(slow.usable(pd.concat([design.rows[columns], slow.labeled_requests(data_dir)[columns]])))

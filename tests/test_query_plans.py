@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators.cells import training_cells
+from shelfcast.operators.lookup import look_up
 from shelfcast.operators.moments import cell_statistics
+from shelfcast.operators.splitting import is_held_out
 from shelfcast.plans import diagnostics, encoding, ingest, scoring
+from shelfcast.presets import Forest, Tree
 from shelfcast.runtime import TooLargeError, collect_at_most, on_all_cores
 from shelfcast.sources.retail import SALES, training_history
 
@@ -73,11 +77,31 @@ def test_one_scan_and_no_join(spark, odd_dir, plan, query):
     assert text.count("FileScan") == 1 and not re.search("Join|Cartesian", text)
 
 
-def test_fits_read_the_cells_from_a_checkpoint_and_not_from_the_input(spark, odd_dir, plan):
-    text = plan(training_cells(training_history(spark, odd_dir), SALES).table)
+@pytest.mark.parametrize("settings", [Tree(), Forest()], ids=["merged cells", "rows"])
+def test_fits_read_the_cells_from_a_checkpoint_and_not_from_the_input(spark, odd_dir, plan, settings):
+    text = plan(training_cells(training_history(spark, odd_dir), SALES, [settings]).table)
     assert "ExistingRDD" in text and not re.search("FileScan|InMemory", text)
 
 
+def test_more_seeds_add_no_keys_to_the_shuffle(spark, odd_dir, plan):
+    sides = [is_held_out(SALES, seed=seed) for seed in range(3)]
+    text = plan(cell_statistics(training_history(spark, odd_dir), SALES, subsets=sides))
+    (keys,) = re.findall(r"hashpartitioning\((.*?)\)", text)
+    assert keys.count("#") == len(SALES.categories)
+
+
+def test_a_lookup_spreads_hot_and_null_keys(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(80_000, numPartitions=64).selectExpr("CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END AS key")
+    table = session.range(40_000).selectExpr("id AS key", "id + 1 AS value")
+    joined = look_up(rows, table, "key", "entry").select("key", "entry.value", F.spark_partition_id().alias("task")).collect()
+    assert len(joined) == 80_000
+    assert all(value == (key + 1 if key is not None and 0 <= key < 40_000 else None) for key, value, _ in joined)
+    assert all(len({task for key, _, task in joined if key == hot}) == 8 for hot in (0, -1, None))
+
+
 def test_an_input_with_enough_splits_is_not_shuffled(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert on_all_cores(rows) is rows

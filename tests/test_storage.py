@@ -1,24 +1,30 @@
 """Stored parts, keyed tables and models survive crashes, repeats and restarts."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
-from shelfcast.jobs.deployment import score_with_stored_model
+from shelfcast.jobs.deployment import export_pipeline, score_with_stored_model
 from shelfcast.jobs.forest_sweep import resumable_forest_sweep
+from shelfcast.jobs.promotion import ModelRegistry, promote_if_better
 from shelfcast.jobs.retraining import LabeledRequests
 from shelfcast.operators.cells import Cells
+from shelfcast.operators.projection import usable_rows
 from shelfcast.operators.splitting import is_held_out
 from shelfcast.operators.training import fit_model
 from shelfcast.presets import LASSO, RIDGE, SCORING_FOREST, Boosted, Forest, Tree
 from shelfcast.runtime import local_table, new_work_folder, shared_folder
-from shelfcast.sources.models import save_model
+from shelfcast.sources import files
+from shelfcast.sources.models import load_model, save_model
 from shelfcast.sources.parts import PartFolder
 from shelfcast.sources.retail import REPORTS, REQUESTS, SALES, training_history
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.upserts import UpsertTable
+from shelfcast.spec import FeatureSpec
 from tests.checks import assert_rows
 
 
@@ -53,8 +59,40 @@ def test_the_greatest_version_wins_across_snapshots(spark, tmp_path):
         assert_rows(table.read().where("key = 'a'"), [("a", 2, "new")])
         assert not any(path in file for path in table.superseded_paths() for file in table.read().inputFiles())
     assert_rows(table.read(), [("a", 2, "new"), (None, 1, "no key"), ("b", 2, None), ("c", 1, "last")])
-    # All five upserts and the snapshot after the third are now covered by the one after the fifth.
-    assert len(table.superseded_paths()) == 6
+    written = {str(path) for kind in ("changes", "merged") for path in tmp_path.glob(f"*/{kind}")}
+    live = {str(Path(file.removeprefix("file://")).parent) for file in table.read().inputFiles()}
+    assert set(table.superseded_paths()) == written - live and len(live) < len(batches) < len(written)
+
+
+def test_small_batches_never_rewrite_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, version int", ("id",), ("version",), max_changes=2)
+    large = set(table.upsert(spark.range(200_000).selectExpr("xxhash64(id) AS id", "0 AS version")).inputFiles())
+    for version in range(1, 7):
+        table.upsert(spark.range(1).selectExpr("xxhash64(id) AS id", f"{version} AS version"))
+    assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= len(large) + 4
+    assert_rows(table.read().groupBy("version").count(), [(0, 199_999), (6, 1)])
+
+
+def test_a_batch_makes_no_more_file_calls_after_many_others(spark, tmp_path, monkeypatch):
+    calls, open_path = [], files._open
+    monkeypatch.setattr(files, "_open", lambda *arguments: calls.append(arguments) or open_path(*arguments))
+
+    def calls_per_batch(n_parts):
+        folder = tmp_path / str(n_parts)
+        (folder / "_finished").mkdir(parents=True)
+        (folder / "earlier").mkdir()
+        (folder / "earlier" / "live.json").write_text("{}")
+        for number in range(1, n_parts + 1):
+            (folder / "_finished" / f"{number:012d}").write_text("earlier")
+        table = UpsertTable(spark, str(folder), "id bigint, version int", ("id",), ("version",))
+        for _ in range(2):
+            calls.clear()
+            table.upsert(spark.range(1).selectExpr("id", "1 AS version"))
+        PartFolder(spark, str(folder)).write_once("named", lambda path: None)
+        assert (folder / "_finished" / f"{n_parts + 2:012d}").exists()
+        return len(calls)
+
+    assert calls_per_batch(20) == calls_per_batch(2000)
 
 
 def test_reports_can_be_merged_twice_and_in_any_order(spark, odd_dir, tmp_path):
@@ -81,6 +119,41 @@ def test_storing_a_model_changes_no_prediction(spark, odd_dir, tmp_path, make_se
         save_model(spark, model, f"{tmp_path}/model")
 
 
+@pytest.mark.parametrize("settings", [LASSO, SCORING_FOREST], ids=["linear", "forest"])
+def test_a_stock_pipeline_gives_the_same_predictions_even_on_a_threshold(spark, odd_dir, tmp_path, settings):
+    model = fit_model(training_history(spark, odd_dir), SALES, settings)
+    export_pipeline(spark, model, f"{tmp_path}/model")
+    prices = F.array("item_mrp", *map(F.lit, model.layout.edges.get("item_mrp", ())))
+    requests = read_table(spark, odd_dir, REQUESTS).withColumn("item_mrp", F.explode(prices))
+    columns = ["request_id", "item_mrp", "prediction"]
+    expected = model.score(requests).select(*columns).dropna(subset="prediction").collect()
+    assert_rows(PipelineModel.load(f"{tmp_path}/model").transform(requests).select(*columns), expected, 1e-12)
+    assert not any(b"shelfcast" in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
+
+
+def test_only_a_better_and_fully_stored_candidate_becomes_active(spark, tmp_path, monkeypatch):
+    spec = FeatureSpec("y", ("x",))
+
+    def sales(level):
+        rows = spark.range(100).selectExpr("timestamp_seconds(id * 86400) AS at", "id % 7 AS x", f"x + {level} AS y")
+        return usable_rows(rows, spec)
+
+    def run(level):
+        return promote_if_better(ModelRegistry(spark, str(tmp_path)), sales(0), sales(level), spec, RIDGE, "at")
+
+    registry = ModelRegistry(spark, str(tmp_path))
+    misled = run("IF(id < 71, 50, 0)")
+    first = registry.active()
+    assert not misled.promoted and misled.deployed.n_test == 29
+    assert list(registry.versions().values()) == [misled.deployed, misled.candidate] and first == min(registry.versions())
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(files, "rename", lambda *_: 1 / 0)
+        run(50)
+    assert registry.active() == first
+    assert run(50).promoted and load_model(spark, registry.active()).n_train == 171
+    assert not run(50).promoted and len(registry.versions()) == 4
+
+
 def test_scoring_checks_predictors_and_types(spark, odd_dir, tmp_path):
     save_model(spark, fit_model(training_history(spark, odd_dir), SALES, RIDGE), f"{tmp_path}/model")
     requests = read_table(spark, odd_dir, REQUESTS).drop("outlet_type").withColumn("item_mrp", F.lit("12"))
