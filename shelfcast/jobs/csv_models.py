@@ -186,7 +186,8 @@ def _compare_in_one_pass(
     fate = F.coalesce("reason", F.when(~has_key, "without_key").when(is_held_out(spec), "holdout").otherwise("train"))
     is_used = F.col("outcome").isin("train", "holdout")
     values = {LABEL: spec.target, **{column: column for column in spec.predictors}}
-    rows = records.withColumn("outcome", fate).withColumns({name: F.when(is_used, F.col(values[name])) for name in values})
+    used_values = {name: F.when(is_used, F.col(column)) for name, column in values.items()}
+    rows = records.withColumn("outcome", fate).withColumns(used_values)
     with cached(cell_statistics(rows, spec, {"outcome": F.col("outcome")})) as cells:
         found = dict(cells.groupBy("outcome").sum("n").collect())
         table = MomentTable(cells.where(is_used), spec, ["outcome"])

@@ -80,7 +80,7 @@ def best_mixture(error_products: np.ndarray) -> np.ndarray:
     feasible = list(np.eye(size))
     for count in range(2, size + 1):
         for chosen in map(list, combinations(range(size), count)):
-            # Where the weights sum to 1, adding 1 to every product adds only a constant, and it makes the system solvable.
+            # With weights that sum to 1, adding 1 to every product adds a constant and makes the system solvable.
             shares = np.linalg.lstsq(products[np.ix_(chosen, chosen)] + 1, np.ones(count))[0]
             if (shares > 0).all():
                 feasible.append(np.bincount(chosen, shares / shares.sum(), size))

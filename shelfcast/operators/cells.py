@@ -123,7 +123,7 @@ class CellEncoder:
     def fit(cls, rows: DataFrame, spec: FeatureSpec, trains: Column | None = None) -> CellEncoder:
         """Learn the levels from all usable rows, and all else from those that satisfy ``trains``."""
         trains = F.lit(True) if trains is None else trains
-        sketches = [f"approx_top_k({quoted(column)}, {_SKETCHED_LEVELS}, {_SKETCHED_LEVELS})" for column in spec.categories]
+        sketches = [f"approx_top_k({quoted(name)}, {_SKETCHED_LEVELS}, {_SKETCHED_LEVELS})" for name in spec.categories]
         n_rows, n_train, hashes, thresholds, found = rows.agg(
             F.count("*"),
             F.count_if(trains),

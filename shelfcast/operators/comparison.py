@@ -97,7 +97,9 @@ def try_linear(train: Moments, holdout: Moments, candidates: Iterable[Linear]) -
     return {settings: Trial(model, Score(train.n, holdout.n, model.r2(holdout))) for settings, model in models.items()}
 
 
-def try_on_cells(train: Cells, holdout: Cells, candidates: Sequence[TreeSettings | Estimator]) -> dict[Candidate, Trial]:
+def try_on_cells(
+    train: Cells, holdout: Cells, candidates: Sequence[TreeSettings | Estimator]
+) -> dict[Candidate, Trial]:
     """Fit and score MLlib models side by side, those with the most trees first."""
     n_train = train.count_rows()
 

@@ -55,5 +55,6 @@ def _good_values(rows: DataFrame, layout: FeatureLayout, columns: Sequence[str])
     levels = {column: known for column, known in layout.levels.items() if column in columns}
     is_good = {column: is_finite(column) for column in columns}
     is_good |= {column: F.col(index_column(column)) < len(known) for column, known in levels.items()}
-    cleaned = with_indices(rows, levels).withColumns({column: F.when(is_good[column], F.col(column)) for column in columns})
+    good_values = {column: F.when(is_good[column], F.col(column)) for column in columns}
+    cleaned = with_indices(rows, levels).withColumns(good_values)
     return cleaned.drop(*map(index_column, levels))

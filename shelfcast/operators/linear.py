@@ -43,12 +43,14 @@ class LinearModel:
         for predictor in leave_out:
             scale[train.layout.positions(predictor)] = 0
         correlation, target = scaled(train.scatter, scale / n**0.5), scale * train.label_scatter / n
-        return cls.from_coefficients(train, 0 + scale * minimise(correlation, target, *settings.penalties(train.sd[-1])))
+        weights = minimise(correlation, target, *settings.penalties(train.sd[-1]))
+        return cls.from_coefficients(train, scale * weights)
 
     @classmethod
     def from_coefficients(cls, train: Moments, coefficients: np.ndarray, offset: float = 0.0) -> LinearModel:
         """The model that predicts ``offset`` more than the mean label for the average training row."""
-        means, coefficients = train.mean[:-1], coefficients[: train.layout.width]
+        # Adding zero turns a negative zero into a plain one.
+        means, coefficients = train.mean[:-1], coefficients[: train.layout.width] + 0
         intercept = float(train.mean[-1] + offset - coefficients @ means)
         return cls(train.layout, intercept, tuple(coefficients.tolist()), tuple(means.tolist()), train.n)
 

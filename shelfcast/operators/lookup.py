@@ -30,4 +30,5 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, into: str) -> DataFrame
     joined = marked.withColumn("_route", record(key=F.col(key), lane=lane)).join(
         entries.select(record(key=F.col("_key"), lane=F.lit(0)).alias("_route"), "_entry"), "_route", "left"
     )
-    return joined.withColumn(into, F.coalesce("_hot_entry", "_entry")).drop("_route", "_hot_key", "_hot_entry", "_entry")
+    answered = joined.withColumn(into, F.coalesce("_hot_entry", "_entry"))
+    return answered.drop("_route", "_hot_key", "_hot_entry", "_entry")

@@ -44,7 +44,8 @@ def _mllib_stages(spark: SparkSession, model: MLlibModel) -> list[Transformer]:
         elif (size := len(layout.levels[column])) > 1:
             # The encoder would name its outputs after the levels and reject empty text, so it gets bare numbers.
             code, indicators = f"{column}_code", f"{column}_indicators"
-            described = spark.range(0).select(F.lit(0.0).alias(code, metadata={"ml_attr": {"type": "nominal", "num_vals": size}}))
+            metadata = {"ml_attr": {"type": "nominal", "num_vals": size}}
+            described = spark.range(0).select(F.lit(0.0).alias(code, metadata=metadata))
             stages.append(_select(f"{quoted(index_column(column))} + 0 AS {quoted(code)}"))
             stages.append(OneHotEncoder(inputCol=code, outputCol=indicators).fit(described))
             inputs.append(indicators)

@@ -48,7 +48,8 @@ def depth_sweep(rows: DataFrame, spec: FeatureSpec, held_out: Column, depths: Se
     deepest = Tree(max_depth=max(depths))
     train, holdout = split_cells(rows, spec, [deepest], held_out)
     if not train.count_rows():
-        return local_table(rows.sparkSession, [(depth, 0, holdout.count_rows(), 0, None, None) for depth in depths], schema)
+        no_trees = [(depth, 0, holdout.count_rows(), 0, None, None) for depth in depths]
+        return local_table(rows.sparkSession, no_trees, schema)
     model = train.fit(deepest)
     _, means = _node_statistics(model, train)
     paths = [leaf.path for leaf in tree_leaves(model)[0]]

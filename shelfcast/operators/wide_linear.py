@@ -247,7 +247,8 @@ def _entity_profiles(rows: DataFrame, train: Moments, entity: str) -> DataFrame
     layout = train.layout
     values = {layout.positions(column)[0]: column for column in layout.spec.numbers} | {layout.width: LABEL}
     entries = [(F.lit(position), F.col(column) - train.mean[position]) for position, column in values.items()]
-    entries += [(position, F.lit(1.0)) for position in (F.lit(layout.width + 1), *map(layout.hot_position, layout.levels))]
+    ones = [F.lit(layout.width + 1), *map(layout.hot_position, layout.levels)]
+    entries += [(position, F.lit(1.0)) for position in ones]
     pairs = F.array(*(record(position=position, value=value) for position, value in entries))
     long = layout.index(rows.where(F.isnotnull(entity))).select(entity, F.inline(pairs)).where("position IS NOT NULL")
     sums = long.groupBy(entity, "position").agg(F.sum("value").alias("value"))
@@ -268,7 +269,7 @@ def _fit_shared(train: Moments, profiles: DataFrame | pa.Table, settings: Linear
     if not settings.reg_param:
         # Extrapolate to no penalty at all, which matters for features that are almost collinear.
         point = 2 * point - _minimum(train, profiles, _Penalty(train.n, 0, 2 * _TIE_BREAKER))
-    return LinearModel.from_coefficients(train, 0 - point[:-2], offset=-point[-1])
+    return LinearModel.from_coefficients(train, -point[:-2], offset=-point[-1])
 
 
 def _minimum(train: Moments, profiles: DataFrame | pa.Table, penalty: _Penalty) -> np.ndarray:
@@ -335,5 +336,5 @@ def _residual_sums(indexed: DataFrame, entity: str, held_out: Column, models: It
             'holdout_squares', sum(IF(held_out, {name} * {name}, 0)))"""
         for name in residuals
     }
-    sides = indexed.select(entity, held_out.alias("held_out"), *(value.alias(name) for name, value in residuals.items()))
+    sides = indexed.withColumns({"held_out": held_out, **residuals})
     return sides.groupBy(entity).agg(*named(n_train="count_if(NOT held_out)", n_holdout="count_if(held_out)", **sums))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -27,6 +28,7 @@ Result = TypeVar("Result")
 CONCURRENT_FITS = 4
 
 _LIBRARY_ARCHIVE = "shelfcast-library.zip"
+_SHIPPING = threading.Lock()
 
 
 class TooLargeError(ValueError):
@@ -60,15 +62,16 @@ def ship_library(spark: SparkSession) -> None:
     A package that runs from an archive was submitted with the job and is there already.
     """
     context, package = spark.sparkContext, Path(__file__).parent
-    if not package.is_dir() or any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_work_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if not package.is_dir() or any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{new_work_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ class LabeledCsvTable:
     def _add_load(self, lines: DataFrame, listed: DataFrame) -> None:
         """One pass over the text writes both the good and the bad records."""
         outcome = F.when(F.isnull("reason"), "loaded").otherwise("quarantined").alias("outcome")
-        records = checked_records(lines, self.layout, self.spec).select(*FILE_COLUMNS, *self._kept, "line", "reason", outcome)
+        checked = checked_records(lines, self.layout, self.spec)
+        records = checked.select(*FILE_COLUMNS, *self._kept, "line", "reason", outcome)
 
         def write(path: str) -> None:
             records.write.partitionBy("outcome").parquet(f"{path}/records")

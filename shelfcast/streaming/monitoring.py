@@ -89,7 +89,9 @@ class WeeklyAccuracy(StreamJob):
         """``week_start``, ``n_requests``, ``rmse`` and ``r2`` of every week with known sales."""
         sst = f"sum(spread) + {between_scatter('n', 'mean')}"
         measures = named(
-            n_requests="sum(n)", rmse="sqrt(sum(sse) / sum(n))", r2=explained_share("sum(sse)", sst, "min(low)", "max(high)")
+            n_requests="sum(n)",
+            rmse="sqrt(sum(sse) / sum(n))",
+            r2=explained_share("sum(sse)", sst, "min(low)", "max(high)"),
         )
         return self._buckets.read().where("n > 0").groupBy("week_start").agg(*measures)
 

@@ -117,7 +117,8 @@ def test_no_mixture_beats_the_best_one(seed):
     errors = rng.normal(size=(seed, 3)) @ rng.normal(size=(3, 3))
     weights = best_mixture(errors.T @ errors)
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
-    assert np.sum((errors @ weights) ** 2) <= np.sum((errors @ rng.dirichlet([0.3] * 3, 5000).T) ** 2, axis=0).min() + 1e-12
+    others = rng.dirichlet([0.3] * 3, 5000).T
+    assert np.sum((errors @ weights) ** 2) <= np.sum((errors @ others) ** 2, axis=0).min() + 1e-12
 
 
 def test_planes_need_three_rows_and_two_distinct_predictors(spark):

@@ -133,7 +133,8 @@ def test_wide_models_equal_dense_fits_with_item_indicators(spark, data_dir, desi
         line = slow.linear(x_train, y_train, penalty, mix)
         squares = np.sum((line.coefficients * x_train.std(axis=0)) ** 2) / (2 * y_train.std())
         objective = slow.lasso_objective(x_train, y_train, line, penalty * mix) + penalty * (1 - mix) * squares
-        expected.append((name, x.shape[1], (~held).sum(), held.sum(), objective, slow.r2(design.y[held], line(x[held]))))
+        r2 = slow.r2(design.y[held], line(x[held]))
+        expected.append((name, x.shape[1], (~held).sum(), held.sum(), objective, r2))
     assert_rows(linear_models.wide_linear_comparison(spark, data_dir), expected, 1e-7)
 
 
@@ -153,7 +154,8 @@ def test_bad_predictors_are_filled_in_or_averaged(spark, data_dir, design, ridge
     bad = pd.DataFrame({column: ~is_good(mended, column) for column in slow.PREDICTORS})
     x = np.where(bad[design.columns], design.x.mean(axis=0), design.encode(mended))
     assert n_filled.any() and bad.any(axis=None)
-    assert_rows(scoring.score_with_fallbacks(spark, data_dir), zip(requests.request_id, n_filled, bad.sum(axis=1), ridge(x)))
+    expected = zip(requests.request_id, n_filled, bad.sum(axis=1), ridge(x))
+    assert_rows(scoring.score_with_fallbacks(spark, data_dir), expected)
 
 
 def test_promotion_compares_both_models_on_the_last_four_weeks(spark, data_dir, design):
@@ -165,7 +167,8 @@ def test_promotion_compares_both_models_on_the_last_four_weeks(spark, data_dir,
         errors = slow.linear(train.x, train.y)(train.encode(tested)) - tested[slow.TARGET]
         results.append((len(train.y), len(tested), np.sqrt(np.mean(errors**2))))
     wins = results[1][2] < 0.999999 * results[0][2]
-    assert_rows(scoring.model_promotion(spark, data_dir), [("deployed", *results[0], not wins), ("candidate", *results[1], wins)])
+    expected = [("deployed", *results[0], not wins), ("candidate", *results[1], wins)]
+    assert_rows(scoring.model_promotion(spark, data_dir), expected)
 
 
 def test_refit_learns_from_the_latest_reports(spark, data_dir, design):

@@ -94,9 +94,10 @@ def test_a_lookup_spreads_hot_and_null_keys(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = session.range(80_000, numPartitions=64).selectExpr("CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END AS key")
+    keys = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END AS key"
+    rows = session.range(80_000, numPartitions=64).selectExpr(keys)
     table = session.range(40_000).selectExpr("id AS key", "id + 1 AS value")
-    joined = look_up(rows, table, "key", "entry").select("key", "entry.value", F.spark_partition_id().alias("task")).collect()
+    joined = look_up(rows, table, "key", "entry").select("key", "entry.value", F.spark_partition_id()).collect()
     assert len(joined) == 80_000
     assert all(value == (key + 1 if key is not None and 0 <= key < 40_000 else None) for key, value, _ in joined)
     assert all(len({task for key, _, task in joined if key == hot}) == 8 for hot in (0, -1, None))

@@ -145,7 +145,8 @@ def test_only_a_better_and_fully_stored_candidate_becomes_active(spark, tmp_path
     misled = run("IF(id < 71, 50, 0)")
     first = registry.active()
     assert not misled.promoted and misled.deployed.n_test == 29
-    assert list(registry.versions().values()) == [misled.deployed, misled.candidate] and first == min(registry.versions())
+    assert list(registry.versions().values()) == [misled.deployed, misled.candidate]
+    assert first == min(registry.versions())
     with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
         crash.setattr(files, "rename", lambda *_: 1 / 0)
         run(50)
