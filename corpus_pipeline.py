@@ -14,7 +14,7 @@ from shelfcast.llm.jaccard_join import drop_near_duplicates
 from shelfcast.llm.piece_codec import encode_texts, load_piece_model
 from shelfcast.llm.quality import keep_good, train_quality_model
 from shelfcast.llm.substring_dedup import drop_repeats
-from shelfcast.runtime import new_work_folder
+from shelfcast.runtime import new_work_folder, on_all_cores
 from shelfcast.sources.tables import read_table
 
 
@@ -55,7 +55,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored in the shared folder and read by the next stage."""
     folder = new_work_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = on_all_cores(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")

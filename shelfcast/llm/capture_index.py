@@ -32,9 +32,14 @@ Item = TypeVar("Item")
 CAPTURES_PER_MERGE = 100_000
 
 _ENTRY = f"url_key string, timestamp string, {CAPTURE}"
+_RUN = f"run array<struct<{_ENTRY}>>"
 _ORDER = ["url_key", "timestamp", "archive", "offset"]
 _SAMPLES_PER_MERGE = 16
-_URL = re.compile(r"[^:/?#]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::(?:80|443|(\d*)))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+_URL = re.compile(
+    r"[^:/?#]*://(?:[^/?#]*@)?(?:www\d*\.)?"
+    r"(?P<host>[^/?#]*?)(?::(?:80|443|(?P<port>\d*)))?"
+    r"(?P<path>/[^?#]*)?(?:\?(?P<query>[^#]*))?(?:#.*)?"
+)
 
 
 def capture_histories(spark: SparkSession, folder: str, captures_per_merge: int = CAPTURES_PER_MERGE) -> DataFrame:
@@ -45,8 +50,8 @@ def capture_histories(spark: SparkSession, folder: str, captures_per_merge: int
     other columns are those of ``read_archives`` without the payload.
     """
     schema = to_arrow_schema(StructType.fromDDL(_ENTRY))
-    runs = checkpointed(archive_files(spark, folder).mapInArrow(partial(_sorted_runs, schema), f"run array<struct<{_ENTRY}>>"))
-    segments = runs.mapInArrow(partial(_segments, _splitters(runs, captures_per_merge)), f"part int, run array<struct<{_ENTRY}>>")
+    runs = checkpointed(archive_files(spark, folder).mapInArrow(partial(_sorted_runs, schema), _RUN))
+    segments = runs.mapInArrow(partial(_segments, _splitters(runs, captures_per_merge)), f"part int, {_RUN}")
     numbered = f"{_ENTRY}, part int, position bigint, capture_number bigint"
     merged = checkpointed(segments.groupBy("part").applyInArrow(_merge, numbered))
 

@@ -162,7 +162,8 @@ class _ItemIndex:
         words = _plain_words(texts)
         found = sorted(match for length in self._partitions for match in self._verified(words, length))
         text, item, containment = np.array(found).reshape(-1, 3).T
-        entries = pa.StructArray.from_arrays([self._ids.take(item.astype(int)), containment], ["item_id", "containment"])
+        ids = self._ids.take(item.astype(int))
+        entries = pa.StructArray.from_arrays([ids, containment], ["item_id", "containment"])
         return as_lists(entries, np.searchsorted(text, np.arange(len(texts) + 1)))
 
     def _verified(self, words: Words, length: int) -> Iterator[tuple[int, int, float]]:

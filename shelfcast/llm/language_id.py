@@ -90,7 +90,7 @@ class LanguageModel:
         script gets a known language too.
 
         A text that is null or has no letter is ``und`` with score 0 and no spans, and so is every text
-        if nothing was learned. Each row is judged on its own text alone, in a batch or a stream.
+        if nothing was learned. Each row is judged on its own text alone.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         ddl = "lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>"
@@ -195,7 +195,8 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 by_script = np.bincount(kinds, frequencies) @ (scripts[:, None] >> _SCRIPT_BITS & 1)
                 found = np.append(np.bincount(*features.bag(frequencies), _BUCKETS), by_script)
                 counts[lang][: len(found)] += found.astype(np.int64)
-    yield from _as_rows({(lang, at): part for lang in counts for at, part in enumerate(counts[lang].reshape(-1, _SLICE))})
+    slices = {(lang, at): part for lang, own in counts.items() for at, part in enumerate(own.reshape(-1, _SLICE))}
+    yield from _as_rows(slices)
 
 
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,12 +71,12 @@ class QualityModel:
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, the probability that a text is good, and ``predicted``, 1 from a score of 0.5.
 
-        A null, empty or blank text scores 0. Each row is scored on its own text alone, in a batch
-        or a stream.
+        A null, empty or blank text scores 0. Each row is scored on its own text alone.
         """
         # Averaging and the output layer are both linear, so one number per bucket gives the same log-odds.
         log_odds = docs.sparkSession.sparkContext.broadcast(self.embeddings @ (self.output[:, 1] - self.output[:, 0]))
-        return with_computed(docs, F.col(text_col), partial(_score, self.training, log_odds), "score double, predicted int")
+        compute = partial(_score, self.training, log_odds)
+        return with_computed(docs, F.col(text_col), compute, "score double, predicted int")
 
 
 def train_quality_model(

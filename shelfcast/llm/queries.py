@@ -14,7 +14,7 @@ from shelfcast.llm.quality import train_quality_model
 from shelfcast.llm.substring_dedup import remove_repeats
 from shelfcast.llm.url_filter import ALLOW, BLOCK, judge_urls
 from shelfcast.llm.warc import write_archives
-from shelfcast.runtime import local_table, new_work_folder
+from shelfcast.runtime import local_table, new_work_folder, on_all_cores
 from shelfcast.sources.tables import read_table
 
 URL_RULES = [
@@ -29,7 +29,7 @@ URL_RULES = [
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier 20-word passage, and a digest of the other words."""
     cut = remove_repeats(_texts(spark, data_dir))
-    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
@@ -63,7 +63,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document and of its parts, by a model that has not seen a held-out quarter."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    docs, held_out = _texts(spark, data_dir, "lang"), _in_fold(2, 4)
     identified = train_language_model(docs.where(~held_out)).identify(docs)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
@@ -83,8 +83,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.select(*described, "url_key", "timestamp", "position", "capture_number")
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+def _texts(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns))
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -32,7 +32,9 @@ WINDOW = 20
 
 # The variant tells apart different texts under one id.
 _DOCUMENT = ["id", "variant"]
-_SPANS = "meeting bigint, content bigint, id bigint, variant int, start int, windows int, repeated boolean, mixed boolean"
+_SPANS = (
+    "meeting bigint, content bigint, id bigint, variant int, start int, windows int, repeated boolean, mixed boolean"
+)
 _CUT = "kept string, n_words bigint, n_removed bigint"
 
 

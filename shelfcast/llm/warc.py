@@ -53,7 +53,8 @@ def write_archives(
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumns({"digest": F.unhex(F.sha1("payload")), "salt": salt("page")})
 
-    parts = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest", "salt").agg(F.max("page").alias("page"))
+    large = rows.where(F.length("payload") >= min_revisit_bytes)
+    parts = large.groupBy("digest", "salt").agg(F.max("page").alias("page"))
     originals = parts.select("digest", "salt", F.max("page").over(Window.partitionBy("digest")).alias("original"))
     planned = rows.join(originals, ["digest", "salt"], "left").selectExpr(
         "page", "payload", "if(original.id <=> page.id, NULL, original) AS original"

@@ -38,7 +38,8 @@ def tangled_corpus():
     for group in range(300):
         # Words of its own, so that a text can repeat only itself or the other one of its group.
         unit = [f"{letter}{group}" for letter in rng.choices("abc", k=rng.randint(1, 12))]
-        texts += [edited(rng, " ".join((unit * 70)[: rng.randint(15, 70)]), group % 2) for _ in range(1 + group % 3 // 2)]
+        for _ in range(1 + group % 3 // 2):
+            texts.append(edited(rng, " ".join((unit * 70)[: rng.randint(15, 70)]), group % 2))
     long = prose(rng, 200_000)
     texts += [f"{long} {long[500_000:501_000]}", long[700_000:700_400]]
     rng.shuffle(texts)
@@ -49,7 +50,8 @@ def tangled_corpus():
 def test_equals_brute_force(spark, window):
     rows = tangled_corpus()
     found = sorted(remove_repeats(documents(spark, rows, 7), window).collect())
-    assert [(row.doc_id, split(row.text), row.n_words, row.n_removed) for row in found] == list(brute_force(rows, window))
+    expected = list(brute_force(rows, window))
+    assert [(row.doc_id, split(row.text), row.n_words, row.n_removed) for row in found] == expected
     assert all(row.text == text for row, (_, text) in zip(found, rows) if not row.n_removed)
 
 
