@@ -56,12 +56,13 @@ def with_computed(
     struct = StructType.fromDDL(ddl)
     schema = to_arrow_schema(struct)
 
-    def compute_batch(values: pa.Array) -> pa.Array:
-        parts = [as_batch(compute(values[bounds]), schema).to_struct_array() for bounds in chunk_bounds(values, limit)]
-        return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
+    def compute_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for bounds in chunk_bounds(values, limit):
+                yield as_batch(compute(values[bounds]), schema).to_struct_array()
 
     # Were it known to be deterministic, Spark would run it once more for every filter on its result.
-    function = F.arrow_udf(compute_batch, struct).asNondeterministic()
+    function = F.arrow_udf(compute_partition, struct).asNondeterministic()
     packed = unused_name()
     return unpack(rows.withColumn(packed, function(source)), packed)
 

@@ -29,8 +29,8 @@ from shelfcast.sources import files
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # Larger chunks repeat more of their words.
-_CHUNK_BYTES = 4 << 20
-_REMEMBERED_WORDS = 600_000
+_CHUNK_BYTES = 2 << 20
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_SEQUENCE = 16
 _BATCH_BYTES = 256 << 10

@@ -88,9 +88,9 @@ class PieceModel:
             model = models.Unigram(list(zip(names, [*self._unigram_scores(), 0.0])), unknown, self.byte_fallback)
         else:
             ids = {name: number for number, name in enumerate(names)}
-            model = models.BPE(
-                ids, self._merges(), unk_token=names[unknown], fuse_unk=True, byte_fallback=self.byte_fallback
-            )
+            unknowns = {"unk_token": names[unknown], "fuse_unk": True, "byte_fallback": self.byte_fallback}
+            # Joined inputs do not recur, so the library's cache would only take memory on every thread.
+            model = models.BPE(ids, self._merges(), cache_capacity=0, **unknowns)
         tokenizer = Tokenizer(model)
         user_defined = [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
         tokenizer.add_tokens([AddedToken(text, normalized=False) for text in user_defined])
