@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import salt
@@ -31,8 +31,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     """Add each vertex's least ``root``. The edges of a hub are split by a salt."""
     salted = edges.withColumn("salt", salt("root"))
-    parts = salted.groupBy("vertex", "salt").agg(F.min("root").alias("least_neighbour"))
-    least = parts.withColumn("least_neighbour", F.min("least_neighbour").over(Window.partitionBy("vertex")))
+    salts = F.explode(F.collect_set("salt")).alias("salt")
+    least = salted.groupBy("vertex").agg(F.min("root").alias("least_neighbour"), salts)
     return salted.join(least, ["vertex", "salt"])
 
 

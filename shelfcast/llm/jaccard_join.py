@@ -28,11 +28,14 @@ from shelfcast.runtime import checkpointed
 
 SHINGLE_WORDS = 5
 
-BLOCK_TEXTS = 256
+BLOCK_TEXTS = 2048
 BLOCK_SHINGLES = 400_000
 """The texts and the shingles that a block is meant to hold at most."""
 
-_MATRIX_COLUMNS = 8192
+# Large blocks mean few copies of each text. A home of moderate size is cut finer, to keep many cores busy.
+_FINE_BLOCK_TEXTS = 256
+_MAX_FINE_BLOCKS = 12
+_MATRIX_COLUMNS = 2048
 _LABELS = "id bigint, digest binary, salt int, size int, stems array<bigint>, branches array<bigint>"
 _VERTEX = "struct<id: bigint, digest: binary>"
 
@@ -53,8 +56,8 @@ def similarity_classes(
     another. Ids need not be unique; a class whose ids are all null has a null ``class_id``.
     """
     rows = _classified(docs, forest, shingle_words, id_col, text_col)
-    class_id = F.nullif(F.coalesce("root.id", "id"), F.lit(LAST_ID))
-    return restore(rows, class_id=class_id, n_links=F.zeroifnull("n_links"))
+    least_id = F.coalesce("root.id", "id")
+    return restore(rows, class_id=F.when(least_id < LAST_ID, least_id), n_links=F.coalesce("n_links", F.lit(0)))
 
 
 def drop_near_duplicates(
@@ -127,8 +130,10 @@ def _neighbourhoods(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
     share = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS))
-    parts = housed.groupBy("home", "salt").agg(F.sum(F.least(share, F.lit(1)).cast("decimal(8,7)")).alias("share"))
-    blocks = parts.select("home", "salt", F.ceil(F.sum("share").over(Window.partitionBy("home"))).alias("blocks"))
+    needed = F.ceil(F.sum(F.least(share, F.lit(1)).cast("decimal(8,7)")))
+    fine = F.least(F.ceil(F.count("*") / _FINE_BLOCK_TEXTS), F.lit(_MAX_FINE_BLOCKS))
+    salts = F.explode(F.collect_set("salt")).alias("salt")
+    blocks = housed.groupBy("home").agg(F.greatest(needed, fine).alias("blocks"), salts)
     partner = F.struct("home", F.col("blocks").cast("int").alias("blocks")).alias("partner")
     node_homes = housed.join(blocks, ["home", "salt"]).select(F.explode("nodes").alias("node"), partner).distinct()
 
@@ -152,24 +157,30 @@ def _in_tiles(candidates: DataFrame) -> DataFrame:
 def _verify_tile(tile: pa.Table, threshold: float, shingle_words: int) -> pa.Table:
     """For each text with links in the tile: how many rows they stand for, and the least text they lead to."""
     tile = tile.sort_by([("id", "ascending"), ("digest", "ascending")]).combine_chunks().to_batches()[0]
-    sizes, common = _intersections(*shingles(Words.of(tile["text"]), shingle_words))
-    linked = common / (sizes[:, None] + sizes - common) >= threshold
-    np.fill_diagonal(linked, False)
-    if tile["low"][0] != tile["high"][0]:
-        block = tile["own"].to_numpy()
-        linked &= block[:, None] != block
-
-    roots, previous = np.arange(len(linked)), None
+    block, copies = tile["own"].to_numpy(), tile["copies"].to_numpy()
+    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
+    sizes, common = _intersections(*shingles(Words.of(tile["text"]), shingle_words), left, right)
+    linked = (common / (sizes[left, None] + sizes[right] - common) >= threshold) & (left[:, None] != right)
+    sides = [(left, right, linked), (right, left, linked.T)]
+
+    n_links = np.zeros(len(block), np.int64)
+    for own, other, links in sides:
+        n_links[own] = links @ copies[other]
+    roots, previous = np.arange(len(block), dtype=np.int32), None
     while not np.array_equal(roots, previous):
-        previous, roots = roots, roots[np.where(linked, roots, roots[:, None]).min(axis=1)]
+        previous = roots.copy()
+        for own, other, links in sides:
+            nearest = np.broadcast_to(roots[other], links.shape).min(axis=1, where=links, initial=len(block))
+            roots[own] = roots[np.minimum(roots[own], nearest)]
     vertices = tile.select(["id", "digest"]).to_struct_array()
-    n_links = linked @ tile["copies"].to_numpy()
     found = np.flatnonzero(n_links)
     return pa.table({"vertex": vertices.take(found), "root": vertices.take(roots[found]), "n_links": n_links[found]})
 
 
-def _intersections(elements: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each set, and a matrix with the size of the intersection of any two different ones."""
+def _intersections(
+    elements: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each set, and of the intersection of each ``left`` one with each other ``right`` one."""
     n_sets = len(offsets) - 1
     order = np.argsort(elements, kind="stable")
     elements, holders = elements[order], owners(offsets)[order]
@@ -180,10 +191,10 @@ def _intersections(elements: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     is_shared = n_holders > 1
     n_shared = np.count_nonzero(is_shared)
     holders, columns = holders[np.repeat(is_shared, n_holders)], np.repeat(np.arange(n_shared), n_holders[is_shared])
-    common = np.zeros((n_sets, n_sets))
+    common = np.zeros((len(left), len(right)))
     for first in range(0, n_shared, _MATRIX_COLUMNS):
         part = slice(*np.searchsorted(columns, [first, first + _MATRIX_COLUMNS]))
         matrix = np.zeros((n_sets, min(_MATRIX_COLUMNS, n_shared - first)), np.float32)
         matrix[holders[part], columns[part] - first] = 1
-        common += matrix @ matrix.T
+        common += matrix[left] @ matrix[right].T
     return sizes, common
