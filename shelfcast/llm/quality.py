@@ -14,13 +14,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import sums
 from shelfcast.llm.frames import Columns, with_computed
 from shelfcast.llm.subwords import Subwords
 from shelfcast.llm.words import Words
+from shelfcast.runtime import checkpointed
 
 
 @dataclass(frozen=True)
@@ -108,14 +109,17 @@ def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text") -> D
 
 def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """Whole labelled texts within both bounds. Only ids are shuffled, and at most ``max_rows`` are broadcast."""
-    lot = F.xxhash64("id", F.lit(training.seed))
     known = labels.where("label IN (0, 1)").distinct().join(texts.select("id").distinct(), "id")
-    drawn = known.orderBy(lot, "label").limit(training.max_rows)
+    drawn = known.orderBy(F.xxhash64("id", F.lit(training.seed)), "label").limit(training.max_rows)
     usable = texts.where(F.col("text").rlike(r"\S") & (F.octet_length("text") <= training.max_bytes))
-    order = [lot, "label", "text"]
-    labelled = usable.join(F.broadcast(drawn), "id").distinct().orderBy(*order).limit(training.max_rows)
-    measured = labelled.withColumn("bytes", F.sum(F.octet_length("text")).over(Window.orderBy(*order)))
-    return measured.where(F.col("bytes") <= training.max_bytes).toArrow().sort_by("bytes")
+    joined = usable.join(F.broadcast(drawn), "id").distinct()
+    labelled = checkpointed(joined.withColumn("place", F.xxhash64("id", "label", "text")))
+
+    # Sizes come first, so that no process ever holds more text than the bound allows.
+    sizes = labelled.select("place", F.octet_length("text")).orderBy("place").limit(training.max_rows).collect()
+    count = np.searchsorted(np.cumsum([size for _, size in sizes]), training.max_bytes, "right")
+    is_taken = F.col("place") <= sizes[count - 1].place if count else F.lit(False)
+    return labelled.where(is_taken).toArrow().sort_by("place")
 
 
 def _bag(text: pa.Array, training: Training) -> tuple[np.ndarray, np.ndarray]:
