@@ -7,7 +7,7 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,8 +54,8 @@ def write_archives(
     ).withColumns({"digest": F.unhex(F.sha1("payload")), "salt": salt("page")})
 
     large = rows.where(F.length("payload") >= min_revisit_bytes)
-    parts = large.groupBy("digest", "salt").agg(F.max("page").alias("page"))
-    originals = parts.select("digest", "salt", F.max("page").over(Window.partitionBy("digest")).alias("original"))
+    salts = F.explode(F.collect_set("salt")).alias("salt")
+    originals = large.groupBy("digest").agg(F.max("page").alias("original"), salts)
     planned = rows.join(originals, ["digest", "salt"], "left").selectExpr(
         "page", "payload", "if(original.id <=> page.id, NULL, original) AS original"
     )
