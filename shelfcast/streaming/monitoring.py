@@ -19,7 +19,7 @@ from shelfcast.spec import LABEL, PREDICTION
 from shelfcast.streaming.copies import without_copies
 from shelfcast.streaming.job import DISK_BACKED_STATE, StreamJob
 
-BUCKETS_PER_WEEK = 4096
+BUCKETS_PER_WEEK = 256
 
 
 class UnseenLevelCounts(StreamJob):
