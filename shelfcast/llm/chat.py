@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.nested import record
 from shelfcast.llm.frames import restore
 from shelfcast.llm.sweep import sweep
 from shelfcast.runtime import checkpointed
@@ -18,7 +19,7 @@ TURNS_PER_PART = 128
 
 _LOOSE_MARK = r"(?dm)(?:^|\G)[ \t]*+>"
 # Neighbouring lines that are not blank and have the same quote marks.
-_PASSAGE = r"(?dm)^(>*+)[ \t]*+\S.*+(?:\n\1(?!>)[ \t]*+\S.*+)*+"
+_PARAGRAPH = r"(?dm)^(>*+)[ \t]*+\S.*+(?:\n\1(?!>)[ \t]*+\S.*+)*+"
 # A quoted line, with the line that introduces it, such as "On Monday, Kim wrote:".
 _QUOTED_LINE = r"(?dm)^(?:.*+(?<=wrote:)\n++)?>.*+\n?"
 
@@ -41,10 +42,10 @@ def link_replies(
     null order comes first, and messages with the same order never answer each other. A null text
     becomes empty.
     """
-    rows = _parsed(messages, thread_col, order_col, role_col, text_col)
-    linked = rows.dropDuplicates(["message"]).join(_links(rows).drop("sent"), "message", "left")
+    rows = _parsed(messages.select(thread_col, order_col, role_col, text_col, F.struct("*").alias("row")))
+    linked = rows.join(_links(rows).drop("sent"), "message", "left")
     keys = {"message_key": F.hex("message"), "reply_to": F.hex("parent")}
-    return restore(linked, **{text_col: _own_words("text")}, **keys, quote_level=F.col("level"))
+    return restore(linked, **{text_col: F.col("text")}, **keys, quote_level=F.col("level"))
 
 
 def format_chats(
@@ -66,10 +67,10 @@ def format_chats(
     A null role is written as ``unknown``. A hash decides between equally early replies. Other input
     columns are left out, and odd rows are treated as in ``link_replies``.
     """
-    rows = _parsed(messages, thread_col, order_col, role_col, text_col)
+    rows = _parsed(messages.select(thread_col, order_col, role_col, text_col))
     first_replies = _links(rows).groupBy("parent").agg(F.min(F.struct("sent", "message"))["message"].alias("message"))
-    turn = F.struct("sent", F.coalesce("role", F.lit("unknown")).alias("role"), _own_words("text").alias("text"))
-    turns = rows.select("message", "thread", turn.alias("turn")).dropDuplicates(["message"])
+    turn = F.struct("sent", F.coalesce("role", F.lit("unknown")).alias("role"), "text")
+    turns = rows.select("message", "thread", turn.alias("turn"))
     placed = turns.join(_chain_positions(first_replies), "message", "left").fillna({"position": 0})
     parts = placed.groupBy(
         "thread",
@@ -80,33 +81,36 @@ def format_chats(
     return parts.withColumn("transcript", F.array_join(written, ""))
 
 
-def _parsed(messages: DataFrame, thread_col: str, order_col: str, role_col: str, text_col: str) -> DataFrame:
-    """Each input ``row`` with a key, and its text with plain line ends and unspaced quote marks."""
-    named = messages.select(thread_col, order_col, role_col, text_col, F.struct("*")).toDF(
-        "thread", "sent", "role", "text", "row"
-    )
-    key = F.unhex(F.md5(F.to_json(F.struct("thread", F.col("sent").cast("string"), "role", "text"))))
-    tidy = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n"), _LOOSE_MARK, ">")
-    return named.withColumns({"message": key, "text": tidy})
-
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message once, with a key, its own words as ``text``, and its ``passages``. Quotes go no further as text.
 
-def _own_words(text: str) -> Column:
-    return F.btrim(F.regexp_replace(text, _QUOTED_LINE, ""), F.lit("\n"))
+    The first four columns are the thread, the order, the role and the text.
+    """
+    named = messages.toDF("thread", "sent", "role", "text", *messages.columns[4:])
+    key = F.unhex(F.md5(F.to_json(F.struct("thread", F.col("sent").cast("string"), "role", F.md5("text")))))
+    tidy = F.regexp_replace(F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n")), _LOOSE_MARK, ">")
+    own_words = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit("\n"))
+    passages = F.flatten(F.transform(F.regexp_extract_all("text", F.lit(_PARAGRAPH), 0), _passages))
+    parsed = named.withColumns({"message": key, "text": tidy}).withColumns({"text": own_words, "passages": passages})
+    return checkpointed(parsed.dropDuplicates(["message"]))
+
+
+def _passages(paragraph: Column) -> Column:
+    """Hash, quote level and length of a paragraph and of each of its lines, since a reply may rewrap or trim."""
+    level = F.length(F.regexp_extract(paragraph, "^>*", 0))
+    lines = F.transform(
+        F.split(F.regexp_replace(F.lower(paragraph), r"[ \t]{2,}+|\t", " "), "\n"),
+        lambda line: F.rtrim(F.ltrim(line, F.lit("> "))),
+    )
 
+    def described(parts: Column) -> Column:
+        units = F.array_union(parts["lines"], F.array(F.array_join(parts["lines"], " ")))
+        return F.transform(
+            units, lambda unit: record(passage=F.xxhash64("thread", unit), level=parts["level"], length=F.length(unit))
+        )
 
-def _passages(rows: DataFrame) -> DataFrame:
-    """A hash and the quote level of each paragraph and each of its lines, since a reply may rewrap or trim."""
-    paragraphs = rows.select(
-        "thread", "sent", "message", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("paragraph")
-    )
-    level = F.length(F.regexp_extract("paragraph", "^>*", 0))
-    unmarked = F.lower(F.regexp_replace(F.regexp_replace("paragraph", "(?dm)^>*+", ""), r"[ \t]{2,}+|\t", " "))
-    lines = F.transform(F.split(unmarked, "\n"), lambda line: F.trim(line))
-    split = paragraphs.select("thread", "sent", "message", level.alias("level"), lines.alias("lines"))
-    units = split.withColumn("unit", F.explode(F.array_union("lines", F.array(F.array_join("lines", " ")))))
-    return units.select(
-        "thread", F.xxhash64("unit").alias("passage"), "sent", "message", "level", F.length("unit").alias("length")
-    )
+    # Passed as the argument of a lambda, the lines are computed once however often they are used.
+    return F.transform(F.array(record(level=level, lines=lines)), described)[0]
 
 
 def _links(rows: DataFrame) -> DataFrame:
@@ -115,10 +119,10 @@ def _links(rows: DataFrame) -> DataFrame:
     Quotes are merged with originals in sorted order and take the last one before them, so a passage
     that everyone says and quotes yields one row per quote, not one per pair.
     """
-    said = F.when(F.col("level") == 0, F.struct("thread", "passage", "sent", "message"))
-    passages = _passages(rows).distinct().withColumns({"is_own": F.col("level") == 0, "source": said})
-    swept = sweep(passages, ["thread", "passage", "sent", "is_own", "message"], F.max, ["source"])
-    traced = swept.where("NOT is_own AND source.thread <=> thread AND source.passage = passage")
+    passages = rows.select("sent", "message", F.inline("passages")).withColumn("is_own", F.col("level") == 0)
+    said = F.when(F.col("is_own"), F.struct("passage", "sent", "message"))
+    swept = sweep(passages, ["passage", "sent", "is_own", "message"], F.max, {"source": said})
+    traced = swept.where("NOT is_own AND source.passage = passage")
     evidence = traced.groupBy(
         "message", "sent", "level", F.col("source.sent").alias("parent_sent"), F.col("source.message").alias("parent")
     ).agg(F.sum("length").alias("length"))

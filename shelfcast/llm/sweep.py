@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from shelfcast.runtime import checkpointed
 
 
-def sweep(rows: DataFrame, order: Sequence[str], aggregate: Callable[[str], Column], columns: Sequence[str]) -> DataFrame:
-    """Replace each of ``columns`` by its ``aggregate`` over all rows up to this one in ``order``.
+def sweep(
+    rows: DataFrame, order: Sequence[str], aggregate: Callable[[str], Column], values: Mapping[str, Column]
+) -> DataFrame:
+    """Add the ``aggregate`` of each of the ``values`` over all rows up to this one in ``order``.
 
     The aggregate must be one that can be applied to its own partial results, such as a sum or a
     maximum. The table is cut into even ranges of the order, so a hot value of its first columns is
@@ -19,11 +21,13 @@ def sweep(rows: DataFrame, order: Sequence[str], aggregate: Callable[[str], Colu
     """
     # The ranges are drawn from a sample. Stored, they stay the same for both readers and after a failure.
     ranged = checkpointed(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    totals = ranged.groupBy("range").agg(*(aggregate(column).alias(column) for column in columns))
+    totals = ranged.withColumns(values).groupBy("range").agg(*(aggregate(name).alias(name) for name in values))
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.withColumns({column: aggregate(column).over(earlier) for column in columns})
-
-    both = ranged.unionByName(carried.withColumn("is_carried", F.lit(True)), allowMissingColumns=True)
-    so_far = Window.partitionBy("range").orderBy(F.desc("is_carried"), *order).rowsBetween(Window.unboundedPreceding, 0)
-    swept = both.withColumns({column: aggregate(column).over(so_far) for column in columns})
-    return swept.where("is_carried IS NULL").drop("range", "is_carried")
+    carried = totals.select("range", F.struct(*(aggregate(name).over(earlier).alias(name) for name in values)))
+
+    both = ranged.unionByName(carried.toDF("range", "carried"), allowMissingColumns=True).repartition("range")
+    is_own = F.isnull("carried")
+    valued = both.withColumns({name: F.when(is_own, values[name]).otherwise(F.col("carried")[name]) for name in values})
+    so_far = Window.partitionBy("range").orderBy(is_own, *order).rowsBetween(Window.unboundedPreceding, 0)
+    swept = valued.withColumns({name: aggregate(name).over(so_far) for name in values})
+    return swept.where(is_own).drop("range", "carried")

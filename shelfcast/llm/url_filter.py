@@ -82,12 +82,14 @@ def _with_open_rules(targets: DataFrame, rules: DataFrame) -> DataFrame:
     # At most two slots per byte of the longest rule.
     found = sorted(row.slot for row in rules.select("slot").distinct().collect())
     slots = F.array(*(F.struct(*map(F.lit, slot)) for slot in found)).cast("array<struct<length: int, blocks: boolean>>")
-    stack = [f"stack_{word}" for word in range(len(found) // 64 + 1)]
+    stack = {
+        f"stack_{word}": F.expr(f"if(bit DIV 64 = {word}, shiftleft(1L, int(bit % 64)), 0L)")
+        for word in range(len(found) // 64 + 1)
+    }
 
-    flips = [f"if(bit DIV 64 = {word}, shiftleft(1L, int(bit % 64)), 0L) AS {name}" for word, name in enumerate(stack)]
     # No UTF-8 text has the byte FF, so it sorts after every key that starts with the rule's.
     ends = rules.withColumn("bit", F.array_position(slots, F.col("slot")) - 1).selectExpr(
-        "explode(array(key, concat(key, X'FF'))) AS key", "false AS is_target", *flips
+        "explode(array(key, concat(key, X'FF'))) AS key", "false AS is_target", "bit"
     )
     events = ends.unionByName(targets.withColumn("is_target", F.lit(True)), allowMissingColumns=True)
     swept = sweep(events, ["key", "is_target", *_TARGET], F.bit_xor, stack).where("is_target")
