@@ -126,7 +126,7 @@ def _neighbourhoods(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     listed = least.select("node", "home", F.explode("members").alias("member"))
     homes = listed.groupBy("member").agg(F.min("home").alias("home"), F.collect_set("node").alias("nodes"))
     housed = checkpointed(
-        homes.join(texts.select("member", "id", "digest", "copies", "size"), "member").withColumn("salt", salt("member"))
+        homes.withColumn("salt", salt("member")).join(texts.drop("salts", "stems", "branches"), "member")
     )
 
     share = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS))

@@ -148,7 +148,8 @@ class PieceCodec:
 
 def load_piece_model(spark: SparkSession, path: str | None = None) -> bytes:
     """Read a model file and verify that it can be rebuilt; by default the standard one in ``TOKENIZER_DIR``."""
-    serialized = files.read_bytes(spark, path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}")
+    path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
+    serialized = files.read_bytes(spark, path)
     codec, probes = _codec(serialized), pa.array(_PROBES)
     codec.verify(probes, codec.encode(probes))
     return serialized

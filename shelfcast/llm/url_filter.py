@@ -55,7 +55,7 @@ def judge_urls(
     fitting = _with_open_rules(under_hosts.withColumn("key", path_key), rules.withColumn("key", path_key))
 
     # The lengths count bytes of the keys, which have a dot after the host and a mark before the path.
-    rule = F.expr("string(concat(substr(binary(host), 1 - host_length), substr(binary(path), 1, length - host_length - 1)))")
+    rule = F.expr("string(substr(binary(host), 1 - host_length) || substr(binary(path), 1, length - host_length - 1))")
     ranked = F.struct(F.length(rule), "host_length", "blocks", rule.alias("rule"))
     winners = fitting.groupBy(*_TARGET).agg(F.max(ranked).alias("winner"))
     verdict = F.when(F.col("winner.blocks"), BLOCK).when(~F.col("winner.blocks"), ALLOW).otherwise(default)
@@ -81,7 +81,7 @@ def _with_open_rules(targets: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.select("key", F.struct(F.length("key").alias("length"), "blocks").alias("slot")).distinct()
     # At most two slots per byte of the longest rule.
     found = sorted(row.slot for row in rules.select("slot").distinct().collect())
-    slots = F.array(*(F.struct(*map(F.lit, slot)) for slot in found)).cast("array<struct<length: int, blocks: boolean>>")
+    slots = F.array(*(F.struct(*map(F.lit, slot)) for slot in found)).cast("array<struct<length:int,blocks:boolean>>")
     stack = {
         f"stack_{word}": F.expr(f"if(bit DIV 64 = {word}, shiftleft(1L, int(bit % 64)), 0L)")
         for word in range(len(found) // 64 + 1)
