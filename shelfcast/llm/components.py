@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import salt
+from shelfcast.llm.frames import with_group_totals
 from shelfcast.runtime import checkpointed
 
 
@@ -30,10 +30,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     """Add each vertex's least ``root``. The edges of a hub are split by a salt."""
-    salted = edges.withColumn("salt", salt("root"))
-    salts = F.explode(F.collect_set("salt")).alias("salt")
-    least = salted.groupBy("vertex").agg(F.min("root").alias("least_neighbour"), salts)
-    return salted.join(least, ["vertex", "salt"])
+    return with_group_totals(edges, "vertex", "root", least_neighbour=F.min("root"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -108,3 +108,15 @@ def sortable_id(id_col: str) -> Column:
 def salt(*columns: Column | str) -> Column:
     """A repeatable number below ``SALTS`` that spreads the rows of one key."""
     return F.pmod(F.hash(*columns), F.lit(SALTS))
+
+
+def with_group_totals(rows: DataFrame, key: str, spread_by: str, **aggregates: Column) -> DataFrame:
+    """Add aggregates over the rows with the same ``key``, as a window would, but with a hot key split by a salt.
+
+    The salt is drawn from the column ``spread_by``. The key must not be null.
+    """
+    part = unused_name()
+    salted = rows.withColumn(part, salt(spread_by))
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    totals = salted.groupBy(key).agg(*named, F.explode(F.collect_set(part)).alias(part))
+    return salted.join(totals, [key, part]).drop(part)

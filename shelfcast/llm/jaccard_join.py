@@ -3,26 +3,31 @@
 1. Exact copies are merged, and each different text is entered into an LSH forest.
 2. Each text takes the least member of its nodes as its *home*, so similar texts mostly share one.
    Homes are cut into blocks of bounded size.
-3. Two blocks with a node in common form a *tile*, in which exact similarities are one matrix product.
-   A pair of texts lies in at most one tile, which reports only a count and a root for each text.
-4. The roots are joined into connected components.
-
-So a group of near copies, however large, is spread over many tasks and is never listed pair by pair.
+3. In a home of several blocks, the texts close to its centre are its *core* (see ``cores``). Their
+   links with one another are known without comparing them, and they become a home of their own.
+4. Any other two blocks with a node in common form a *tile*, in which exact similarities are one matrix
+   product. A pair of texts lies in at most one tile, which reports only a count and a root for each text.
+5. The roots are joined into connected components.
+
+So a group of near copies, however large, is spread over many tasks and is never listed pair by pair,
+and the work for a tight one grows only as fast as the group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import owners, run_offsets
 from shelfcast.llm.components import component_roots
-from shelfcast.llm.frames import LAST_ID, Columns, map_chunks, restore, salt, sortable_id
+from shelfcast.llm.cores import cliques, stars
+from shelfcast.llm.frames import LAST_ID, Columns, map_chunks, restore, salt, sortable_id, with_group_totals
 from shelfcast.llm.lsh_forest import LshForest
+from shelfcast.llm.shingle_sets import ShingleSets
 from shelfcast.llm.words import Words, shingles
 from shelfcast.runtime import checkpointed
 
@@ -35,7 +40,6 @@ BLOCK_SHINGLES = 400_000
 # Large blocks mean few copies of each text. A home of moderate size is cut finer, to keep many cores busy.
 _FINE_BLOCK_TEXTS = 256
 _MAX_FINE_BLOCKS = 12
-_MATRIX_COLUMNS = 2048
 _LABELS = "id bigint, digest binary, salt int, size int, stems array<bigint>, branches array<bigint>"
 _VERTEX = "struct<id: bigint, digest: binary>"
 
@@ -55,7 +59,7 @@ def similarity_classes(
     A null, empty or blank text has no links and is its own class. Repeated rows are links of one
     another. Ids need not be unique; a class whose ids are all null has a null ``class_id``.
     """
-    rows = _classified(docs, forest, shingle_words, id_col, text_col)
+    rows = _classified(docs, forest, shingle_words, id_col, text_col, cliques)
     least_id = F.coalesce("root.id", "id")
     return restore(rows, class_id=F.when(least_id < LAST_ID, least_id), n_links=F.coalesce("n_links", F.lit(0)))
 
@@ -71,13 +75,23 @@ def drop_near_duplicates(
 
     A hash of the text decides between equal ids. Of rows equal in id and text, any one stays.
     """
-    rows = _classified(docs, forest, shingle_words, id_col, text_col)
+    rows = _classified(docs, forest, shingle_words, id_col, text_col, stars)
     firsts = rows.where("root IS NULL OR (root.id = id AND root.digest = digest)")
     return firsts.dropDuplicates(["digest", "salt", "id"]).select("row.*")
 
 
-def _classified(docs: DataFrame, forest: LshForest, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """Every input ``row`` with the ``root`` of its class and ``n_links``, both null for a text without words."""
+def _classified(
+    docs: DataFrame,
+    forest: LshForest,
+    shingle_words: int,
+    id_col: str,
+    text_col: str,
+    find_cores: Callable[[DataFrame, float, int], DataFrame],
+) -> DataFrame:
+    """Every input ``row`` with the ``root`` of its class and ``n_links``, both null for a text without words.
+
+    All texts of a core count as linked, so ``n_links`` is exact where the cores are cliques.
+    """
     rows = docs.select(
         sortable_id(id_col).alias("id"),
         F.unhex(F.md5(F.coalesce(text_col, F.lit("")))).alias("digest"),
@@ -94,14 +108,7 @@ def _classified(docs: DataFrame, forest: LshForest, shingle_words: int, id_col:
     )
     texts = checkpointed(merged.withColumn("member", F.xxhash64("digest")))
 
-    candidates = _neighbourhoods(checkpointed(forest.shared_nodes(texts)), texts)
-    with_text = candidates.join(rows.select("id", "digest", "text"), ["id", "digest"]).dropDuplicates(["id", "digest"])
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, forest.threshold, shingle_words)
-
-    tiles = _in_tiles(with_text).groupBy("low", "high")
-    links = checkpointed(tiles.applyInArrow(verify, f"vertex {_VERTEX}, root {_VERTEX}, n_links bigint"))
+    links = _links(texts, rows.select("id", "digest", "text"), forest, shingle_words, find_cores)
     roots = component_roots(links.where("vertex != root"))
 
     findings = (
@@ -120,26 +127,62 @@ def _label(forest: LshForest, shingle_words: int, chunk: pa.RecordBatch) -> Colu
     return chunk["id"], chunk["digest"], chunk["salt"], np.diff(offsets), *forest.labels(hashes, offsets)
 
 
-def _neighbourhoods(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each text in a node, with its ``home`` and its ``partners``: the homes in its nodes and their block counts."""
-    least = nodes.withColumn("home", F.min(F.array_min("members")).over(Window.partitionBy("node")))
+def _links(
+    texts: DataFrame,
+    contents: DataFrame,
+    forest: LshForest,
+    shingle_words: int,
+    find_cores: Callable[[DataFrame, float, int], DataFrame],
+) -> DataFrame:
+    """Rows ``(vertex, root, n_links)``: for each core or tile in which a text has links, their root and number."""
+    nodes = checkpointed(forest.shared_nodes(texts))
+    housed = checkpointed(_homes(nodes).join(texts.drop("salts", "stems", "branches"), "member"))
+    with_text = _with_blocks(housed.drop("nodes")).join(contents, ["id", "digest"])
+    candidates = checkpointed(with_text.dropDuplicates(["id", "digest"]))
+
+    cores = checkpointed(find_cores(candidates.where("blocks > 1"), forest.threshold, shingle_words))
+    marked = housed.join(cores.withColumn("is_core", F.lit(True)), "member", "left").fillna({"is_core": False})
+    rehoused = checkpointed(_with_blocks(marked.withColumn("home", F.xxhash64("home", "is_core"))))
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify_tile(tile, forest.threshold, shingle_words)
+
+    tiles = _in_tiles(_with_partners(rehoused, nodes).join(candidates.select("member", "text"), "member"))
+    verified = tiles.groupBy("low", "high").applyInArrow(verify, f"vertex {_VERTEX}, root {_VERTEX}, n_links bigint")
+    return checkpointed(verified.unionByName(_core_links(rehoused.where("is_core"))))
+
+
+def _homes(nodes: DataFrame) -> DataFrame:
+    """Each ``member`` of a node with its ``nodes`` and its ``home``, the least member of them all."""
+    least = with_group_totals(nodes, "node", "members", home=F.min(F.array_min("members")))
     listed = least.select("node", "home", F.explode("members").alias("member"))
-    homes = listed.groupBy("member").agg(F.min("home").alias("home"), F.collect_set("node").alias("nodes"))
-    housed = checkpointed(
-        homes.withColumn("salt", salt("member")).join(texts.drop("salts", "stems", "branches"), "member")
-    )
+    return listed.groupBy("member").agg(F.min("home").alias("home"), F.collect_set("node").alias("nodes"))
 
+
+def _with_blocks(housed: DataFrame) -> DataFrame:
+    """Add into how many ``blocks`` each text's home is cut."""
     share = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS))
     needed = F.ceil(F.sum(F.least(share, F.lit(1)).cast("decimal(8,7)")))
     fine = F.least(F.ceil(F.count("*") / _FINE_BLOCK_TEXTS), F.lit(_MAX_FINE_BLOCKS))
-    salts = F.explode(F.collect_set("salt")).alias("salt")
-    blocks = housed.groupBy("home").agg(F.greatest(needed, fine).alias("blocks"), salts)
-    partner = F.struct("home", F.col("blocks").cast("int").alias("blocks")).alias("partner")
-    node_homes = housed.join(blocks, ["home", "salt"]).select(F.explode("nodes").alias("node"), partner).distinct()
+    return with_group_totals(housed, "home", "member", blocks=F.greatest(needed, fine).cast("int"))
+
+
+def _with_partners(housed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add each text's ``partners``: the homes in its nodes, with their block counts."""
+    partner = F.struct("home", "blocks").alias("partner")
+    node_homes = housed.select(F.explode("nodes").alias("node"), partner).distinct()
+    # The rows of a large node stay apart, and each is sent the node's homes.
+    pieces = nodes.withColumn("piece", salt("members"))
+    sent = node_homes.join(pieces.select("node", "piece").distinct(), "node")
+    met = pieces.join(sent, ["node", "piece"]).select(F.explode("members").alias("member"), "partner")
+    return housed.join(met.groupBy("member").agg(F.collect_set("partner").alias("partners")), "member")
 
-    met = nodes.join(node_homes, "node").select(F.explode("members").alias("member"), "partner")
-    partners = met.groupBy("member").agg(F.collect_set("partner").alias("partners"))
-    return housed.join(partners, "member").select("id", "digest", "copies", "member", "home", "partners")
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Each text of a core is linked with all rows of the others."""
+    texts = cores.select("home", F.struct("id", "digest").alias("vertex"), "copies")
+    totals = with_group_totals(texts, "home", "vertex", root=F.min("vertex"), all_copies=F.sum("copies"))
+    return totals.selectExpr("vertex", "root", "all_copies - copies AS n_links")
 
 
 def _in_tiles(candidates: DataFrame) -> DataFrame:
@@ -148,6 +191,7 @@ def _in_tiles(candidates: DataFrame) -> DataFrame:
     return (
         candidates.withColumn("own", F.expr(f"xxhash64(home, int(pmod(member, {own_blocks})))"))
         .withColumn("partner", F.explode("partners"))
+        .where("NOT (is_core AND partner.home = home)")
         .withColumn("block", F.expr("explode(sequence(0, partner.blocks - 1))"))
         .withColumn("other", F.xxhash64("partner.home", "block"))
         .selectExpr("least(own, other) AS low", "greatest(own, other) AS high", "own", "id", "digest", "copies", "text")
@@ -159,8 +203,7 @@ def _verify_tile(tile: pa.Table, threshold: float, shingle_words: int) -> pa.Tab
     tile = tile.sort_by([("id", "ascending"), ("digest", "ascending")]).combine_chunks().to_batches()[0]
     block, copies = tile["own"].to_numpy(), tile["copies"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    sizes, common = _intersections(*shingles(Words.of(tile["text"]), shingle_words), left, right)
-    linked = (common / (sizes[left, None] + sizes[right] - common) >= threshold) & (left[:, None] != right)
+    linked = ShingleSets.of(tile["text"], shingle_words).links(left, right, threshold)
     sides = [(left, right, linked), (right, left, linked.T)]
 
     n_links = np.zeros(len(block), np.int64)
@@ -175,26 +218,3 @@ def _verify_tile(tile: pa.Table, threshold: float, shingle_words: int) -> pa.Tab
     vertices = tile.select(["id", "digest"]).to_struct_array()
     found = np.flatnonzero(n_links)
     return pa.table({"vertex": vertices.take(found), "root": vertices.take(roots[found]), "n_links": n_links[found]})
-
-
-def _intersections(
-    elements: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each set, and of the intersection of each ``left`` one with each other ``right`` one."""
-    n_sets = len(offsets) - 1
-    order = np.argsort(elements, kind="stable")
-    elements, holders = elements[order], owners(offsets)[order]
-    once = run_offsets(elements, holders)[:-1]
-    holders, n_holders = holders[once], np.diff(run_offsets(elements[once]))
-    sizes = np.bincount(holders, minlength=n_sets)
-
-    is_shared = n_holders > 1
-    n_shared = np.count_nonzero(is_shared)
-    holders, columns = holders[np.repeat(is_shared, n_holders)], np.repeat(np.arange(n_shared), n_holders[is_shared])
-    common = np.zeros((len(left), len(right)))
-    for first in range(0, n_shared, _MATRIX_COLUMNS):
-        part = slice(*np.searchsorted(columns, [first, first + _MATRIX_COLUMNS]))
-        matrix = np.zeros((n_sets, min(_MATRIX_COLUMNS, n_shared - first)), np.float32)
-        matrix[holders[part], columns[part] - first] = 1
-        common += matrix[left] @ matrix[right].T
-    return sizes, common

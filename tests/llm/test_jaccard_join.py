@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import jaccard_join
 from shelfcast.llm.arrays import mix
 from shelfcast.llm.components import component_roots
+from shelfcast.llm.cores import cliques, stars
 from shelfcast.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from shelfcast.llm.lsh_forest import LshForest
 from shelfcast.runtime import local_table
@@ -66,11 +67,50 @@ def test_groups_larger_than_a_block_or_a_batch_lose_nothing(spark, corpus, monke
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 16)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "11")
     try:
-        assert_rows(similarity_classes(documents(spark, corpus)).drop("text"), brute_force(corpus))
+        docs, expected = documents(spark, corpus), brute_force(corpus)
+        assert_rows(similarity_classes(docs).drop("text"), expected)
+        assert_rows(drop_near_duplicates(docs).select("doc_id"), {(class_id,) for _, class_id, _ in expected})
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many copies of texts each join has sent into tiles."""
+    counts, in_tiles = [], jaccard_join._in_tiles
+
+    def counted(candidates):
+        tiles = in_tiles(candidates)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_in_tiles", counted)
+    return counts
+
+
+def test_a_tight_crowd_is_settled_without_comparing_pairs(spark, tile_rows):
+    size, template = 20_000, prose(random.Random(5), 60)
+    docs = spark.range(size).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{template} "), "id").alias("text"))
+    assert similarity_classes(docs).groupBy("class_id", "n_links").count().collect() == [(0, size - 1, size)]
+    assert drop_near_duplicates(docs).collect() == [(0, f"{template} 0")]
+    assert tile_rows == [0, 0]
+
+
+def test_a_clique_is_fully_linked_and_a_star_is_one_class(spark):
+    rng = random.Random(6)
+    base = prose(rng, 200)
+    texts = [edited(rng, base, rng.randint(1, 12)) for _ in range(150)]
+    unrelated = [(2, 15, 150 + number, prose(rng, 20)) for number in range(9)]
+    beside_empty_blocks = [(3, 9, 901, base), (3, 9, 902, base)]
+    rows = [(1, 4, *text) for text in enumerate(texts)] + unrelated + beside_empty_blocks
+    crowds = local_table(spark, rows, "home bigint, blocks int, member bigint, text string")
+    clique, star = ({row.member for row in find(crowds, 0.8, 5).collect()} for find in (cliques, stars))
+
+    assert len(star - set(range(150))) == 1 and 10 < len(clique) < len(star) < 150
+    assert {links for *_, links in brute_force((at, texts[at]) for at in clique)} == {len(clique) - 1}
+    assert {root for _, root, _ in brute_force((at, texts[at]) for at in star if at < 150)} == {min(star)}
+
+
 def test_pairs_exactly_at_the_threshold_reach_the_target_recall(spark):
     forest, pairs = LshForest(recall=0.9, trees=8), 2000
     # The two sets of a pair have 80 of 100 elements in common.
