@@ -17,9 +17,11 @@ from shelfcast.functions.statistics import named, quoted, scatter
 from shelfcast.operators.linear import LinearModel
 from shelfcast.operators.moments import Moments, MomentTable, cell_statistics, merged_statistics
 from shelfcast.presets import Linear
-from shelfcast.runtime import checkpointed, ship_library
+from shelfcast.runtime import checkpointed, collect_at_most, local_table, ship_library
 from shelfcast.spec import FeatureSpec
 
+_ACCURACY = "n_holdout bigint, mse double, r2 double"
+
 # Two predictors whose squared correlation exceeds this cannot be told apart.
 _MAX_SQUARED_CORRELATION = 1 - 1e-9
 
@@ -81,20 +83,40 @@ def leave_one_group_out(rows: DataFrame, spec: FeatureSpec, group: str, settings
     """RMSE and R-squared of each group's rows under a model trained on all other groups.
 
     ``group`` itself is no feature, since a new group would have no coefficient. Each training
-    set is the whole minus one group, so all the fits together cost one pass over the rows.
+    set is the whole minus one group, so all the fits together cost one pass over the rows. They run
+    side by side in tasks or, where the statistics are too large for a task, one after the other in Spark.
     """
     spec = spec.without(group)
     cells = checkpointed(cell_statistics(rows, spec, {"segment": F.col(group)}))
-    whole = MomentTable(cells, spec).moments_for_tasks()
+    table = MomentTable(cells, spec)
+    if table.is_local:
+        validated = _leave_out_in_tasks(cells, table.moments(), settings)
+    else:
+        validated = _leave_out_in_turn(cells, spec, settings)
+    return validated.select(F.col("segment").alias(group), "n_holdout", F.sqrt("mse").alias("rmse"), "r2")
 
+
+def _leave_out_in_tasks(cells: DataFrame, whole: Moments, settings: Linear) -> DataFrame:
     def validate(pairs: pd.DataFrame) -> tuple:
         own = Moments.from_statistics(pairs, whole.layout)
-        model = LinearModel.from_moments(whole.without(own), settings)
-        return own.n, model.mse(own), model.r2(own)
+        return _accuracy(whole.without(own), own, settings)
 
-    schema = "n_holdout bigint, mse double, r2 double"
-    validated = _solve_per_segment(merged_statistics(cells, spec, ["segment"]), validate, schema)
-    return validated.select(F.col("segment").alias(group), "n_holdout", F.sqrt("mse").alias("rmse"), "r2")
+    return _solve_per_segment(merged_statistics(cells, whole.layout.spec, ["segment"]), validate, _ACCURACY)
+
+
+def _leave_out_in_turn(cells: DataFrame, spec: FeatureSpec, settings: Linear) -> DataFrame:
+    name = F.to_json(F.struct("segment"))
+    segments = cells.select("segment").distinct().withColumn("name", name)
+    results = []
+    for left_out in collect_at_most(segments.select("name"), spec.max_levels, "groups")["name"]:
+        table = MomentTable(cells.withColumn("held_out", name == left_out), spec, ["held_out"])
+        results.append((left_out, *_accuracy(*table.split(table["held_out"]), settings)))
+    return segments.join(local_table(cells.sparkSession, results, f"name string, {_ACCURACY}"), "name")
+
+
+def _accuracy(train: Moments, holdout: Moments, settings: Linear) -> tuple:
+    model = LinearModel.from_moments(train, settings)
+    return holdout.n, model.mse(holdout), model.r2(holdout)
 
 
 def _solve_per_segment(pairs: DataFrame, solve: Callable[[pd.DataFrame], tuple], schema: str) -> DataFrame:

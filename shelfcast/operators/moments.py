@@ -193,11 +193,10 @@ class MomentTable:
         groups = self._groups if mask is None else self._groups[mask]
         return Moments.from_statistics(groups, self.layout, None if self._pairs is None else self._together(groups))
 
-    def moments_for_tasks(self) -> Moments:
-        """The moments of all rows, to be sent along with tasks; ``TooLargeError`` if the pairs had to stay in Spark."""
-        if self._pairs is not None:
-            raise TooLargeError(f"more than {MAX_COLLECTED_PAIRS:,} pairs of levels to send to every task")
-        return self.moments()
+    @property
+    def is_local(self) -> bool:
+        """Whether the moments need no Spark job, so that they can be sent along with tasks."""
+        return self._pairs is None
 
     def split(self, held_out: pd.Series) -> tuple[Moments, Moments]:
         """The moments of the training side and of the slices that ``held_out`` selects."""

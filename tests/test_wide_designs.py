@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import moments
+from shelfcast.operators.grouped_linear import leave_one_group_out
 from shelfcast.operators.linear import fit_linear
 from shelfcast.operators.projection import usable_rows
 from shelfcast.operators.training import fit_model
@@ -19,7 +21,7 @@ from shelfcast.sources.retail import SALES, training_history
 from shelfcast.spec import FeatureSpec
 from tests import brute_force as slow
 from tests import made_up
-from tests.checks import frame
+from tests.checks import assert_rows, frame
 
 N_OUTLETS = 5000
 
@@ -78,6 +80,22 @@ def test_reports_run_at_this_width(spark, wide_dir, query):
     assert len(found) and found.notna().all(axis=None)
 
 
+def test_groups_are_left_out_alike_when_the_pairs_of_levels_stay_in_spark(spark, monkeypatch):
+    spec = FeatureSpec("y", ("x", "kind", "place", "shop"), ("kind", "place", "shop"))
+    rows = spark.range(0, 300, numPartitions=1).selectExpr(
+        "id % 7 AS x",
+        "string(id % 4) AS kind",
+        "string(id % 5) AS place",
+        "string(id % 3) AS shop",
+        "50 * x + 30 * (id % 4) + pmod(hash(id), 40) AS y",
+    )
+    expected = leave_one_group_out(usable_rows(rows, spec), spec, "shop", RIDGE).collect()
+    monkeypatch.setattr(moments, "MAX_COLLECTED_CELLS", 0)
+    monkeypatch.setattr(moments, "MAX_COLLECTED_PAIRS", 0)
+    assert [row.n_holdout for row in expected] == [100] * 3
+    assert_rows(leave_one_group_out(usable_rows(rows, spec), spec, "shop", RIDGE), expected)
+
+
 @pytest.mark.parametrize("settings", [RIDGE, Tree()], ids=str)
 def test_the_limit_on_levels_is_the_callers(spark, odd_dir, settings):
     with pytest.raises(TooLargeError, match="more than 10 category levels"):
