@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.llm.frames import Columns, map_chunks, salt
+from shelfcast.llm.frames import CHUNK_BYTES, Columns, map_chunks, salt
 from shelfcast.llm.warc_format import compressed_record, gzip_member, read_records
 from shelfcast.runtime import ship_library
 from shelfcast.sources import files
@@ -20,6 +20,9 @@ from shelfcast.sources import files
 MIN_REVISIT_BYTES = 1000
 """A smaller payload is stored again, as a revisit record would save little."""
 
+ARCHIVE_BYTES = 64 << 20
+"""The payloads in one archive, before compression. This bounds the memory of the task that reads it."""
+
 CAPTURE = (
     "archive string, offset bigint, length bigint, record_type string, page_id bigint, refers_to bigint, "
     "url string, date string, payload_digest string, payload_bytes bigint"
@@ -35,6 +38,7 @@ def write_archives(
     time_col: str | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     gzip_level: int = 1,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write a record per row (``page_id``, ``url``, ``html``) to ``.warc.gz`` files in a new folder.
 
@@ -43,7 +47,9 @@ def write_archives(
     A null id is less than any other. Null HTML is an empty payload, a null URL an empty target, and a
     missing time the start of 1970. Spaces and control characters in a URL are percent-encoded.
 
-    Spark commits the files, so a retried task leaves no partial or second copy.
+    A task begins a new file after at most ``archive_bytes`` of payloads, however large its partition. They
+    are counted in whole chunks of ``CHUNK_BYTES``, and a larger page counts as one chunk. Spark commits
+    the files, so a retried task leaves no partial or second copy.
     """
     time = F.coalesce(F.col(time_col).cast("timestamp") if time_col else F.lit(None), F.timestamp_seconds(F.lit(0)))
     in_utc = F.timestamp_add("SECOND", F.unix_seconds(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
@@ -59,9 +65,10 @@ def write_archives(
     planned = rows.join(originals, ["digest", "salt"], "left").selectExpr(
         "page", "payload", "if(original.id <=> page.id, NULL, original) AS original"
     )
-    # The text writer passes bytes through and ends each row with a separator: here, a record's own last byte.
-    records = map_chunks(planned, ["payload"], partial(_records_without_last_byte, gzip_level), "record binary")
-    records.select(F.col("record").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    # The text writer passes bytes through and ends each row with a separator: here, a chunk's own last byte.
+    chunks = map_chunks(planned, ["payload"], partial(_records_without_last_byte, gzip_level), "records binary")
+    writer = chunks.select(F.col("records").cast("string")).write
+    writer.option("maxRecordsPerFile", max(archive_bytes // CHUNK_BYTES, 1)).text(folder, "none", lineSep="\0")
     for name in files.list_names(pages.sparkSession, folder):
         if name.endswith(".txt"):
             files.rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
@@ -105,6 +112,9 @@ def _read_partition(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Ite
 
 
 def _records_without_last_byte(level: int, chunk: pa.RecordBatch) -> Columns:
-    """A gzip member ends with the top byte of its size. Where that is not zero, an empty member follows."""
-    members = (compressed_record(**row, level=level) for row in chunk.to_pylist())
-    return [pa.array((member + gzip_member(b"", level) if member[-1] else member)[:-1] for member in members)]
+    """All records of a chunk as one value, less a final zero.
+
+    A gzip member ends with the top byte of its size. Where that is not zero, an empty member follows.
+    """
+    members = b"".join(compressed_record(**row, level=level) for row in chunk.to_pylist())
+    return [pa.array([(members + gzip_member(b"", level) if members[-1] else members)[:-1]])]

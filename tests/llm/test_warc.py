@@ -69,6 +69,16 @@ def test_histories_are_in_order_across_runs_and_merges(spark, tmp_path, many_ran
     assert (seen["test,busy)/"], seen[""]) == (200, 1) and seen["test,h1)/a%20b"]
 
 
+def test_a_large_partition_fills_several_archives_of_bounded_size(spark, tmp_path):
+    pages = spark.range(0, 9000, numPartitions=1).selectExpr(
+        "id AS page_id", "'http://a.test/' AS url", "lpad(string(id), 999, 'x') AS html"
+    )
+    write_archives(pages, f"{tmp_path}/out", archive_bytes=1 << 20)
+    archives = read_archives(spark, f"{tmp_path}/out").groupBy("archive").sum("payload_bytes")
+    sizes = [size for _, size in archives.collect()]
+    assert sum(sizes) == 9000 * 999 and max(sizes) <= 1 << 20
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     write_archives(local_table(spark, [], PAGES), f"{tmp_path}/out")
     for read in (read_archives, capture_histories):
