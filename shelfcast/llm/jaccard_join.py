@@ -149,7 +149,7 @@ def _links(
 
     tiles = _in_tiles(_with_partners(rehoused, nodes).join(candidates.select("member", "text"), "member"))
     verified = tiles.groupBy("low", "high").applyInArrow(verify, f"vertex {_VERTEX}, root {_VERTEX}, n_links bigint")
-    return checkpointed(verified.unionByName(_core_links(rehoused.where("is_core"))))
+    return checkpointed(verified).unionByName(checkpointed(_core_links(rehoused.where("is_core"))))
 
 
 def _homes(nodes: DataFrame) -> DataFrame:

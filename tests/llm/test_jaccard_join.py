@@ -106,9 +106,12 @@ def test_a_clique_is_fully_linked_and_a_star_is_one_class(spark):
     crowds = local_table(spark, rows, "home bigint, blocks int, member bigint, text string")
     clique, star = ({row.member for row in find(crowds, 0.8, 5).collect()} for find in (cliques, stars))
 
-    assert len(star - set(range(150))) == 1 and 10 < len(clique) < len(star) < 150
+    # Of the other homes, only the text that is alone in a proposing block is near a centre: itself.
+    assert clique - set(range(150)) == star - set(range(150)) == {150}
+    clique, star = clique - {150}, star - {150}
+    assert 10 < len(clique) < len(star) < 150
     assert {links for *_, links in brute_force((at, texts[at]) for at in clique)} == {len(clique) - 1}
-    assert {root for _, root, _ in brute_force((at, texts[at]) for at in star if at < 150)} == {min(star)}
+    assert {root for _, root, _ in brute_force((at, texts[at]) for at in star)} == {min(star)}
 
 
 def test_pairs_exactly_at_the_threshold_reach_the_target_recall(spark):
