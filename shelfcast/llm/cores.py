@@ -1,8 +1,9 @@
-"""The core of a crowd of near copies: the texts that are settled without comparing them to one another.
+"""The texts of a crowd that are settled without comparing them to one another: its core and its loners.
 
 A crowd comes as rows ``(home, blocks, member, text)``, where ``blocks`` says into how many parts of
 bounded size its home is cut. One block proposes a centre, and every text of every block is compared
 with it once, exactly. A poor centre only leaves more texts outside the core; it never adds a wrong one.
+Loners are at the other extreme: boilerplate brought them into the crowd, but their own words keep them apart.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import offsets_of
 from shelfcast.llm.shingle_sets import ShingleSets
 
 # Keeps rounding from admitting a pair just below the threshold.
@@ -36,6 +38,33 @@ def stars(crowds: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     return _near_centre(crowds, _most_typical, threshold, shingle_words)
 
 
+def loners(crowds: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """The ``member`` of texts that are less than ``threshold`` like every other text of every crowd.
+
+    No similarity exceeds the share of a text's shingles that occur elsewhere. Each block counts its own
+    holders of a shingle first, so boilerplate is shuffled once per block, not once per text.
+    """
+
+    def count_holders(block: pa.Table) -> pa.Table:
+        sets = ShingleSets.of(block["text"].combine_chunks(), shingle_words)
+        first = sets.holders[offsets_of(sets.n_holders)[:-1]]
+        columns = [sets.elements.view(np.int64), sets.n_holders, block["member"].take(first), sets.sizes[first]]
+        return pa.table(columns, ["shingle", "holders", "member", "size"])
+
+    held = _in_blocks(crowds).groupBy("home", "block").applyInArrow(
+        count_holders, "shingle bigint, holders bigint, member bigint, size bigint"
+    )
+    totals = held.groupBy("shingle").agg(
+        F.sum("holders").alias("holders"), F.first("member").alias("member"), F.first("size").alias("size")
+    )
+    unshared = totals.where("holders = 1").groupBy("member", "size").count()
+    return unshared.where((F.col("size") - F.col("count")) / F.col("size") < threshold).select("member")
+
+
+def _in_blocks(crowds: DataFrame) -> DataFrame:
+    return crowds.select("home", "blocks", F.pmod("member", "blocks").cast("int").alias("block"), "member", "text")
+
+
 def _most_typical(sets: ShingleSets) -> np.ndarray:
     return sets.elements_of(sets.similarities(sets.majority()).argmax())
 
@@ -56,7 +85,7 @@ def _near_centre(
         similarities = ShingleSets.of(block["text"].combine_chunks(), shingle_words).similarities(centre)
         return block.select(["member"]).filter(similarities >= least_similarity)
 
-    texts = crowds.select("home", "blocks", F.pmod("member", "blocks").cast("int").alias("block"), "member", "text")
+    texts = _in_blocks(crowds)
     centres = texts.where("block = 0").groupBy("home").applyInArrow(
         propose, "home bigint, blocks int, centre array<bigint>"
     )

@@ -3,14 +3,15 @@
 1. Exact copies are merged, and each different text is entered into an LSH forest.
 2. Each text takes the least member of its nodes as its *home*, so similar texts mostly share one.
    Homes are cut into blocks of bounded size.
-3. In a home of several blocks, the texts close to its centre are its *core* (see ``cores``). Their
-   links with one another are known without comparing them, and they become a home of their own.
+3. A home of several blocks is a *crowd* (see ``cores``). The texts close to its centre, its *core*, are
+   known to be linked. Those with too many shingles of their own, its *loners*, are known to have no
+   link in any crowd. Both become homes of their own, apart from the *fringe* that is left.
 4. Any other two blocks with a node in common form a *tile*, in which exact similarities are one matrix
    product. A pair of texts lies in at most one tile, which reports only a count and a root for each text.
 5. The roots are joined into connected components.
 
 So a group of near copies, however large, is spread over many tasks and is never listed pair by pair,
-and the work for a tight one grows only as fast as the group.
+and the work for a tight one, or for texts that share only boilerplate, grows only as fast as the group.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import component_roots
-from shelfcast.llm.cores import cliques, stars
+from shelfcast.llm.cores import cliques, loners, stars
 from shelfcast.llm.frames import LAST_ID, Columns, map_chunks, restore, salt, sortable_id, with_group_totals
 from shelfcast.llm.lsh_forest import LshForest
 from shelfcast.llm.shingle_sets import ShingleSets
@@ -42,6 +43,8 @@ _FINE_BLOCK_TEXTS = 256
 _MAX_FINE_BLOCKS = 12
 _LABELS = "id bigint, digest binary, salt int, size int, stems array<bigint>, branches array<bigint>"
 _VERTEX = "struct<id: bigint, digest: binary>"
+# The roles of texts. One that is alone in its core may also be a loner, and takes the greater role.
+_UNCROWDED, _FRINGE, _LONER, _CORE = range(4)
 
 
 def similarity_classes(
@@ -140,16 +143,18 @@ def _links(
     with_text = _with_blocks(housed.drop("nodes")).join(contents, ["id", "digest"])
     candidates = checkpointed(with_text.dropDuplicates(["id", "digest"]))
 
-    cores = checkpointed(find_cores(candidates.where("blocks > 1"), forest.threshold, shingle_words))
-    marked = housed.join(cores.withColumn("is_core", F.lit(True)), "member", "left").fillna({"is_core": False})
-    rehoused = checkpointed(_with_blocks(marked.withColumn("home", F.xxhash64("home", "is_core"))))
+    crowds = candidates.where("blocks > 1")
+    roles = crowds.select("member", F.lit(_FRINGE).alias("role"))
+    for role, find in ((_LONER, loners), (_CORE, find_cores)):
+        roles = roles.union(checkpointed(find(crowds, forest.threshold, shingle_words)).withColumn("role", F.lit(role)))
+    rehoused = checkpointed(_with_blocks(_split_by_role(housed, roles)))
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, forest.threshold, shingle_words)
 
     tiles = _in_tiles(_with_partners(rehoused, nodes).join(candidates.select("member", "text"), "member"))
     verified = tiles.groupBy("low", "high").applyInArrow(verify, f"vertex {_VERTEX}, root {_VERTEX}, n_links bigint")
-    return checkpointed(verified).unionByName(checkpointed(_core_links(rehoused.where("is_core"))))
+    return checkpointed(verified).unionByName(checkpointed(_core_links(rehoused.where(F.col("role") == _CORE))))
 
 
 def _homes(nodes: DataFrame) -> DataFrame:
@@ -159,6 +164,12 @@ def _homes(nodes: DataFrame) -> DataFrame:
     return listed.groupBy("member").agg(F.min("home").alias("home"), F.collect_set("node").alias("nodes"))
 
 
+def _split_by_role(housed: DataFrame, roles: DataFrame) -> DataFrame:
+    """Add each text's ``role``, and give the texts of one home and role a home of their own."""
+    marked = housed.join(roles.groupBy("member").agg(F.max("role").alias("role")), "member", "left")
+    return marked.fillna({"role": _UNCROWDED}).withColumn("home", F.xxhash64("home", "role"))
+
+
 def _with_blocks(housed: DataFrame) -> DataFrame:
     """Add into how many ``blocks`` each text's home is cut."""
     share = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS))
@@ -168,8 +179,8 @@ def _with_blocks(housed: DataFrame) -> DataFrame:
 
 
 def _with_partners(housed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add each text's ``partners``: the homes in its nodes, with their block counts."""
-    partner = F.struct("home", "blocks").alias("partner")
+    """Add each text's ``partners``: the homes in its nodes, with their block counts and roles."""
+    partner = F.struct("home", "blocks", "role").alias("partner")
     node_homes = housed.select(F.explode("nodes").alias("node"), partner).distinct()
     # The rows of a large node stay apart, and each is sent the node's homes.
     pieces = nodes.withColumn("piece", salt("members"))
@@ -186,12 +197,15 @@ def _core_links(cores: DataFrame) -> DataFrame:
 
 
 def _in_tiles(candidates: DataFrame) -> DataFrame:
-    """A copy of each text for every block of its partners; ``low`` and ``high`` are the blocks of the tile."""
+    """A copy of each text for every block that it must be compared with; ``low`` and ``high`` are those of the tile."""
     own_blocks = "filter(partners, partner -> partner.home = home)[0].blocks"
+    roles = F.col("role"), F.col("partner.role")
+    are_linked = (F.col("role") == _CORE) & (F.col("partner.home") == F.col("home"))
+    are_apart = F.lit(_LONER).isin(*roles) & ~F.lit(_UNCROWDED).isin(*roles)
     return (
         candidates.withColumn("own", F.expr(f"xxhash64(home, int(pmod(member, {own_blocks})))"))
         .withColumn("partner", F.explode("partners"))
-        .where("NOT (is_core AND partner.home = home)")
+        .where(~are_linked & ~are_apart)
         .withColumn("block", F.expr("explode(sequence(0, partner.blocks - 1))"))
         .withColumn("other", F.xxhash64("partner.home", "block"))
         .selectExpr("least(own, other) AS low", "greatest(own, other) AS high", "own", "id", "digest", "copies", "text")

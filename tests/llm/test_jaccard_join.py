@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from shelfcast.llm import jaccard_join
 from shelfcast.llm.arrays import mix
 from shelfcast.llm.components import component_roots
-from shelfcast.llm.cores import cliques, stars
+from shelfcast.llm.cores import cliques, loners, stars
 from shelfcast.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from shelfcast.llm.lsh_forest import LshForest
-from shelfcast.runtime import local_table
+from shelfcast.runtime import local_table, ship_library
 from tests.checks import assert_rows
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, split
 
@@ -96,6 +96,33 @@ def test_a_tight_crowd_is_settled_without_comparing_pairs(spark, tile_rows):
     assert tile_rows == [0, 0]
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared(spark, tile_rows):
+    rng = random.Random(7)
+    boilerplate = prose(rng, 100)
+    docs = documents(spark, [(doc_id, f"{boilerplate} {prose(rng, 30)}") for doc_id in range(6000)])
+    # With a single tree, the boilerplate makes a single crowd.
+    found = similarity_classes(docs, LshForest(recall=0.7, trees=1))
+    assert found.where("class_id = doc_id AND n_links = 0").count() == 6000
+    assert tile_rows[0] < 300
+
+
+def test_links_inside_and_out_of_boilerplate_crowds_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 16)
+    rng = random.Random(8)
+    boilerplate = prose(rng, 60)
+    texts = [f"{boilerplate} {prose(rng, 25)}" for _ in range(300)]
+    rows = list(enumerate(texts + [f"{text} {prose(rng, 12)}" for text in texts[:150]]))
+    assert_rows(similarity_classes(documents(spark, rows)).drop("text"), brute_force(rows))
+
+
+def test_a_loner_has_too_few_shingles_in_all_crowds_together(spark):
+    ship_library(spark)
+    texts = ["a b c d", "a b c d e", "a b c d f g", "a b h i j", "h i j", "a a a a a a a a k", "l"]
+    rows = [(member % 2, 3, member, text) for member, text in enumerate(texts)]
+    crowds = local_table(spark, rows, "home bigint, blocks int, member bigint, text string")
+    assert_rows(loners(crowds, 0.8, 1), [(2,), (5,), (6,)])
+
+
 def test_a_clique_is_fully_linked_and_a_star_is_one_class(spark):
     rng = random.Random(6)
     base = prose(rng, 200)
