@@ -6,6 +6,9 @@ tables ``documents``, ``labels`` and ``benchmark``. All but the last return the
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from shelfcast.llm.piece_codec import encode_texts, load_piece_model
 from shelfcast.llm.quality import keep_good, train_quality_model
 from shelfcast.llm.substring_dedup import drop_repeats
 from shelfcast.runtime import new_work_folder, on_all_cores
+from shelfcast.sources.parts import PartFolder
 from shelfcast.sources.tables import read_table
 
 
@@ -52,11 +56,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in the shared folder and read by the next stage."""
-    folder = new_work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is stored in ``folder`` and read by the next stage.
+
+    The default is a new place in the shared folder. Run again on the same one, the job carries on after
+    its last finished stage and ignores what a broken one left behind. Use a new folder for new data.
+    """
+    results = PartFolder(spark, folder or new_work_folder(spark, "corpus"))
     docs = on_all_cores(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = results.find(name) or results.write_once(name, stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Clean and tokenize a corpus, then list how many documents each stage kept and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("folder", help="where the result of each stage is stored; reuse it to resume")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+    run(spark, options.data_dir, options.folder)
+    paths = PartFolder(spark, options.folder).finished()
+    for name, _ in STAGES:
+        print(f"{name:<20} {spark.read.parquet(paths[name]).count():>15,}  {paths[name]}")
+
+
+if __name__ == "__main__":
+    main()

@@ -46,6 +46,21 @@ def test_only_clean_text_is_tokenized(spark, corpus_dir):
     assert_rows(result.select("doc_id", "decoded", "n_chars"), [(number, text, len(text)) for number, text in kept])
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, corpus_dir, tmp_path, monkeypatch, capsys):
+    def run_with(**conditions):
+        stages = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main([corpus_dir, str(tmp_path)])
+
+    failing = "boolean(raise_error('stopped at ' || doc_id))"
+    with pytest.raises(Exception, match="stopped at"):
+        run_with(first="doc_id < 10", second=failing)
+    run_with(first=failing, second="doc_id > 6")
+    report = [line.split() for line in capsys.readouterr().out.splitlines()]
+    assert [(name, count) for name, count, _ in report] == [("first", "10"), ("second", "3")]
+    assert_rows(spark.read.parquet(report[-1][-1]).select("doc_id"), [(7,), (8,), (9,)])
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
