@@ -78,7 +78,8 @@ def compare_models(rows: DataFrame, spec: FeatureSpec, held_out: Column, candida
     """Fit every candidate on its own on the training side of usable rows, and score it on the hold-out.
 
     All candidates share one vocabulary and one split. The rows are read once for all linear models
-    together, twice for all tree models, and twice for all MLlib regressors, which get unbinned numbers.
+    together, two or three times for all tree models, and twice for all MLlib regressors, which get
+    unbinned numbers.
     """
     trials = dict.fromkeys(candidates)
     if linear := [candidate for candidate in trials if isinstance(candidate, Linear)]:
@@ -105,7 +106,7 @@ def try_on_cells(
 
     def attempt(candidate: TreeSettings | Estimator) -> Trial:
         model = train.fit(candidate)
-        (accuracy,) = cell_accuracy(model.predict(holdout.table), [F.col(PREDICTION)])
+        (accuracy,) = cell_accuracy(model.predict(holdout.compact().table), [F.col(PREDICTION)])
         return Trial(model, Score(n_train, accuracy.n, accuracy.r2))
 
     longest_first = sorted(candidates, key=lambda candidate: -getattr(candidate, "num_trees", 0))
