@@ -12,6 +12,7 @@ from shelfcast.operators.cells import training_cells
 from shelfcast.operators.comparison import compare_models
 from shelfcast.operators.projection import usable_rows
 from shelfcast.operators.splitting import is_held_out
+from shelfcast.operators.training import fit_model
 from shelfcast.operators.tree_structure import tree_nodes
 from shelfcast.presets import Boosted, Forest, Tree
 from shelfcast.runtime import local_table
@@ -83,3 +84,9 @@ def test_a_forest_is_the_same_however_its_nodes_are_spread_over_aggregations(row
     monkeypatch.setattr(forests, "_MAX_SUMS", 200)
     monkeypatch.setattr(forests, "_MASK_BITS", 3)
     assert tree_nodes(train.fit(settings)) == at_once
+
+
+def test_a_large_forest_stores_nothing_per_row_and_tree(rows, mllib_inputs):
+    forest = fit_model(rows, SHOPS, Forest(200, 1)).regressor
+    assert forest.getNumTrees == 200 and not forest.getCacheNodeIds() and not mllib_inputs
+    assert training_cells(rows, SHOPS, [Forest(200)])._blocks.toArrow().nbytes < 20 * N_ROWS
