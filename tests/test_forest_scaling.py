@@ -6,6 +6,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
+from shelfcast.jobs.forest_sweep import resumable_forest_sweep
 from shelfcast.operators import cells, forests
 from shelfcast.operators.bootstrap import CellRows, unpack_rows
 from shelfcast.operators.cells import training_cells
@@ -90,3 +91,11 @@ def test_a_large_forest_stores_nothing_per_row_and_tree(rows, mllib_inputs):
     forest = fit_model(rows, SHOPS, Forest(200, 1)).regressor
     assert forest.getNumTrees == 200 and not forest.getCacheNodeIds() and not mllib_inputs
     assert training_cells(rows, SHOPS, [Forest(200)])._blocks.toArrow().nbytes < 20 * N_ROWS
+
+
+def test_a_sweep_packs_its_rows_once_for_all_sizes(rows, mllib_inputs, monkeypatch, tmp_path):
+    pack, packed = cells.pack_rows, []
+    monkeypatch.setattr(cells, "pack_rows", lambda table, codes: packed.append(table) or pack(table, codes))
+    sizes = [Forest(size, 1) for size in (2, 3, 4)]
+    assert resumable_forest_sweep(rows, SHOPS, is_held_out(SHOPS), sizes, f"{tmp_path}/sweep").count() == 3
+    assert len(packed) == 1 and not mllib_inputs
