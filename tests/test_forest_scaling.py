@@ -11,6 +11,7 @@ from shelfcast.operators import cells, forests
 from shelfcast.operators.bootstrap import CellRows, unpack_rows
 from shelfcast.operators.cells import training_cells
 from shelfcast.operators.comparison import compare_models
+from shelfcast.operators.mllib_model import MLlibModel
 from shelfcast.operators.projection import usable_rows
 from shelfcast.operators.splitting import is_held_out
 from shelfcast.operators.training import fit_model
@@ -99,3 +100,10 @@ def test_a_sweep_packs_its_rows_once_for_all_sizes(rows, mllib_inputs, monkeypat
     sizes = [Forest(size, 1) for size in (2, 3, 4)]
     assert resumable_forest_sweep(rows, SHOPS, is_held_out(SHOPS), sizes, f"{tmp_path}/sweep").count() == 3
     assert len(packed) == 1 and not mllib_inputs
+
+
+def test_a_comparison_predicts_each_holdout_cell_once(rows, monkeypatch):
+    predict, sizes = MLlibModel.predict, []
+    monkeypatch.setattr(MLlibModel, "predict", lambda own, table: sizes.append(table.count()) or predict(own, table))
+    (score,) = compare_models(rows, SHOPS, is_held_out(SHOPS), [Forest(2, 1)]).scores.values()
+    assert sizes == [N_CELLS] and score.n_holdout == rows.where(is_held_out(SHOPS)).count()
