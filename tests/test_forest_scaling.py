@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs.forest_sweep import resumable_forest_sweep
 from shelfcast.operators import cells, forests
+from shelfcast.operators.blending import stack_models
 from shelfcast.operators.bootstrap import CellRows, unpack_rows
 from shelfcast.operators.cells import training_cells
 from shelfcast.operators.comparison import compare_models
@@ -16,7 +17,7 @@ from shelfcast.operators.projection import usable_rows
 from shelfcast.operators.splitting import is_held_out
 from shelfcast.operators.training import fit_model
 from shelfcast.operators.tree_structure import tree_nodes
-from shelfcast.presets import Boosted, Forest, Tree
+from shelfcast.presets import RIDGE, Boosted, Forest, Tree
 from shelfcast.runtime import local_table
 from shelfcast.spec import FeatureSpec
 
@@ -44,6 +45,20 @@ def mllib_inputs(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def checkpoint_sizes(rows, monkeypatch):
+    """The number of records in each checkpoint."""
+    checkpoint, sizes = type(rows).checkpoint, []
+
+    def watched(table):
+        stored = checkpoint(table)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(type(rows), "checkpoint", watched)
+    return sizes
+
+
 def test_a_forest_among_the_candidates_sends_no_single_rows_to_mllib(rows, mllib_inputs):
     scores = compare_models(rows, SHOPS, is_held_out(SHOPS), [Forest(3), Tree(), Boosted(2)]).scores
     assert mllib_inputs == [N_CELLS, N_CELLS]
@@ -107,3 +122,10 @@ def test_a_comparison_predicts_each_holdout_cell_once(rows, monkeypatch):
     monkeypatch.setattr(MLlibModel, "predict", lambda own, table: sizes.append(table.count()) or predict(own, table))
     (score,) = compare_models(rows, SHOPS, is_held_out(SHOPS), [Forest(2, 1)]).scores.values()
     assert sizes == [N_CELLS] and score.n_holdout == rows.where(is_held_out(SHOPS)).count()
+
+
+def test_no_fold_of_a_blend_stores_or_boosts_single_rows(rows, mllib_inputs, checkpoint_sizes):
+    members, held_out = {"ridge": RIDGE, "forest": Forest(2, 1), "boosted": Boosted(2, 1)}, is_held_out(SHOPS)
+    holdout = stack_models(rows, SHOPS, held_out, members, 2, ["id"]).holdout.select("id", "label")
+    assert mllib_inputs == [N_CELLS] * 3 and max(checkpoint_sizes) < N_ROWS / 50
+    assert sorted(holdout.collect()) == sorted(rows.where(held_out).select("id", "label").collect())
