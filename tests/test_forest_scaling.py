@@ -6,6 +6,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
+from shelfcast.jobs.csv_models import compare_on_csv
 from shelfcast.jobs.forest_sweep import resumable_forest_sweep
 from shelfcast.operators import cells, forests
 from shelfcast.operators.blending import stack_models
@@ -129,3 +130,9 @@ def test_no_fold_of_a_blend_stores_or_boosts_single_rows(rows, mllib_inputs, che
     holdout = stack_models(rows, SHOPS, held_out, members, 2, ["id"]).holdout.select("id", "label")
     assert mllib_inputs == [N_CELLS] * 3 and max(checkpoint_sizes) < N_ROWS / 50
     assert sorted(holdout.collect()) == sorted(rows.where(held_out).select("id", "label").collect())
+
+
+def test_a_comparison_on_csv_files_sends_no_single_rows_to_mllib(spark, rows, mllib_inputs, tmp_path):
+    rows.selectExpr("id", "x", "shop", "label AS y").toPandas().to_csv(tmp_path / "train.csv", index=False)
+    comparison = compare_on_csv(spark, str(tmp_path), SHOPS, [Tree(1), Forest(2, 1)])
+    assert mllib_inputs == [N_CELLS] and comparison.record_counts["n_used"] == N_ROWS
