@@ -17,6 +17,7 @@ from shelfcast.operators.mllib_model import MLlibModel
 from shelfcast.operators.projection import usable_rows
 from shelfcast.operators.splitting import is_held_out
 from shelfcast.operators.training import fit_model
+from shelfcast.operators.tree_samples import first_tree_leaf_rows
 from shelfcast.operators.tree_structure import tree_nodes
 from shelfcast.presets import RIDGE, Boosted, Forest, Tree
 from shelfcast.runtime import local_table
@@ -136,3 +137,13 @@ def test_a_comparison_on_csv_files_sends_no_single_rows_to_mllib(spark, rows, ml
     rows.selectExpr("id", "x", "shop", "label AS y").toPandas().to_csv(tmp_path / "train.csv", index=False)
     comparison = compare_on_csv(spark, str(tmp_path), SHOPS, [Tree(1), Forest(2, 1)])
     assert mllib_inputs == [N_CELLS] and comparison.record_counts["n_used"] == N_ROWS
+
+
+@pytest.mark.parametrize("least", [400, N_ROWS // 2 + 1])
+def test_large_leaves_are_counted_in_rows_but_grown_on_cells(rows, mllib_inputs, least):
+    settings = Tree(min_leaf_rows=least)
+    train = training_cells(rows, SHOPS, [settings])
+    found = train.fit(settings).regressor
+    assert mllib_inputs == [N_CELLS]
+    assert (found.getMinInstancesPerNode(), found.getMinWeightFractionPerNode()) == (least, 0)
+    assert sorted(first_tree_leaf_rows(found)) == sorted(first_tree_leaf_rows(settings.estimator().fit(train.table)))
