@@ -19,6 +19,7 @@ from shelfcast.operators.splitting import is_held_out
 from shelfcast.operators.training import fit_model
 from shelfcast.operators.tree_samples import first_tree_leaf_rows
 from shelfcast.operators.tree_structure import tree_nodes
+from shelfcast.operators.tree_validation import cross_validate_forests
 from shelfcast.presets import RIDGE, Boosted, Forest, Tree
 from shelfcast.runtime import local_table
 from shelfcast.spec import FeatureSpec
@@ -147,3 +148,9 @@ def test_large_leaves_are_counted_in_rows_but_grown_on_cells(rows, mllib_inputs,
     assert mllib_inputs == [N_CELLS]
     assert (found.getMinInstancesPerNode(), found.getMinWeightFractionPerNode()) == (least, 0)
     assert sorted(first_tree_leaf_rows(found)) == sorted(first_tree_leaf_rows(settings.estimator().fit(train.table)))
+
+
+def test_no_fold_of_a_grid_stores_single_rows(rows, mllib_inputs, checkpoint_sizes):
+    found = cross_validate_forests(rows, SHOPS, [Forest(2, 8)], folds=2).collect()
+    assert sum(row.n_holdout for row in found) == N_ROWS
+    assert not mllib_inputs and max(checkpoint_sizes) < N_ROWS / 50
