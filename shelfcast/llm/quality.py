@@ -2,12 +2,13 @@
 
 Words, their character n-grams and pairs of neighbouring words are hashed to learned vectors. A text
 is the mean of its vectors, and a softmax layer tells good from poor. Both layers are trained by
-stochastic gradient descent on a bounded sample; scoring is a projection over all rows.
+stochastic gradient descent on a bounded sample, on an executor; scoring is a projection over all rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +22,9 @@ from shelfcast.llm.arrays import sums
 from shelfcast.llm.frames import Columns, with_computed
 from shelfcast.llm.subwords import Subwords
 from shelfcast.llm.words import Words
-from shelfcast.runtime import checkpointed
+from shelfcast.runtime import checkpointed, ship_library
+
+_PIECE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -96,9 +99,15 @@ def train_quality_model(
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    sample = _sample(texts, marks, training)
-    bags = [_bag(sample["text"][row : row + 1].combine_chunks(), training) for row in range(len(sample))]
-    return _descend(bags, sample["label"].to_pylist(), training)
+    ship_library(docs.sparkSession)
+    pieces = _sample(
+        texts, marks, training, lambda rows: rows.repartition(1).mapInArrow(partial(_train, training), "weights binary")
+    )
+    if not pieces.num_rows:
+        return _descend([], [], training)
+    weights = np.concatenate([np.frombuffer(piece.as_buffer(), np.float32) for piece in pieces["weights"]])
+    output, embeddings = np.split(weights, [2 * training.dimensions])
+    return QualityModel(training, embeddings.reshape(-1, training.dimensions), output.reshape(-1, 2))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
@@ -107,8 +116,13 @@ def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text") -> D
     return model.score(rows).where("predicted = 1").select("row.*")
 
 
-def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """Whole labelled texts within both bounds. Only ids are shuffled, and at most ``max_rows`` are broadcast."""
+def _sample(
+    texts: DataFrame, labels: DataFrame, training: Training, digest: Callable[[DataFrame], DataFrame] | None = None
+) -> pa.Table:
+    """Whole labelled texts within both bounds, or only what ``digest`` makes of them in Spark.
+
+    They are chosen by their ids, of which at most ``max_rows`` are broadcast.
+    """
     known = labels.where("label IN (0, 1)").distinct().join(texts.select("id").distinct(), "id")
     drawn = known.orderBy(F.xxhash64("id", F.lit(training.seed)), "label").limit(training.max_rows)
     usable = texts.where(F.col("text").rlike(r"\S") & (F.octet_length("text") <= training.max_bytes))
@@ -119,7 +133,23 @@ def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.Table
     sizes = labelled.select("place", F.octet_length("text")).orderBy("place").limit(training.max_rows).collect()
     count = np.searchsorted(np.cumsum([size for _, size in sizes]), training.max_bytes, "right")
     is_taken = F.col("place") <= sizes[count - 1].place if count else F.lit(False)
-    return labelled.where(is_taken).toArrow().sort_by("place")
+    taken = labelled.where(is_taken)
+    return (digest(taken) if digest else taken).toArrow()
+
+
+def _train(training: Training, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The softmax layer and then the embeddings, in pieces, as learned from a sample; nothing if it is empty.
+
+    A text's buckets take several times its size, and a process keeps that memory long after it frees them.
+    """
+    if not (filled := [batch for batch in batches if batch.num_rows]):
+        return
+    sample = pa.Table.from_batches(filled)
+    order = np.argsort(sample["place"].to_numpy(), kind="stable")
+    bags = [_bag(sample["text"][row : row + 1].combine_chunks(), training) for row in order]
+    model = _descend(bags, sample["label"].take(order).to_pylist(), training)
+    for piece in (model.output, *np.array_split(model.embeddings, 1 + model.embeddings.nbytes // _PIECE_BYTES)):
+        yield pa.record_batch({"weights": [piece.tobytes()]})
 
 
 def _bag(text: pa.Array, training: Training) -> tuple[np.ndarray, np.ndarray]:

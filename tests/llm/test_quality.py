@@ -68,3 +68,16 @@ def test_without_labels_only_texts_without_words_are_rejected(spark, labels):
     docs = documents(spark, enumerate(ODD_TEXTS))
     scored = train_quality_model(docs.limit(0), labels).score(docs)
     assert_rows(scored.select("score", "predicted"), [(0.0, 0)] * 3 + [(0.5, 1)] * (len(ODD_TEXTS) - 3))
+
+
+def test_training_fetches_the_weights_but_no_text(spark, corpus, labels, model, monkeypatch):
+    fetch, fetched = type(labels).toArrow, []
+    monkeypatch.setattr(type(labels), "toArrow", lambda table: fetched.extend(table.columns) or fetch(table))
+    trained = train_quality_model(documents(spark, corpus), labels)
+    assert fetched == ["weights"]
+
+    texts, marks = documents(spark, corpus).toDF("id", "text"), labels.toDF("id", "label")
+    sample = quality._sample(texts, marks, model.training).sort_by("place")
+    bags = [quality._bag(pa.array([text]), model.training) for text in sample["text"].to_pylist()]
+    local = quality._descend(bags, sample["label"].to_pylist(), model.training)
+    assert np.array_equal(trained.embeddings, local.embeddings) and np.array_equal(trained.output, local.output)
