@@ -154,3 +154,21 @@ def test_no_fold_of_a_grid_stores_single_rows(rows, mllib_inputs, checkpoint_siz
     found = cross_validate_forests(rows, SHOPS, [Forest(2, 8)], folds=2).collect()
     assert sum(row.n_holdout for row in found) == N_ROWS
     assert not mllib_inputs and max(checkpoint_sizes) < N_ROWS / 50
+
+
+def test_only_the_smaller_child_of_a_split_is_drawn_again(rows, monkeypatch):
+    train, settings = training_cells(rows, SHOPS, [Forest()]), Forest(6, 4)
+    blocks, total, drawn = train._blocks.toArrow(), forests.total, []
+    per_node = 2 * len(forests._Slots(train.layout).feature)
+
+    def watched(_, part, size):
+        sums = total(blocks, part, size)
+        if part.func is forests._slot_sums:
+            drawn.append(sums.reshape(-1, per_node)[:, -2].sum())
+        return sums
+
+    monkeypatch.setattr(forests, "total", watched)
+    derived = tree_nodes(train.fit(settings))
+    assert len(drawn) == 4 and max(drawn[1:]) <= drawn[0] / 2
+    monkeypatch.setattr(forests, "_MAX_CANCELLATION", 0)
+    assert tree_nodes(train.fit(settings)) == derived
