@@ -15,7 +15,7 @@ from shelfcast.operators.cells import CellEncoder, Cells, cell_accuracy, split_c
 from shelfcast.operators.linear import LinearModel
 from shelfcast.operators.moments import Moments, summarize_split
 from shelfcast.operators.training import Model
-from shelfcast.presets import Linear, Settings, TreeSettings
+from shelfcast.presets import Forest, Linear, Settings, TreeSettings
 from shelfcast.runtime import concurrently, local_table
 from shelfcast.spec import PREDICTION, FeatureSpec
 
@@ -101,16 +101,20 @@ def try_linear(train: Moments, holdout: Moments, candidates: Iterable[Linear]) -
 def try_on_cells(
     train: Cells, holdout: Cells, candidates: Sequence[TreeSettings | Estimator]
 ) -> dict[Candidate, Trial]:
-    """Fit and score MLlib models side by side, those with the most trees first."""
+    """Fit and score MLlib models side by side, all forests in the same passes over the rows.
+
+    The other models start first: they are chains of small jobs, which would leave the cluster idle if they ran last.
+    """
     n_train = train.count_rows()
+    train.expect(candidate for candidate in candidates if isinstance(candidate, Forest))
 
     def attempt(candidate: TreeSettings | Estimator) -> Trial:
         model = train.fit(candidate)
         (accuracy,) = cell_accuracy(model.predict(holdout.compact().table), [F.col(PREDICTION)])
         return Trial(model, Score(n_train, accuracy.n, accuracy.r2))
 
-    longest_first = sorted(candidates, key=lambda candidate: -getattr(candidate, "num_trees", 0))
-    return dict(zip(longest_first, concurrently(train.table.sparkSession, attempt, longest_first)))
+    ordered = sorted(candidates, key=lambda own: (isinstance(own, Forest), -getattr(own, "num_trees", 0)))
+    return dict(zip(ordered, concurrently(train.table.sparkSession, attempt, ordered)))
 
 
 def ranks(scores: Mapping[Candidate, Score]) -> dict[Candidate, int]:

@@ -62,6 +62,14 @@ def checkpoint_sizes(rows, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def forest_passes(monkeypatch):
+    """The number of sums in each pass over the rows that grows forests."""
+    total, sizes = forests.total, []
+    monkeypatch.setattr(forests, "total", lambda table, part, size: sizes.append(size) or total(table, part, size))
+    return sizes
+
+
 def test_a_forest_among_the_candidates_sends_no_single_rows_to_mllib(rows, mllib_inputs):
     scores = compare_models(rows, SHOPS, is_held_out(SHOPS), [Forest(3), Tree(), Boosted(2)]).scores
     assert mllib_inputs == [N_CELLS, N_CELLS]
@@ -172,3 +180,12 @@ def test_only_the_smaller_child_of_a_split_is_drawn_again(rows, monkeypatch):
     assert len(drawn) == 4 and max(drawn[1:]) <= drawn[0] / 2
     monkeypatch.setattr(forests, "_MAX_CANCELLATION", 0)
     assert tree_nodes(train.fit(settings)) == derived
+
+
+def test_compared_forests_share_their_passes_and_nothing_else(rows, forest_passes):
+    candidates, held_out = [Forest(3, 2), Forest(4, 1, min_leaf_rows=300, row_share=0.5)], is_held_out(SHOPS)
+    trials = compare_models(rows, SHOPS, held_out, candidates).trials
+    assert len(forest_passes) == 3
+    train, _ = cells.split_cells(rows, SHOPS, candidates, held_out)
+    for settings in candidates:
+        assert tree_nodes(trials[settings].model) == tree_nodes(train.fit(settings))
