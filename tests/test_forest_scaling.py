@@ -189,3 +189,15 @@ def test_compared_forests_share_their_passes_and_nothing_else(rows, forest_passe
     train, _ = cells.split_cells(rows, SHOPS, candidates, held_out)
     for settings in candidates:
         assert tree_nodes(trials[settings].model) == tree_nodes(train.fit(settings))
+
+
+def test_learning_an_encoding_hashes_each_key_once(rows, monkeypatch):
+    first, plans = type(rows).first, []
+
+    def watched(table):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return first(table)
+
+    monkeypatch.setattr(type(rows), "first", watched)
+    cells.CellEncoder.fit(rows, SHOPS, ~is_held_out(SHOPS))
+    assert [plan.count("md5(") for plan in plans] == [1]
