@@ -201,3 +201,9 @@ def test_learning_an_encoding_hashes_each_key_once(rows, monkeypatch):
     monkeypatch.setattr(type(rows), "first", watched)
     cells.CellEncoder.fit(rows, SHOPS, ~is_held_out(SHOPS))
     assert [plan.count("md5(") for plan in plans] == [1]
+
+
+def test_a_grid_passes_over_each_fold_as_often_as_its_deepest_forest_does(rows, forest_passes):
+    grid = [Forest(num_trees, max_depth) for num_trees in (2, 3) for max_depth in (1, 2)]
+    assert cross_validate_forests(rows, SHOPS, grid, folds=2).count() == 8
+    assert len(forest_passes) == 2 * 3
