@@ -46,14 +46,14 @@ def stack_models(
     trees = [name for name in members if name not in linear]
 
     # Linear models need the raw numbers, so their predictions are made before encoding and carried along.
-    carried = {"fold": F.col("fold"), **{column: F.col(column) for column in keep}}
+    carried = {column: F.col(column) for column in keep}
     table = summarize(rows, spec, fold=fold)
     others = [table.moments(~table["fold"].isin([number, folds])) for number in every_fold]
     for name in linear:
         by_fold = [LinearModel.from_moments(train, members[name]).prediction() for train in others]
         carried[columns[name]] = F.array(*by_fold)[F.col("fold")]
     encoder = CellEncoder.fit(rows, spec, ~held_out)
-    cells = encoder.single_rows(table.layout.index(rows).withColumn("fold", fold), carried)
+    cells = encoder.single_rows(table.layout.index(rows).withColumn("fold", fold), {"fold": F.col("fold")}, carried)
 
     training = [cells.where(~F.col("fold").isin(number, folds)) for number in every_fold]
     jobs = list(product(every_fold, trees))

@@ -11,13 +11,13 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cells import CellEncoder, Cells, cell_accuracy, split_cells
+from shelfcast.operators.cells import CellEncoder, Cells, split_cells
 from shelfcast.operators.linear import LinearModel
 from shelfcast.operators.moments import Moments, summarize_split
 from shelfcast.operators.training import Model
 from shelfcast.presets import Forest, Linear, Settings, TreeSettings
 from shelfcast.runtime import concurrently, local_table
-from shelfcast.spec import PREDICTION, FeatureSpec
+from shelfcast.spec import FeatureSpec
 
 Candidate = Settings | Estimator
 """Settings of a built-in family, or any MLlib regressor with its default column names."""
@@ -101,20 +101,18 @@ def try_linear(train: Moments, holdout: Moments, candidates: Iterable[Linear]) -
 def try_on_cells(
     train: Cells, holdout: Cells, candidates: Sequence[TreeSettings | Estimator]
 ) -> dict[Candidate, Trial]:
-    """Fit and score MLlib models side by side, all forests in the same passes over the rows.
+    """Fit MLlib models side by side, all forests in the same passes over the rows, and score them in one pass.
 
     The other models start first: they are chains of small jobs, which would leave the cluster idle if they ran last.
     """
     n_train = train.count_rows()
     train.expect(candidate for candidate in candidates if isinstance(candidate, Forest))
-
-    def attempt(candidate: TreeSettings | Estimator) -> Trial:
-        model = train.fit(candidate)
-        (accuracy,) = cell_accuracy(model.predict(holdout.compact().table), [F.col(PREDICTION)])
-        return Trial(model, Score(n_train, accuracy.n, accuracy.r2))
-
     ordered = sorted(candidates, key=lambda own: (isinstance(own, Forest), -getattr(own, "num_trees", 0)))
-    return dict(zip(ordered, concurrently(train.table.sparkSession, attempt, ordered)))
+    models = concurrently(train.table.sparkSession, train.fit, ordered)
+    return {
+        candidate: Trial(model, Score(n_train, accuracy.n, accuracy.r2))
+        for candidate, model, accuracy in zip(ordered, models, holdout.accuracies(models))
+    }
 
 
 def ranks(scores: Mapping[Candidate, Score]) -> dict[Candidate, int]:

@@ -207,3 +207,45 @@ def test_a_grid_passes_over_each_fold_as_often_as_its_deepest_forest_does(rows,
     grid = [Forest(num_trees, max_depth) for num_trees in (2, 3) for max_depth in (1, 2)]
     assert cross_validate_forests(rows, SHOPS, grid, folds=2).count() == 8
     assert len(forest_passes) == 2 * 3
+
+
+def packed_cells(train):
+    """The codes of every cell or part of a cell that a pass over the rows visits."""
+    parts = (part for batch in train._blocks.toArrow().to_batches() for part in unpack_rows(batch))
+    return [tuple(codes) for part in parts for codes in part.codes.T.tolist()]
+
+
+def test_ordinary_cells_stay_whole_however_full_their_buckets_are(spark, monkeypatch):
+    monkeypatch.setattr(cells, "_CELL_BUCKETS", 128)
+    table = spark.range(30_000).selectExpr("id", "id % 20 AS x", "string(id DIV 20 % 100) AS shop", "id % 7 AS y")
+    visited = packed_cells(training_cells(usable_rows(table, SHOPS), SHOPS, [Forest()]))
+    assert len(set(visited)) == 2_000 and len(visited) < 2_500
+
+
+def test_a_grid_hands_single_rows_to_python_once_for_all_folds(rows, monkeypatch):
+    map_in_arrow, sizes = type(rows).mapInArrow, []
+
+    def watched(table, work, schema):
+        sizes.append(table.count())
+        return map_in_arrow(table, work, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", watched)
+    cross_validate_forests(rows, SHOPS, [Forest(1, 1)], folds=3)
+    assert [size for size in sizes if size > N_ROWS / 50] == [N_ROWS]
+
+
+def test_a_grid_scores_all_forests_of_a_fold_in_one_pass(rows, monkeypatch):
+    accuracy, scored = cells.cell_accuracy, []
+    monkeypatch.setattr(cells, "cell_accuracy", lambda table, own: scored.append(len(own)) or accuracy(table, own))
+    cross_validate_forests(rows, SHOPS, [Forest(1, 1), Forest(2, 1), Forest(3, 1)], folds=2)
+    assert scored == [3, 3]
+
+
+def test_codes_that_fill_several_key_words_are_kept(spark):
+    spec = FeatureSpec("y", tuple(f"x{number}" for number in range(12)), key="id")
+    numbers = [f"hash(id, '{name}') AS {name}" for name in spec.predictors]
+    table = usable_rows(spark.range(300).selectExpr("id", "id % 7 AS y", *numbers), spec)
+    train = training_cells(table, spec, [Forest()], {"side": F.expr("nullif(id % 3, 0)")}).where("side IS NULL")
+    expected = sorted(map(tuple, train.layout.coded(table.where("id % 3 = 0")).select(train.layout.codes).collect()))
+    assert sorted(packed_cells(train)) == expected
+    assert sorted(map(tuple, train.table.select(train.layout.codes).collect())) == expected
